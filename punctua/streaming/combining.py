@@ -1,0 +1,40 @@
+"""Shrinking a stream before its shuffle.
+
+Spark combines rows on the sending side for aggregations, but not for deduplication or custom state.
+There, every copy of a row would travel to the one task that owns its key.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def combine_locally(rows: DataFrame, key: Sequence[str], how: Mapping[str, str]) -> DataFrame:
+    """Aggregate by ``key`` within each Arrow batch. ``how`` maps columns to ``min``, ``sum``, ...
+
+    A key may still occur once per batch, so the receiver has to finish the aggregation.
+    """
+    rows = rows.select(*key, *how)
+    results = [*key, *(f"{name}_{function}" for name, function in how.items())]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(list(key), use_threads=False)
+            combined = groups.aggregate(list(how.items())).select(results)
+            yield from combined.rename_columns(batch.schema.names).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema.toNullable())
+
+
+def drop_local_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the first row of each ``key`` within each Arrow batch."""
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(batch.num_rows)))
+            first = numbered.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(first["row_min"].combine_chunks())
+
+    return rows.mapInArrow(drop, rows.schema)

@@ -1,0 +1,64 @@
+"""What the jobs with custom state have in common.
+
+A key's state is a small matrix of integers that covers only the time that the watermark leaves
+open. Its output is a matrix too, whose first column identifies a row within the key.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from punctua import schemas
+from punctua.functions.clock import event_time
+from punctua.streaming.runner import with_watermark
+
+_CELL = np.dtype("<i8")
+
+
+def track(
+    rows: DataFrame, key: str, update: Callable, schema: StructType, watermark_sec: int
+) -> DataFrame:
+    """Run ``update`` on each key's new rows. It yields rows of ``schema`` plus ``retracted``."""
+    return (
+        with_watermark(rows.where(F.isnotnull(event_time())), "seen", watermark_sec)
+        .groupBy(key)
+        .applyInPandasWithState(
+            update,
+            schemas.schema_of(schema, retracted=schemas.BOOLEAN),
+            schemas.schema_of(matrix=schemas.BINARY),
+            "update",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+
+
+def earliest_future(state: GroupState) -> int:
+    """The least ``feed_timestamp`` that a row of a later micro-batch can have."""
+    return state.getCurrentWatermarkMs() // 1000
+
+
+def load(state: GroupState, width: int) -> np.ndarray:
+    """The key's matrix, which has no rows if the key is new."""
+    return np.frombuffer(state.get[0] if state.exists else b"", _CELL).reshape(-1, width)
+
+
+def save(state: GroupState, matrix: np.ndarray, matters_until: int) -> None:
+    """Keep ``matrix`` until no row with a ``feed_timestamp`` up to ``matters_until`` can come."""
+    state.update((matrix.astype(_CELL).tobytes(),))
+    state.setTimeoutTimestamp((max(int(matters_until), earliest_future(state)) + 1) * 1000)
+
+
+def changed_rows(
+    key: tuple, before: np.ndarray, after: np.ndarray, columns: Sequence[str]
+) -> Iterator[pd.DataFrame]:
+    """The new and altered rows of ``after``, and retractions of the rows that only ``before`` has."""
+    old = {row[0]: row for row in before.tolist()}
+    changes = [(*key, *row, False) for row in after.tolist() if old.pop(row[0], None) != row]
+    changes += [(*key, *row, True) for row in old.values()]
+    if changes:
+        yield pd.DataFrame(changes, columns=[*columns, "retracted"])
