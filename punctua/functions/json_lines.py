@@ -34,10 +34,7 @@ def is_blank(line: Column) -> Column:
 
 def is_plain_record(line: Column, schema: T.StructType) -> Column:
     """Whether ``line`` is an object with exactly the schema's keys, in order and well typed."""
-    members = (
-        f'"{re.escape(field.name)}": ?+(?:{_INTEGER if _is_integer(field) else _STRING}|null)'
-        for field in schema
-    )
+    members = (f'"{re.escape(field.name)}": ?+(?:{_token(field)}|null)' for field in schema)
     return line.rlike(r"\A\{" + ", ?+".join(members) + r"\}\z")
 
 
@@ -69,9 +66,9 @@ def absent_keys(line: Column, keys: Sequence[str]) -> Column:
 
 
 def parse_record(line: Column, schema: T.StructType) -> Column:
-    """The line as a struct of text and integer fields; null unless it is one strict JSON object.
+    """The line as a struct of text and number fields; null unless it is one strict JSON object.
 
-    An absent key is null, and so is an integer field that holds anything but an integer in range.
+    An absent key is null, and so is a number field that holds anything that its type cannot.
     A text field that holds another type gives its JSON text. The last of repeated keys wins.
     """
     return F.when(is_plain_record(line, schema), F.from_json(line, schema)).when(
@@ -85,21 +82,24 @@ def render_lines(records: Column) -> Column:
     return F.array_join(lines, "\n")
 
 
-def _is_integer(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.IntegralType)
+def _token(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.IntegralType):
+        return _INTEGER
+    return _NUMBER if isinstance(field.dataType, T.NumericType) else _STRING
 
 
 def _parse_irregular(line: Column, schema: T.StructType) -> Column:
-    """Reads integers as variants: a typed read would let a good value outlive a bad repeat."""
+    """Reads numbers as variants: a typed read would let a good value outlive a bad repeat."""
     loose = T.StructType(
-        [T.StructField(f.name, T.VariantType()) if _is_integer(f) else f for f in schema]
+        [f if _token(f) == _STRING else T.StructField(f.name, T.VariantType()) for f in schema]
     )
 
     def typed(value: Column, field: T.StructField) -> Column:
-        if not _is_integer(field):
+        if _token(field) == _STRING:
             return value
+        accepted = "^BIGINT" if _token(field) == _INTEGER else "^(BIGINT|DECIMAL|DOUBLE)"
         in_range = F.try_variant_get(value, "$", field.dataType.simpleString())
-        return F.when(F.schema_of_variant(value) == "BIGINT", in_range)
+        return F.when(F.schema_of_variant(value).rlike(accepted), in_range)
 
     # Going through a one-element array parses the line once rather than once per field.
     return F.transform(

@@ -16,16 +16,15 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return lines.select(*others, (F.col("index").cast("long") + 1).alias("line_no"), "line")
 
 
-def trip_update_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of the trip-update files, without the blank ones."""
-    lines = numbered_lines(files.where(is_feed_file(TRIP_UPDATES_FEED)))
-    return lines.where(~is_blank(F.col("line")))
+def feed_lines(files: DataFrame, feed: str = TRIP_UPDATES_FEED) -> DataFrame:
+    """The numbered lines of one feed's files, without the blank ones."""
+    return numbered_lines(files.where(is_feed_file(feed))).where(~is_blank(F.col("line")))
 
 
-def parse_trip_updates(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: str = TRIP_UPDATES_FEED) -> DataFrame:
     """Add ``readable`` and the record's columns, which are all null on an unreadable line."""
     # The optimizer cannot push filters through a generator, so later conditions on single fields
     # reuse this one parse instead of each getting their own.
-    record = F.explode(F.array(parse_record(F.col("line"), schemas.TRIP_UPDATE))).alias("record")
-    parsed = lines.select("*", record)
+    record = F.explode(F.array(parse_record(F.col("line"), schemas.RECORDS[feed])))
+    parsed = lines.withColumn("record", record)
     return parsed.select(*lines.columns, F.isnotnull("record").alias("readable"), "record.*")

@@ -1,18 +1,19 @@
 """Jobs that look into the landing folder: validating requested days and tracing its records."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import schemas
+from punctua.defaults import FEEDS, TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED
 from punctua.functions.json_lines import is_record
-from punctua.operators.landing_lines import parse_trip_updates, trip_update_lines
+from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.operators.days import distinct_days
 from punctua.operators.validation import assess_requests, inspect_files, list_problems
 from punctua.sources.partitioned_table import DayTable
-from punctua.sources.recording import Recording
+from punctua.sources.recording import TABLES, Recording
 from punctua.sources.workspace import checkpointed, scratch_folder
 
 RAW_LINE = schemas.schema_of(
@@ -33,12 +34,20 @@ def validate_requests(requests: DataFrame, folders: DataFrame, files: DataFrame)
 
 
 def scan_landing(
-    files: DataFrame, quarantine: DayTable, days: Iterable[date] | None = None
+    files: DataFrame, feed: str, quarantine: DayTable, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """The trip-update records with file and line number. Unreadable lines go to ``quarantine``."""
-    lines = trip_update_lines(files)
-    quarantine.replace(lines.where(~is_record(F.col("line"), schemas.TRIP_UPDATE)), days)
-    return parse_trip_updates(lines).drop("line")
+    """One feed's records with file and line number. Unreadable lines go to ``quarantine``."""
+    lines = feed_lines(files, feed).select(*RAW_LINE.names)
+    quarantine.replace(lines.where(~is_record(F.col("line"), schemas.RECORDS[feed])), days)
+    return parse_lines(lines, feed).drop("line")
+
+
+def export_records(files: DataFrame, recording: Recording, days: Sequence[date]) -> None:
+    """Replace landing days in a recording's two tables of records, which the reports read."""
+    for feed in FEEDS:
+        records = parse_lines(feed_lines(files, feed), feed).where("readable")
+        table = DayTable(recording.spark, recording.path(feed), TABLES[feed], F.col("folder_date"))
+        table.replace(records.withColumnRenamed("modified_at", "landed_at"), days)
 
 
 def run_landing_validation_report(spark: SparkSession, recording_dir: str) -> DataFrame:
@@ -52,4 +61,12 @@ def run_landing_validation_report(spark: SparkSession, recording_dir: str) -> Da
 def run_landing_day_scan(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Read every landed trip-update line with the fixed schema, traced to its file and line."""
     quarantine = raw_line_table(spark, scratch_folder(spark, "unreadable-lines"))
-    return scan_landing(Recording(spark, recording_dir).landing_files(), quarantine)
+    files = Recording(spark, recording_dir).landing_files()
+    return scan_landing(files, TRIP_UPDATES_FEED, quarantine)
+
+
+def run_landing_positions_scan(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Read every landed vehicle line likewise, setting aside those that were cut off."""
+    quarantine = raw_line_table(spark, scratch_folder(spark, "unreadable-lines"))
+    files = Recording(spark, recording_dir).landing_files()
+    return scan_landing(files, VEHICLE_POSITIONS_FEED, quarantine)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import event_time
 from punctua.operators.cleaning import as_silver, clean_fixes, clean_landed_records
-from punctua.operators.landing_lines import parse_trip_updates, trip_update_lines
+from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.operators.days import on_days
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -33,7 +33,7 @@ def build_silver(files: DataFrame, silver: DayTable, days: Sequence[date] | None
     """Replace ``days`` of silver, or all days with survivors, from their landing files."""
     if days is not None:
         files = files.where(F.col("folder_date").isin(list(days)))
-    records = parse_trip_updates(trip_update_lines(files))
+    records = parse_lines(feed_lines(files))
     silver.replace(as_silver(clean_landed_records(records)), days)
 
 

@@ -25,9 +25,7 @@ def stage_days(gold: DayTable, staging: StagingArea, days: Sequence[date]) -> No
 
     If any day was never built, this raises ``FileNotFoundError`` before it copies anything.
     """
-    missing = [str(day) for day in days if not gold.data_files(day)]
-    if missing:
-        raise FileNotFoundError(f"{gold.root.path} has no data files for {', '.join(missing)}")
+    gold.require(days)
     staging.gold.replace(gold.read(days), days)
     files = (
         staging.gold.read_with_paths(days)

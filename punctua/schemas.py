@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from punctua.defaults import TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED
+
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
@@ -43,7 +45,9 @@ VEHICLE_POSITION = schema_of(
     stop_id=STRING,
 )
 
-LANDING_FILE = schema_of(folder_date=DATE, file_name=STRING, content=STRING)
+RECORDS = {TRIP_UPDATES_FEED: TRIP_UPDATE, VEHICLE_POSITIONS_FEED: VEHICLE_POSITION}
+
+LANDING_FILE = schema_of(folder_date=DATE, file_name=STRING, modified_at=TIMESTAMP, content=STRING)
 
 LANDING_FOLDER = schema_of(folder_date=DATE, marked_at=TIMESTAMP)
 

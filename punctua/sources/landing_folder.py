@@ -42,6 +42,12 @@ class LandingFolder:
         found = {date.fromisoformat(n) for n in self.root.names() if _DAY_FOLDER.fullmatch(n)}
         return sorted(found if among is None else found & set(among))
 
+    def require(self, days: Iterable[date]) -> None:
+        """Raise ``FileNotFoundError`` unless all days have a folder, lest a typo empty a table."""
+        missing = sorted(map(str, set(days) - set(self.days())))
+        if missing:
+            raise FileNotFoundError(f"{self.root.path} has no folder for {', '.join(missing)}")
+
     def is_complete(self, day: date) -> bool:
         return (self.root / day / MARKER).exists()
 
@@ -56,7 +62,7 @@ class LandingFolder:
         return literal_rows(self.spark, schemas.LANDING_FOLDER, rows)
 
     def files(self, days: Iterable[date] | None = None, feeds: Sequence[str] = FEEDS) -> DataFrame:
-        """``folder_date``, ``file_name`` and ``content`` of the feeds' files, even empty ones."""
+        """The feeds' files, even empty ones: day, name, ``modified_at`` and ``content``."""
         days = self.days(days)
         if not days:
             return literal_rows(self.spark, schemas.LANDING_FILE)
@@ -68,6 +74,7 @@ class LandingFolder:
             .select(
                 F.split_part("path", F.lit("/"), F.lit(-2)).cast("date").alias("folder_date"),
                 F.substring_index("path", "/", -1).alias("file_name"),
+                F.col("modificationTime").alias("modified_at"),
                 F.col("content").cast("string"),
             )
         )
@@ -91,7 +98,7 @@ class LandingFolder:
         A file appears only when it is whole and takes the place of one with the same name, so a
         retried task or a repeated call leaves one copy.
         """
-        counts = files.select(*schemas.LANDING_FILE.names).mapInArrow(
+        counts = files.select("folder_date", "file_name", "content").mapInArrow(
             partial(_write_files, self.root.qualified()), schemas.schema_of(n_files=schemas.LONG)
         )
         return counts.agg(F.sum("n_files")).first()[0] or 0
@@ -110,9 +117,9 @@ def _list_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for day in batch["folder_date"].to_pylist():
             entries = store.get_file_info(fs.FileSelector(f"{base}/{day}"))
             rows = [
-                {"folder_date": day, "file_name": entry.base_name, "content": ""}
-                for entry in entries
-                if entry.is_file and entry.size == 0
+                {"folder_date": day, "file_name": e.base_name, "modified_at": e.mtime, "content": ""}
+                for e in entries
+                if e.is_file and e.size == 0
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)

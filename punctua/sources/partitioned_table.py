@@ -59,6 +59,12 @@ class PartitionedTable:
             if name.endswith(".parquet") and not name.startswith((".", "_"))
         ]
 
+    def require(self, partitions: Iterable[Partition]) -> None:
+        """Raise ``FileNotFoundError`` unless all partitions were written, if only as empty."""
+        missing = [str(partition) for partition in partitions if not self.data_files(partition)]
+        if missing:
+            raise FileNotFoundError(f"{self.root.path} has no data files for {', '.join(missing)}")
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of all. Other partitions are not even listed."""
         return self._scan(partitions).select(*self.schema.names)

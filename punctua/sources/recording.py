@@ -1,6 +1,6 @@
 """A recording: a folder of Parquet tables that holds what the feeds and the daily job did.
 
-Each table is ``<folder>/<name>.parquet``, either one file or a folder of files.
+Each table is ``<folder>/<name>.parquet``, either one file or a folder tree of files.
 """
 
 from dataclasses import dataclass
@@ -50,14 +50,19 @@ class Recording:
         """Scheduled runs, reruns and backfills of the daily job."""
         return self._read("run_requests")
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its files, those there now and those added later."""
         # The file source takes only folders and patterns; as a pattern, a lone file works too.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(TABLES[table]).parquet(pattern)
+        reader = self.spark.readStream.schema(TABLES[table])
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        reader = self.spark.read.schema(TABLES[table])
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def _spread(self, scan: DataFrame, *key: str) -> DataFrame:
         """Give every core some of the rows that are costly to parse, if the files alone do not."""

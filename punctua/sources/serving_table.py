@@ -9,28 +9,32 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from punctua import schemas
 from punctua.session import session_settings
+from punctua.sources.storage import Location
 
+_CREATE = (
+    "CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
+    "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (service_date)"
+)
 _CLEAR_DAY = "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (service_date = :day) TABLE {nothing}"
 
 
 @dataclass(frozen=True)
 class ServingTable:
-    """A table in the session's catalog. The first load creates it, at ``location`` if given."""
+    """A table in the session's catalog. If it is not there, it is created, at ``location`` if given."""
 
     spark: SparkSession
     name: str
     location: str | None = None
 
     def read(self, days: Iterable[date]) -> DataFrame:
-        return self.spark.table(self.name).where(F.col("service_date").isin(list(days)))
+        return self._table().where(F.col("service_date").isin(list(days)))
 
     def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Truncate and reload exactly ``days``. A day without rows ends up empty."""
         days = sorted(days)
-        if not self.spark.catalog.tableExists(self.name):
-            self._create_like(rows)
-        rows = rows.select(*self.spark.table(self.name).columns)
+        rows = rows.select(*self._table().columns)
         seen = Observation()
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             (
@@ -42,15 +46,14 @@ class ServingTable:
         for day in set(days) - set(seen.get["days"]):
             self.spark.sql(_CLEAR_DAY, {"table": self.name, "day": day}, nothing=nothing)
 
-    def _create_like(self, rows: DataFrame) -> None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        statement = (
-            f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (service_date)"
-        )
-        if self.location:
-            statement += " LOCATION :location"
-        self.spark.sql(statement, {"table": self.name, "location": self.location})
+    def _table(self) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name):
+            statement = _CREATE.format(columns=schemas.GOLD.toDDL())
+            statement += " LOCATION :location" if self.location else ""
+            self.spark.sql(statement, {"table": self.name, "location": self.location})
+            if self.location and Location(self.spark, self.location).names():
+                self.spark.catalog.recoverPartitions(self.name)
+        return self.spark.table(self.name)
 
 
 @contextmanager

@@ -9,21 +9,19 @@ routes would confuse ``01`` with ``1`` and the empty id with null.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from punctua import schemas
 from punctua.defaults import TRIP_UPDATES_FEED, WATERMARK_SEC, WINDOW_SEC
 from punctua.functions.clock import event_time, local_date, window_floor
 from punctua.functions.delays import delay_measures
 from punctua.functions.labels import is_feed_file
-from punctua.operators.landing_lines import parse_trip_updates
 from punctua.operators.metrics import route_window_delay
 from punctua.sources.deliveries import Deliveries
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed, scratch_folder
-from punctua.streaming.runner import Schedule, start_upserts
+from punctua.streaming.runner import Schedule, landed_records, start_upserts
 
 LIVE_KEY = ["window_start", "route_id"]
 INPUT_COLUMNS = ["feed_timestamp", "route_id", "arrival_delay", "departure_delay"]
@@ -32,17 +30,14 @@ SLIDING_WINDOW_SEC = 900
 SLIDING = schemas.schema_of(schemas.LIVE, max_delay_sec=schemas.INT, pct_late=schemas.DOUBLE)
 
 
-def live_table(spark: SparkSession, root: str, schema: StructType = schemas.LIVE) -> DayTable:
-    """A table with one row per window and route."""
-    return DayTable(spark, root, schema, local_date("window_start"), order=LIVE_KEY)
+def live_table(spark: SparkSession, root: str) -> DayTable:
+    """One row per tumbling window and route."""
+    return DayTable(spark, root, schemas.LIVE, local_date("window_start"), order=LIVE_KEY)
 
 
-def landed_trip_updates(
-    landing: LandingFolder, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The readable trip-update records of a landing folder, as a stream."""
-    records = parse_trip_updates(landing.stream_lines(TRIP_UPDATES_FEED, max_files_per_trigger))
-    return records.where("readable").select(*schemas.TRIP_UPDATE.names)
+def sliding_table(spark: SparkSession, root: str) -> DayTable:
+    """One row per sliding window and route."""
+    return DayTable(spark, root, SLIDING, local_date("window_start"), order=LIVE_KEY)
 
 
 def start_live_delay(
@@ -100,7 +95,7 @@ def run_live_route_delay_stream(spark: SparkSession, recording_dir: str) -> Data
     files = Recording(spark, recording_dir).landing_files()
     landing.write(files.where(is_feed_file(TRIP_UPDATES_FEED)))
     schedule = Schedule.once(f"{root}/checkpoint")
-    start_live_delay(landed_trip_updates(landing), live, schedule).awaitTermination()
+    start_live_delay(landed_records(landing, TRIP_UPDATES_FEED), live, schedule).awaitTermination()
     return live.read()
 
 
@@ -118,7 +113,7 @@ def run_stream_watermark_late_data(spark: SparkSession, recording_dir: str) -> D
 def run_stream_sliding_route_delay(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Stream each route's delay over the last 15 minutes, every 5 minutes."""
     root = scratch_folder(spark, "sliding")
-    table = live_table(spark, f"{root}/table", SLIDING)
+    table = sliding_table(spark, f"{root}/table")
     trip_updates = Recording(spark, recording_dir).stream("trip_updates")
     start_sliding_delay(trip_updates, table, Schedule.once(f"{root}/checkpoint")).awaitTermination()
     return table.read()

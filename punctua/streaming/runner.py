@@ -4,17 +4,20 @@ Spark replays a micro-batch that did not finish. The sinks here are safe under r
 writes the same rows again, and the file sink commits each batch once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from punctua.defaults import TRIGGER_SEC, WATERMARK_SEC
 from punctua.functions.clock import event_time
+from punctua.operators.landing_lines import parse_lines
 from punctua.session import session_settings
+from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import PartitionedTable
+from punctua.sources.storage import Location
 
 # For jobs that keep state per row: a backlog then spills to disk instead of filling the heap.
 LARGE_STATE = {
@@ -25,6 +28,16 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For checkpoints on a mounted file system, where a plain rename is atomic and Hadoop already keeps a
+# checksum of each file. Spark's defaults there start several helper processes per file written.
+MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -40,23 +53,36 @@ class Schedule:
     def once(cls, checkpoint: str) -> "Schedule":
         return cls(checkpoint, None)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", self.checkpoint)
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+    ) -> StreamingQuery:
+        """Start ``writer``. A query copies the settings as it starts, so they apply to it alone."""
         if self.trigger_sec is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.trigger_sec} seconds").start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.trigger_sec} seconds")
+        if Location(spark, self.checkpoint).qualified().startswith("file:"):
+            settings = {**MOUNTED_CHECKPOINT, **settings}
+        with session_settings(spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def with_watermark(
-    rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC, seconds: str = "feed_timestamp"
+def landed_records(
+    landing: LandingFolder, feed: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Add the watermarked timestamp ``name``: the end of the second in the column ``seconds``.
+    """One feed's readable records in a landing folder, as a stream."""
+    records = parse_lines(landing.stream_lines(feed, max_files_per_trigger), feed)
+    return records.where("readable").drop("line", "readable")
+
+
+def with_watermark(rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
+    """Add the watermarked timestamp ``name``: the end of the second of ``feed_timestamp``.
 
     Spark drops a row whose time is at or behind the watermark, which starts at the epoch. Taking
     the end of the second keeps a row that is exactly ``watermark_sec`` old, or whose header time is
     the feed's default of 0.
     """
-    stamped = rows.withColumn(name, event_time(seconds) + F.expr("INTERVAL 1 SECOND"))
+    stamped = rows.withColumn(name, event_time() + F.expr("INTERVAL 1 SECOND"))
     return stamped.withWatermark(name, f"{watermark_sec} seconds")
 
 
@@ -65,7 +91,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to ``handle``, which must be idempotent."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return schedule.start(writer)
+    return schedule.start(rows.sparkSession, writer, {})
 
 
 def start_upserts(
@@ -81,5 +107,4 @@ def start_upserts(
 
 def start_appends(rows: DataFrame, table: PartitionedTable, schedule: Schedule) -> StreamingQuery:
     """Append each row of a stream with per-row state to ``table`` exactly once."""
-    with session_settings(rows.sparkSession, LARGE_STATE):
-        return schedule.start(table.appender(rows))
+    return schedule.start(rows.sparkSession, table.appender(rows), LARGE_STATE)
