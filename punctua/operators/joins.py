@@ -22,5 +22,5 @@ def tiled_join(
     copied = right.join(tiles, key).withColumn("_tile", every_tile)
     # With a stated number of partitions, Spark does not merge the tiles again for being small.
     n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = dealt.drop("_tiles").repartition(n_partitions, *key, "_tile")
-    return spread.join(copied.drop("_tiles"), [*key, "_tile"]).drop("_tile")
+    dealt, copied = (side.repartition(n_partitions, *key, "_tile") for side in (dealt, copied))
+    return dealt.join(copied, [*key, "_tile"]).drop("_tile", "_tiles")

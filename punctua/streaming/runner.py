@@ -76,14 +76,14 @@ def landed_records(
 
 
 def with_watermark(rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
-    """Add the watermarked timestamp ``name``: the end of the second of ``feed_timestamp``.
+    """Add the timestamp ``name``, watermarked ``watermark_sec`` behind the newest header time.
 
-    Spark drops a row whose time is at or behind the watermark, which starts at the epoch. Taking
-    the end of the second keeps a row that is exactly ``watermark_sec`` old, or whose header time is
-    the feed's default of 0.
+    Spark drops a row that is at the watermark, not only behind it, and the watermark starts at the
+    epoch. Stamping a row with the end of its second keeps one that is exactly ``watermark_sec`` old,
+    or whose header time is the feed's default of 0.
     """
     stamped = rows.withColumn(name, event_time() + F.expr("INTERVAL 1 SECOND"))
-    return stamped.withWatermark(name, f"{watermark_sec} seconds")
+    return stamped.withWatermark(name, f"{watermark_sec + 1} seconds")
 
 
 def start_batches(

@@ -117,8 +117,8 @@ def test_the_manifest_lists_the_staged_files_in_name_order(spark, layers):
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         for _ in range(2):
             warehouse.stage_days(layers.gold, layers.staging, [DAY])
-    (manifest,) = layers.staging.manifest.data_files(DAY)
-    listed = [path.removeprefix("file:") for path in pq.read_table(manifest)["file_path"].to_pylist()]
+    manifest = pq.read_table(layers.staging.manifest.data_files(DAY))
+    listed = [path.removeprefix("file:") for path in manifest["file_path"].to_pylist()]
     assert len(listed) == 3
     assert listed == layers.staging.gold.data_files(DAY)
     assert all(f"/gold/route_daily_metrics/date={DAY}/" in path for path in listed)

@@ -12,12 +12,11 @@ from punctua.functions import json_lines
 from tests.support.compare import records
 from tests.support.rows import json_line, position, prediction
 
-LINE = F.col("line")
 PLAIN = json_line(prediction())
 
 
 def evaluate(spark, lines, expression):
-    rows = spark.createDataFrame(pa.table({"line": lines})).select(LINE, expression.alias("value"))
+    rows = spark.createDataFrame(pa.table({"line": lines})).select(F.col("line"), expression.alias("value"))
     return {row["line"]: row["value"] for row in records(rows)}
 
 
@@ -44,7 +43,7 @@ def damaged_lines(count):
 def test_validity_agrees_with_python_on_damaged_lines(spark):
     tricky = ["{}]", "{}}", "{},{}", '{},"a":1', "{} {}", "1 2", "01", "truenull", "[1,]", ""]
     lines = sorted({*damaged_lines(20_000), *tricky})
-    assert evaluate(spark, lines, json_lines.is_json_value(LINE)) == {x: is_strict(x) for x in lines}
+    assert evaluate(spark, lines, json_lines.is_json_value(F.col("line"))) == {x: is_strict(x) for x in lines}
 
 
 def test_records_agree_with_python_on_damaged_lines(spark):
@@ -61,7 +60,7 @@ def test_records_agree_with_python_on_damaged_lines(spark):
         return {f.name: field(value.get(f.name), f.dataType) for f in schemas.TRIP_UPDATE}
 
     lines = sorted(set(damaged_lines(20_000)))
-    found = evaluate(spark, lines, json_lines.parse_record(LINE, schemas.TRIP_UPDATE))
+    found = evaluate(spark, lines, json_lines.parse_record(F.col("line"), schemas.TRIP_UPDATE))
     assert found == {line: parse(line) for line in lines}
 
 
@@ -86,7 +85,7 @@ def test_one_odd_value_leaves_the_other_fields_alone(spark, member, expected):
     original = json.loads(PLAIN)
     in_place = PLAIN.replace(json.dumps({key: original[key]})[1:-1], member)
     repeated = f"{PLAIN[:-1]}, {member}}}"
-    found = evaluate(spark, [in_place, repeated], json_lines.parse_record(LINE, schemas.TRIP_UPDATE))
+    found = evaluate(spark, [in_place, repeated], json_lines.parse_record(F.col("line"), schemas.TRIP_UPDATE))
     assert list(found.values()) == [original | {key: expected}] * 2
 
 
@@ -97,15 +96,15 @@ def test_coordinates_may_be_any_number_but_not_text(spark):
         for given, read in values.items()
         for extra in ({}, {"speed": 3})
     }
-    latitude = json_lines.parse_record(LINE, schemas.VEHICLE_POSITION)["latitude"]
+    latitude = json_lines.parse_record(F.col("line"), schemas.VEHICLE_POSITION)["latitude"]
     assert evaluate(spark, list(lines), latitude) == lines
 
 
 def test_very_long_lines_do_not_overflow_the_stack(spark):
     lines = [json_line(prediction(trip_id='é"' * 200_000)), json.dumps({"a": list(range(200_000))})]
-    assert all(evaluate(spark, lines, json_lines.is_record(LINE, schemas.TRIP_UPDATE)).values())
+    assert all(evaluate(spark, lines, json_lines.is_record(F.col("line"), schemas.TRIP_UPDATE)).values())
 
 
 def test_only_lf_and_crlf_end_a_line(spark):
     text = "a\r\nb\n\nc\rd e\r"
-    assert evaluate(spark, [text], json_lines.split_lines(LINE))[text] == ["a", "b", "", text[6:]]
+    assert evaluate(spark, [text], json_lines.split_lines(F.col("line")))[text] == ["a", "b", "", text[6:]]
