@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctua.session import shuffle_partitions
+
 # About how many left rows of one key a single task takes on.
 TILE_ROWS = 256
 
@@ -21,6 +23,6 @@ def tiled_join(
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     copied = right.join(tiles, key).withColumn("_tile", every_tile)
     # With a stated number of partitions, Spark does not merge the tiles again for being small.
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(left.sparkSession)
     dealt, copied = (side.repartition(n_partitions, *key, "_tile") for side in (dealt, copied))
     return dealt.join(copied, [*key, "_tile"]).drop("_tile", "_tiles")

@@ -8,24 +8,43 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_LAUNCH = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Feed rows compress to a few bytes each. At Spark's usual sizes one input split would hold tens of
+# millions of them, and its sort would spill.
+_SQL_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(
     app_name: str = "punctua",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the library's settings. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the library's defaults. Without ``master``, spark-submit decides."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_LAUNCH, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in left_open(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which neither the cluster nor the caller has chosen a value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, which is its measure of the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -6,15 +6,12 @@ move, split or cancel an alert, so they stay in the state one by one. Older read
 at most one span: the settled part of the alert that is still open.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from punctua import schemas
 from punctua.defaults import LATE_THRESHOLD_SEC, WATERMARK_SEC
@@ -24,9 +21,9 @@ from punctua.operators.cleaning import usable_predictions
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
-from punctua.streaming import keyed_state
 from punctua.streaming.combining import combine_locally
-from punctua.streaming.runner import Schedule, start_upserts
+from punctua.streaming.keyed_state import start_tracking
+from punctua.streaming.runner import Schedule
 
 ALERTS = schemas.schema_of(
     trip_id=schemas.STRING,
@@ -40,10 +37,54 @@ ALERTS = schemas.schema_of(
 # A trip that is not heard of for longer has gone silent, which ends its alert without a recovery.
 MAX_GAP_SEC = 300
 
-# The columns of a matrix of spans. A single reading is a span that starts and ends at once.
-_FIRST, _LAST, _READINGS, _PEAK = range(4)
+ALERT_KEY = ["trip_id", "started"]
 
-_NOT_RECOVERED = -1
+_FOLDED = {
+    "trip_id": "first",
+    "first_seen": "min",
+    "last_seen": "max",
+    "n_readings": "sum",
+    "peak_delay_sec": "max",
+    "recovered_at": "max",
+}
+
+
+@dataclass(frozen=True)
+class AlertTracker:
+    """Finds a trip's runs of late spans that follow each other within ``max_gap_sec``."""
+
+    max_gap_sec: int
+    late_threshold_sec: int = LATE_THRESHOLD_SEC
+
+    def results(self, spans: pd.DataFrame) -> pd.DataFrame:
+        runs = self._late_runs(_least_per_moment(spans))
+        return runs.rename(columns={"first_seen": "started", "last_seen": "last_late"})
+
+    def still_open(self, spans: pd.DataFrame, watermark: int) -> pd.DataFrame:
+        spans = _least_per_moment(spans)
+        settled = spans["last_seen"] < watermark
+        runs = self._late_runs(spans[settled])
+        in_reach = runs["last_seen"] + self.max_gap_sec >= watermark
+        open_runs = runs.loc[in_reach & runs["recovered_at"].isna(), spans.columns]
+        return pd.concat([open_runs, spans[~settled]])
+
+    def _late_runs(self, spans: pd.DataFrame) -> pd.DataFrame:
+        """Each run of late spans, which must be in order, as one span with its ``recovered_at``."""
+        following = spans.shift(-1)
+        gap = following["first_seen"] - spans["last_seen"]
+        followed = (following["trip_id"] == spans["trip_id"]) & (gap <= self.max_gap_sec)
+        late = spans["peak_delay_sec"] > self.late_threshold_sec
+        goes_on = late & followed & late.shift(-1, fill_value=False)
+        numbered = spans.assign(
+            run=(~goes_on).shift(fill_value=False).cumsum(),
+            recovered_at=following["first_seen"].where(followed & ~goes_on).astype("Int64"),
+        )
+        return numbered[late].groupby("run").agg(_FOLDED)
+
+
+def _least_per_moment(spans: pd.DataFrame) -> pd.DataFrame:
+    moment = ["trip_id", "first_seen"]
+    return spans.sort_values([*moment, "peak_delay_sec"]).drop_duplicates(moment)
 
 
 def alerts_table(spark: SparkSession, root: str) -> DayTable:
@@ -60,59 +101,15 @@ def start_late_trip_alerts(
 ) -> StreamingQuery:
     """Keep ``table`` current with open and closed alerts. Rows behind the watermark are dropped."""
     rows = usable_predictions(trip_updates).where(is_named("trip_id"))
-    readings = combine_locally(rows, ["trip_id", "feed_timestamp"], {"delay_sec": "min"})
-    update = partial(_update_alerts, max_gap_sec)
-    changes = keyed_state.track(readings, "trip_id", update, ALERTS, watermark_sec).withColumn(
-        "recovered_at", F.nullif("recovered_at", F.lit(_NOT_RECOVERED))
-    )
-    return start_upserts(changes, table, ["trip_id", "started"], schedule, F.col("retracted"))
-
-
-def _update_alerts(
-    max_gap_sec: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    spans = known = keyed_state.load(state, width=4)
-    for batch in batches:
-        times, delays = batch["feed_timestamp"].to_numpy(), batch["delay_sec"].to_numpy()
-        readings = np.column_stack([times, times, np.ones_like(times), delays])
-        spans = _least_per_time(np.concatenate([spans, readings]))
-
-    n_settled = np.searchsorted(spans[:, _LAST], keyed_state.earliest_future(state))
-    last_alert = _alerts(spans[:n_settled], max_gap_sec)[-1:]
-    still_open = last_alert[last_alert[:, -1] == _NOT_RECOVERED, :-1]
-    kept = np.concatenate([still_open, spans[n_settled:]])
-    keyed_state.save(state, kept, spans[-1, _LAST] + max_gap_sec)
-
-    before, after = _alerts(known, max_gap_sec), _alerts(spans, max_gap_sec)
-    yield from keyed_state.changed_rows(key, before, after, ALERTS.names)
-
-
-def _least_per_time(spans: np.ndarray) -> np.ndarray:
-    spans = spans[np.lexsort((spans[:, _PEAK], spans[:, _FIRST]))]
-    return spans[np.append(True, np.diff(spans[:, _FIRST]) > 0)]
-
-
-def _alerts(spans: np.ndarray, max_gap_sec: int) -> np.ndarray:
-    """The runs of late spans, each as one span followed by its time of recovery."""
-    late = spans[:, _PEAK] > LATE_THRESHOLD_SEC
-    if not late.any():
-        return np.empty((0, 5), np.int64)
-    followed = np.append(spans[1:, _FIRST] - spans[:-1, _LAST] <= max_gap_sec, False)
-    ends = np.flatnonzero(~followed | (late != np.roll(late, -1)))
-    starts = np.append(0, ends[:-1] + 1)
-    runs = np.column_stack(
-        [
-            spans[starts, _FIRST],
-            spans[ends, _LAST],
-            np.add.reduceat(spans[:, _READINGS], starts),
-            np.maximum.reduceat(spans[:, _PEAK], starts),
-            np.where(followed, np.roll(spans[:, _FIRST], -1), _NOT_RECOVERED)[ends],
-        ]
+    spans = combine_locally(rows, ["trip_id", "feed_timestamp"], {"delay_sec": "min"}).select(
+        "trip_id",
+        F.col("feed_timestamp").alias("first_seen"),
+        F.col("feed_timestamp").alias("last_seen"),
+        F.lit(1).cast("long").alias("n_readings"),
+        F.col("delay_sec").alias("peak_delay_sec"),
     )
-    return runs[late[starts]]
+    tracker = AlertTracker(max_gap_sec)
+    return start_tracking(spans, tracker, table, ALERT_KEY, schedule, watermark_sec)
 
 
 def run_stream_late_trip_alerts(spark: SparkSession, recording_dir: str) -> DataFrame:

@@ -1,64 +1,99 @@
-"""What the jobs with custom state have in common.
+"""Custom state for streams with very many small keys, such as trips or vehicles.
 
-A key's state is a small matrix of integers that covers only the time that the watermark leaves
-open. Its output is a matrix too, whose first column identifies a row within the key.
+Input and state have the same form: spans of one key's time, from ``first_seen`` to ``last_seen``.
+The state covers only the time that the watermark leaves open, so silent keys drop out of it.
+
+A call into Python costs milliseconds per group, far more than the work that one key needs. Keys
+are therefore hashed into shards, and each call updates all keys of a shard with vectorised pandas.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import Protocol
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from punctua import schemas
 from punctua.functions.clock import event_time
-from punctua.streaming.runner import with_watermark
+from punctua.session import shuffle_partitions
+from punctua.sources.partitioned_table import PartitionedTable
+from punctua.streaming.runner import Schedule, start_upserts, with_watermark
+
+# A shard is a fraction of a shuffle partition, so sizing the partitions sizes the shards as well.
+SHARDS_PER_PARTITION = 4
+
+
+class Tracker(Protocol):
+    """What a job makes of the spans of many keys, which come in any order and may overlap."""
+
+    def results(self, spans: pd.DataFrame) -> pd.DataFrame:
+        """The rows of the job's table that the spans amount to."""
+
+    def still_open(self, spans: pd.DataFrame, watermark: int) -> pd.DataFrame:
+        """The least spans to remember, given that no row before ``watermark`` will follow."""
 
-_CELL = np.dtype("<i8")
 
+def start_tracking(
+    spans: DataFrame,
+    tracker: Tracker,
+    table: PartitionedTable,
+    row_key: Sequence[str],
+    schedule: Schedule,
+    watermark_sec: int,
+) -> StreamingQuery:
+    """Keep ``table`` equal to the tracker's results over a stream of spans.
 
-def track(
-    rows: DataFrame, key: str, update: Callable, schema: StructType, watermark_sec: int
-) -> DataFrame:
-    """Run ``update`` on each key's new rows. It yields rows of ``schema`` plus ``retracted``."""
-    return (
-        with_watermark(rows.where(F.isnotnull(event_time())), "seen", watermark_sec)
-        .groupBy(key)
+    ``row_key`` identifies a row of the table and starts with the key that is tracked. A row that a
+    straggler makes obsolete is taken out again.
+    """
+    spark = spans.sparkSession
+    n_shards = schedule.pinned(spark, "shards", SHARDS_PER_PARTITION * shuffle_partitions(spark))
+    timed = spans.where(F.isnotnull(event_time("last_seen")))
+    changes = (
+        with_watermark(timed, "seen", watermark_sec, "last_seen")
+        .withColumn("shard", F.pmod(F.xxhash64(row_key[0]), n_shards))
+        .groupBy("shard")
         .applyInPandasWithState(
-            update,
-            schemas.schema_of(schema, retracted=schemas.BOOLEAN),
-            schemas.schema_of(matrix=schemas.BINARY),
+            partial(_update_shard, tracker, spans.columns, list(row_key)),
+            schemas.schema_of(table.schema, retracted=schemas.BOOLEAN),
+            schemas.schema_of(**{field.name: ArrayType(field.dataType) for field in spans.schema}),
             "update",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+    return start_upserts(changes, table, row_key, schedule, F.col("retracted"))
 
 
-def earliest_future(state: GroupState) -> int:
-    """The least ``feed_timestamp`` that a row of a later micro-batch can have."""
-    return state.getCurrentWatermarkMs() // 1000
-
-
-def load(state: GroupState, width: int) -> np.ndarray:
-    """The key's matrix, which has no rows if the key is new."""
-    return np.frombuffer(state.get[0] if state.exists else b"", _CELL).reshape(-1, width)
-
-
-def save(state: GroupState, matrix: np.ndarray, matters_until: int) -> None:
-    """Keep ``matrix`` until no row with a ``feed_timestamp`` up to ``matters_until`` can come."""
-    state.update((matrix.astype(_CELL).tobytes(),))
-    state.setTimeoutTimestamp((max(int(matters_until), earliest_future(state)) + 1) * 1000)
+def _update_shard(
+    tracker: Tracker,
+    columns: list[str],
+    row_key: list[str],
+    _shard: tuple,
+    batches: Iterator[pd.DataFrame],
+    state: GroupState,
+) -> Iterator[pd.DataFrame]:
+    known = [pd.DataFrame(dict(zip(columns, state.get, strict=True)))] if state.exists else []
+    new = [] if state.hasTimedOut else [batch[columns] for batch in batches]
+    spans = pd.concat([*known, *new], ignore_index=True)
 
+    watermark_ms = state.getCurrentWatermarkMs()
+    kept = tracker.still_open(spans, watermark_ms // 1000)
+    if kept.empty:
+        state.remove()
+    else:
+        state.update(tuple(kept[name].tolist() for name in columns))
+        # The shard is looked at again as soon as the watermark moves, even if it gets no rows.
+        state.setTimeoutTimestamp(watermark_ms + 1)
 
-def changed_rows(
-    key: tuple, before: np.ndarray, after: np.ndarray, columns: Sequence[str]
-) -> Iterator[pd.DataFrame]:
-    """The new and altered rows of ``after``, and retractions of the rows that only ``before`` has."""
-    old = {row[0]: row for row in before.tolist()}
-    changes = [(*key, *row, False) for row in after.tolist() if old.pop(row[0], None) != row]
-    changes += [(*key, *row, True) for row in old.values()]
-    if changes:
-        yield pd.DataFrame(changes, columns=[*columns, "retracted"])
+    if new:
+        after = tracker.results(spans).assign(retracted=False)
+        before = [tracker.results(old).assign(retracted=True) for old in known]
+        # A row on both sides is unchanged. Of the others, a key's new row outranks its retraction.
+        both = pd.concat([after, *before], ignore_index=True)
+        changed = both.drop_duplicates(both.columns.drop("retracted"), keep=False)
+        yield changed.drop_duplicates(row_key)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from punctua.defaults import TRIGGER_SEC, WATERMARK_SEC
 from punctua.functions.clock import event_time
 from punctua.operators.landing_lines import parse_lines
-from punctua.session import session_settings
+from punctua.session import left_open, session_settings
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import PartitionedTable
 from punctua.sources.storage import Location
@@ -28,8 +28,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For checkpoints on a mounted file system, where a plain rename is atomic and Hadoop already keeps a
-# checksum of each file. Spark's defaults there start several helper processes per file written.
+# For checkpoints on a mounted file system, where a plain rename is atomic and Hadoop already keeps
+# a checksum of each file. Spark's defaults there start several helper processes per file written.
 MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -38,6 +38,9 @@ MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Left to itself, a file stream looks up the new files of a micro-batch with one task for each.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -54,18 +57,29 @@ class Schedule:
         return cls(checkpoint, None)
 
     def start(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+        self, spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str]
     ) -> StreamingQuery:
-        """Start ``writer``. A query copies the settings as it starts, so they apply to it alone."""
+        """Start ``writer``, with ``defaults`` for the settings that the session leaves open.
+
+        A query copies the settings as it starts, so they apply to it alone.
+        """
         if self.trigger_sec is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_sec} seconds")
+        defaults = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **defaults}
         if Location(spark, self.checkpoint).qualified().startswith("file:"):
-            settings = {**MOUNTED_CHECKPOINT, **settings}
-        with session_settings(spark, settings):
+            defaults |= MOUNTED_CHECKPOINT
+        with session_settings(spark, left_open(spark, defaults)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def pinned(self, spark: SparkSession, name: str, value: int) -> int:
+        """``value`` on the stream's first start, and on every restart what it was then."""
+        folder = Location(spark, self.checkpoint) / name
+        if not folder.names():
+            (folder / value).touch()
+        return int(folder.names()[0])
+
 
 def landed_records(
     landing: LandingFolder, feed: str, max_files_per_trigger: int | None = None
@@ -75,14 +89,16 @@ def landed_records(
     return records.where("readable").drop("line", "readable")
 
 
-def with_watermark(rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
-    """Add the timestamp ``name``, watermarked ``watermark_sec`` behind the newest header time.
+def with_watermark(
+    rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC, seconds: str = "feed_timestamp"
+) -> DataFrame:
+    """Add the timestamp ``name``, watermarked ``watermark_sec`` behind the greatest ``seconds``.
 
     Spark drops a row that is at the watermark, not only behind it, and the watermark starts at the
-    epoch. Stamping a row with the end of its second keeps one that is exactly ``watermark_sec`` old,
-    or whose header time is the feed's default of 0.
+    epoch. Stamping a row with the end of its second keeps one that is exactly ``watermark_sec``
+    old, or whose header time is the feed's default of 0.
     """
-    stamped = rows.withColumn(name, event_time() + F.expr("INTERVAL 1 SECOND"))
+    stamped = rows.withColumn(name, event_time(seconds) + F.expr("INTERVAL 1 SECOND"))
     return stamped.withWatermark(name, f"{watermark_sec + 1} seconds")
 
 

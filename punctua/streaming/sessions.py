@@ -5,15 +5,12 @@ state instead. A report that arrives out of order can move a session's start or
 the rows that this makes obsolete are retracted.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from punctua import schemas
 from punctua.defaults import STOPPED_AT, WATERMARK_SEC
@@ -22,9 +19,9 @@ from punctua.functions.ids import is_named
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
-from punctua.streaming import keyed_state
 from punctua.streaming.combining import combine_locally
-from punctua.streaming.runner import Schedule, start_upserts
+from punctua.streaming.keyed_state import start_tracking
+from punctua.streaming.runner import Schedule
 
 SESSIONS = schemas.schema_of(
     vehicle_id=schemas.STRING,
@@ -37,8 +34,33 @@ SESSIONS = schemas.schema_of(
 # A longer silence starts the vehicle's next session.
 MAX_GAP_SEC = 300
 
-# The columns of a matrix of sessions. A single report is a session that starts and ends at once.
-_FIRST, _LAST, _REPORTS, _STOPPED = range(4)
+SESSION_KEY = ["vehicle_id", "first_seen"]
+
+_JOINED = {
+    "vehicle_id": "first",
+    "first_seen": "min",
+    "last_seen": "max",
+    "n_reports": "sum",
+    "n_stopped": "sum",
+}
+
+
+@dataclass(frozen=True)
+class SessionTracker:
+    """Joins a vehicle's spans that overlap or are at most ``max_gap_sec`` apart."""
+
+    max_gap_sec: int
+
+    def results(self, spans: pd.DataFrame) -> pd.DataFrame:
+        spans = spans.sort_values(SESSION_KEY)
+        vehicle = spans["vehicle_id"]
+        reach = spans["last_seen"].groupby(vehicle).cummax() + self.max_gap_sec
+        starts = (vehicle != vehicle.shift()) | (spans["first_seen"] > reach.shift())
+        return spans.groupby(starts.cumsum()).agg(_JOINED)
+
+    def still_open(self, spans: pd.DataFrame, watermark: int) -> pd.DataFrame:
+        sessions = self.results(spans)
+        return sessions[sessions["last_seen"] + self.max_gap_sec >= watermark]
 
 
 def sessions_table(spark: SparkSession, root: str) -> DayTable:
@@ -53,49 +75,17 @@ def start_vehicle_sessions(
     max_gap_sec: int = MAX_GAP_SEC,
     watermark_sec: int = WATERMARK_SEC,
 ) -> StreamingQuery:
-    """Keep ``table`` current with every vehicle's sessions. Reports behind the watermark are dropped."""
-    reports = vehicle_positions.where(is_named("vehicle_id")).withColumns(
-        {
-            "n_reports": F.lit(1).cast("long"),
-            "n_stopped": F.col("current_status").eqNullSafe(STOPPED_AT).cast("long"),
-        }
-    )
-    counted = combine_locally(
-        reports, ["vehicle_id", "feed_timestamp"], {"n_reports": "sum", "n_stopped": "sum"}
-    )
-    update = partial(_update_sessions, max_gap_sec)
-    changes = keyed_state.track(counted, "vehicle_id", update, SESSIONS, watermark_sec)
-    return start_upserts(changes, table, ["vehicle_id", "first_seen"], schedule, F.col("retracted"))
-
-
-def _update_sessions(
-    max_gap_sec: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    sessions = known = keyed_state.load(state, width=4)
-    for batch in batches:
-        times = batch["feed_timestamp"]
-        reports = np.column_stack([times, times, batch["n_reports"], batch["n_stopped"]])
-        sessions = _joined(np.concatenate([sessions, reports]), max_gap_sec)
-    reach = sessions[:, _LAST] + max_gap_sec
-    keyed_state.save(state, sessions[reach >= keyed_state.earliest_future(state)], reach[-1])
-    yield from keyed_state.changed_rows(key, known, sessions, SESSIONS.names)
-
-
-def _joined(sessions: np.ndarray, max_gap_sec: int) -> np.ndarray:
-    """The sessions in order, with those that overlap or nearly touch made into one."""
-    sessions = sessions[np.argsort(sessions[:, _FIRST], kind="stable")]
-    latest = np.maximum.accumulate(sessions[:, _LAST])
-    starts = np.flatnonzero(np.append(True, sessions[1:, _FIRST] - latest[:-1] > max_gap_sec))
-    return np.column_stack(
-        [
-            sessions[starts, _FIRST],
-            np.maximum.reduceat(sessions[:, _LAST], starts),
-            np.add.reduceat(sessions[:, [_REPORTS, _STOPPED]], starts),
-        ]
+    """Keep ``table`` current with all sessions. Reports behind the watermark are dropped."""
+    reports = vehicle_positions.where(is_named("vehicle_id")).select(
+        "vehicle_id",
+        F.col("feed_timestamp").alias("first_seen"),
+        F.lit(1).cast("long").alias("n_reports"),
+        F.col("current_status").eqNullSafe(STOPPED_AT).cast("long").alias("n_stopped"),
     )
+    moments = combine_locally(reports, SESSION_KEY, {"n_reports": "sum", "n_stopped": "sum"})
+    spans = moments.withColumn("last_seen", F.col("first_seen"))
+    tracker = SessionTracker(max_gap_sec)
+    return start_tracking(spans, tracker, table, SESSION_KEY, schedule, watermark_sec)
 
 
 def run_stream_vehicle_sessions(spark: SparkSession, recording_dir: str) -> DataFrame:

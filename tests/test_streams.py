@@ -42,6 +42,10 @@ class Rig:
     def state(self):
         return self.spark.read.format("statestore").load(str(self.checkpoint))
 
+    def remembered(self, key):
+        """The values of ``key`` that a job with sharded state still keeps anything for."""
+        return tuples(self.state().selectExpr(f"explode(value.groupState.{key})").distinct())
+
 
 @pytest.fixture
 def rig(spark, tmp_path):
@@ -157,7 +161,7 @@ def test_a_straggler_joins_two_sessions_and_silence_frees_the_state(rig):
     joined = job.deliver(position(MIDNIGHT, current_status=None))
     assert tuples(joined) == [("v1", MIDNIGHT - 300, MIDNIGHT + 60, 3, 2)]
     job.deliver(position(MIDNIGHT + 5000, vehicle_id="v2"))
-    assert tuples(job.state(), "key.vehicle_id") == [("v2",)]
+    assert job.remembered("vehicle_id") == [("v2",)]
 
 
 def test_sessions_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
@@ -180,7 +184,7 @@ def test_an_alert_opens_at_once_can_be_taken_back_and_is_forgotten(rig):
     corrected = job.deliver(prediction(T0, 300), prediction(T0 + 360, 0))
     assert tuples(corrected) == [("t1", T0 + 60, T0 + 60, 1, 500, T0 + 360)]
     job.deliver(prediction(T0 + 5000, trip_id="t2"))
-    assert tuples(job.state(), "key.trip_id") == [("t2",)]
+    assert job.remembered("trip_id") == [("t2",)]
 
 
 def test_alerts_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
