@@ -1,4 +1,4 @@
-"""Business rules shared by several jobs. Functions take them as parameters with these defaults."""
+"""Business rules shared by several jobs."""
 
 # The network's time zone: a service date is a calendar date there.
 SERVICE_ZONE = "America/New_York"

@@ -44,6 +44,15 @@ def window_floor(seconds: ColumnOrName = "feed_timestamp", size_sec: int = WINDO
     return as_column(seconds) - F.pmod(seconds, size_sec)
 
 
+def count_snapshots(seconds: ColumnOrName = "feed_timestamp") -> Column:
+    """Counts the distinct ``seconds`` of a group that lies within one day.
+
+    The day bounds the set, however many rows the group has. Unlike ``count_distinct`` this needs
+    no shuffle of its own and lets the aggregates beside it combine on the sending side.
+    """
+    return F.size(F.collect_set(seconds)).cast("long")
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

@@ -18,14 +18,15 @@ from punctua.models.fitting import GroupEffect, LinearModel, clamp, fit_median,
 from punctua.operators.calls import CALL_ORDER, early_predictions, named_predictions
 from punctua.operators.days import split_at
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import cached
+from punctua.sources.workspace import materialized
 
+_INPUTS = ("delay_sec", "trip_delay_sec", "stops_ahead", "route_id", "local_hour", "weekend")
 _EFFECT_KEYS = {"route_rate": ["route_id"], "hour_rate": ["local_hour", "weekend"]}
 _PLAUSIBLE_SEC = 900
 
 
 def delay_examples(trip_updates: DataFrame) -> DataFrame:
-    """Every prediction but the last of its call, with its snapshot's context and the final delay."""
+    """All but each call's last prediction, with its snapshot's context and the final delay."""
     along_trip = Window.partitionBy("feed_timestamp", "trip_id").orderBy(
         *map(F.asc_nulls_last, CALL_ORDER)
     )
@@ -51,12 +52,11 @@ class FinalDelayModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "FinalDelayModel":
         change = F.col("final_delay_sec").cast("double") - F.col("delay_sec")
-        with cached(examples.drop("trip_id", "stop_id")) as examples:
-            effects = GroupEffect.fit_all(
-                examples, _EFFECT_KEYS, clamp(change, _PLAUSIBLE_SEC), F.col("stops_ahead"), 1000
-            )
-            rows = with_effects(examples, effects)
-            return cls(effects, fit_median(rows, _features(), change, tolerance=30))
+        gain, exposure = clamp(change, _PLAUSIBLE_SEC), F.col("stops_ahead")
+        examples = materialized(examples.select(*_INPUTS, "final_delay_sec"))
+        effects = GroupEffect.fit_all(examples, _EFFECT_KEYS, gain, exposure, prior_exposure=1000)
+        rows = with_effects(examples, effects)
+        return cls(effects, fit_median(rows, _features(), change, tolerance=30))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         predicted = F.col("delay_sec") + self.correction.apply(_features())

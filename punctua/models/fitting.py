@@ -1,27 +1,39 @@
-"""Small linear models, fitted by MLlib in a few passes and applied as plain column expressions."""
+"""Small linear models, fitted in a few aggregations and applied as plain column expressions.
 
-import math
-from collections.abc import Mapping, Sequence
+Both kinds of fit are iteratively reweighted least squares. Each pass is one aggregate over all
+examples whose result, the weighted moments of the features, has a size that only the number of
+features decides.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.functions import ColumnOrName, as_column
-from punctua.sources.workspace import cached, checkpointed
+from punctua.sources.workspace import cached, checkpointed, materialized
 
 Features = Mapping[str, Column]
 
+# Relative to a feature's variance. It keeps features that move together from cancelling wildly.
+_RIDGE = 1e-3
+# Relative to a feature's mean square. A variance below this is floating-point error.
+_NO_VARIANCE = 1e-9
+
 
 def clamp(value: ColumnOrName, limit: float) -> Column:
-    """``value`` held within ±``limit``, so that a delay that is wrong by hours cannot steer a fit."""
+    """``value`` held within ±``limit``, so that a delay wrong by hours cannot steer a fit."""
     value = as_column(value).cast("double")
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def probability_of(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight per named feature."""
@@ -38,8 +50,9 @@ class LinearModel:
 class GroupEffect:
     """How much more than usual each value of ``key``, such as a route, gains per unit of exposure.
 
-    This stands in for one indicator feature per value, so that the model stays the same size however
-    many values there are. The effects are a table that is joined in; unseen values have none.
+    This stands in for one indicator feature per value, so that the model stays the same size
+    however many values there are. The effects are a stored table that is joined in, and broadcast
+    only if Spark finds it small. Unseen values have no effect.
     """
 
     key: Sequence[str]
@@ -62,7 +75,8 @@ class GroupEffect:
         usual = cells.agg(F.try_divide(F.sum("gain"), F.sum("exposure"))).first()[0] or 0.0
         excess = (F.sum("gain") - usual * F.sum("exposure")) / (F.sum("exposure") + prior_exposure)
         return [
-            cls(key, name, cells.groupBy(*key).agg(excess.alias(name))) for name, key in keys.items()
+            cls(key, name, materialized(cells.groupBy(*key).agg(excess.alias(name))))
+            for name, key in keys.items()
         ]
 
 
@@ -76,43 +90,64 @@ def with_effects(examples: DataFrame, effects: Sequence[GroupEffect]) -> DataFra
 def fit_median(
     examples: DataFrame, features: Features, target: Column, tolerance: float, passes: int = 3
 ) -> LinearModel:
-    """A fit with small absolute rather than squared error, by iteratively reweighted least squares.
+    """A fit with small absolute rather than squared error.
 
     Errors within ``tolerance`` count as equally good. Without examples the model predicts 0.
     """
-    model = LinearModel(0.0, {})
-    stored = {name: F.col(name) for name in features}
-    with cached(_training_rows(examples, features, target)) as rows:
-        if rows.count() == 0:
-            return model
-        for _ in range(passes):
-            error = F.abs(F.col("label") - model.apply(stored))
-            weighted = _vectors(rows, (1 / F.greatest(error, F.lit(tolerance))).alias("weight"))
-            fitted = LinearRegression(weightCol="weight", solver="normal", regParam=0.01).fit(weighted)
-            model = _linear_model(fitted, features)
-    return model
 
+    def reweigh(label: Column, estimate: Column) -> tuple[Column, Column]:
+        return label, 1 / F.greatest(F.abs(label - estimate), F.lit(tolerance))
 
-def fit_log_odds(examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
-    """A logistic regression. Unless both outcomes occur, it is just their smoothed odds."""
-    with cached(_training_rows(examples, features, outcome)) as rows:
-        n_true, n_false = rows.agg(*(F.count_if(F.col("label") == v) for v in (1, 0))).first()
-        if not (n_true and n_false):
-            return LinearModel(math.log((n_true + 1) / (n_false + 1)), {})
-        fitted = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=30).fit(_vectors(rows))
-    return _linear_model(fitted, features)
+    return _fit_reweighted(examples, features, target, reweigh, passes)
 
 
-def _training_rows(examples: DataFrame, features: Features, label: Column) -> DataFrame:
-    columns = {**features, "label": label}
-    return examples.select(*(value.cast("double").alias(name) for name, value in columns.items()))
+def fit_log_odds(
+    examples: DataFrame, features: Features, outcome: Column, passes: int = 5
+) -> LinearModel:
+    """A logistic regression. The few passes keep it finite even if the outcomes separate fully."""
+
+    def reweigh(label: Column, log_odds: Column) -> tuple[Column, Column]:
+        probability = probability_of(log_odds)
+        variance = F.greatest(probability * (1 - probability), F.lit(1e-4))
+        return log_odds + (label - probability) / variance, variance
+
+    return _fit_reweighted(examples, features, outcome, reweigh, passes)
 
 
-def _vectors(rows: DataFrame, *also: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*rows.drop("label").columns))
-    return rows.select(vector.alias("features"), "label", *also)
+def _fit_reweighted(
+    examples: DataFrame,
+    features: Features,
+    label: Column,
+    reweigh: Callable[[Column, Column], tuple[Column, Column]],
+    passes: int,
+) -> LinearModel:
+    """``reweigh`` gives an example's next target and weight from its label and current estimate."""
+    columns = {**features, "label": label}
+    numbers = examples.select(*(value.cast("double").alias(n) for n, value in columns.items()))
+    stored = {name: F.col(name) for name in features}
+    model = LinearModel(0.0, {})
+    with cached(numbers) as rows:
+        for _ in range(passes):
+            target, weight = reweigh(F.col("label"), model.apply(stored))
+            weighted = rows.withColumns({"target": target, "weight": weight})
+            model = _least_squares(weighted, list(features))
+    return model
 
 
-def _linear_model(fitted, features: Features) -> LinearModel:
-    weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, dict(zip(features, weights, strict=True)))
+def _least_squares(rows: DataFrame, features: Sequence[str]) -> LinearModel:
+    """The ridge regression of ``target`` on ``features``, with each row counted by ``weight``."""
+    terms = ["1", *features, "target"]
+    upper = np.triu_indices(len(terms))
+    products = (f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    sums = rows.selectExpr(*products).first()
+    if sums[0] is None:
+        return LinearModel(0.0, {})
+    moments = np.empty((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = np.array(list(sums)) / sums[0]
+
+    means, squares = moments[0, 1:], moments[1:, 1:]
+    covariance = squares - np.outer(means, means)
+    covariance += np.diag(_RIDGE * covariance.diagonal() + _NO_VARIANCE * (1 + squares.diagonal()))
+    weights = np.linalg.solve(covariance[:-1, :-1], covariance[:-1, -1])
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist(), strict=True)))

@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctua.functions.clock import is_weekend, local_hour
+from punctua.functions.clock import is_weekend, local_hour, service_date
 from punctua.functions.delays import is_late
+from punctua.functions.ordering import nulls_last
 from punctua.models import DEFAULT_HOLDOUT_FROM
-from punctua.models.fitting import GroupEffect, LinearModel, clamp, fit_log_odds, with_effects
-from punctua.operators.calls import CALL_ORDER, TRIP_KEY, named_predictions
+from punctua.models.fitting import (
+    GroupEffect,
+    LinearModel,
+    clamp,
+    fit_log_odds,
+    probability_of,
+    with_effects,
+)
+from punctua.operators.calls import TRIP_KEY, named_predictions
 from punctua.operators.days import split_at
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed
@@ -28,16 +36,17 @@ def trip_examples(trip_updates: DataFrame, observed_sec: int = OBSERVED_SEC) ->
     Rows are first reduced to snapshots, of which a trip has at most one per second.
     """
     time = F.col("feed_timestamp")
-    last_stop = F.struct(F.isnull("stop_sequence"), *CALL_ORDER)
+    last_stop = F.struct(*nulls_last("stop_sequence"), "stop_id")
     snapshots = (
         named_predictions(trip_updates, through="route_id")
-        .groupBy(time, *TRIP_KEY)
+        .groupBy(time, "trip_id")
         .agg(
             F.avg(clamp("delay_sec", _PLAUSIBLE_SEC)).alias("level"),
             F.count("*").alias("stops_left"),
             F.min("route_id").alias("route_id"),
             F.max_by("delay_sec", last_stop).alias("end_delay_sec"),
         )
+        .withColumn("service_date", service_date())
         .withColumn("cutoff", F.min(time).over(Window.partitionBy(*TRIP_KEY)) + observed_sec)
     )
     observed = F.when(time <= F.col("cutoff"), time)
@@ -62,7 +71,7 @@ def trip_examples(trip_updates: DataFrame, observed_sec: int = OBSERVED_SEC) ->
 
 @dataclass(frozen=True)
 class LateTripClassifier:
-    """Logistic regression on the delay so far, its drift, and what the route and hour usually add."""
+    """Logistic regression on the delay so far, its drift, and what route and hour usually add."""
 
     effects: Sequence[GroupEffect]
     log_odds: LinearModel
@@ -75,7 +84,7 @@ class LateTripClassifier:
         return cls(effects, fit_log_odds(rows, _features(), F.col("ended_late")))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        probability = 1 / (1 + F.exp(-self.log_odds.apply(_features())))
+        probability = probability_of(self.log_odds.apply(_features()))
         return with_effects(examples, self.effects).select(
             "service_date", "trip_id", "cutoff", "ended_late", probability.alias("late_probability")
         )

@@ -13,7 +13,7 @@ from punctua.operators import cleaning
 from punctua.operators.ordered import first_per_key
 
 TRIP_KEY = ("trip_id", "service_date")
-CALL_KEY = ("stop_id", *TRIP_KEY)
+CALL_KEY = (*TRIP_KEY, "stop_id")
 CALL_ORDER = ("stop_sequence", "stop_id")
 
 
@@ -23,7 +23,7 @@ def named_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> D
 
 
 def early_predictions(named: DataFrame) -> DataFrame:
-    """All but the last prediction of each call, with ``final_timestamp`` and ``final_delay_sec``."""
+    """All but each call's last prediction, with ``final_timestamp`` and ``final_delay_sec``."""
     newest_first = Window.partitionBy(*CALL_KEY).orderBy(F.desc("feed_timestamp"))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return named.withColumns(
@@ -37,8 +37,8 @@ def early_predictions(named: DataFrame) -> DataFrame:
 def final_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
     """The last clean prediction of each call.
 
-    Choosing the latest snapshot and choosing among its copies are one ordering, so only one row per
-    call and task is shuffled.
+    Choosing the latest snapshot and choosing among its copies are one ordering, so only one row
+    per call and task is shuffled.
     """
     order = cleaning.order_through(cleaning.PREDICTION_ORDER, through)
     candidates = (

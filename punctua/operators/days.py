@@ -1,7 +1,9 @@
 """Choosing days, and the rows that belong to them, from arguments or the log of run requests."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -22,16 +24,24 @@ def day_start(day: date, zone: str = SERVICE_ZONE) -> int:
     return int(datetime.combine(day, time.min, ZoneInfo(zone)).timestamp())
 
 
+def day_end(day: date, zone: str = SERVICE_ZONE) -> int:
+    """The last second of a service date, in epoch seconds."""
+    return int(datetime.combine(day, time(23, 59, 59, fold=1), ZoneInfo(zone)).timestamp())
+
+
 def on_days(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
     """The rows whose ``feed_timestamp`` has one of the service dates; all rows for ``None``.
 
-    A plain range on the column comes with it, which lets Parquet skip the other row groups.
+    Each run of consecutive days becomes a plain range on the column, so that Parquet can skip the
+    row groups of all other days.
     """
-    if not days:
-        return rows if days is None else rows.limit(0)
-    first, last = day_start(min(days)), day_start(max(days) + timedelta(days=1)) - 1
-    in_range = F.col("feed_timestamp").between(first, last)
-    return rows.where(in_range & service_date().isin(list(days)))
+    if days is None:
+        return rows
+    numbers = {day.toordinal() for day in days}
+    starts = sorted(day_start(date.fromordinal(n)) for n in numbers if n - 1 not in numbers)
+    ends = sorted(day_end(date.fromordinal(n)) for n in numbers if n + 1 not in numbers)
+    ranges = (F.col("feed_timestamp").between(*span) for span in zip(starts, ends, strict=True))
+    return rows.where(reduce(or_, ranges, F.lit(False)))
 
 
 def split_at(rows: DataFrame, day: date, seconds: str = "feed_timestamp") -> list[DataFrame]:
@@ -53,6 +63,7 @@ def last_requests(requests: DataFrame) -> DataFrame:
 
 def landed_by(trip_updates: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that ``runs`` (``service_date``, ``requested_at``) could see when they started."""
+    trip_updates = on_days(trip_updates, distinct_days(runs))
     same_day = service_date(trip_updates["feed_timestamp"]) == runs["service_date"]
     in_time = trip_updates["landed_at"] <= runs["requested_at"]
     return trip_updates.join(runs, same_day & in_time, "left_semi")

@@ -1,6 +1,6 @@
 """Weighted PageRank as repeated joins and aggregations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from punctua.sources.workspace import materialized
@@ -12,8 +12,8 @@ ITERATIONS = 20
 def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """``node`` and ``score`` for every node of ``links`` (``source``, ``target``, ``weight``).
 
-    A node passes its score along its links in proportion to their weight, or evenly to all nodes if
-    it has none. Scores start equal and always sum to 1.
+    A node passes its score along its links in proportion to their weight, or evenly to all nodes
+    if it has none. Scores start equal and always sum to 1.
     """
     leaving = links.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = links.join(leaving, "source").select(
@@ -22,15 +22,19 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A link to itself that carries nothing keeps a node that nobody links to in every iteration.
     flows = materialized(shares.union(nodes.select("node", F.col("node"), F.lit(0.0))))
-    n_nodes = nodes.count() or 1
+    n_nodes = nodes.count()
+    if n_nodes == 0:
+        return nodes.withColumn("score", F.lit(0.0))
 
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
     for _ in range(iterations):
+        passed = Observation()
         received = materialized(
             flows.join(scores, "node")
             .groupBy(F.col("target").alias("node"))
             .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+            .observe(passed, F.sum("score").alias("total"))
         )
-        passed = received.agg(F.sum("score")).first()[0] or 0.0
-        scores = received.withColumn("score", F.col("score") + (1 - passed) / n_nodes)
+        # What did not pass along a link, through damping or at a dead end, is shared by all.
+        scores = received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / n_nodes)
     return scores

@@ -1,8 +1,8 @@
 """Distance joins that compare only what lies close together.
 
-Space is cut into cubes, and a search looks in the eight cubes that meet at the nearest corner, which
-cover half a cube's width all around. A straight line is never longer than the arc over it, so
-nothing is missed, and unlike a grid in degrees this works at the poles and across the date line.
+Space is cut into cubes, and rows are joined on the cubes that they lie in or reach into. A straight
+line is never longer than the arc over it, so nothing is missed, and unlike a grid in degrees this
+works at the poles and across the date line.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.geo import cartesian_m, distance_m
 from punctua.operators.joins import tiled_join
+from punctua.sources.workspace import materialized
 
 Vector = Sequence[Column]
 
@@ -25,8 +26,8 @@ _SLACK_M = 0.01
 def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
     """Each pair of points at most ``radius_m`` apart, once, with ``distance_m``.
 
-    ``points`` has a unique ``name`` column, ``latitude`` and ``longitude``; the result has these with
-    the suffixes ``_a`` and ``_b``, the lesser name first.
+    ``points`` has a unique ``name`` column, ``latitude`` and ``longitude``; the result has these
+    with the suffixes ``_a`` and ``_b``, the lesser name first.
     """
 
     def side(suffix: str, placed: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
 def links_within(points: DataFrame, radius_m: float) -> DataFrame:
     """Links ``a``-``b`` that connect the same ``node`` values as all pairs within the radius would.
 
-    Points at one and the same place are tied to the least of them, which alone looks for neighbours.
+    Points at the very same place are tied to the least of them, which alone looks for neighbours.
     """
     leaders = points.groupBy(*_POINT).agg(F.min("node").alias("leader"))
     together = points.join(leaders, _POINT).select("node", "leader")
@@ -63,50 +64,78 @@ def away_from_lines(
 
     A line's ``vertices`` is an array of points, joined by straight pieces.
     """
-    n_pieces = F.size("vertices") - 1
-    ends = F.arrays_zip(
-        F.slice("vertices", 1, n_pieces).alias("start"), F.slice("vertices", 2, n_pieces).alias("end")
-    )
-    start, end = (cartesian_m(f"{v}.latitude", f"{v}.longitude") for v in ("start", "end"))
-    pieces = lines.select(*key, F.inline(ends)).select(
-        *key, F.array(*start).alias("origin"), F.array(*_minus(end, start)).alias("course")
-    )
-    origin, course = ([F.col(name)[axis] for axis in range(3)] for name in ("origin", "course"))
-
-    # With a sample every two radii along a piece, all that is near the piece is within two radii of
-    # a sample.
-    width_m = 4 * (radius_m + _SLACK_M)
-    n_gaps = F.floor(F.sqrt(_dot(course, course)) / (2 * radius_m)) + 1
-    samples = pieces.withColumn("sample", F.explode(F.sequence(F.lit(0), n_gaps)))
-    sampled = _along(origin, course, F.col("sample") / n_gaps)
-    covered = _in_nearest_cubes(samples, sampled, width_m).drop("sample").distinct()
-
-    position = [F.col("position")[axis] for axis in range(3)]
-    placed = points.withColumn("position", F.array(*cartesian_m(*_POINT)))
-    share = F.try_divide(_dot(_minus(position, origin), course), _dot(course, course))
-    nearest = _along(origin, course, F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
-    offset = _minus(position, nearest)
+    width_m = 4 * radius_m
+    pieces = materialized(_in_reach(_pieces(lines, key, width_m), radius_m + _SLACK_M, width_m))
+    placed = points.withColumns(_named("position", cartesian_m(*_POINT)))
+
+    offset = _minus(_vector("position"), _vector("middle"))
+    along = _dot(offset, _vector("heading"))
+    past_end = F.greatest(F.abs(along) - F.col("half_m"), F.lit(0.0))
+    is_near = _square(offset) - along**2 + past_end**2 <= radius_m**2
     same_cube = [F.col(f"point.{name}") == F.col(f"piece.{name}") for name in (*key, *_CUBE)]
     return (
-        _in_own_cube(placed, position, width_m)
+        _in_own_cube(placed, _vector("position"), width_m)
         .alias("point")
-        .join(covered.alias("piece"), [*same_cube, _dot(offset, offset) <= radius_m**2], "left_anti")
+        .join(pieces.alias("piece"), [*same_cube, is_near], "left_anti")
         .select(*points.columns)
     )
 
 
+def _pieces(lines: DataFrame, key: Sequence[str], longest_m: float) -> DataFrame:
+    """The lines cut into short pieces, each with its ``middle``, ``heading`` and ``half_m``."""
+    n_sides = F.size("vertices") - 1
+    sides = F.arrays_zip(
+        F.slice("vertices", 1, n_sides).alias("start"), F.slice("vertices", 2, n_sides).alias("end")
+    )
+    start, end = (cartesian_m(f"{v}.latitude", f"{v}.longitude") for v in ("start", "end"))
+    origin, course = _vector("origin"), _vector("course")
+    length_m = F.sqrt(_square(course))
+    n_pieces = F.floor(length_m / longest_m) + 1
+    share = (F.col("piece_no") - 0.5) / n_pieces
+    geometry = {
+        **_named("middle", [x + share * step for x, step in zip(origin, course, strict=True)]),
+        **_named("heading", [F.zeroifnull(F.try_divide(step, length_m)) for step in course]),
+        "half_m": length_m / n_pieces / 2,
+    }
+    return (
+        lines.select(*key, F.inline(sides))
+        .withColumns(_named("origin", start) | _named("course", _minus(end, start)))
+        .withColumn("piece_no", F.explode(F.sequence(F.lit(1), n_pieces)))
+        .withColumns(geometry)
+        .select(*key, *geometry)
+    )
+
+
+def _in_reach(pieces: DataFrame, reach_m: float, width_m: float) -> DataFrame:
+    """Each piece in every cube that its bounding box, widened by ``reach_m``, touches."""
+    for cube, middle, heading in zip(_CUBE, _vector("middle"), _vector("heading"), strict=True):
+        extent = F.abs(heading) * F.col("half_m") + reach_m
+        first, last = (F.floor(metres / width_m) for metres in (middle - extent, middle + extent))
+        pieces = pieces.withColumn(cube, F.explode(F.sequence(first, last)))
+    return pieces
+
+
 def _in_own_cube(rows: DataFrame, position: Vector, width_m: float) -> DataFrame:
-    return rows.withColumns({c: F.floor(m / width_m) for c, m in zip(_CUBE, position, strict=True)})
+    return rows.withColumns(_named("cube", [F.floor(metres / width_m) for metres in position]))
 
 
 def _in_nearest_cubes(rows: DataFrame, position: Vector, width_m: float) -> DataFrame:
-    for cube, metres in zip(_CUBE, position, strict=True):
-        rows = rows.withColumn(cube, F.floor(metres / width_m - 0.5))
+    """Each row in the eight cubes at its nearest corner, which cover half a width all around."""
+    rows = _in_own_cube(rows, [metres - width_m / 2 for metres in position], width_m)
     for cube in _CUBE:
         rows = rows.withColumn(cube, F.explode(F.array(F.col(cube), F.col(cube) + 1)))
     return rows
 
 
+def _named(name: str, vector: Vector) -> dict[str, Column]:
+    """The three columns that store a vector under ``name``."""
+    return {f"{name}_{axis}": value for axis, value in zip("xyz", vector, strict=True)}
+
+
+def _vector(name: str) -> Vector:
+    return [F.col(f"{name}_{axis}") for axis in "xyz"]
+
+
 def _minus(a: Vector, b: Vector) -> Vector:
     return [x - y for x, y in zip(a, b, strict=True)]
 
@@ -115,5 +144,5 @@ def _dot(a: Vector, b: Vector) -> Column:
     return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
 
 
-def _along(origin: Vector, course: Vector, share: Column) -> Vector:
-    return [x + share * step for x, step in zip(origin, course, strict=True)]
+def _square(vector: Vector) -> Column:
+    return vector[0] ** 2 + vector[1] ** 2 + vector[2] ** 2

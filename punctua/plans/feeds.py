@@ -7,8 +7,8 @@ from punctua import schemas
 from punctua.defaults import TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED
 from punctua.functions.clock import local_date, service_date
 from punctua.operators import snapshots
-from punctua.operators.metrics import gold_from_landed
 from punctua.operators.days import distinct_days
+from punctua.operators.metrics import gold_from_landed
 from punctua.operators.rollover import day_completion
 from punctua.plans.layers import gold_table
 from punctua.sources.feed_messages import decode_polls, with_header_time
@@ -63,8 +63,9 @@ def _of_feed(polls: DataFrame, feed: str) -> DataFrame:
 
 
 def run_feed_decode(spark: SparkSession, recording_dir: str) -> DataFrame:
-    """Decode every poll into its entities, keeping unset fields null and flagging corrupt polls."""
-    return snapshots.feed_entities(decode_polls(Recording(spark, recording_dir).feed_snapshots()))
+    """Decode every poll into its entities, leaving unset fields null and flagging corrupt polls."""
+    polls = Recording(spark, recording_dir).feed_snapshots()
+    return snapshots.feed_entities(decode_polls(polls, without=("arrival", "departure")))
 
 
 def run_trip_updates_flatten(spark: SparkSession, recording_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def rebuild_days(
     This is the backfill: it never appends, leaves other days alone, and empties a listed day that
     no longer yields rows, so running it twice is the same as running it once.
     """
-    silver.replace(as_silver(clean_predictions(on_days(trip_updates, days))), days)
+    silver.replace(as_silver(clean_predictions(on_days(trip_updates, days))), days, even=True)
     build_gold(silver, gold, days)
 
 

@@ -11,9 +11,10 @@ from punctua.functions.clock import service_date
 from punctua.functions.delays import predicted_delay
 from punctua.operators.cleaning import PREDICTION_KEY, PREDICTION_ORDER, complete_predictions
 from punctua.operators.days import on_days
+from punctua.operators.ordered import first_per_key
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import checkpointed, scratch_folder
+from punctua.sources.workspace import checkpointed, materialized, scratch_folder
 
 # Rejected rows that are equal in every column are stored once, with their number in ``n_copies``.
 REJECTS = schemas.schema_of(
@@ -27,6 +28,11 @@ REJECTS = schemas.schema_of(
 _LANDED = [*schemas.TRIP_UPDATE.names, "landed_at"]
 
 
+def rejects_table(spark: SparkSession, root: str) -> DayTable:
+    """The landed predictions that cleaning drops, by day."""
+    return DayTable(spark, root, REJECTS)
+
+
 def rejected_predictions(trip_updates: DataFrame) -> DataFrame:
     """The rows that cleaning drops, with the reason as ``outcome``."""
     rejects = _incomplete(trip_updates).unionByName(_displaced(trip_updates))
@@ -42,6 +48,7 @@ def audit_rejects(
     days = days or [row.service_date for row in landed.collect()]
     rejects.replace(rejected_predictions(trip_updates), days)
 
+    # The rows that were kept are all that landed, less every reject.
     stored = rejects.read(days).select("service_date", "outcome", "n_copies")
     kept = F.lit("kept")
     entries = stored.union(stored.select("service_date", kept, -F.col("n_copies"))).union(
@@ -68,19 +75,29 @@ def _incomplete(trip_updates: DataFrame) -> DataFrame:
     return rows.groupBy(*_LANDED, "outcome").agg(F.count("*").alias("n_copies"))
 
 
+def _contested(trip_updates: DataFrame) -> DataFrame:
+    """The complete rows that share their key with another, with equal ones counted together.
+
+    Few keys are contested, and finding them by hash shuffles eight bytes per row. A collision only
+    lets in a row that then turns out to have no rival.
+    """
+    rows = complete_predictions(trip_updates).withColumn("key_hash", F.xxhash64(*PREDICTION_KEY))
+    shared = rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    rivals = rows.join(materialized(shared), "key_hash", "left_semi")
+    return materialized(rivals.groupBy(*_LANDED, "delay_sec").count())
+
+
 def _displaced(trip_updates: DataFrame) -> DataFrame:
     """The complete rows that lose to another copy.
 
-    Each contested key's survivor comes from an aggregate and is joined back, rather than found with
-    a window, so that a key with very many copies is never sorted in one task.
+    Each key's survivor is joined back rather than found with a window, so that a key with very
+    many copies is never sorted in one task.
     """
     # Ranking on all columns makes the survivor one exact row, of which one copy is kept.
     ranking = [*PREDICTION_ORDER, "arrival_delay", "departure_delay", "landed_at"]
-    rows = complete_predictions(trip_updates)
-    contested = (
-        rows.groupBy(*PREDICTION_KEY)
-        .agg(F.count("*").alias("n"), F.min(_nulls_last(ranking)).alias("kept"))
-        .where(F.col("n") > 1)
+    rivals = _contested(trip_updates)
+    survivors = first_per_key(rivals, PREDICTION_KEY, ranking).select(
+        *PREDICTION_KEY, F.struct(*ranking).alias("kept")
     )
 
     def agrees(columns: Sequence[str]) -> Column:
@@ -91,21 +108,15 @@ def _displaced(trip_updates: DataFrame) -> DataFrame:
         .when(F.col("stop_sequence") != F.col("kept.stop_sequence"), "other_visit")
         .otherwise("conflict")
     )
+    n_copies = F.col("count") - agrees(ranking).cast("int")
     return (
-        rows.join(checkpointed(contested), list(PREDICTION_KEY))
-        .groupBy(*_LANDED, outcome.alias("outcome"))
-        .agg((F.count("*") - F.max(agrees(ranking).cast("int"))).alias("n_copies"))
+        rivals.join(survivors, list(PREDICTION_KEY))
+        .select(*_LANDED, outcome.alias("outcome"), n_copies.alias("n_copies"))
         .where(F.col("n_copies") > 0)
     )
 
 
-def _nulls_last(columns: Sequence[str]) -> Column:
-    """A struct that sorts like the columns do, ascending with nulls last."""
-    pairs = ((F.isnull(name).alias(f"no_{name}"), F.col(name)) for name in columns)
-    return F.struct(*(field for pair in pairs for field in pair))
-
-
 def run_silver_reject_audit(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Count each day's landed predictions by what cleaning does to them, and store the rejects."""
-    rejects = DayTable(spark, scratch_folder(spark, "rejects"), REJECTS)
+    rejects = rejects_table(spark, scratch_folder(spark, "rejects"))
     return audit_rejects(Recording(spark, recording_dir).trip_updates(), rejects)

@@ -25,10 +25,15 @@ HISTORY = schemas.schema_of(
 )
 
 
+def history_table(spark: SparkSession, root: str) -> DayTable:
+    """The versions of each call's prediction, by day."""
+    return DayTable(spark, root, HISTORY)
+
+
 def prediction_versions(trip_updates: DataFrame) -> DataFrame:
     """One version for as long as a call's predicted delay stays the same.
 
-    Both windows share one shuffle and one sort, and a call has at most one row per second of a day.
+    Both windows share one shuffle and one sort, and a call has at most one row per second.
     """
     in_time = Window.partitionBy(*CALL_KEY).orderBy("feed_timestamp")
     whole_call = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -58,11 +63,11 @@ def build_history(
     trip_updates: DataFrame, history: DayTable, days: Sequence[date] | None = None
 ) -> None:
     """Replace ``days`` of the history, or all days with predictions."""
-    history.replace(prediction_versions(on_days(trip_updates, days)), days)
+    history.replace(prediction_versions(on_days(trip_updates, days)), days, even=True)
 
 
 def run_prediction_revision_history(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Store each stop's predictions as versions with the span of time for which each was valid."""
-    history = DayTable(spark, scratch_folder(spark, "revisions"), HISTORY)
+    history = history_table(spark, scratch_folder(spark, "revisions"))
     build_history(Recording(spark, recording_dir).trip_updates(), history)
     return history.read()

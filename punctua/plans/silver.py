@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import event_time
 from punctua.operators.cleaning import as_silver, clean_fixes, clean_landed_records
-from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.operators.days import on_days
+from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
@@ -31,10 +31,16 @@ POSITIONS = schemas.schema_of(
 
 def build_silver(files: DataFrame, silver: DayTable, days: Sequence[date] | None = None) -> None:
     """Replace ``days`` of silver, or all days with survivors, from their landing files."""
+    build_silver_from_lines(feed_lines(files), silver, days)
+
+
+def build_silver_from_lines(
+    lines: DataFrame, silver: DayTable, days: Sequence[date] | None = None
+) -> None:
+    """Like ``build_silver``, from the ``folder_date`` and text of each trip-update ``line``."""
     if days is not None:
-        files = files.where(F.col("folder_date").isin(list(days)))
-    records = parse_lines(feed_lines(files))
-    silver.replace(as_silver(clean_landed_records(records)), days)
+        lines = lines.where(F.col("folder_date").isin(list(days)))
+    silver.replace(as_silver(clean_landed_records(parse_lines(lines))), days, even=True)
 
 
 def positions_table(spark: SparkSession, root: str) -> DayTable:
@@ -47,7 +53,7 @@ def build_positions(
 ) -> None:
     """Replace ``days`` of the positions table, or all days with fixes."""
     fixes = clean_fixes(on_days(vehicle_positions, days))
-    table.replace(fixes.withColumn("event_time", event_time()), days)
+    table.replace(fixes.withColumn("event_time", event_time()), days, even=True)
 
 
 def run_bronze_to_silver(spark: SparkSession, recording_dir: str) -> DataFrame:

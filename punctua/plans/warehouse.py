@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import service_date
 from punctua.functions.labels import partition_label, stage_prefix
-from punctua.operators.days import landed_by, last_requests, requested_days
+from punctua.operators.days import distinct_days, landed_by, last_requests, on_days, requested_days
 from punctua.operators.metrics import gold_from_landed
 from punctua.operators.quality import load_verdicts, null_profile
 from punctua.plans.layers import GOLD_NAME, Layers, StagingArea
@@ -88,8 +88,9 @@ def run_warehouse_partition_load(spark: SparkSession, recording_dir: str) -> Dat
 
 
 def run_partition_null_profile(spark: SparkSession, recording_dir: str) -> DataFrame:
-    """Count the landed predictions of each requested day, and the nulls in each of their columns."""
+    """Count the landed predictions of each requested day, and the nulls in each column."""
     recording = Recording(spark, recording_dir)
-    rows = recording.trip_updates().withColumn("service_date", service_date())
+    requested = requested_days(recording.run_requests())
+    rows = on_days(recording.trip_updates(), distinct_days(requested))
     columns = [name for name in schemas.TRIP_UPDATE.names if name != "feed_timestamp"]
-    return null_profile(rows, requested_days(recording.run_requests()), columns)
+    return null_profile(rows.withColumn("service_date", service_date()), requested, columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.functions.clock import service_date, window_floor
+from punctua.functions.clock import count_snapshots, service_date, window_floor
 from punctua.functions.delays import delay_measures
 from punctua.functions.ids import empty_to_null, is_named
 from punctua.operators.calls import CALL_ORDER, TRIP_KEY
@@ -24,12 +24,12 @@ def untracked_trips(trip_updates: DataFrame, vehicle_positions: DataFrame) -> Da
     """The trips of a day that only one feed knows; ``finding`` names what is missing."""
 
     def sightings(rows: DataFrame, finding: str) -> DataFrame:
-        distinct = rows.where(is_named("trip_id")).select("trip_id", "feed_timestamp", "route_id")
-        return distinct.distinct().withColumn("finding", F.lit(finding))
+        return rows.select("trip_id", "feed_timestamp", "route_id", F.lit(finding).alias("finding"))
 
     return (
         sightings(trip_updates, "no_positions")
         .unionByName(sightings(vehicle_positions, "no_predictions"))
+        .where(is_named("trip_id"))
         .withColumn("service_date", service_date())
         .groupBy(*TRIP_KEY)
         .agg(
@@ -37,7 +37,7 @@ def untracked_trips(trip_updates: DataFrame, vehicle_positions: DataFrame) -> Da
             F.min(empty_to_null("route_id")).alias("route_id"),
             F.min("feed_timestamp").alias("first_seen"),
             F.max("feed_timestamp").alias("last_seen"),
-            F.count_distinct("feed_timestamp").alias("n_snapshots"),
+            count_snapshots().alias("n_snapshots"),
         )
         .where(F.isnotnull("finding"))
         .selectExpr("service_date", "* EXCEPT (service_date)")
@@ -49,9 +49,9 @@ def prediction_position_match(
 ) -> DataFrame:
     """Each snapshot's next-stop prediction per trip, with its vehicle's latest recent fix.
 
-    This as-of join is an equality join on vehicle and time slot. Each slot carries its own fixes and
-    those just before it, at most one per second, so no row is multiplied and no vehicle is sorted
-    in one task.
+    This as-of join is an equality join on vehicle and time slot. Each slot carries its own fixes
+    and those just before it, at most one per second, so no row is multiplied and no vehicle is
+    sorted in one task.
     """
     # Taking the least stop and taking the least of its copies are one ordering, hence one shuffle.
     next_stops = first_per_key(

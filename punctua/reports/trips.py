@@ -1,22 +1,25 @@
 """How delay develops along a trip and from one trip to the next, and how well it was predicted.
 
-Windows here run over one call or one trip of one day. After cleaning, a call has at most one row per
-second, and a trip at most one call per stop, however many rows landed for it.
+Windows here run over one call or one trip of one day. After cleaning, a call has at most one row
+per second, and a trip at most one call per stop, however many rows landed for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctua.functions.clock import window_floor
+from punctua.functions.clock import count_snapshots, service_date, window_floor
 from punctua.functions.delays import is_late
 from punctua.functions.ids import is_named
+from punctua.functions.ordering import nulls_last
 from punctua.operators.calls import (
+    CALL_KEY,
     CALL_ORDER,
     TRIP_KEY,
     early_predictions,
     named_predictions,
     sequenced_calls,
 )
+from punctua.operators.cleaning import PREDICTION_ORDER, complete_predictions
 from punctua.operators.ordered import with_running_totals
 from punctua.sources.recording import Recording
 
@@ -25,22 +28,28 @@ LONGEST_LEAD_SEC = 1800
 
 
 def final_stop_delays(trip_updates: DataFrame) -> DataFrame:
-    """One row per call, with its first and its final prediction."""
-    latest = F.max_by(
-        F.struct("route_id", "vehicle_id", "stop_sequence", "delay_sec"), "feed_timestamp"
-    )
+    """One row per call, with its first and its final prediction.
+
+    Copies need not be removed first: the least copy of the first and of the last snapshot is the
+    one that cleaning keeps, and there is one clean row per snapshot. So there is one shuffle, and
+    a task sends on a single row per call.
+    """
+    time = F.col("feed_timestamp")
+    first = F.min(F.struct(time, *nulls_last("stop_sequence"), "delay_sec"))
+    last = F.min(F.struct(F.bitwise_not(time).alias("age"), *nulls_last(*PREDICTION_ORDER)))
     return (
-        named_predictions(trip_updates)
-        .groupBy("stop_id", "trip_id", "service_date")
+        complete_predictions(trip_updates.where(is_named("trip_id", "stop_id")))
+        .withColumn("service_date", service_date())
+        .groupBy(*CALL_KEY)
         .agg(
-            *(latest[name].alias(name) for name in ("route_id", "vehicle_id", "stop_sequence")),
-            F.min("feed_timestamp").alias("first_seen"),
-            F.max("feed_timestamp").alias("last_seen"),
-            F.min_by("delay_sec", "feed_timestamp").alias("first_delay_sec"),
-            latest["delay_sec"].alias("final_delay_sec"),
-            F.count("*").alias("n_predictions"),
+            *(last[name].alias(name) for name in ("route_id", "vehicle_id", "stop_sequence")),
+            F.min(time).alias("first_seen"),
+            F.max(time).alias("last_seen"),
+            first["delay_sec"].alias("first_delay_sec"),
+            last["delay_sec"].alias("final_delay_sec"),
+            count_snapshots().alias("n_predictions"),
         )
-        .selectExpr("service_date", "trip_id", "* EXCEPT (service_date, trip_id)")
+        .selectExpr("service_date", "* EXCEPT (service_date)")
     )
 
 

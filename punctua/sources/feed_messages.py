@@ -5,9 +5,14 @@ Spark as one nested row, in which a field that the feed left unset is null. Ever
 unnesting to defaults, is DataFrame work.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
+from itertools import chain, compress, pairwise
+from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,15 +57,20 @@ _SCALARS = {
     "float": T.FloatType(),
 }
 
-# Python objects are far larger than their wire form, so tasks hand rows back this often.
-_FLUSH_BYTES = 1 << 20
+# Parsed messages are far larger than their wire form, so a task converts about this much at a time.
+_CHUNK_BYTES = 1 << 18
 
 
-def decode_polls(polls: DataFrame) -> DataFrame:
-    """Replace ``payload`` with ``feed``, the nested message, which is null if it is corrupt."""
+def decode_polls(polls: DataFrame, without: Collection[str] = ()) -> DataFrame:
+    """Replace ``payload`` with ``feed``, the nested message, which is null if it is corrupt.
+
+    Spark cannot prune columns inside a Python task, so a caller names the fields that it can do
+    ``without``. Those are still checked, but not converted.
+    """
     others = [field for field in polls.schema if field.name != "payload"]
-    schema = T.StructType([*others, T.StructField("feed", _spark_type("Feed"))])
-    return polls.mapInArrow(_decode_batches, schema)
+    feed = T.StructField("feed", _spark_type("Feed", without))
+    decode = partial(_decode_batches, to_arrow_type(feed.dataType))
+    return polls.mapInArrow(decode, T.StructType([*others, feed]))
 
 
 def with_header_time(polls: DataFrame) -> DataFrame:
@@ -94,12 +104,13 @@ def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     )
 
 
-def _spark_type(kind: str | list[str]) -> T.DataType:
+def _spark_type(kind: str | list[str], without: Collection[str]) -> T.DataType:
     if isinstance(kind, list):
-        return T.ArrayType(_spark_type(kind[0]))
+        return T.ArrayType(_spark_type(kind[0], without))
     if kind in _SCALARS:
         return _SCALARS[kind]
-    return T.StructType([T.StructField(n, _spark_type(k)) for n, (_, k) in MESSAGES[kind].items()])
+    fields = {name: inner for name, (_, inner) in MESSAGES[kind].items() if name not in without}
+    return T.StructType([T.StructField(n, _spark_type(k, without)) for n, k in fields.items()])
 
 
 def _payload_parser() -> Callable[[bytes], object | None]:
@@ -134,27 +145,46 @@ def _payload_parser() -> Callable[[bytes], object | None]:
     return parse
 
 
-def _set_fields(message) -> dict:
-    values = {}
-    for field, value in message.ListFields():
-        if field.message_type is not None:
-            value = [_set_fields(v) for v in value] if field.is_repeated else _set_fields(value)
-        values[field.name] = value
-    return values
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parse, feed_type = _payload_parser(), to_arrow_type(_spark_type("Feed"))
-    for batch in batches:
-        others, feeds, pending_bytes = batch.drop_columns("payload"), [], 0
-        for done, payload in enumerate(batch["payload"].to_pylist(), start=1):
-            message = parse(payload)
-            feeds.append(None if message is None else _set_fields(message))
-            pending_bytes += len(payload)
-            if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
-                rows = others.slice(done - len(feeds), len(feeds))
-                yield rows.append_column("feed", pa.array(feeds, feed_type))
-                feeds, pending_bytes = [], 0
+def _decode_batches(
+    feed_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parse = _payload_parser()
+    for chunk in chain.from_iterable(map(_chunks, batches)):
+        feeds = [parse(payload) for payload in chunk["payload"].to_pylist()]
+        sound = [feed is not None for feed in feeds]
+        column = _with_gaps(_as_column(list(compress(feeds, sound)), feed_type), sound)
+        yield chunk.drop_columns("payload").append_column("feed", column)
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    chunk_numbers = pc.binary_length(batch["payload"]).to_numpy().cumsum() // _CHUNK_BYTES
+    _, starts = np.unique(chunk_numbers, return_index=True)
+    for start, end in pairwise([*starts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def _as_column(values: list, kind: pa.DataType) -> pa.Array:
+    """Scalars, or messages of one type, as an array. Messages are converted a field at a time."""
+    if not pa.types.is_struct(kind):
+        return pa.array(values, kind)
+    columns = [_field_column(values, field) for field in kind]
+    return pa.StructArray.from_arrays(columns, fields=list(kind))
+
+
+def _field_column(messages: list, field: pa.Field) -> pa.Array:
+    name, read = field.name, attrgetter(field.name)
+    if pa.types.is_list(field.type):
+        lists = [read(message)[:] for message in messages]
+        items = _as_column(list(chain.from_iterable(lists)), field.type.value_type)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), items, field.type)
+    is_set = [message.HasField(name) for message in messages]
+    return _with_gaps(_as_column(list(map(read, compress(messages, is_set))), field.type), is_set)
+
+
+def _with_gaps(values: pa.Array, filled: list[bool]) -> pa.Array:
+    """``values`` spread over the places that are ``filled``, with nulls at the others."""
+    places = np.array(filled, bool)
+    return values.take(pa.array(places.cumsum() - 1, mask=~places))
 
 
 def _header_times(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -70,23 +70,26 @@ class PartitionedTable:
         return self._scan(partitions).select(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, *, even: bool = False
     ) -> list[Partition]:
         """Make ``rows`` the whole content of ``partitions``, and return the partitions replaced.
 
         Rows of other partitions are ignored, and a listed partition without rows ends up empty.
         Without a list, the partitions that occur in ``rows`` are replaced.
+
+        A shuffle gathers each partition into few files and splits a large one over many tasks. It
+        is saved for a single partition whose rows are ``even``, as they are after deduplication.
         """
         name = self._field.name
         labelled = self._labelled(rows)
         wanted = set() if partitions is None else set(partitions)
         if partitions is not None:
             labelled = labelled.where(_is_among(F.col(name), wanted))
-        # Rebalancing gathers each partition into few files and splits a large one over many tasks.
+        if not (even and len(wanted) == 1):
+            labelled = labelled.hint("rebalance", name)
         seen = Observation()
         (
-            labelled.hint("rebalance", name)
-            .observe(seen, F.collect_set(F.struct(name)).alias("partitions"))
+            labelled.observe(seen, F.collect_set(F.struct(name)).alias("partitions"))
             .sortWithinPartitions(name, *self._order)
             .write.partitionBy(name)
             .option("partitionOverwriteMode", "dynamic")
