@@ -1,6 +1,7 @@
 """The command line. A command exits with 1 when a gate or check fails, so a scheduler can stop."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("punctua").setLevel(logging.INFO)
     try:
         return args.handler(spark or build_session(), args) or 0
     except FileNotFoundError as missing_input:

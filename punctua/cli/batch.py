@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from punctua import schemas
 from punctua.cli.options import add_command
 from punctua.defaults import TRIP_UPDATES_FEED
-from punctua.plans.compaction import compact_landing
+from punctua.plans.compaction import archive_table, backfill_from_archive, compact_landing
 from punctua.plans.daily import MARKER_WAIT_SEC, process_requests
 from punctua.plans.gold import build_gold
 from punctua.plans.landing import validate_requests
@@ -34,7 +34,9 @@ def register(commands) -> None:
     add_command(
         commands, "daily", daily, "date", "landing", "silver", "gold", "staging", *serving, *gate
     ).add_argument("--wait", type=int, default=MARKER_WAIT_SEC, help="seconds to wait for markers")
-    add_command(commands, "backfill", backfill, "date", "landing", "silver", "gold")
+    add_command(commands, "backfill", backfill, "date", "landing", "silver", "gold").add_argument(
+        "--archive", help="read this archive instead of the landing folder"
+    )
     add_command(commands, "compact", compact, "date", "landing").add_argument(
         "--archive", required=True, help="the folder of the archive"
     )
@@ -77,21 +79,23 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def daily(spark: SparkSession, args: Namespace) -> int:
     """Wait for days to be complete, then validate, clean, aggregate, load and check them."""
-    requests, landing = _requests(spark, args), LandingFolder(spark, args.landing)
-    deadline = time.monotonic() + args.wait
-    while not all(map(landing.is_complete, args.days)) and (left := deadline - time.monotonic()) > 0:
-        time.sleep(min(MARKER_POLL_SEC, left))
+    requests = _requests(spark, args)
+    _await_markers(spark, args)
+    folders, files = _folders(spark, args), _files(spark, args)
     layers = Layers.at(spark, args.silver, args.gold, args.staging)
-    outcomes = process_requests(
-        requests, _folders(spark, args), _files(spark, args), layers, _serving(spark, args), args.wait
-    )
+    outcomes = process_requests(requests, folders, files, layers, _serving(spark, args), args.wait)
     return int(any(outcome.status != "ok" for outcome in _print(outcomes.drop("request_id"))))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace days of silver and gold, so that rows that landed late reach them."""
-    silver(spark, args)
-    gold(spark, args)
+    if args.archive:
+        archive = archive_table(spark, args.archive, TRIP_UPDATES_FEED)
+        tables = silver_table(spark, args.silver), gold_table(spark, args.gold)
+        backfill_from_archive(archive, *tables, args.days)
+    else:
+        silver(spark, args)
+        gold(spark, args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +104,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     _print(compact_landing(files, _folders(spark, args), args.archive))
 
 
+def _await_markers(spark: SparkSession, args: Namespace) -> None:
+    landing, deadline = LandingFolder(spark, args.landing), time.monotonic() + args.wait
+    while not all(map(landing.is_complete, args.days)):
+        seconds_left = deadline - time.monotonic()
+        if seconds_left <= 0:
+            return
+        time.sleep(min(MARKER_POLL_SEC, seconds_left))
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     now, days = datetime.now(UTC), sorted(set(args.days))
     rows = [(number, day, now, args.min_files, args.min_rows) for number, day in enumerate(days)]

@@ -1,12 +1,15 @@
 """Commands that make or read a recording: a folder of Parquet tables of landed rows and polls."""
 
+import inspect
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from punctua.catalog import recording_jobs
 from punctua.cli.options import add_command
 from punctua.operators.days import on_days
+from punctua.plans import rejects, revisions, silver, summaries
 from punctua.plans.feeds import quarantine_table, replay_snapshots
 from punctua.plans.landing import export_records
 from punctua.plans.layers import gold_table
@@ -14,9 +17,23 @@ from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.recording import Recording
 from punctua.streaming.live_delay import live_table, repair_live_table
 
+_TRIPS, _VEHICLES = Recording.trip_updates, Recording.vehicle_positions
+
+# kind -> (how to build days of it, the recorded table that it reads, its table)
+DAILY_TABLES = {
+    "positions": (silver.build_positions, _VEHICLES, silver.positions_table),
+    "rejects": (rejects.build_rejects, _TRIPS, rejects.rejects_table),
+    "history": (revisions.build_history, _TRIPS, revisions.history_table),
+    "delay-sketches": (summaries.build_delay_sketches, _TRIPS, summaries.delay_sketch_table),
+    "id-sketches": (summaries.build_id_sketches, _TRIPS, summaries.id_sketch_table),
+}
+
 
 def register(commands) -> None:
     add_command(commands, "export", export, "date", "landing", "recording")
+    add_command(commands, "build", build, "date", "recording", "output").add_argument(
+        "kind", choices=DAILY_TABLES
+    )
     add_command(commands, "repair", repair, "date", "recording", "output")
     add_command(commands, "replay", replay, "recording", "gold").add_argument(
         "--quarantine", required=True, help="the folder for corrupt polls"
@@ -25,6 +42,12 @@ def register(commands) -> None:
     parser = add_command(commands, "run", run, "recording")
     parser.add_argument("job", choices=recording_jobs(), metavar="job", help="see the jobs command")
     parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    parser.add_argument(
+        "--holdout-from",
+        type=date.fromisoformat,
+        metavar="YYYY-MM-DD",
+        help="for a predictive model: learn from the days before this and score the others",
+    )
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -34,6 +57,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     export_records(landing.files(args.days), Recording(spark, args.recording), args.days)
 
 
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Replace days of a side table: positions, rejects, prediction history or sketches."""
+    build_days, source, table = DAILY_TABLES[args.kind]
+    build_days(source(Recording(spark, args.recording)), table(spark, args.output), args.days)
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Correct the live table's windows for which rows landed too late."""
     trip_updates = on_days(Recording(spark, args.recording).trip_updates(), args.days)
@@ -55,7 +84,11 @@ def jobs(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a job, report or model over a whole recording."""
-    result = recording_jobs()[args.job](spark, args.recording)
+    job = recording_jobs()[args.job]
+    options = {"holdout_from": args.holdout_from} if args.holdout_from else {}
+    if options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} holds nothing out, so it takes no --holdout-from")
+    result = job(spark, args.recording, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -31,7 +31,7 @@ VIEWS = {
 def register(commands) -> None:
     timing = ("interval", "once")
     parser = add_command(commands, "ingest", ingest, "landing", *timing)
-    parser.add_argument("--state", required=True, help="folder of checkpoint, ledger and quarantine")
+    parser.add_argument("--state", required=True, help="for checkpoint, ledger and quarantine")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="a folder of raw answers, saved as <feed type>/<any name>")
     source.add_argument("--polls", help="a folder of Parquet files of polls")
@@ -40,7 +40,8 @@ def register(commands) -> None:
     parser.add_argument("--view", choices=VIEWS, default="route-delay")
     parser.add_argument("--max-files", type=int, help="most files per micro-batch when catching up")
 
-    add_command(commands, "live-gold", live_gold, "landing", "silver", "gold", "checkpoint", *timing)
+    layers = ("landing", "silver", "gold")
+    add_command(commands, "live-gold", live_gold, *layers, "checkpoint", *timing)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:

@@ -1,8 +1,8 @@
 """Models learnt from the feeds.
 
 Each predictive model has a function that builds examples from past rows only, and a class that is
-fitted on some examples and then scores others. ``run_<name>(spark, recording_dir)`` fits on the days
-before a hold-out date and scores the days from it on.
+fitted on some examples and then scores others. ``run_<name>(spark, recording_dir)`` fits on the
+days before a hold-out date and scores the days from it on.
 """
 
 from datetime import date

@@ -31,6 +31,7 @@ def window_examples(trip_updates: DataFrame) -> DataFrame:
     plausible = clamp("delay_sec", _PLAUSIBLE_SEC)
     closing = F.pmod("feed_timestamp", WINDOW_SEC) >= WINDOW_SEC - _CLOSING_SEC
     summary = F.struct("start", "avg_delay_sec", "plausible", "closing")
+    in_time = Window.partitionBy("route_id").orderBy("start")
     return (
         usable_predictions(trip_updates)
         .groupBy("route_id", window_floor().alias("start"))
@@ -39,7 +40,7 @@ def window_examples(trip_updates: DataFrame) -> DataFrame:
             F.avg(plausible).alias("plausible"),
             F.coalesce(F.avg(F.when(closing, plausible)), F.avg(plausible)).alias("closing"),
         )
-        .withColumn("previous", F.lag(summary).over(Window.partitionBy("route_id").orderBy("start")))
+        .withColumn("previous", F.lag(summary).over(in_time))
         .where(F.col("previous.start") == F.col("start") - WINDOW_SEC)
     )
 

@@ -21,7 +21,7 @@ _SEED = 1
 
 
 def route_profiles(trip_updates: DataFrame) -> DataFrame:
-    """Each named route's late share per band of the day. A band without rows takes the overall one."""
+    """Each named route's late share per band of the day. An empty band takes the overall one."""
     hour, late = F.col("hour"), is_late().cast("double")
     in_band = [F.when(hour.between(*hours), name) for name, hours in DAYTIME_BANDS.items()]
     shares = {name: F.avg(F.when(F.col("band") == name, late)) for name in BANDS}
@@ -36,7 +36,7 @@ def route_profiles(trip_updates: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
-    """Add a k-means ``cluster_id``. No cluster is empty unless there are too few distinct profiles."""
+    """Add a k-means ``cluster_id``. No cluster is empty, given enough distinct profiles."""
     profiles = checkpointed(profiles)
     samples = [list(row) for row in profiles.select(*BANDS).distinct().head(n_clusters + 1)]
     if len(samples) <= n_clusters:
@@ -56,9 +56,11 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = N_CLUSTERS) -> DataF
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The index of the centre closest to a row's profile."""
-    distances = F.array(
-        *(sum((F.col(b) - x) ** 2 for b, x in zip(BANDS, centre, strict=True)) for centre in centres)
-    ).cast("array<double>")
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(band) - share) ** 2 for band, share in zip(BANDS, centre, strict=True))
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -56,6 +56,7 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
     vertex = F.struct(*(F.percentile_approx(name, 0.5, 200).alias(name) for name in _POINT))
     trusted = F.col("step").between(1, STEPS_PER_LEG - 1) & (F.col("n_fixes") >= MIN_VERTEX_FIXES)
     between = F.sort_array(F.collect_list(F.when(trusted, F.struct("step", "vertex"))))["vertex"]
+    vertices = F.concat(F.array(start), "between", F.array(end))
     legs = checkpointed(
         fixes.join(stops.select("stop_id", point).toDF("from_stop_id", "start"), "from_stop_id")
         .join(stops.select("stop_id", point).toDF("to_stop_id", "end"), "to_stop_id")
@@ -67,7 +68,7 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
         )
         .groupBy(*_LEG, start, end)
         .agg(F.sum("n_trips").alias("n_trips"), between.alias("between"))
-        .select(*_LEG, "n_trips", F.concat(F.array(start), "between", F.array(end)).alias("vertices"))
+        .select(*_LEG, "n_trips", vertices.alias("vertices"))
     )
     busiest = legs.groupBy("route_id").agg(F.max("n_trips").alias("most_trips"))
     common = F.col("n_trips") >= MIN_LEG_SHARE * F.col("most_trips")

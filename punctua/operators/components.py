@@ -64,7 +64,7 @@ def _contracted(stars: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of links: its nodes, each with the least-ranked node that the batch ties it to."""
+    """The nodes of each batch of links, with the least-ranked node that the batch ties each to."""
     for batch in batches:
         ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         names, codes = ends.dictionary, ends.indices.to_numpy()
@@ -79,7 +79,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` numbered nodes, the least one that the links ``a``-``b`` connect it to."""
+    """For each of ``size`` numbered nodes, the least that the links ``a``-``b`` connect it to."""
     parent = np.arange(size)
     while not np.array_equal(parent[a], parent[b]):
         np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))

@@ -23,7 +23,7 @@ def stopped_reports(vehicle_positions: DataFrame) -> DataFrame:
 
 
 def trip_halts(vehicle_positions: DataFrame) -> DataFrame:
-    """Per day, trip and stop: when the trip was first (``arrived``) and last (``left``) seen there."""
+    """Per day, trip and stop: when it ``arrived`` and ``left``, by its first and last report."""
     return (
         stopped_reports(vehicle_positions)
         .where(is_named("trip_id"))
@@ -46,7 +46,7 @@ def trip_runs(halts: DataFrame, max_run_sec: int = MAX_RUN_SEC) -> DataFrame:
 def segment_times(runs: DataFrame) -> DataFrame:
     """Per ordered pair of stops: its runs' count, mean, exact median and 90th percentile.
 
-    ``line`` is the least hash of the trips that make the run; segments of one line tend to share it.
+    ``line`` is the least hash of the trips that make the run; a line's segments tend to share it.
     """
     histogram = runs.groupBy(*SEGMENT_KEY, "run_sec").agg(
         F.count("*").alias("n"), F.min(F.xxhash64("trip_id")).alias("line")

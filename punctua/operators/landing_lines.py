@@ -10,10 +10,11 @@ from punctua.functions.labels import is_feed_file
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with ``line_no``, from 1, and ``line``. An empty file has one blank line."""
+    """Replace ``content`` with ``line_no``, from 1, and ``line``. An empty file has one line."""
     others = [name for name in files.columns if name != "content"]
-    lines = files.select(*others, F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    return lines.select(*others, (F.col("index").cast("long") + 1).alias("line_no"), "line")
+    lines = F.posexplode(split_lines(F.col("content"))).alias("index", "line")
+    line_no = (F.col("index").cast("long") + 1).alias("line_no")
+    return files.select(*others, lines).select(*others, line_no, "line")
 
 
 def feed_lines(files: DataFrame, feed: str = TRIP_UPDATES_FEED) -> DataFrame:

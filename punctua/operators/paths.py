@@ -26,7 +26,7 @@ def shortest_paths(
 
     Relaxing one link per Spark job would take as many jobs as the longest path has links. Instead
     the links are cut into blocks of bounded size, by locality. In each pass every block searches on
-    from the nodes that other blocks have just improved, so a path costs one pass per block it enters.
+    from the nodes that other blocks have just improved, so a path costs a pass per block entered.
     """
     links = materialized(links)
     n_blocks = max(1, math.ceil(links.count() / block_links))

@@ -27,7 +27,7 @@ def null_profile(rows: DataFrame, days: DataFrame, columns: Sequence[str]) -> Da
 def load_verdicts(
     loaded: DataFrame, gold: DataFrame, days: DataFrame, required: Sequence[str] = NOT_NULL_COLUMNS
 ) -> DataFrame:
-    """Per day: ``gold_rows``, ``loaded_rows``, the ``problems`` in words, and whether it ``passed``.
+    """Per day: ``gold_rows``, ``loaded_rows``, ``problems`` in words, and whether it ``passed``.
 
     An empty day fails even if gold is empty too: a day without service data is never expected.
     """

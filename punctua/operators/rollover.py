@@ -13,7 +13,8 @@ def closing_polls(dated_polls: DataFrame) -> DataFrame:
     replaces. So the first poll of any later date closes a day, provided that the day had been seen
     by then. That needs only each day's first poll, so the window sees one row per calendar day.
     """
-    first_polls = dated_polls.groupBy("service_date").agg(F.min(F.struct(*POLL_ORDER)).alias("first"))
+    first = F.min(F.struct(*POLL_ORDER)).alias("first")
+    first_polls = dated_polls.groupBy("service_date").agg(first)
     later_days = Window.orderBy(F.desc("service_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         first_polls.withColumn("closed_by", F.min("first").over(later_days))

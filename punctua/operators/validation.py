@@ -1,7 +1,7 @@
 """The gate in front of the daily job: is a landing day complete and well formed?
 
-Requests have ``request_id``, ``run_date``, ``min_files`` and ``min_rows``. Files are inspected once,
-however many requests ask for their day.
+Requests have ``request_id``, ``run_date``, ``min_files`` and ``min_rows``. Files are inspected
+once, however many requests ask for their day.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,6 @@ from punctua import schemas
 from punctua.defaults import TRIP_UPDATES_FEED
 from punctua.functions import json_lines
 from punctua.functions.labels import is_feed_file
-from punctua.operators.landing_lines import numbered_lines
 from punctua.operators.ordered import with_running_totals
 
 # The keys that every trip-update line must have, and the least files and rows of a valid day.
@@ -21,29 +20,16 @@ DEFAULT_MIN_ROWS = 1
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Per trip-update file: ``n_rows``, its object lines, and ``findings``, its bad lines in order."""
-    line = F.col("line")
-    absent = json_lines.absent_keys(line, REQUIRED_KEYS)
-    verdict = (
-        F.when(json_lines.is_plain_record(line, schemas.TRIP_UPDATE), "good")
-        .when(json_lines.is_blank(line), "blank")
-        .when(~json_lines.is_json_value(line), "invalid_json")
-        .when(~json_lines.starts_object(line), "not_object")
-        .when(F.size(absent) > 0, "missing_keys")
-        .otherwise("good")
-    )
-    rule = F.col("rule")
-    missing_keys = F.when(rule == "missing_keys", F.array_join(absent, ","))
-    finding = F.struct("line_no", rule, missing_keys.alias("missing_keys"))
-    findings = F.collect_list(F.when(~rule.isin("good", "blank"), finding))
-    return (
-        numbered_lines(files.where(is_feed_file(TRIP_UPDATES_FEED)))
-        .withColumn("rule", verdict)
-        .groupBy("folder_date", "file_name")
-        .agg(
-            F.count_if(rule.isin("good", "missing_keys")).alias("n_rows"),
-            F.sort_array(findings).alias("findings"),
-        )
+    """Per trip-update file: ``n_rows``, its object lines, and ``findings``, its bad lines in order.
+
+    Lines are judged inside their file's row, so nothing is shuffled.
+    """
+    verdicts = F.transform(json_lines.split_lines(F.col("content")), _judge_line)
+    objects = F.filter("verdicts", lambda verdict: verdict["rule"].isin("good", "missing_keys"))
+    findings = F.filter("verdicts", lambda verdict: ~verdict["rule"].isin("good", "blank"))
+    judged = files.where(is_feed_file(TRIP_UPDATES_FEED)).withColumn("verdicts", verdicts)
+    return judged.select(
+        "folder_date", "file_name", F.size(objects).alias("n_rows"), findings.alias("findings")
     )
 
 
@@ -107,6 +93,25 @@ def list_problems(assessed: DataFrame, inspected: DataFrame) -> DataFrame:
     return problems.select("request_id", "run_date", "problem_no", *details)
 
 
+def _judge_line(line: Column, index: Column) -> Column:
+    def verdict(rule: str, missing_keys: Column | None = None) -> Column:
+        return F.struct(
+            (index.cast("long") + 1).alias("line_no"),
+            F.lit(rule).alias("rule"),
+            F.lit(missing_keys).cast("string").alias("missing_keys"),
+        )
+
+    absent = json_lines.absent_keys(line, REQUIRED_KEYS)
+    return (
+        F.when(json_lines.is_plain_record(line, schemas.TRIP_UPDATE), verdict("good"))
+        .when(json_lines.is_blank(line), verdict("blank"))
+        .when(~json_lines.is_json_value(line), verdict("invalid_json"))
+        .when(~json_lines.starts_object(line), verdict("not_object"))
+        .when(F.size(absent) > 0, verdict("missing_keys", F.array_join(absent, ",")))
+        .otherwise(verdict("good"))
+    )
+
+
 def _problem(rule: str, applies: Column, n_found: Column | None = None) -> Column:
     count = F.lit(n_found).cast("long").alias("n_found")
     return F.when(applies, F.struct(F.lit(rule).alias("rule"), count))

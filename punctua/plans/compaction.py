@@ -1,13 +1,23 @@
-"""Packing the thousands of small files of a complete landing day into a few large ones."""
+"""Packing the thousands of small files of a complete landing day into a few large ones.
+
+The archive loses no line, so a day can still be rebuilt from it after its landing files expire.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.defaults import FEEDS
+from punctua.defaults import FEEDS, TRIP_UPDATES_FEED
 from punctua.functions.labels import feed_of_file, is_feed_file
-from punctua.operators.landing_lines import numbered_lines
 from punctua.operators.days import distinct_days
+from punctua.operators.landing_lines import numbered_lines
+from punctua.plans.gold import build_gold
 from punctua.plans.landing import raw_line_table
+from punctua.plans.layers import Layers
+from punctua.plans.silver import build_silver_from_lines
+from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed, scratch_folder
 
@@ -19,20 +29,43 @@ class ArchiveMismatch(RuntimeError):
     """The archive does not hold exactly the lines of its source files."""
 
 
+def archive_table(spark: SparkSession, archive_root: str, feed: str) -> DayTable:
+    """One feed's archived lines, in ``<archive_root>/<feed>/date=<day>``."""
+    return raw_line_table(spark, f"{archive_root}/{feed}")
+
+
+def archive_feed(files: DataFrame, feed: str, archive_root: str, days: Sequence[date]) -> DayTable:
+    """Replace ``days`` of one feed's archive, and return its table.
+
+    Lines are kept unchanged, invalid and repeated ones too; only blank ones go.
+    """
+    table = archive_table(files.sparkSession, archive_root, feed)
+    table.replace(numbered_lines(files.where(is_feed_file(feed))).where(_has_text()), days)
+    return table
+
+
 def compact_landing(files: DataFrame, folders: DataFrame, archive_root: str) -> DataFrame:
-    """Archive the marked days under ``<archive_root>/<feed>/date=<day>``, verify, and summarise.
+    """Archive both feeds of the marked days, verify the archive, and summarise it.
+
+    Unmarked days may still be filling and are left alone. The source files are not touched.
+    """
+    days = _marked_days(folders)
+    tables = {feed: archive_feed(files, feed, archive_root, days) for feed in FEEDS}
+    archived = [tables[feed].read(days).withColumn("feed_type", F.lit(feed)) for feed in FEEDS]
+    sources = files.where(F.col("folder_date").isin(days))
+    return verify_archive(DataFrame.unionByName(*archived), sources)
+
+
+def backfill_from_archive(
+    archive: DayTable, silver: DayTable, gold: DayTable, days: Sequence[date]
+) -> None:
+    """Replace ``days`` in silver and gold from archived trip-update lines.
 
-    Lines are kept unchanged, invalid and repeated ones too; only blank ones go. Unmarked days may
-    still be filling and are left alone. The source files are not touched.
+    If any day was never archived, this raises ``FileNotFoundError`` before it replaces anything.
     """
-    days = distinct_days(folders.where(F.isnotnull("marked_at")), "folder_date")
-    files = files.where(F.col("folder_date").isin(days))
-    archived = []
-    for feed in FEEDS:
-        table = raw_line_table(files.sparkSession, f"{archive_root}/{feed}")
-        table.replace(numbered_lines(files.where(is_feed_file(feed))).where(_has_text()), days)
-        archived.append(table.read(days).withColumn("feed_type", F.lit(feed)))
-    return verify_archive(DataFrame.unionByName(*archived), files)
+    archive.require(days)
+    build_silver_from_lines(archive.read(days), silver, days)
+    build_gold(silver, gold, days)
 
 
 def verify_archive(archived: DataFrame, files: DataFrame) -> DataFrame:
@@ -63,6 +96,10 @@ def verify_archive(archived: DataFrame, files: DataFrame) -> DataFrame:
     return totals.select(*_GROUP, "n_source_files", *_TOTALS)
 
 
+def _marked_days(folders: DataFrame) -> list[date]:
+    return distinct_days(folders.where(F.isnotnull("marked_at")), "folder_date")
+
+
 def _has_text() -> Column:
     return F.col("line").startswith("{") | F.col("line").rlike(r"[^ \t]")
 
@@ -72,3 +109,12 @@ def run_landing_compaction(spark: SparkSession, recording_dir: str) -> DataFrame
     recording = Recording(spark, recording_dir)
     archive_root = scratch_folder(spark, "archive")
     return compact_landing(recording.landing_files(), recording.landing_folders(), archive_root)
+
+
+def run_archive_backfill(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Archive the complete landing days, then rebuild silver and gold from the archive alone."""
+    recording, layers = Recording(spark, recording_dir), Layers.in_scratch(spark)
+    days, root = _marked_days(recording.landing_folders()), scratch_folder(spark, "archive")
+    archive = archive_feed(recording.landing_files(), TRIP_UPDATES_FEED, root, days)
+    backfill_from_archive(archive, layers.silver, layers.gold, days)
+    return layers.gold.read()

@@ -27,7 +27,7 @@ def process_requests(
 ) -> DataFrame:
     """Carry out run requests and return each one's ``status`` with the figures of what it loaded.
 
-    The status is ``not_ready``, ``invalid``, ``check_failed`` or ``ok``; the first two write nothing.
+    The status is ``not_ready`` or ``invalid``, which write nothing, or ``check_failed`` or ``ok``.
     Days that pass the gates go through each step together, so a backfill of many days costs as few
     Spark jobs as one day. Every step replaces whole days, so a stopped run is simply run again.
     """

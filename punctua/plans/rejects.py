@@ -39,6 +39,11 @@ def rejected_predictions(trip_updates: DataFrame) -> DataFrame:
     return rejects.withColumn("service_date", service_date())
 
 
+def build_rejects(trip_updates: DataFrame, rejects: DayTable, days: Sequence[date]) -> None:
+    """Replace ``days`` of the rejects table. A day that lost no rows ends up empty."""
+    rejects.replace(rejected_predictions(on_days(trip_updates, days)), days)
+
+
 def audit_rejects(
     trip_updates: DataFrame, rejects: DayTable, days: Sequence[date] | None = None
 ) -> DataFrame:

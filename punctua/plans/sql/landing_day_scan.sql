@@ -1,7 +1,8 @@
 WITH lines AS (${trip_update_lines}),
 members AS (
     SELECT folder_date, file_name, line_no, m.key, m.value ->> '$' AS text,
-        CASE WHEN m.type IN ('BIGINT', 'UBIGINT') THEN try_cast(m.value ->> '$' AS BIGINT) END AS whole
+        CASE WHEN m.type IN ('BIGINT', 'UBIGINT')
+             THEN try_cast(m.value ->> '$' AS BIGINT) END AS whole
     FROM lines, json_each(record) m
     QUALIFY m.id = max(m.id) OVER (PARTITION BY folder_date, file_name, line_no, m.key)
 )

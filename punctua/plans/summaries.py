@@ -3,11 +3,16 @@
 Daily percentiles cannot be averaged and daily distinct counts cannot be added, but sketches merge.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua import schemas
 from punctua.functions.clock import week_start
 from punctua.operators.cleaning import clean_predictions
+from punctua.operators.days import on_days
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
@@ -20,6 +25,18 @@ DISTINCT_SKETCH_LG_K = 15
 PERCENTS = (50, 90, 99)
 COUNTED_IDS = {"trips": "trip_id", "vehicles": "vehicle_id", "stops": "stop_id"}
 
+DELAY_SKETCHES = schemas.schema_of(
+    service_date=schemas.DATE,
+    route_id=schemas.STRING,
+    n_predictions=schemas.LONG,
+    delays=schemas.BINARY,
+)
+ID_SKETCHES = schemas.schema_of(
+    service_date=schemas.DATE,
+    n_predictions=schemas.LONG,
+    **dict.fromkeys(COUNTED_IDS, schemas.BINARY),
+)
+
 
 def daily_delay_sketches(silver: DataFrame) -> DataFrame:
     """Per day and route: the row count and a KLL sketch of the delays."""
@@ -59,7 +76,10 @@ def distinct_ids_by_period(sketches: DataFrame) -> DataFrame:
     """Per day, week and month: the exact row count and estimated distinct ids."""
     day = F.col("service_date")
     starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
-    periods = [F.struct(F.lit(p).alias("period"), s.alias("period_start")) for p, s in starts.items()]
+    periods = [
+        F.struct(F.lit(period).alias("period"), start.alias("period_start"))
+        for period, start in starts.items()
+    ]
     return (
         sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("period", "period_start")
@@ -70,20 +90,40 @@ def distinct_ids_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _stored(sketches: DataFrame) -> DataFrame:
-    spark = sketches.sparkSession
-    table = DayTable(spark, scratch_folder(spark, "sketches"), sketches.schema)
-    table.replace(sketches)
-    return table.read()
+def delay_sketch_table(spark: SparkSession, root: str) -> DayTable:
+    """One sketch of delays per day and route."""
+    return DayTable(spark, root, DELAY_SKETCHES)
+
+
+def id_sketch_table(spark: SparkSession, root: str) -> DayTable:
+    """One sketch of each kind of id per day."""
+    return DayTable(spark, root, ID_SKETCHES)
+
+
+def build_delay_sketches(
+    trip_updates: DataFrame, table: DayTable, days: Sequence[date] | None = None
+) -> None:
+    """Replace ``days`` of the delay sketches, or all days with clean predictions."""
+    clean = clean_predictions(on_days(trip_updates, days), through="route_id")
+    table.replace(daily_delay_sketches(clean), days)
+
+
+def build_id_sketches(
+    trip_updates: DataFrame, table: DayTable, days: Sequence[date] | None = None
+) -> None:
+    """Replace ``days`` of the id sketches, or all days with clean predictions."""
+    table.replace(daily_id_sketches(clean_predictions(on_days(trip_updates, days))), days)
 
 
 def run_weekly_delay_quantiles(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Weekly delay percentiles per route, from stored daily sketches alone."""
-    silver = clean_predictions(Recording(spark, recording_dir).trip_updates(), through="route_id")
-    return weekly_delay_quantiles(_stored(daily_delay_sketches(silver)))
+    table = delay_sketch_table(spark, scratch_folder(spark, "sketches"))
+    build_delay_sketches(Recording(spark, recording_dir).trip_updates(), table)
+    return weekly_delay_quantiles(table.read())
 
 
 def run_distinct_trips_by_period(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Distinct trips, vehicles and stops per day, week and month, from stored daily sketches."""
-    silver = clean_predictions(Recording(spark, recording_dir).trip_updates())
-    return distinct_ids_by_period(_stored(daily_id_sketches(silver)))
+    table = id_sketch_table(spark, scratch_folder(spark, "sketches"))
+    build_id_sketches(Recording(spark, recording_dir).trip_updates(), table)
+    return distinct_ids_by_period(table.read())

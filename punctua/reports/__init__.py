@@ -1,5 +1,5 @@
 """Read-only analyses of landed predictions, positions and polls.
 
-Each is a function from DataFrames to a DataFrame. ``run_<name>(spark, recording_dir)`` applies it to
-the tables of a recording.
+Each is a function from DataFrames to a DataFrame. ``run_<name>(spark, recording_dir)`` applies it
+to the tables of a recording.
 """

@@ -1,4 +1,4 @@
-"""What late and repeated rows do to the published tables."""
+"""What late, repeated and wrong rows do to the published tables."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punctua.defaults import WINDOW_SEC
 from punctua.functions.clock import service_date, window_floor
+from punctua.functions.delays import delay_measures
 from punctua.operators.cleaning import clean_predictions, usable_predictions
 from punctua.operators.ordered import with_running_totals
 from punctua.sources.recording import Recording
@@ -14,9 +15,12 @@ from punctua.sources.workspace import checkpointed
 
 CANDIDATE_WATERMARKS_SEC = (0, 120, 600, 3600, 86_400)
 
+# A prediction further than this from the timetable, either way, is taken for a fault of the feed.
+PLAUSIBLE_DELAY_SEC = 7200
+
 
 def stale_days(trip_updates: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per day: whether it needs a backfill, because it never ran or rows landed after its last run."""
+    """Per day: whether it needs a backfill, as it never ran or rows landed after its last run."""
     runs = requests.groupBy(F.col("run_date").alias("service_date")).agg(
         F.max("requested_at").alias("last_run_at")
     )
@@ -84,6 +88,28 @@ def watermark_loss(
     )
 
 
+def implausible_delay_audit(
+    trip_updates: DataFrame, plausible_sec: int = PLAUSIBLE_DELAY_SEC
+) -> DataFrame:
+    """The days and routes with implausible delays: gold's mean and maximum with and without them.
+
+    Cleaning keeps such rows, and a single one is enough to become a route's published maximum.
+    """
+    delay = F.col("delay_sec")
+    plausible = F.when(delay.between(-plausible_sec, plausible_sec), delay)
+    return (
+        clean_predictions(trip_updates, through="route_id")
+        .groupBy("service_date", "route_id")
+        .agg(
+            *delay_measures("n_predictions", "avg_delay_sec", "max_delay_sec"),
+            F.count_if(plausible.isNull()).alias("n_implausible"),
+            F.avg(plausible).alias("plausible_avg_delay_sec"),
+            F.max(plausible).alias("plausible_max_delay_sec"),
+        )
+        .where(F.col("n_implausible") > 0)
+    )
+
+
 def run_stale_day_detection(spark: SparkSession, recording_dir: str) -> DataFrame:
     """The days that need a backfill because they never ran or rows landed after their last run."""
     recording = Recording(spark, recording_dir)
@@ -98,3 +124,8 @@ def run_live_daily_reconcile(spark: SparkSession, recording_dir: str) -> DataFra
 def run_watermark_loss_audit(spark: SparkSession, recording_dir: str) -> DataFrame:
     """How many predictions land after their window has closed, for several watermark lengths."""
     return watermark_loss(Recording(spark, recording_dir).trip_updates())
+
+
+def run_implausible_delay_audit(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """How far delays that are wrong by hours distort each route's daily mean and maximum."""
+    return implausible_delay_audit(Recording(spark, recording_dir).trip_updates())

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.defaults import TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED, WINDOW_SEC
-from punctua.functions.clock import DAY_SEC, local_date, window_floor
+from punctua.defaults import FEEDS, TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED, WINDOW_SEC
+from punctua.functions.clock import DAY_SEC, local_date, service_date, window_floor
+from punctua.functions.labels import feed_of_file, header_time_of_file
 from punctua.operators.ordered import with_running_totals
 from punctua.operators.snapshots import POLL_ORDER, latest_polls, stop_updates
 from punctua.sources.feed_messages import decode_polls, with_header_time
@@ -104,6 +105,37 @@ def unset_delay_audit(polls: DataFrame) -> DataFrame:
     )
 
 
+def landing_inventory(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """Per day folder: its files by feed, and those that the daily job would miss or misplace.
+
+    A file written after the marker may have missed the day's run. A misfiled one is named after a
+    header time of another date, yet its records count towards this folder's day.
+    """
+    of_a_feed = F.isnotnull("feed_type")
+    misfiled = service_date(header_time_of_file()) != F.col("folder_date")
+    listed = files.select(
+        "folder_date",
+        "file_name",
+        "modified_at",
+        feed_of_file().alias("feed_type"),
+        F.octet_length("content").alias("n_bytes"),
+    )
+    counts = (
+        listed.join(folders, "folder_date")
+        .groupBy("folder_date")
+        .agg(
+            *(F.count_if(F.col("feed_type") == feed).alias(f"n_{feed}_files") for feed in FEEDS),
+            F.count_if(~of_a_feed).alias("n_other_files"),
+            F.count_if(of_a_feed & (F.col("n_bytes") == 0)).alias("n_empty"),
+            F.count_if(of_a_feed & misfiled).alias("n_misfiled"),
+            F.count_if(of_a_feed & F.expr("modified_at > marked_at")).alias("n_after_marker"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
+    )
+    days = folders.select("folder_date", F.isnotnull("marked_at").alias("is_complete"))
+    return days.join(counts, "folder_date", "left").fillna(0)
+
+
 def run_feed_outages(spark: SparkSession, recording_dir: str) -> DataFrame:
     """The gaps in each feed, and whether the other feed kept reporting."""
     recording = Recording(spark, recording_dir)
@@ -118,3 +150,9 @@ def run_feed_freshness(spark: SparkSession, recording_dir: str) -> DataFrame:
 def run_unset_delay_audit(spark: SparkSession, recording_dir: str) -> DataFrame:
     """How far arrivals that carry no delay distort each route's mean delay."""
     return unset_delay_audit(Recording(spark, recording_dir).feed_snapshots())
+
+
+def run_landing_inventory(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Each landing day's files, with those that are empty, misfiled or came after the marker."""
+    recording = Recording(spark, recording_dir)
+    return landing_inventory(recording.landing_files(), recording.landing_folders())

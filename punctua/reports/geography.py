@@ -28,7 +28,7 @@ def nearby_stop_pairs(
 def delay_hotspot_regions(
     trip_updates: DataFrame, vehicle_positions: DataFrame, reach_m: float = HOTSPOT_REACH_M
 ) -> DataFrame:
-    """The stops that are late more often than the network, grouped by chains of close neighbours."""
+    """The stops that are late more often than the network, grouped by chains of neighbours."""
     stops = checkpointed(
         usable_predictions(trip_updates)
         .groupBy("stop_id")

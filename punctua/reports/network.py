@@ -57,9 +57,10 @@ def stop_network_components(trip_updates: DataFrame) -> DataFrame:
 def stop_centrality(trip_updates: DataFrame) -> DataFrame:
     """Each stop's PageRank over the links that trips run, and the trips that lead into it."""
     along_trip = Window.partitionBy(*TRIP_KEY).orderBy(*CALL_ORDER)
+    next_stop = F.lead("stop_id").over(along_trip)
     links = materialized(
         _listed_stops(trip_updates)
-        .select(F.col("stop_id").alias("source"), F.lead("stop_id").over(along_trip).alias("target"))
+        .select(F.col("stop_id").alias("source"), next_stop.alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
@@ -70,7 +71,7 @@ def stop_centrality(trip_updates: DataFrame) -> DataFrame:
 
 
 def hub_travel_times(vehicle_positions: DataFrame) -> DataFrame:
-    """The least riding time, at median running times, from the stop with most halts to all others."""
+    """The least riding times, at median running times, from the stop with the most halts."""
     halts = materialized(trip_halts(vehicle_positions))
     busiest = halts.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").head(1)
     hub = F.lit(busiest[0].stop_id if busiest else None).cast("string")
@@ -90,7 +91,7 @@ def hub_travel_times(vehicle_positions: DataFrame) -> DataFrame:
 
 
 def _listed_stops(trip_updates: DataFrame, *also: str) -> DataFrame:
-    """The distinct sequence numbers and stops that each day's trips list, with or without a delay."""
+    """The distinct sequence numbers and stops that each day's trips list, delay or not."""
     return (
         trip_updates.where(is_named("trip_id", "stop_id") & F.isnotnull("stop_sequence"))
         .select(service_date().alias("service_date"), "trip_id", *CALL_ORDER, *also)

@@ -44,11 +44,11 @@ def route_delay_correlation(
     are lined up, never all the routes of a window with each other.
     """
     named = trip_updates.where(is_named("route_id"))
-    served = materialized(
-        usable_predictions(named).where(is_named("stop_id")).select("stop_id", "route_id").distinct()
-    )
+    at_stops = usable_predictions(named).where(is_named("stop_id"))
+    served = materialized(at_stops.select("stop_id", "route_id").distinct())
+    side_a, side_b = served.toDF("stop_id", "route_a"), served.toDF("stop_id", "route_b")
     pairs = (
-        tiled_join(served.toDF("stop_id", "route_a"), served.toDF("stop_id", "route_b"), ["stop_id"])
+        tiled_join(side_a, side_b, ["stop_id"])
         .where(F.col("route_a") < F.col("route_b"))
         .groupBy("route_a", "route_b")
         .agg(F.count("*").alias("n_shared_stops"))

@@ -117,9 +117,14 @@ def _list_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for day in batch["folder_date"].to_pylist():
             entries = store.get_file_info(fs.FileSelector(f"{base}/{day}"))
             rows = [
-                {"folder_date": day, "file_name": e.base_name, "modified_at": e.mtime, "content": ""}
-                for e in entries
-                if e.is_file and e.size == 0
+                {
+                    "folder_date": day,
+                    "file_name": entry.base_name,
+                    "modified_at": entry.mtime,
+                    "content": "",
+                }
+                for entry in entries
+                if entry.is_file and entry.size == 0
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)

@@ -6,6 +6,7 @@ damages a table, and a write may read the very partitions that it replaces. A ta
 writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -20,6 +21,8 @@ from punctua.sources.literals import literal_rows
 from punctua.sources.storage import Location
 from punctua.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 Partition = date | int | None
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -99,6 +102,7 @@ class PartitionedTable:
         for partition in wanted - filled:
             nothing = literal_rows(self.spark, self.schema)
             nothing.write.parquet(self.folder(partition).path, mode="overwrite")
+        log.info("replaced %d partitions of %s", len(wanted | filled), self.root.path)
         return sorted(wanted | filled, key=self._folder_name)
 
     def merge(

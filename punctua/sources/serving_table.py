@@ -22,7 +22,7 @@ _CLEAR_DAY = "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (service_date = :day
 
 @dataclass(frozen=True)
 class ServingTable:
-    """A table in the session's catalog. If it is not there, it is created, at ``location`` if given."""
+    """A table in the session's catalog. If absent, it is created, at ``location`` if given."""
 
     spark: SparkSession
     name: str

@@ -5,6 +5,7 @@ snapshot is the newest and when each date was first seen, so neither a restart n
 micro-batch changes the outcome.
 """
 
+import logging
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from punctua.sources.recording import Recording
 from punctua.sources.workspace import cached, scratch_folder
 from punctua.streaming.runner import Schedule, start_batches
 
+log = logging.getLogger(__name__)
+
 LEDGER = schemas.schema_of(
     service_date=schemas.DATE,
     feed_type=schemas.STRING,
@@ -57,7 +60,9 @@ class FeedIngest:
             return
         newest = polls.join(latest_polls(self.ledger.read(days)), "poll_id", "left_semi")
         cores = polls.sparkSession.sparkContext.defaultParallelism
-        self.landing.write(as_landing_files(decode_polls(newest.repartition(cores, "poll_id"))))
+        files = as_landing_files(decode_polls(newest.repartition(cores, "poll_id")))
+        n_landed = self.landing.write(files)
+        log.info("landed %d snapshots in %s", n_landed, self.landing.root.path)
         self._mark_closed_days()
 
     def _mark_closed_days(self) -> None:
@@ -69,7 +74,7 @@ class FeedIngest:
 
 
 def landing_summary(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """Per day and feed: snapshots, records, the last header time and whether the day is complete."""
+    """Per day and feed: snapshots, records, last header time and whether the day is complete."""
     n_records = F.size(F.array_remove(split_lines(F.col("content")), ""))
     return (
         files.groupBy("folder_date", feed_of_file().alias("feed_type"))

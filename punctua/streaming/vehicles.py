@@ -80,8 +80,9 @@ def start_late_sightings(
     warnings = _distinct(late, ["vehicle_id", "trip_id"], "warned").withColumn(
         "slot", F.explode(F.array(slot - lookback_sec, slot))
     )
+    located = located_positions(vehicle_positions)
     positions = (
-        _distinct(located_positions(vehicle_positions), ["vehicle_id", "latitude", "longitude"], "seen")
+        _distinct(located, ["vehicle_id", "latitude", "longitude"], "seen")
         .withColumn("slot", slot)
         .withColumnRenamed("feed_timestamp", "position_timestamp")
     )

@@ -11,7 +11,10 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that is neither UTC nor the network's, so that relying on it shows."""
+    """A session in a zone that is neither UTC nor the network's, so that relying on it shows.
+
+    Like a cluster, and unlike a plain local session, it retries a task that fails.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("punctua-tests", "local[*]", settings)
+    session = build_session("punctua-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1 +1 @@
-"""Builders, brute-force counterparts and comparisons for the tests. All rows in here are made up."""
+"""Builders, brute-force counterparts and comparisons. All rows in here are made up for tests."""

@@ -1,11 +1,12 @@
 """A recording made up to be as awkward as possible.
 
 Values come from tiny pools that sit on every threshold, so that ties, disagreeing copies, nulls and
-empty ids are the rule. Times cluster at local midnights and in the hour that is repeated when clocks
-go back. The corrupt payloads and lines are deliberate.
+empty ids are the rule. Times cluster at local midnights and in the hour that is repeated when
+clocks go back. The corrupt payloads and lines are deliberate.
 """
 
 import json
+import math
 import random
 from datetime import date, timedelta
 
@@ -14,7 +15,14 @@ from tests.support.rows import instant, json_line
 
 # Local midnight before clocks go back, both passes of the repeated hour, the next midnight, and a
 # morning in each of the weeks before and after.
-_ANCHORS = [1_793_505_600, 1_793_511_000, 1_793_514_600, 1_793_595_600, 1_792_930_000, 1_794_230_000]
+_ANCHORS = [
+    1_793_505_600,
+    1_793_511_000,
+    1_793_514_600,
+    1_793_595_600,
+    1_792_930_000,
+    1_794_230_000,
+]
 _OFFSETS = [-601, -301, -300, -121, -120, -60, -1, 0, 1, 59, 60, 299, 300, 600, 901]
 _LANDING_LAGS = [5, 5, 5, 5, 120, 420, 421, 4000, 90_000, 700_000]
 
@@ -33,7 +41,7 @@ _PLACES = {
     "pole 2": (89.999, -170.0),
 }
 _STOPS = [*_PLACES, "", None]
-_BAD_PLACES = [(0.0, 0.0), (None, 3.0), (91.0, 3.0), (float("nan"), 3.0), (0.0, 180.0), (4.0, -181.0)]
+_BAD_PLACES = [(0.0, 0.0), (None, 3.0), (91.0, 3.0), (math.nan, 3.0), (0.0, 180.0), (4.0, -181.0)]
 
 _BAD_LINES = [
     "",

@@ -28,7 +28,7 @@ def query(recording, sql):
 
 
 def assert_same_rows(result, expected):
-    """``result`` has the columns, in order, and the rows of ``expected``, a list of dictionaries."""
+    """``result`` has the columns, in order, and the rows of the ``expected`` dictionaries."""
     if expected:
         assert result.columns == list(expected[0])
     found, wanted = tuples(result), _sorted(row.values() for row in expected)

@@ -12,7 +12,7 @@ def local_day(seconds):
 
 
 def decoded_polls(recording):
-    """All polls in order of fetching, with ``feed`` (``None`` if corrupt) and header time ``at``."""
+    """All polls in fetch order, with ``feed`` (``None`` if corrupt) and header time ``at``."""
     polls = read_rows(recording, "feed_snapshots")
     for poll in polls:
         poll["feed"] = decode(poll["payload"])

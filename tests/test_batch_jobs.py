@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from punctua.definitions import expand_sql
+from punctua.definitions import sql_definition
 from punctua.plans import compaction, landing, rejects, revisions, silver, warehouse
 from punctua.plans.gold import rebuild_days
 from punctua.plans.layers import Layers
@@ -38,7 +38,8 @@ BOTH_DAYS = [DAY, NEXT_DAY]
 @pytest.fixture
 def layers(spark):
     layers = Layers.in_scratch(spark)
-    rebuild_days(predictions(spark, prediction(T0), prediction(MIDNIGHT)), layers.silver, layers.gold)
+    rows = predictions(spark, prediction(T0), prediction(MIDNIGHT))
+    rebuild_days(rows, layers.silver, layers.gold)
     return layers
 
 
@@ -53,7 +54,8 @@ def landing_file(content, name="trip_updates_1.json"):
 
 
 def test_backfill_replaces_its_days_and_keeps_the_others(spark, layers):
-    later = predictions(spark, prediction(T0, 120), prediction(T0 + 30, 240), prediction(MIDNIGHT, 9))
+    rows = prediction(T0, 120), prediction(T0 + 30, 240), prediction(MIDNIGHT, 9)
+    later = predictions(spark, *rows)
     for _ in range(2):
         rebuild_days(later, layers.silver, layers.gold, [DAY])
     assert tuples(layers.silver.read(), "delay_sec") == [(60,), (120,), (240,)]
@@ -101,14 +103,8 @@ def test_the_check_lists_all_problems_and_rolls_nothing_back(layers, serving):
 
 
 def test_stage_export_accounts_for_every_gold_row(spark, recording):
-    sql = """
-        SELECT service_date, 'gold/route_daily_metrics/date=' || service_date AS stage_prefix,
-            'route_daily_metrics$' || strftime(service_date, '%Y%m%d') AS partition_label,
-            count(*) AS n_rows, sum(n_predictions) AS n_predictions, 1 AS n_files
-        FROM (${route_daily_metrics}) GROUP BY service_date
-    """
-    staged = warehouse.run_gold_stage_export(spark, recording)
-    assert_same_rows(staged, query(recording, expand_sql(sql)))
+    expected = [day | {"n_files": 1} for day in query(recording, sql_definition("staged_days"))]
+    assert_same_rows(warehouse.run_gold_stage_export(spark, recording), expected)
 
 
 def test_the_manifest_lists_the_staged_files_in_name_order(spark, layers):

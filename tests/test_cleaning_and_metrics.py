@@ -126,3 +126,9 @@ def test_a_day_with_25_hours_is_selected_whole(spark):
     rows = predictions(spark, *map(prediction, (start - 1, start, end - 1, end)))
     assert tuples(on_days(rows, [date(2026, 11, 1)]), "feed_timestamp") == [(start,), (end - 1,)]
     assert on_days(rows, []).isEmpty()
+
+
+def test_days_between_the_chosen_ones_are_left_out(spark):
+    rows = predictions(spark, *(prediction(T0 + 86_400 * n, n) for n in range(5)))
+    days = [DAY.replace(day=18), DAY, NEXT_DAY, DAY, date.min, date.max]
+    assert tuples(on_days(rows, days), "arrival_delay") == [(0,), (1,), (3,)]

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from punctua.cli import main
+from punctua.cli.recordings import DAILY_TABLES
 from punctua.cli.streams import VIEWS
 from punctua.plans.layers import gold_table
 from tests.support import wire
@@ -69,14 +70,16 @@ def test_the_steps_by_hand_then_the_whole_job_leave_one_copy(spark, command, lan
 
 def test_validation_lists_every_problem_in_order(command, tmp_path, capsys):
     root = tmp_path / "landing"
-    land(root, DAY, "trip_updates_1.json", "oops", "", '{"trip_id": null, "stop_id": "s"}', marked=False)
+    lines = "oops", "", '{"trip_id": null, "stop_id": "s"}'
+    land(root, DAY, "trip_updates_1.json", *lines, marked=False)
     land(root, DAY, "trip_updates_2.json", marked=False)
     assert command(f"validate @landing --min-files 3 --min-rows 5 --date {DAY} {NEXT_DAY}") == 1
     assert [line.split(" ", 2)[2] for line in capsys.readouterr().err.splitlines()] == [
         "rule=no_marker",
         "rule=too_few_files n_found=2",
         "rule=invalid_json file_name=trip_updates_1.json line_no=1",
-        "rule=missing_keys file_name=trip_updates_1.json line_no=3 missing_keys=feed_timestamp,route_id",
+        "rule=missing_keys file_name=trip_updates_1.json line_no=3 "
+        "missing_keys=feed_timestamp,route_id",
         "rule=too_few_rows n_found=1",
         "rule=no_folder",
     ]
@@ -128,7 +131,32 @@ def test_exported_days_feed_reports_and_repairs(spark, command, landing, tmp_pat
 
 def test_compact_reports_both_feeds(command, landing, capsys):
     assert command(f"compact @landing @archive --date {DAY}") == 0
-    assert [line.split()[3] for line in capsys.readouterr().out.splitlines()] == ["n_lines=2", "n_lines=1"]
+    report = capsys.readouterr().out.splitlines()
+    assert [line.split()[3] for line in report] == ["n_lines=2", "n_lines=1"]
+
+
+def test_only_an_archived_day_can_be_rebuilt_from_the_archive(spark, command, landing, tmp_path):
+    backfill = f"backfill @archive --landing {tmp_path / 'expired'} @silver @gold --date {DAY}"
+    assert command(backfill) == 1
+    assert command(f"compact @landing @archive --date {DAY}") == 0
+    assert command(backfill) == 0
+    assert tuples(gold_table(spark, str(tmp_path / "gold")).read(), "avg_delay_sec") == [(450.0,)]
+
+
+@pytest.mark.parametrize("kind", DAILY_TABLES)
+def test_a_side_table_gets_only_the_days_asked_for(spark, command, small_recording, tmp_path, kind):
+    assert command(f"build {kind} --recording {small_recording} @output --date 2026-10-21") == 0
+    table = DAILY_TABLES[kind][2](spark, str(tmp_path / "output"))
+    assert {str(day) for (day,) in tuples(table.read(), "service_date")} == {"2026-10-21"}
+
+
+def test_a_model_holds_out_the_days_asked_for(spark, command, small_recording, tmp_path):
+    options = f"--recording {small_recording} @output --holdout-from 2026-11-05"
+    assert command(f"run late_trip_classifier {options}") == 0
+    days = tuples(spark.read.parquet(str(tmp_path / "output")), "service_date")
+    assert str(days[0][0]) == "2026-11-05"
+    with pytest.raises(SystemExit, match="holds nothing out"):
+        command(f"run feed_outages {options}")
 
 
 def test_replay_writes_gold(spark, command, small_recording, tmp_path):

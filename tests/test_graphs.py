@@ -7,7 +7,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from punctua.definitions import expand_sql, sql_definition
+from punctua.definitions import sql_definition
 from punctua.operators.components import connected_components
 from punctua.operators.pagerank import pagerank
 from punctua.operators.paths import shortest_paths
@@ -39,7 +39,8 @@ def power_iteration(weights, iterations=20):
         leaving[source] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[n] for n in nodes if not leaving[n]) / len(nodes))
+        at_dead_ends = sum(scores[node] for node in nodes if not leaving[node])
+        received = dict.fromkeys(nodes, at_dead_ends / len(nodes))
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / leaving[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
@@ -71,8 +72,9 @@ def test_shortest_paths_do_not_depend_on_the_blocks(spark, block_links):
 
 
 def test_pagerank_shares_out_the_score_of_dead_ends(spark):
-    weights = {("start", "a"): 3, ("start", "end"): 1, ("a", "b"): 2, ("b", "a"): 1, ("b", "end"): 5}
-    links = table(spark, ["source", "target", "weight"], [(*link, w) for link, w in weights.items()])
+    rows = [("start", "a", 3), ("start", "end", 1), ("a", "b", 2), ("b", "a", 1), ("b", "end", 5)]
+    weights = {(source, target): weight for source, target, weight in rows}
+    links = table(spark, ["source", "target", "weight"], rows)
     assert dict(tuples(pagerank(links, iterations=7))) == pytest.approx(power_iteration(weights, 7))
 
 
@@ -89,13 +91,8 @@ def test_hub_travel_times_match_repeated_relaxation(spark, recording):
 
 
 def test_stop_centrality_matches_power_iteration(spark, recording):
-    sql = """
-        SELECT DISTINCT service_date, trip_id, stop_sequence, stop_id FROM (${dated_predictions})
-        WHERE trip_id <> '' AND stop_id <> '' AND stop_sequence IS NOT NULL
-        ORDER BY stop_sequence, stop_id
-    """
     trips = defaultdict(list)
-    for row in query(recording, expand_sql(sql)):
+    for row in query(recording, sql_definition("listed_stops")):
         trips[row["service_date"], row["trip_id"]].append(row["stop_id"])
     weights = Counter((a, b) for stops in trips.values() for a, b in pairwise(stops) if a != b)
     expected = [

@@ -48,7 +48,8 @@ def test_summary_describes_the_newest_snapshots(spark, recording):
 
 
 def test_stops_and_restarts_change_nothing(spark, awkward_recording, tmp_path):
-    inbox, everything = Inbox(spark, tmp_path, "feed_snapshots"), feeds.decoded_polls(awkward_recording)
+    inbox = Inbox(spark, tmp_path, "feed_snapshots")
+    everything = feeds.decoded_polls(awkward_recording)
     for start in range(0, len(everything), 40):
         inbox.add(*everything[start : start + 40])
         job = ingest_job(spark, tmp_path)
@@ -59,7 +60,8 @@ def test_stops_and_restarts_change_nothing(spark, awkward_recording, tmp_path):
         (str(feeds.local_day(p["at"])), f"{p['feed_type']}_{p['at']}.json"): feeds.flat_records(p)
         for p in polls
     }
-    closed = {str(day) for day, status in feeds.follow_rollover(polls).items() if status["closed_at"]}
+    statuses = feeds.follow_rollover(polls)
+    closed = {str(day) for day, status in statuses.items() if status["closed_at"]}
     assert {path.parent.name for path in tmp_path.glob("landing/*/_SUCCESS")} == closed
     corrupt = [(p["poll_id"],) for p in everything if p["feed"] is None and p["feed_type"] in FEEDS]
     assert tuples(job.quarantine.read(), "poll_id") == sorted(corrupt)

@@ -16,7 +16,7 @@ PLAIN = json_line(prediction())
 
 
 def evaluate(spark, lines, expression):
-    rows = spark.createDataFrame(pa.table({"line": lines})).select(F.col("line"), expression.alias("value"))
+    rows = spark.createDataFrame(pa.table({"line": lines})).withColumn("value", expression)
     return {row["line"]: row["value"] for row in records(rows)}
 
 
@@ -30,7 +30,8 @@ def is_strict(line):
 
 def damaged_lines(count):
     rng = random.Random(3)
-    seeds = [PLAIN, '{"a": [1, {"b": "x\\n\\u00e9"}, -2.5e3], "c": {}}', "[true, null]", '"s"', "10"]
+    nested = '{"a": [1, {"b": "x\\n\\u00e9"}, -2.5e3], "c": {}}'
+    seeds = [PLAIN, nested, "[true, null]", '"s"', "10"]
     scraps = [*'{}[]:,"\\\'0-.e \t\r\x01/', "", "", "NaN", "null", '"k":', "}]", "]}", ",1"]
     for _ in range(count):
         line = rng.choice(seeds)
@@ -43,7 +44,8 @@ def damaged_lines(count):
 def test_validity_agrees_with_python_on_damaged_lines(spark):
     tricky = ["{}]", "{}}", "{},{}", '{},"a":1', "{} {}", "1 2", "01", "truenull", "[1,]", ""]
     lines = sorted({*damaged_lines(20_000), *tricky})
-    assert evaluate(spark, lines, json_lines.is_json_value(F.col("line"))) == {x: is_strict(x) for x in lines}
+    found = evaluate(spark, lines, json_lines.is_json_value(F.col("line")))
+    assert found == {line: is_strict(line) for line in lines}
 
 
 def test_records_agree_with_python_on_damaged_lines(spark):
@@ -85,7 +87,8 @@ def test_one_odd_value_leaves_the_other_fields_alone(spark, member, expected):
     original = json.loads(PLAIN)
     in_place = PLAIN.replace(json.dumps({key: original[key]})[1:-1], member)
     repeated = f"{PLAIN[:-1]}, {member}}}"
-    found = evaluate(spark, [in_place, repeated], json_lines.parse_record(F.col("line"), schemas.TRIP_UPDATE))
+    record = json_lines.parse_record(F.col("line"), schemas.TRIP_UPDATE)
+    found = evaluate(spark, [in_place, repeated], record)
     assert list(found.values()) == [original | {key: expected}] * 2
 
 
@@ -102,9 +105,11 @@ def test_coordinates_may_be_any_number_but_not_text(spark):
 
 def test_very_long_lines_do_not_overflow_the_stack(spark):
     lines = [json_line(prediction(trip_id='é"' * 200_000)), json.dumps({"a": list(range(200_000))})]
-    assert all(evaluate(spark, lines, json_lines.is_record(F.col("line"), schemas.TRIP_UPDATE)).values())
+    readable = json_lines.is_record(F.col("line"), schemas.TRIP_UPDATE)
+    assert all(evaluate(spark, lines, readable).values())
 
 
 def test_only_lf_and_crlf_end_a_line(spark):
     text = "a\r\nb\n\nc\rd e\r"
-    assert evaluate(spark, [text], json_lines.split_lines(F.col("line")))[text] == ["a", "b", "", text[6:]]
+    found = evaluate(spark, [text], json_lines.split_lines(F.col("line")))
+    assert found[text] == ["a", "b", "", text[6:]]

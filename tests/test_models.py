@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from punctua.definitions import expand_sql
+from punctua.definitions import sql_definition
 from punctua.models import DEFAULT_HOLDOUT_FROM, route_clusters, route_shapes
 from punctua.models.final_delay import run_final_delay_model
 from punctua.models.forecast import run_route_delay_forecast
@@ -19,42 +19,12 @@ from tests.support.rows import T0, position, positions, read_rows, write_recordi
 
 HOLDOUT_START = day_start(DEFAULT_HOLDOUT_FROM)
 
-DELAY_EXAMPLES = """
-    SELECT p.feed_timestamp, trip_id, stop_id,
-        p.delay_sec AS feed_delay_sec, c.delay_sec AS final_delay_sec
-    FROM (${clean_predictions}) p JOIN (${final_calls}) c USING (service_date, trip_id, stop_id)
-    WHERE p.feed_timestamp < c.feed_timestamp AND service_date >= '2026-11-02'
-"""
-TRIP_EXAMPLES = """
-    SELECT service_date, trip_id, min(feed_timestamp) + 300 AS cutoff,
-        last(delay_sec ORDER BY feed_timestamp, stop_sequence NULLS LAST, stop_id) > 300 AS ended_late
-    FROM (${clean_predictions})
-    WHERE trip_id <> '' AND stop_id <> '' AND service_date >= '2026-11-02'
-    GROUP BY service_date, trip_id HAVING max(feed_timestamp) > cutoff
-"""
-WINDOW_EXAMPLES = """
-    SELECT w.window_start, w.route_id, p.avg_delay_sec AS previous_avg_delay_sec, w.avg_delay_sec
-    FROM (${route_window_delay}) w JOIN (${route_window_delay}) p
-        ON p.route_id = w.route_id AND p.window_end = w.window_start
-    WHERE w.window_start >= '2026-11-02 05:00:00'
-"""
-PROFILES = """
-    WITH clean AS (
-        SELECT route_id, hour(local_time) AS h, (delay_sec > 300)::INT AS late
-        FROM (${clean_predictions}) WHERE route_id <> '')
-    SELECT route_id,
-        coalesce(avg(late) FILTER (h BETWEEN 6 AND 9), avg(late)) AS late_morning,
-        coalesce(avg(late) FILTER (h BETWEEN 10 AND 15), avg(late)) AS late_midday,
-        coalesce(avg(late) FILTER (h BETWEEN 16 AND 19), avg(late)) AS late_evening,
-        coalesce(avg(late) FILTER (h NOT BETWEEN 6 AND 19), avg(late)) AS late_night
-    FROM clean GROUP BY route_id
-"""
-
-
-def scored(job, spark, recording, sql):
+
+def scored(job, spark, recording, definition):
     """The job's rows, after checking that all columns but the model's last one are as defined."""
     result = job(spark, recording).checkpoint()
-    assert_same_rows(result.select(*result.columns[:-1]), query(recording, expand_sql(sql)))
+    expected = query(recording, sql_definition(definition))
+    assert_same_rows(result.select(*result.columns[:-1]), expected)
     rows = records(result)
     assert all(math.isfinite(row[result.columns[-1]]) for row in rows)
     return rows
@@ -65,13 +35,13 @@ def error(rows, estimate, truth):
 
 
 def test_corrected_predictions_beat_the_feed(spark, medium_recording):
-    rows = scored(run_final_delay_model, spark, medium_recording, DELAY_EXAMPLES)
+    rows = scored(run_final_delay_model, spark, medium_recording, "held_out_predictions")
     feed_error = error(rows, "feed_delay_sec", "final_delay_sec")
     assert error(rows, "predicted_delay_sec", "final_delay_sec") <= 0.9 * feed_error
 
 
 def test_late_trips_get_higher_probabilities(spark, medium_recording):
-    rows = scored(run_late_trip_classifier, spark, medium_recording, TRIP_EXAMPLES)
+    rows = scored(run_late_trip_classifier, spark, medium_recording, "held_out_trips")
     late = [row["late_probability"] for row in rows if row["ended_late"]]
     punctual = [row["late_probability"] for row in rows if not row["ended_late"]]
     assert all(0 <= probability <= 1 for probability in late + punctual)
@@ -79,25 +49,27 @@ def test_late_trips_get_higher_probabilities(spark, medium_recording):
 
 
 def test_the_forecast_beats_repeating_the_last_window(spark, medium_recording):
-    rows = scored(run_route_delay_forecast, spark, medium_recording, WINDOW_EXAMPLES)
+    rows = scored(run_route_delay_forecast, spark, medium_recording, "held_out_windows")
     naive_error = error(rows, "previous_avg_delay_sec", "avg_delay_sec")
     assert error(rows, "forecast_delay_sec", "avg_delay_sec") <= 0.9 * naive_error
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"),
+    ("job", "definition"),
     [
-        (run_final_delay_model, DELAY_EXAMPLES),
-        (run_late_trip_classifier, TRIP_EXAMPLES),
-        (run_route_delay_forecast, WINDOW_EXAMPLES),
+        (run_final_delay_model, "held_out_predictions"),
+        (run_late_trip_classifier, "held_out_trips"),
+        (run_route_delay_forecast, "held_out_windows"),
     ],
     ids=["final delay", "late trip", "forecast"],
 )
 @pytest.mark.parametrize("history_from", [0, HOLDOUT_START], ids=["with history", "without"])
-def test_awkward_rows_all_get_a_finite_score(spark, awkward_recording, tmp_path, job, sql, history_from):
+def test_awkward_rows_all_get_a_finite_score(
+    spark, awkward_recording, tmp_path, job, definition, history_from
+):
     rows = read_rows(awkward_recording, "trip_updates")
     kept = [row for row in rows if row["feed_timestamp"] >= history_from]
-    assert scored(job, spark, write_recording(tmp_path, trip_updates=kept), sql)
+    assert scored(job, spark, write_recording(tmp_path, trip_updates=kept), definition)
 
 
 @pytest.mark.parametrize(
@@ -130,7 +102,8 @@ def test_changing_the_future_changes_no_earlier_score(
 
 
 def test_four_clusters_explain_most_of_the_spread(spark, medium_recording):
-    rows = scored(route_clusters.run_route_profile_clusters, spark, medium_recording, PROFILES)
+    job = route_clusters.run_route_profile_clusters
+    rows = scored(job, spark, medium_recording, "route_profiles")
     profiles = np.array([[row[band] for band in route_clusters.BANDS] for row in rows])
     clusters = np.array([row["cluster_id"] for row in rows])
 
@@ -186,10 +159,12 @@ def test_paths_follow_bends_and_only_real_detours_are_flagged(spark):
         ("unmapped", None, None, None),
         *((f"usual {n}", 0, False, None) for n in range(10)),
     ]
-    legs = tuples(layer.where("feature = 'leg'"), "from_stop_id", "to_stop_id", "n_trips", "geometry")
+    lines = layer.where("feature = 'leg'")
+    legs = tuples(lines, "from_stop_id", "to_stop_id", "n_trips", "geometry")
     assert [leg[:3] for leg in legs] == [("s0", "s1", 12), ("s1", "s2", 12)]
     for *_, line in legs:
-        latitudes = [float(vertex.split()[1]) for vertex in line[len("LINESTRING (") : -1].split(",")]
+        vertices = line[len("LINESTRING (") : -1].split(",")
+        latitudes = [float(vertex.split()[1]) for vertex in vertices]
         assert (max(latitudes) - 1) * 111_195 == pytest.approx(400, abs=25)
 
 

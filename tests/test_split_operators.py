@@ -44,10 +44,10 @@ def test_running_totals_equal_a_plain_window(spark, block):
         F.sum("value").over(key).alias("v_total"),
         F.max("value").over(earlier).alias("m_before"),
     )
-    value = F.col("value")
+    value, block = F.col("value"), block and F.expr(block)
     with session_settings(spark, NO_COALESCING):
         found = with_running_totals(
-            rows, ["key"], ["id"], sums={"v": value}, maxima={"m": value}, block=block and F.expr(block)
+            rows, ["key"], ["id"], sums={"v": value}, maxima={"m": value}, block=block
         )
         assert tuples(found, *expected.columns) == tuples(expected)
 
@@ -93,7 +93,8 @@ def test_a_visit_runs_on_across_several_midnights(spark):
     times = range(MIDNIGHT - 900, MIDNIGHT + 2 * 86_400 + 900, 300)
     moved = position(MIDNIGHT - 1, vehicle_id="v2", current_status=2)
     rows = [*map(position, times), moved, *(position(t, vehicle_id="v2") for t in times[:6])]
-    assert tuples(stop_dwell_visits(positions(spark, *rows)), "vehicle_id", "arrived", "n_fixes") == [
+    visits = stop_dwell_visits(positions(spark, *rows))
+    assert tuples(visits, "vehicle_id", "arrived", "n_fixes") == [
         ("v1", times[0], len(times)),
         ("v2", times[0], 3),
         ("v2", MIDNIGHT, 3),

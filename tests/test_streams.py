@@ -5,8 +5,10 @@ from itertools import groupby
 
 import pytest
 
-from punctua.definitions import expand_sql, sql_definition
+from punctua.definitions import sql_definition
+from punctua.operators.cleaning import PREDICTION_ORDER
 from punctua.plans.layers import Layers
+from punctua.session import session_settings
 from punctua.streaming import alerts, incremental, live_delay, sessions, vehicles
 from punctua.streaming.runner import Schedule
 from tests.support.compare import assert_same_rows, query, tuples
@@ -16,7 +18,6 @@ from tests.support.rows import (
     NEXT_DAY,
     T0,
     Inbox,
-    instant,
     position,
     prediction,
     read_rows,
@@ -56,7 +57,7 @@ def rig(spark, tmp_path):
 
 
 def out_of_order(rows, cut_sec):
-    """Deliveries in which each row is held back by up to the two minutes that the watermark allows."""
+    """Deliveries in which each row is held back by up to the watermark's two minutes."""
     rng = random.Random(5)
     due = [((row["feed_timestamp"] + rng.choice([0, 60, 120])) // cut_sec, row) for row in rows]
     due.sort(key=lambda pair: pair[0])
@@ -72,7 +73,8 @@ def test_a_window_cut_by_a_restart_counts_every_row_once(rig):
     job.deliver(prediction(T0, 60), prediction(T0, 30, route_id="B"))
     job.deliver(prediction(T0 + 200, 180))
     live = job.deliver()
-    assert tuples(live, "route_id", "avg_delay_sec", "n_predictions") == [("A", 120, 2), ("B", 30, 1)]
+    measures = tuples(live, "route_id", "avg_delay_sec", "n_predictions")
+    assert measures == [("A", 120, 2), ("B", 30, 1)]
 
 
 def test_the_watermark_closes_windows_and_frees_their_state(rig):
@@ -99,15 +101,11 @@ def test_a_batch_that_fails_after_its_write_is_replayed_without_harm(spark, rig,
 
 
 def test_silver_append_keeps_one_whole_row_per_key(spark, recording):
-    sql = """
-        SELECT feed_timestamp, trip_id, stop_id, service_date,
-            route_id, direction_id, vehicle_id, stop_sequence, delay_sec
-        FROM (${complete_predictions})
-    """
-    candidates = query(recording, expand_sql(sql))
+    columns = ["trip_id", "stop_id", "service_date", *PREDICTION_ORDER]
+    candidates = query(recording, sql_definition("silver_candidates"))
     silver = incremental.run_stream_silver_append(spark, recording)
-    found = tuples(silver.selectExpr("unix_seconds(event_time)", *list(candidates[0])[1:]))
-    allowed = {tuple(row.values()) for row in candidates}
+    found = tuples(silver.selectExpr("unix_seconds(event_time)", *columns))
+    allowed = {(row["feed_timestamp"], *map(row.get, columns)) for row in candidates}
     assert set(found) <= allowed
     assert [row[:3] for row in found] == sorted({row[:3] for row in allowed})
 
@@ -164,6 +162,14 @@ def test_a_straggler_joins_two_sessions_and_silence_frees_the_state(rig):
     assert job.remembered("vehicle_id") == [("v2",)]
 
 
+def test_sessions_survive_a_restart_with_other_shuffle_partitions(spark, rig):
+    job = rig(sessions.start_vehicle_sessions, "vehicle_positions", sessions.sessions_table)
+    job.deliver(*(position(T0, vehicle_id=f"v{n}") for n in range(20)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table = job.deliver(*(position(T0 + 60, vehicle_id=f"v{n}") for n in range(20)))
+    assert tuples(table, "first_seen", "last_seen", "n_reports") == [(T0, T0 + 60, 2)] * 20
+
+
 def test_sessions_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
     rng = random.Random(2)
     rows = [

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from punctua.definitions import expand_sql
+from punctua.definitions import sql_definition
 from punctua.plans import summaries
 from tests.support.compare import query, records
 from tests.support.rows import DAY
@@ -17,12 +17,8 @@ def recording(request):
 
 
 def test_weekly_percentiles_are_within_two_percent_in_rank(spark, recording):
-    sql = """
-        SELECT date_trunc('week', service_date)::DATE AS week, route_id,
-            list(delay_sec ORDER BY delay_sec) AS delays
-        FROM (${clean_predictions}) GROUP BY week, route_id
-    """
-    exact = {(r["week"], r["route_id"]): r["delays"] for r in query(recording, expand_sql(sql))}
+    rows = query(recording, sql_definition("weekly_delays"))
+    exact = {(row["week_start"], row["route_id"]): row["delays"] for row in rows}
     weeks = records(summaries.run_weekly_delay_quantiles(spark, recording))
     assert len(weeks) == len(exact)
     for week in weeks:
@@ -36,19 +32,13 @@ def test_weekly_percentiles_are_within_two_percent_in_rank(spark, recording):
 
 
 def test_distinct_ids_are_within_five_percent(spark, recording):
-    sql = """
-        SELECT period, date_trunc(period, service_date)::DATE AS start, count(*) AS n,
-            count(DISTINCT trip_id) AS trips, count(DISTINCT vehicle_id) AS vehicles,
-            count(DISTINCT stop_id) AS stops
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM (${clean_predictions}))
-        GROUP BY period, start
-    """
-    exact = {(row["period"], row["start"]): row for row in query(recording, expand_sql(sql))}
+    rows = query(recording, sql_definition("exact_ids_by_period"))
+    exact = {(row["period"], row["period_start"]): row for row in rows}
     periods = records(summaries.run_distinct_trips_by_period(spark, recording))
     assert len(periods) == len(exact)
     for period in periods:
         counts = exact[period["period"], period["period_start"]]
-        assert period["n_predictions"] == counts["n"]
+        assert period["n_predictions"] == counts["n_predictions"]
         for name in summaries.COUNTED_IDS:
             assert period[f"approx_{name}"] == pytest.approx(counts[name], rel=0.05)
 
