@@ -115,7 +115,7 @@ def _displaced(trip_updates: DataFrame) -> DataFrame:
     )
     n_copies = F.col("count") - agrees(ranking).cast("int")
     return (
-        rivals.join(survivors, list(PREDICTION_KEY))
+        rivals.join(materialized(survivors), list(PREDICTION_KEY))
         .select(*_LANDED, outcome.alias("outcome"), n_copies.alias("n_copies"))
         .where(F.col("n_copies") > 0)
     )
