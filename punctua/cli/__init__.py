@@ -13,6 +13,7 @@ from punctua.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("punctua", description="Transit delay analytics on Spark.")
+    parser.set_defaults(needs_session=True)
     commands = parser.add_subparsers(required=True, metavar="command")
     for module in (streams, batch, recordings):
         module.register(commands)
@@ -24,8 +25,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("punctua").setLevel(logging.INFO)
+    if spark is None and args.needs_session:
+        spark = build_session()
     try:
-        return args.handler(spark or build_session(), args) or 0
+        return args.handler(spark, args) or 0
     except FileNotFoundError as missing_input:
         print(missing_input, file=sys.stderr)
         return 1

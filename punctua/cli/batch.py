@@ -45,11 +45,13 @@ def register(commands) -> None:
 def validate(spark: SparkSession, args: Namespace) -> int:
     """List every problem of landing days."""
     problems = validate_requests(_requests(spark, args), _folders(spark, args), _files(spark, args))
-    failed = False
+    invalid = set()
     for problem in problems.orderBy("run_date", "problem_no").drop("request_id").toLocalIterator():
-        failed = True
+        invalid.add(problem.run_date)
         print(_describe(problem), file=sys.stderr)
-    return int(failed)
+    for day in sorted(set(args.days) - invalid):
+        print(f"run_date={day} n_problems=0")
+    return int(bool(invalid))
 
 
 def silver(spark: SparkSession, args: Namespace) -> None:

@@ -38,7 +38,7 @@ def register(commands) -> None:
     add_command(commands, "replay", replay, "recording", "gold").add_argument(
         "--quarantine", required=True, help="the folder for corrupt polls"
     )
-    add_command(commands, "jobs", jobs)
+    add_command(commands, "jobs", jobs).set_defaults(needs_session=False)
     parser = add_command(commands, "run", run, "recording")
     parser.add_argument("job", choices=recording_jobs(), metavar="job", help="see the jobs command")
     parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
@@ -76,7 +76,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     replay_snapshots(polls, gold_table(spark, args.gold), quarantine_table(spark, args.quarantine))
 
 
-def jobs(spark: SparkSession, args: Namespace) -> None:
+def jobs(spark: SparkSession | None, args: Namespace) -> None:
     """List the jobs, reports and models that the run command knows."""
     for name, job in recording_jobs().items():
         print(f"{name:32}{job.__doc__.splitlines()[0]}")

@@ -12,7 +12,7 @@ from punctua.sources.feed_messages import stream_inbox
 from punctua.sources.landing_folder import LandingFolder
 from punctua.streaming import alerts, incremental, live_delay, sessions, vehicles
 from punctua.streaming.ingest import FeedIngest
-from punctua.streaming.runner import Schedule, landed_records
+from punctua.streaming.runner import Schedule, landed_records, tuned_for_small_files
 
 _TRIPS, _VEHICLES = [TRIP_UPDATES_FEED], [VEHICLE_POSITIONS_FEED]
 
@@ -51,7 +51,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     else:
         polls = spark.readStream.schema(schemas.POLL).parquet(args.polls)
     job = FeedIngest(LandingFolder(spark, args.landing), args.state)
-    job.start(polls, _trigger_sec(args)).awaitTermination()
+    with tuned_for_small_files(spark):
+        job.start(polls, _trigger_sec(args)).awaitTermination()
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -59,14 +60,16 @@ def live(spark: SparkSession, args: Namespace) -> None:
     start, feeds, table = VIEWS[args.view]
     landing = LandingFolder(spark, args.landing)
     inputs = [landed_records(landing, feed, args.max_files) for feed in feeds]
-    start(*inputs, table(spark, args.output), _schedule(args)).awaitTermination()
+    with tuned_for_small_files(spark):
+        start(*inputs, table(spark, args.output), _schedule(args)).awaitTermination()
 
 
 def live_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep silver and gold current from the stream of landed files, late ones included."""
     trip_updates = landed_records(LandingFolder(spark, args.landing), TRIP_UPDATES_FEED)
-    silver, gold = silver_table(spark, args.silver), gold_table(spark, args.gold)
-    incremental.start_daily_metrics(trip_updates, silver, gold, _schedule(args)).awaitTermination()
+    tables = silver_table(spark, args.silver), gold_table(spark, args.gold)
+    with tuned_for_small_files(spark):
+        incremental.start_daily_metrics(trip_updates, *tables, _schedule(args)).awaitTermination()
 
 
 def _trigger_sec(args: Namespace) -> int | None:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.functions.clock import is_weekend, local_hour, service_date
+from punctua.functions.clock import is_weekend, local_hour
 from punctua.functions.delays import is_late
 from punctua.functions.ordering import nulls_last
 from punctua.models import DEFAULT_HOLDOUT_FROM
@@ -19,10 +19,12 @@ from punctua.models.fitting import (
     probability_of,
     with_effects,
 )
-from punctua.operators.calls import TRIP_KEY, named_predictions
+from punctua.operators.calls import TRIP_KEY, call_candidates
+from punctua.operators.cleaning import PREDICTION_KEY, PREDICTION_ORDER, order_through
 from punctua.operators.days import split_at
+from punctua.operators.ordered import first_per_key
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import checkpointed
+from punctua.sources.workspace import materialized
 
 OBSERVED_SEC = 300
 
@@ -31,42 +33,48 @@ _PLAUSIBLE_SEC = 900
 
 
 def trip_examples(trip_updates: DataFrame, observed_sec: int = OBSERVED_SEC) -> DataFrame:
-    """One row per trip that goes on after its ``cutoff``: how it began, and how it ended.
-
-    Rows are first reduced to snapshots, of which a trip has at most one per second.
-    """
+    """One row per trip that goes on after its ``cutoff``: how it began, and how it ended."""
     time = F.col("feed_timestamp")
+    trip = [*TRIP_KEY, "cutoff", "ended"]
     last_stop = F.struct(*nulls_last("stop_sequence"), "stop_id")
     snapshots = (
-        named_predictions(trip_updates, through="route_id")
-        .groupBy(time, "trip_id")
+        _starts_and_ends(trip_updates, observed_sec)
+        .groupBy(time, *trip)
         .agg(
             F.avg(clamp("delay_sec", _PLAUSIBLE_SEC)).alias("level"),
             F.count("*").alias("stops_left"),
             F.min("route_id").alias("route_id"),
             F.max_by("delay_sec", last_stop).alias("end_delay_sec"),
         )
-        .withColumn("service_date", service_date())
-        .withColumn("cutoff", F.min(time).over(Window.partitionBy(*TRIP_KEY)) + observed_sec)
     )
     observed = F.when(time <= F.col("cutoff"), time)
-    return (
-        snapshots.groupBy(*TRIP_KEY, "cutoff")
-        .agg(
-            F.min_by("level", time).alias("first_level"),
-            *(F.max_by(name, observed).alias(name) for name in ("level", "stops_left", "route_id")),
-            F.max_by("end_delay_sec", time).alias("end_delay_sec"),
-            F.max(time).alias("ended"),
-        )
-        .where(F.col("ended") > F.col("cutoff"))
-        .withColumns(
-            {
-                "ended_late": is_late("end_delay_sec"),
-                "local_hour": local_hour("cutoff"),
-                "weekend": is_weekend("service_date"),
-            }
-        )
+    trips = snapshots.groupBy(*trip).agg(
+        F.min_by("level", time).alias("first_level"),
+        *(F.max_by(name, observed).alias(name) for name in ("level", "stops_left", "route_id")),
+        F.max_by("end_delay_sec", time).alias("end_delay_sec"),
+    )
+    return trips.withColumns(
+        {
+            "ended_late": is_late("end_delay_sec"),
+            "local_hour": local_hour("cutoff"),
+            "weekend": is_weekend("service_date"),
+        }
+    )
+
+
+def _starts_and_ends(trip_updates: DataFrame, observed_sec: int) -> DataFrame:
+    """Each trip's clean predictions up to its ``cutoff``, and those of the moment it ``ended``.
+
+    Copies do not change when a trip was first and last heard of, so its long middle is dropped
+    before the costly removal of copies.
+    """
+    time, rows = F.col("feed_timestamp"), call_candidates(trip_updates)
+    spans = rows.groupBy(*TRIP_KEY).agg(
+        (F.min(time) + observed_sec).alias("cutoff"), F.max(time).alias("ended")
     )
+    timed = rows.join(materialized(spans.where("ended > cutoff")), list(TRIP_KEY))
+    needed = timed.where((time <= F.col("cutoff")) | (time == F.col("ended")))
+    return first_per_key(needed, PREDICTION_KEY, order_through(PREDICTION_ORDER, "route_id"))
 
 
 @dataclass(frozen=True)
@@ -99,6 +107,6 @@ def run_late_trip_classifier(
     spark: SparkSession, recording_dir: str, holdout_from: date = DEFAULT_HOLDOUT_FROM
 ) -> DataFrame:
     """Learn which trips end late, and give each trip from ``holdout_from`` on its probability."""
-    examples = checkpointed(trip_examples(Recording(spark, recording_dir).trip_updates()))
+    examples = materialized(trip_examples(Recording(spark, recording_dir).trip_updates()))
     earlier, later = split_at(examples, holdout_from, "ended")
     return LateTripClassifier.fit(earlier).predict(later)

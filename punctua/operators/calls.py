@@ -17,6 +17,12 @@ CALL_KEY = (*TRIP_KEY, "stop_id")
 CALL_ORDER = ("stop_sequence", "stop_id")
 
 
+def call_candidates(trip_updates: DataFrame) -> DataFrame:
+    """The complete predictions that belong to a call, with ``service_date``. Copies remain."""
+    named = trip_updates.where(is_named("trip_id", "stop_id"))
+    return cleaning.complete_predictions(named).withColumn("service_date", service_date())
+
+
 def named_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
     """The clean predictions that belong to a call: those whose trip and stop are not empty."""
     return cleaning.clean_predictions(trip_updates.where(is_named("trip_id", "stop_id")), through)
@@ -41,11 +47,7 @@ def final_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFra
     per call and task is shuffled.
     """
     order = cleaning.order_through(cleaning.PREDICTION_ORDER, through)
-    candidates = (
-        cleaning.complete_predictions(trip_updates.where(is_named("trip_id", "stop_id")))
-        .withColumn("service_date", service_date())
-        .select(*CALL_KEY, "feed_timestamp", *order)
-    )
+    candidates = call_candidates(trip_updates).select(*CALL_KEY, "feed_timestamp", *order)
     return first_per_key(candidates, CALL_KEY, [F.desc("feed_timestamp"), *order])
 
 

@@ -19,48 +19,38 @@ def feed_outages(
     """Each feed's silences longer than ``max_gap_sec``, with the other feed's snapshots meanwhile.
 
     If the other feed kept reporting, the fault lay with this feed rather than with the service or
-    the connection. That count is the difference of a running count at the two ends of the gap.
+    the connection. For each feed, every second at which either was heard is filed under that feed's
+    latest snapshot before it. Of the seconds under one snapshot, the feed's own ends the gap.
     """
     feeds = {TRIP_UPDATES_FEED: trip_updates, VEHICLE_POSITIONS_FEED: vehicle_positions}
-    time = F.col("feed_timestamp")
+    time, own = F.col("feed_timestamp"), F.col("own")
     heard = [rows.select(time, F.lit(feed).alias("feed_type")) for feed, rows in feeds.items()]
-    seconds = (
+    seconds = checkpointed(
         DataFrame.unionByName(*heard)
         .groupBy(time)
         .agg(*(F.max(F.col("feed_type") == feed).alias(feed) for feed in feeds))
     )
-    timeline = with_running_totals(
-        checkpointed(seconds),
-        [],
-        [time],
-        sums={f"n_{feed}": F.col(feed).cast("int") for feed in feeds},
-        maxima={f"last_{feed}": F.when(F.col(feed), time) for feed in feeds},
-        block=window_floor(time, DAY_SEC),
-    )
+    latest = {feed: F.when(F.col(feed), time) for feed in feeds}
+    day = window_floor(time, DAY_SEC)
     per_feed = [
         F.struct(
-            F.col(feed).alias("heard"),
             F.lit(feed).alias("feed_type"),
-            F.col(f"last_{feed}_before").alias("gap_start"),
-            F.col(f"n_{other}_before").alias("others_before"),
-            (F.col(f"n_{other}_before") + F.col(other).cast("int")).alias("others_so_far"),
+            F.col(f"{feed}_before").alias("gap_start"),
+            F.col(feed).alias("own"),
         )
-        for feed, other in zip(feeds, reversed(feeds), strict=True)
+        for feed in feeds
     ]
-    snapshots = checkpointed(timeline.select(time, F.inline(F.array(*per_feed))).where("heard"))
-    starts = snapshots.select("feed_type", time.alias("gap_start"), "others_so_far")
-    gap_sec = time - F.col("gap_start")
+    gap_end = F.max(F.when(own, time))
     return (
-        snapshots.where(gap_sec > max_gap_sec)
-        .drop("others_so_far")
-        .join(starts, ["feed_type", "gap_start"])
-        .select(
-            "feed_type",
-            "gap_start",
-            time.alias("gap_end"),
-            gap_sec.alias("gap_sec"),
-            (F.col("others_before") - F.col("others_so_far")).alias("n_other_snapshots"),
+        with_running_totals(seconds, [], [time], maxima=latest, block=day)
+        .select(time, F.inline(F.array(*per_feed)))
+        .groupBy("feed_type", "gap_start")
+        .agg(
+            gap_end.alias("gap_end"),
+            (gap_end - F.col("gap_start")).alias("gap_sec"),
+            F.count_if(~own).alias("n_other_snapshots"),
         )
+        .where(F.col("gap_sec") > max_gap_sec)
     )
 
 

@@ -7,7 +7,7 @@ per second, and a trip at most one call per stop, however many rows landed for i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctua.functions.clock import count_snapshots, service_date, window_floor
+from punctua.functions.clock import count_snapshots, window_floor
 from punctua.functions.delays import is_late
 from punctua.functions.ids import is_named
 from punctua.functions.ordering import nulls_last
@@ -15,11 +15,12 @@ from punctua.operators.calls import (
     CALL_KEY,
     CALL_ORDER,
     TRIP_KEY,
+    call_candidates,
     early_predictions,
     named_predictions,
     sequenced_calls,
 )
-from punctua.operators.cleaning import PREDICTION_ORDER, complete_predictions
+from punctua.operators.cleaning import PREDICTION_ORDER
 from punctua.operators.ordered import with_running_totals
 from punctua.sources.recording import Recording
 
@@ -38,8 +39,7 @@ def final_stop_delays(trip_updates: DataFrame) -> DataFrame:
     first = F.min(F.struct(time, *nulls_last("stop_sequence"), "delay_sec"))
     last = F.min(F.struct(F.bitwise_not(time).alias("age"), *nulls_last(*PREDICTION_ORDER)))
     return (
-        complete_predictions(trip_updates.where(is_named("trip_id", "stop_id")))
-        .withColumn("service_date", service_date())
+        call_candidates(trip_updates)
         .groupBy(*CALL_KEY)
         .agg(
             *(last[name].alias(name) for name in ("route_id", "vehicle_id", "stop_sequence")),

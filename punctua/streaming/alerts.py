@@ -66,7 +66,7 @@ class AlertTracker:
         runs = self._late_runs(spans[settled])
         in_reach = runs["last_seen"] + self.max_gap_sec >= watermark
         open_runs = runs.loc[in_reach & runs["recovered_at"].isna(), spans.columns]
-        return pd.concat([open_runs, spans[~settled]])
+        return pd.concat([open_runs, spans[~settled]], ignore_index=True)
 
     def _late_runs(self, spans: pd.DataFrame) -> pd.DataFrame:
         """Each run of late spans, which must be in order, as one span with its ``recovered_at``."""

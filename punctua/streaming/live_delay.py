@@ -21,7 +21,7 @@ from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed, scratch_folder
-from punctua.streaming.runner import Schedule, landed_records, start_upserts
+from punctua.streaming.runner import Schedule, landed_records, start_upserts, tuned_for_small_files
 
 LIVE_KEY = ["window_start", "route_id"]
 INPUT_COLUMNS = ["feed_timestamp", "route_id", "arrival_delay", "departure_delay"]
@@ -94,8 +94,9 @@ def run_live_route_delay_stream(spark: SparkSession, recording_dir: str) -> Data
     landing, live = LandingFolder(spark, f"{root}/landing"), live_table(spark, f"{root}/table")
     files = Recording(spark, recording_dir).landing_files()
     landing.write(files.where(is_feed_file(TRIP_UPDATES_FEED)))
-    schedule = Schedule.once(f"{root}/checkpoint")
-    start_live_delay(landed_records(landing, TRIP_UPDATES_FEED), live, schedule).awaitTermination()
+    records = landed_records(landing, TRIP_UPDATES_FEED)
+    with tuned_for_small_files(spark):
+        start_live_delay(records, live, Schedule.once(f"{root}/checkpoint")).awaitTermination()
     return live.read()
 
 

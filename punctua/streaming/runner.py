@@ -5,6 +5,7 @@ writes the same rows again, and the file sink commits each batch once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,10 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For jobs that pass flat records through Python. Spark's limit on rows keeps their batches small,
+# and checking a limit on bytes after every row would double the cost of the transfer.
+NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 # For checkpoints on a mounted file system, where a plain rename is atomic and Hadoop already keeps
 # a checksum of each file. Spark's defaults there start several helper processes per file written.
 MOUNTED_CHECKPOINT = {
@@ -38,9 +43,6 @@ MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-# Left to itself, a file stream looks up the new files of a micro-batch with one task for each.
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -67,9 +69,8 @@ class Schedule:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_sec} seconds")
-        defaults = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **defaults}
         if Location(spark, self.checkpoint).qualified().startswith("file:"):
-            defaults |= MOUNTED_CHECKPOINT
+            defaults = {**MOUNTED_CHECKPOINT, **defaults}
         with session_settings(spark, left_open(spark, defaults)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
@@ -81,6 +82,20 @@ class Schedule:
         return int(folder.names()[0])
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block in which a stream of many small files runs from start to end.
+
+    Left to itself, Spark looks up a micro-batch's files with one task for each, and reads them only
+    32 to a task. A file source asks the session that made it, so the settings must stay in force.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return session_settings(spark, settings)
+
+
 def landed_records(
     landing: LandingFolder, feed: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -103,11 +118,14 @@ def with_watermark(
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame], object], schedule: Schedule
+    rows: DataFrame,
+    handle: Callable[[DataFrame], object],
+    schedule: Schedule,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to ``handle``, which must be idempotent."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return schedule.start(rows.sparkSession, writer, {})
+    return schedule.start(rows.sparkSession, writer, defaults or {})
 
 
 def start_upserts(
@@ -118,9 +136,9 @@ def start_upserts(
     retracted: Column | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` current with a stream that emits the whole row of every key that changed."""
-    return start_batches(rows, lambda changes: table.upsert(changes, key, retracted), schedule)
+    return start_batches(rows, lambda new: table.upsert(new, key, retracted), schedule, NARROW_ROWS)
 
 
 def start_appends(rows: DataFrame, table: PartitionedTable, schedule: Schedule) -> StreamingQuery:
     """Append each row of a stream with per-row state to ``table`` exactly once."""
-    return schedule.start(rows.sparkSession, table.appender(rows), LARGE_STATE)
+    return schedule.start(rows.sparkSession, table.appender(rows), LARGE_STATE | NARROW_ROWS)

@@ -5,6 +5,7 @@ import pytest
 from punctua.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_recording
+from tests.support.session import QUICK_START
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -20,9 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
     }
-    session = build_session("punctua-tests", "local[*,2]", settings)
+    session = build_session("punctua-tests", "local[*,2]", QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

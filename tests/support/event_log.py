@@ -7,6 +7,7 @@ from pathlib import Path
 
 from punctua.catalog import recording_jobs
 from punctua.session import build_session
+from tests.support.session import QUICK_START
 
 
 @dataclass
@@ -30,7 +31,7 @@ def trace_jobs(names: list[str], recording: str, folder: Path) -> Trace:
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    spark = build_session("punctua-trace", "local[*]", settings)
+    spark = build_session("punctua-trace", "local[*]", QUICK_START | settings)
     for name in names:
         spark.sparkContext.setLocalProperty("job", name)
         recording_jobs()[name](spark, recording).write.format("noop").mode("overwrite").save()

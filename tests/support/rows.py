@@ -1,7 +1,7 @@
 """Rows with sensible defaults, and ways to hand them to Spark."""
 
 import json
-import uuid
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -90,14 +90,19 @@ def land(root: Path, day, name, *lines, marked=True):
 
 
 class Inbox:
-    """A folder that a test adds rows to between the runs of a stream."""
+    """A folder that a test adds rows to. A stream takes each addition as one micro-batch."""
 
     def __init__(self, spark, folder: Path, table):
         self.spark, self.folder, self.table = spark, folder / table, table
         self.folder.mkdir()
+        self.n_files = 0
 
     def add(self, *rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{uuid.uuid4()}.parquet")
+        self.n_files += 1
+        path, written = self.folder / f"{self.n_files}.parquet", T0 + self.n_files
+        pq.write_table(arrow_table(self.table, rows), path)
+        os.utime(path, (written, written))
 
     def stream(self):
-        return self.spark.readStream.schema(TABLES[self.table]).parquet(str(self.folder))
+        reader = self.spark.readStream.schema(TABLES[self.table]).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(self.folder))

@@ -40,6 +40,12 @@ class Rig:
         self.start(self.inbox.stream(), *self.tables, schedule).awaitTermination()
         return self.tables[-1].read()
 
+    def deliver_all(self, deliveries, restarts):
+        """One run per delivery, or else one run that takes them as consecutive micro-batches."""
+        for rows in deliveries[:-1]:
+            (self.deliver if restarts else self.inbox.add)(*rows)
+        return self.deliver(*deliveries[-1])
+
     def state(self):
         return self.spark.read.format("statestore").load(str(self.checkpoint))
 
@@ -170,15 +176,15 @@ def test_sessions_survive_a_restart_with_other_shuffle_partitions(spark, rig):
     assert tuples(table, "first_seen", "last_seen", "n_reports") == [(T0, T0 + 60, 2)] * 20
 
 
-def test_sessions_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
+@pytest.mark.parametrize("restarts", [True, False])
+def test_sessions_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path, restarts):
     rng = random.Random(2)
     rows = [
         position(T0 + 60 * rng.randrange(20), vehicle_id=f"v{n % 80}", current_status=n % 3)
         for n in range(400)
     ]
     job = rig(sessions.start_vehicle_sessions, "vehicle_positions", sessions.sessions_table)
-    for delivery in out_of_order(rows, 300):
-        table = job.deliver(*delivery)
+    table = job.deliver_all(out_of_order(rows, 300), restarts)
     whole = write_recording(tmp_path, vehicle_positions=rows)
     assert_same_rows(table, query(whole, sql_definition("stream_vehicle_sessions")))
 
@@ -193,7 +199,8 @@ def test_an_alert_opens_at_once_can_be_taken_back_and_is_forgotten(rig):
     assert job.remembered("trip_id") == [("t2",)]
 
 
-def test_alerts_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
+@pytest.mark.parametrize("restarts", [True, False])
+def test_alerts_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path, restarts):
     rng = random.Random(4)
     delays = [0, 300, 301, 400, 500, 900]
     rows = [
@@ -202,8 +209,7 @@ def test_alerts_from_rows_out_of_order_equal_the_batch_result(rig, tmp_path):
         for _ in range(rng.choice([3, 8, 30]))
     ]
     job = rig(alerts.start_late_trip_alerts, "trip_updates", alerts.alerts_table)
-    for delivery in out_of_order(rows, 240):
-        table = job.deliver(*delivery)
+    table = job.deliver_all(out_of_order(rows, 240), restarts)
     whole = write_recording(tmp_path, trip_updates=rows)
     assert_same_rows(table, query(whole, sql_definition("stream_late_trip_alerts")))
 
