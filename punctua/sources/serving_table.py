@@ -48,13 +48,22 @@ class ServingTable:
 
     def _table(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
-            statement = _CREATE.format(columns=schemas.GOLD.toDDL())
-            statement += " LOCATION :location" if self.location else ""
-            self.spark.sql(statement, {"table": self.name, "location": self.location})
-            if self.location and Location(self.spark, self.location).names():
-                self.spark.catalog.recoverPartitions(self.name)
+            self._create()
         return self.spark.table(self.name)
 
+    def _create(self) -> None:
+        statement = _CREATE.format(columns=schemas.GOLD.toDDL())
+        if self.location is None:
+            self.spark.sql(statement, {"table": self.name})
+            return
+        # The catalog would take a relative path to lie inside its own warehouse folder.
+        folder = Location(self.spark, self.location)
+        folder.make_folder()
+        arguments = {"table": self.name, "location": folder.qualified()}
+        self.spark.sql(f"{statement} LOCATION :location", arguments)
+        if folder.names():
+            self.spark.catalog.recoverPartitions(self.name)
+
 
 @contextmanager
 def temporary_serving_table(spark: SparkSession, location: str) -> Iterator[ServingTable]:

@@ -1,5 +1,6 @@
 """What the batch jobs store, and what they do when run again. Bad lines here are made up."""
 
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -89,6 +90,15 @@ def test_reloading_an_existing_catalog_table_keeps_other_days(spark, layers):
     assert tuples(serving.read(BOTH_DAYS), "service_date") == [(DAY,), (NEXT_DAY,)]
 
 
+def test_a_new_catalog_entry_finds_the_days_at_a_relative_location(spark, layers, tmp_path):
+    location = os.path.relpath(tmp_path / "the serving table")
+    with temporary_serving_table(spark, location) as first:
+        warehouse.load_days(layers.gold, layers.staging, first, [DAY])
+    assert (tmp_path / "the serving table" / f"service_date={DAY}").is_dir()
+    with temporary_serving_table(spark, location) as second:
+        assert tuples(second.read(BOTH_DAYS), "service_date") == [(DAY,)]
+
+
 def test_the_check_lists_all_problems_and_rolls_nothing_back(layers, serving):
     gold = layers.gold.read([DAY])
     holes = gold.withColumns({"route_id": F.lit(None), "n_predictions": F.lit(None)})
