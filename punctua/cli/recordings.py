@@ -92,4 +92,4 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.orderBy(*result.columns[:2]).show(truncate=False)

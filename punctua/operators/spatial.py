@@ -17,11 +17,16 @@ from punctua.sources.workspace import materialized
 Vector = Sequence[Column]
 
 _POINT = ["latitude", "longitude"]
+_POINT_A = ["latitude_a", "longitude_a"]
+_POINT_B = ["latitude_b", "longitude_b"]
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
 # Keeps floating-point error from moving a point at the very limit of a search out of its cubes.
 _SLACK_M = 0.01
 
+# Finer cubes leave fewer pairs of cubes in doubt; coarser ones fold more points into one.
+_CUBES_PER_RADIUS = 8
+
 
 def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
     """Each pair of points at most ``radius_m`` apart, once, with ``distance_m``.
@@ -29,18 +34,13 @@ def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
     ``points`` has a unique ``name`` column, ``latitude`` and ``longitude``; the result has these
     with the suffixes ``_a`` and ``_b``, the lesser name first.
     """
-
-    def side(suffix: str, placed: DataFrame) -> DataFrame:
-        return placed.select(*_CUBE, *(F.col(c).alias(f"{c}_{suffix}") for c in (name, *_POINT)))
-
-    position, width_m = cartesian_m(*_POINT), 2 * (radius_m + _SLACK_M)
-    homes = side("a", _in_own_cube(points, position, width_m))
-    searches = side("b", _in_nearest_cubes(points, position, width_m))
-    apart = distance_m("latitude_a", "longitude_a", "latitude_b", "longitude_b")
+    width_m = 2 * (radius_m + _SLACK_M)
+    homes = _in_own_cube(_side(points, name, "a"), cartesian_m(*_POINT_A), width_m)
+    searches = _in_nearest_cubes(_side(points, name, "b"), cartesian_m(*_POINT_B), width_m)
     return (
         tiled_join(homes, searches, _CUBE)
         .where(F.col(f"{name}_a") < F.col(f"{name}_b"))
-        .withColumn("distance_m", apart)
+        .withColumn("distance_m", distance_m(*_POINT_A, *_POINT_B))
         .where(F.col("distance_m") <= radius_m)
         .drop(*_CUBE)
     )
@@ -49,12 +49,30 @@ def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
 def links_within(points: DataFrame, radius_m: float) -> DataFrame:
     """Links ``a``-``b`` that connect the same ``node`` values as all pairs within the radius would.
 
-    Points at the very same place are tied to the least of them, which alone looks for neighbours.
+    Their number grows only with the points, however crowded those are. The points of a small cube
+    are all within reach of each other, so each is tied to the least, the cube's leader, and only
+    leaders look for neighbours. Where two leaders are just too far apart, one close pair of their
+    points is enough to link them.
     """
-    leaders = points.groupBy(*_POINT).agg(F.min("node").alias("leader"))
-    together = points.join(leaders, _POINT).select("node", "leader")
-    apart = pairs_within(leaders, "leader", radius_m).select("leader_a", "leader_b")
-    return together.union(apart).toDF("a", "b")
+    width_m = radius_m / _CUBES_PER_RADIUS
+    placed = _in_own_cube(points, cartesian_m(*_POINT), width_m)
+    leader = F.min(F.struct("node", *_POINT)).alias("leader")
+    cubes = materialized(placed.groupBy(*_CUBE).agg(leader))
+    members = placed.join(cubes, _CUBE).withColumn("leader", F.col("leader.node"))
+
+    # A point is less than two widths from its leader.
+    near = pairs_within(cubes.select("leader.*"), "node", radius_m + 4 * width_m)
+    in_reach = (F.col("distance_m") <= radius_m).alias("in_reach")
+    near = materialized(near.select("node_a", "node_b", in_reach))
+    is_close = distance_m(*_POINT_A, *_POINT_B) <= radius_m
+    touching = (
+        near.where("NOT in_reach")
+        .join(_side(members, "leader", "a"), F.expr("leader_a = node_a"))
+        .join(_side(members, "leader", "b"), F.expr("leader_b = node_b") & is_close, "left_semi")
+    )
+    ends = ["node_a", "node_b"]
+    between_cubes = near.where("in_reach").select(*ends).union(touching.select(*ends).distinct())
+    return members.select("node", "leader").union(between_cubes).toDF("a", "b")
 
 
 def away_from_lines(
@@ -81,6 +99,10 @@ def away_from_lines(
     )
 
 
+def _side(points: DataFrame, name: str, suffix: str) -> DataFrame:
+    return points.select(*(F.col(c).alias(f"{c}_{suffix}") for c in (name, *_POINT)))
+
+
 def _pieces(lines: DataFrame, key: Sequence[str], longest_m: float) -> DataFrame:
     """The lines cut into short pieces, each with its ``middle``, ``heading`` and ``half_m``."""
     n_sides = F.size("vertices") - 1

@@ -96,4 +96,5 @@ def _update_shard(
         # A row on both sides is unchanged. Of the others, a key's new row outranks its retraction.
         both = pd.concat([after, *before], ignore_index=True)
         changed = both.drop_duplicates(both.columns.drop("retracted"), keep=False)
-        yield changed.drop_duplicates(row_key)
+        if not changed.empty:
+            yield changed.drop_duplicates(row_key)

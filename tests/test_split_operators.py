@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from punctua.operators.joins import tiled_join
 from punctua.operators.ordered import with_running_totals
-from punctua.operators.spatial import away_from_lines, pairs_within
+from punctua.operators.spatial import away_from_lines, links_within, pairs_within
 from punctua.reports.fleet import stop_dwell_visits
 from punctua.session import session_settings
 from tests.support.compare import tuples
@@ -74,6 +74,35 @@ def test_no_close_pair_is_missed_anywhere_on_the_globe(spark):
     assert tuples(found, "id_a", "id_b") == expected
 
 
+def groups_joined_by(links):
+    groups = {}
+    for a, b in links:
+        if b not in groups.get(a, ()):
+            joined = frozenset({a, b, *groups.get(a, ()), *groups.get(b, ())})
+            groups |= dict.fromkeys(joined, joined)
+    return set(groups.values())
+
+
+def test_a_crowd_gets_few_links_that_connect_what_all_close_pairs_would(spark):
+    rng = random.Random(8)
+
+    def crowd(size, north_m, east_m):
+        for _ in range(size):
+            yield [(m + rng.uniform(-40, 40)) / METRES_PER_DEGREE for m in (north_m, east_m)]
+
+    # Besides one large crowd, pairs of small ones that only their outermost points can join.
+    places = list(crowd(600, -5000, 0))
+    for number in range(40):
+        places += [*crowd(5, 2000 * number, 0), *crowd(5, 2000 * number, 630 + number)]
+    points = [{"node": n, "latitude": y, "longitude": x} for n, (y, x) in enumerate(places)]
+    close = (pair for pair in combinations(points, 2) if metres_apart(*pair) <= 600)
+    pairs = [(a["node"], b["node"]) for a, b in close]
+    links = tuples(links_within(spark.createDataFrame(pa.Table.from_pylist(points)), 600))
+    assert 41 < len(groups_joined_by(pairs)) < 81
+    assert groups_joined_by(links) == groups_joined_by(pairs)
+    assert len(links) < 2 * len(points)
+
+
 def test_distance_to_a_line_is_measured_to_its_pieces_not_its_vertices(spark):
     def point(east_m, north_m):
         longitude = (179.99 + east_m / METRES_PER_DEGREE + 180) % 360 - 180
