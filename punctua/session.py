@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _AT_LAUNCH = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,7 +34,8 @@ def build_session(
     """A session with the library's defaults. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_LAUNCH, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in left_open(spark, _SQL_DEFAULTS).items():
+    defaults = {**_SQL_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    for name, value in left_open(spark, defaults).items():
         spark.conf.set(name, value)
     return spark
 
@@ -42,9 +45,16 @@ def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle, which is its measure of the data's size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle should have. Unless told, a local session takes one a core."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 @contextmanager

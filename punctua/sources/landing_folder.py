@@ -90,7 +90,8 @@ class LandingFolder:
         reader = self.spark.readStream.option("pathGlobFilter", f"{feed}_*.json")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.text((self.root / "????-??-??").path).select(F.col("value").alias("line"))
+        lines = reader.text((self.root / "????-??-??").path, lineSep="\n")
+        return lines.select(F.rtrim("value", F.lit("\r")).alias("line"))
 
     def write(self, files: DataFrame) -> int:
         """Write one file per row, in parallel, and return how many were written.

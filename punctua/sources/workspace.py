@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctua.session import is_local
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="punctua-")
     if context.getCheckpointDir() is None:

@@ -15,7 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from punctua.defaults import TRIGGER_SEC, WATERMARK_SEC
 from punctua.functions.clock import event_time
 from punctua.operators.landing_lines import parse_lines
-from punctua.session import left_open, session_settings
+from punctua.session import (
+    SHUFFLE_PARTITIONS_SETTING,
+    left_open,
+    session_settings,
+    shuffle_partitions,
+)
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import PartitionedTable
 from punctua.sources.storage import Location
@@ -69,6 +74,7 @@ class Schedule:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_sec} seconds")
+        defaults = {SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark)), **defaults}
         if Location(spark, self.checkpoint).qualified().startswith("file:"):
             defaults = {**MOUNTED_CHECKPOINT, **defaults}
         with session_settings(spark, left_open(spark, defaults)):

@@ -9,8 +9,9 @@ from punctua.definitions import sql_definition
 from punctua.operators.cleaning import PREDICTION_ORDER
 from punctua.plans.layers import Layers
 from punctua.session import session_settings
+from punctua.sources.landing_folder import LandingFolder
 from punctua.streaming import alerts, incremental, live_delay, sessions, vehicles
-from punctua.streaming.runner import Schedule
+from punctua.streaming.runner import Schedule, landed_records
 from tests.support.compare import assert_same_rows, query, tuples
 from tests.support.rows import (
     DAY,
@@ -18,6 +19,8 @@ from tests.support.rows import (
     NEXT_DAY,
     T0,
     Inbox,
+    json_line,
+    land,
     position,
     prediction,
     read_rows,
@@ -83,6 +86,18 @@ def test_a_window_cut_by_a_restart_counts_every_row_once(rig):
     assert measures == [("A", 120, 2), ("B", 30, 1)]
 
 
+def test_the_landing_stream_ends_lines_only_at_lf_and_crlf(spark, tmp_path):
+    line = json_line(prediction())
+    # Made-up damage: a carriage return inside a record, and one that glues two records together.
+    lines = f"{line}\r", line.replace(", ", ",\r", 1), f"{line}\r{line}"
+    land(tmp_path / "landing", DAY, "trip_updates_1.json", *lines)
+    records = landed_records(LandingFolder(spark, str(tmp_path / "landing")), "trip_updates")
+    live = live_delay.live_table(spark, str(tmp_path / "table"))
+    schedule = Schedule.once(str(tmp_path / "checkpoint"))
+    live_delay.start_live_delay(records, live, schedule).awaitTermination()
+    assert counts(live.read()) == {0: 2}
+
+
 def test_the_watermark_closes_windows_and_frees_their_state(rig):
     job = rig(live_delay.start_live_delay, "trip_updates", live_delay.live_table)
     job.deliver(prediction(T0 + 10), prediction(T0 + 419), prediction(T0 + 9000, None))
