@@ -27,6 +27,9 @@ _SLACK_M = 0.01
 # Finer cubes leave fewer pairs of cubes in doubt; coarser ones fold more points into one.
 _CUBES_PER_RADIUS = 8
 
+# Each grid is this much coarser than the last, so a side of a line has at most this many pieces.
+_GRID_STEP = 16
+
 
 def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
     """Each pair of points at most ``radius_m`` apart, once, with ``distance_m``.
@@ -35,8 +38,8 @@ def pairs_within(points: DataFrame, name: str, radius_m: float) -> DataFrame:
     with the suffixes ``_a`` and ``_b``, the lesser name first.
     """
     width_m = 2 * (radius_m + _SLACK_M)
-    homes = _in_own_cube(_side(points, name, "a"), cartesian_m(*_POINT_A), width_m)
-    searches = _in_nearest_cubes(_side(points, name, "b"), cartesian_m(*_POINT_B), width_m)
+    homes = _in_own_cube(_suffixed(points, name, "a"), cartesian_m(*_POINT_A), width_m)
+    searches = _in_nearest_cubes(_suffixed(points, name, "b"), cartesian_m(*_POINT_B), width_m)
     return (
         tiled_join(homes, searches, _CUBE)
         .where(F.col(f"{name}_a") < F.col(f"{name}_b"))
@@ -65,10 +68,11 @@ def links_within(points: DataFrame, radius_m: float) -> DataFrame:
     in_reach = (F.col("distance_m") <= radius_m).alias("in_reach")
     near = materialized(near.select("node_a", "node_b", in_reach))
     is_close = distance_m(*_POINT_A, *_POINT_B) <= radius_m
+    members_a, members_b = (_suffixed(members, "leader", suffix) for suffix in "ab")
     touching = (
         near.where("NOT in_reach")
-        .join(_side(members, "leader", "a"), F.expr("leader_a = node_a"))
-        .join(_side(members, "leader", "b"), F.expr("leader_b = node_b") & is_close, "left_semi")
+        .join(members_a, F.expr("leader_a = node_a"))
+        .join(members_b, F.expr("leader_b = node_b") & is_close, "left_semi")
     )
     ends = ["node_a", "node_b"]
     between_cubes = near.where("in_reach").select(*ends).union(touching.select(*ends).distinct())
@@ -80,39 +84,42 @@ def away_from_lines(
 ) -> DataFrame:
     """The points that are more than ``radius_m`` from every line with the same ``key``.
 
-    A line's ``vertices`` is an array of points, joined by straight pieces.
+    A line's ``vertices`` is an array of points, joined by straight sides. Longer sides go on
+    coarser grids, so a side that spans an ocean takes no more cubes than one that spans a town.
+    There are only a handful of grids, and each sees just the points that the finer ones left.
     """
-    width_m = 4 * radius_m
-    pieces = materialized(_in_reach(_pieces(lines, key, width_m), radius_m + _SLACK_M, width_m))
-    placed = points.withColumns(_named("position", cartesian_m(*_POINT)))
+    pieces = materialized(_in_reach(_pieces(lines, key, 4 * radius_m), radius_m + _SLACK_M))
+    widths_m = sorted(row.width_m for row in pieces.select("width_m").distinct().collect())
 
-    offset = _minus(_vector("position"), _vector("middle"))
+    position = _vector("position")
+    offset = _minus(position, _vector("middle"))
     along = _dot(offset, _vector("heading"))
     past_end = F.greatest(F.abs(along) - F.col("half_m"), F.lit(0.0))
     is_near = _square(offset) - along**2 + past_end**2 <= radius_m**2
     same_cube = [F.col(f"point.{name}") == F.col(f"piece.{name}") for name in (*key, *_CUBE)]
-    return (
-        _in_own_cube(placed, _vector("position"), width_m)
-        .alias("point")
-        .join(pieces.alias("piece"), [*same_cube, is_near], "left_anti")
-        .select(*points.columns)
-    )
+
+    away = points.withColumns(_named("position", cartesian_m(*_POINT)))
+    for width_m in widths_m:
+        placed = _in_own_cube(away, position, width_m).alias("point")
+        on_grid = pieces.where(F.col("width_m") == width_m).alias("piece")
+        away = placed.join(on_grid, [*same_cube, is_near], "left_anti")
+    return away.select(*points.columns)
 
 
-def _side(points: DataFrame, name: str, suffix: str) -> DataFrame:
+def _suffixed(points: DataFrame, name: str, suffix: str) -> DataFrame:
     return points.select(*(F.col(c).alias(f"{c}_{suffix}") for c in (name, *_POINT)))
 
 
-def _pieces(lines: DataFrame, key: Sequence[str], longest_m: float) -> DataFrame:
-    """The lines cut into short pieces, each with its ``middle``, ``heading`` and ``half_m``."""
+def _pieces(lines: DataFrame, key: Sequence[str], finest_m: float) -> DataFrame:
+    """Pieces that fit their grid's ``width_m``, with ``middle``, ``heading`` and ``half_m``."""
     n_sides = F.size("vertices") - 1
     sides = F.arrays_zip(
         F.slice("vertices", 1, n_sides).alias("start"), F.slice("vertices", 2, n_sides).alias("end")
     )
     start, end = (cartesian_m(f"{v}.latitude", f"{v}.longitude") for v in ("start", "end"))
-    origin, course = _vector("origin"), _vector("course")
-    length_m = F.sqrt(_square(course))
-    n_pieces = F.floor(length_m / longest_m) + 1
+    origin, course, length_m = _vector("origin"), _vector("course"), F.col("length_m")
+    grid_no = F.floor(F.log(float(_GRID_STEP), F.greatest(length_m / finest_m, F.lit(1.0))))
+    n_pieces = F.floor(length_m / F.col("width_m")) + 1
     share = (F.col("piece_no") - 0.5) / n_pieces
     geometry = {
         **_named("middle", [x + share * step for x, step in zip(origin, course, strict=True)]),
@@ -122,17 +129,19 @@ def _pieces(lines: DataFrame, key: Sequence[str], longest_m: float) -> DataFrame
     return (
         lines.select(*key, F.inline(sides))
         .withColumns(_named("origin", start) | _named("course", _minus(end, start)))
+        .withColumn("length_m", F.sqrt(_square(course)))
+        .withColumn("width_m", finest_m * F.pow(_GRID_STEP, grid_no))
         .withColumn("piece_no", F.explode(F.sequence(F.lit(1), n_pieces)))
         .withColumns(geometry)
-        .select(*key, *geometry)
+        .select(*key, "width_m", *geometry)
     )
 
 
-def _in_reach(pieces: DataFrame, reach_m: float, width_m: float) -> DataFrame:
+def _in_reach(pieces: DataFrame, reach_m: float) -> DataFrame:
     """Each piece in every cube that its bounding box, widened by ``reach_m``, touches."""
     for cube, middle, heading in zip(_CUBE, _vector("middle"), _vector("heading"), strict=True):
         extent = F.abs(heading) * F.col("half_m") + reach_m
-        first, last = (F.floor(metres / width_m) for metres in (middle - extent, middle + extent))
+        first, last = (F.floor(m / F.col("width_m")) for m in (middle - extent, middle + extent))
         pieces = pieces.withColumn(cube, F.explode(F.sequence(first, last)))
     return pieces
 

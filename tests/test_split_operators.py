@@ -118,6 +118,24 @@ def test_distance_to_a_line_is_measured_to_its_pieces_not_its_vertices(spark):
     assert tuples(away_from_lines(points, lines, ["line"], 100), "id") == list(zip([-1, *far]))
 
 
+def test_sides_of_any_length_are_searched_exactly(spark):
+    def point(latitude, east_m=0):
+        stretch = METRES_PER_DEGREE * math.cos(math.radians(latitude))
+        return {"latitude": float(latitude), "longitude": east_m / stretch}
+
+    ends = [0.001, 0.1, 2, 50, -85]
+    lines = [{"line": n, "vertices": [point(0), point(end)]} for n, end in enumerate(ends)]
+    rows = [
+        {"line": n, "east_m": east_m, **point(latitude, east_m)}
+        for n, end in enumerate(ends)
+        for latitude in (0, end)
+        for east_m in (-101, -99, 99, 101)
+    ]
+    points, lines = (spark.createDataFrame(pa.Table.from_pylist(r)) for r in (rows, lines))
+    far = sorted((row["line"], row["east_m"]) for row in rows if abs(row["east_m"]) > 100)
+    assert tuples(away_from_lines(points, lines, ["line"], 100), "line", "east_m") == far
+
+
 def test_a_visit_runs_on_across_several_midnights(spark):
     times = range(MIDNIGHT - 900, MIDNIGHT + 2 * 86_400 + 900, 300)
     moved = position(MIDNIGHT - 1, vehicle_id="v2", current_status=2)
