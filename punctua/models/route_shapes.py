@@ -60,7 +60,7 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
     legs = checkpointed(
         fixes.join(stops.select("stop_id", point).toDF("from_stop_id", "start"), "from_stop_id")
         .join(stops.select("stop_id", point).toDF("to_stop_id", "end"), "to_stop_id")
-        .groupBy(*_LEG, start, end, step.alias("step"))
+        .groupBy("to_stop_id", step.alias("step"), "from_stop_id", "route_id", start, end)
         .agg(
             F.count("*").alias("n_fixes"),
             F.count_if("starts_leg").alias("n_trips"),

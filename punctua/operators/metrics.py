@@ -22,6 +22,7 @@ def delay_profile(
     """Mean, maximum and exact 90th percentile delay, late share and row count per ``key``.
 
     ``distinct`` maps further output columns to the id columns whose distinct values they count.
+    Name the most varied key column first; sorting is then faster.
 
     One pass counts the rows per delay and per id. That is a plain hash aggregate whose shuffle
     spreads even the busiest key over all tasks. Every delay measure is then read off the histogram,
@@ -54,7 +55,7 @@ def route_daily_metrics(
     silver: DataFrame, late_threshold_sec: int = LATE_THRESHOLD_SEC
 ) -> DataFrame:
     """The gold rows: each route's daily measures, in which every prediction weighs the same."""
-    key = ["service_date", "route_id"]
+    key = ["route_id", "service_date"]
     profile = delay_profile(silver, key, {"n_trips": "trip_id"}, late_threshold_sec)
     return profile.select(*schemas.GOLD.names)
 

@@ -41,7 +41,7 @@ ID_SKETCHES = schemas.schema_of(
 def daily_delay_sketches(silver: DataFrame) -> DataFrame:
     """Per day and route: the row count and a KLL sketch of the delays."""
     sketch = F.kll_sketch_agg_bigint(F.col("delay_sec").cast("long"), QUANTILE_SKETCH_K)
-    return silver.groupBy("service_date", "route_id").agg(
+    return silver.groupBy("route_id", "service_date").agg(
         F.count("*").alias("n_predictions"), sketch.alias("delays")
     )
 

@@ -23,10 +23,11 @@ MAX_HEADWAY_SEC = 3600
 
 def stop_daily_metrics(trip_updates: DataFrame) -> DataFrame:
     """The daily delay measures per stop, across all the routes that serve it."""
-    key = ["service_date", "stop_id"]
     clean = clean_predictions(trip_updates, through="route_id")
-    profile = delay_profile(clean, key, {"n_routes": "route_id", "n_trips": "trip_id"})
-    return profile.select(*key, "n_routes", *profile.drop(*key, "n_routes").columns)
+    distinct = {"n_routes": "route_id", "n_trips": "trip_id"}
+    profile = delay_profile(clean, ["stop_id", "service_date"], distinct)
+    leading = ["service_date", "stop_id", "n_routes"]
+    return profile.select(*leading, *profile.drop(*leading).columns)
 
 
 def late_stop_heavy_hitters(

@@ -51,7 +51,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle should have. Unless told, a local session takes one a core."""
+    """How many partitions a shuffle gets. Unless told, a local session has one per core."""
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
