@@ -7,4 +7,5 @@ days before a hold-out date and scores the days from it on.
 
 from datetime import date
 
+# The first day that is scored rather than learnt from, unless the caller names another.
 DEFAULT_HOLDOUT_FROM = date(2026, 11, 2)
