@@ -17,18 +17,28 @@ from pyspark.sql import functions as F
 
 from punctua.sources.workspace import materialized
 
-_STARS = "node string, root string, root_rank bigint"
-
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, its least node, and ``component_size`` to ``nodes``.
 
-    ``nodes`` has a unique text column ``node``; ``links`` joins nodes ``a`` and ``b``.
+    ``nodes`` has a unique column ``node``; ``links`` joins nodes ``a`` and ``b``.
     """
+    linked = component_ids(links)
+    named = nodes.join(linked, "node", "left").select(
+        *nodes.columns, F.coalesce("component_id", "node").alias("component_id")
+    )
+    sizes = named.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return named.join(sizes, "component_id").select(*named.columns, "component_size")
+
+
+def component_ids(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is an end ``a`` or ``b`` of a link, with the least node that it reaches."""
+    node_type = links.schema["a"].dataType.simpleString()
+    star = f"node {node_type}, root {node_type}, root_rank bigint"
     merges = []
     for seed in count():
         ranked = links.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in ("a", "b")))
-        stars = materialized(ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(_stars, _STARS))
+        stars = materialized(ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(_stars, star))
         merged = stars.groupBy("node").agg(
             F.min(F.struct("root_rank", "root"))["root"].alias("label")
         )
@@ -38,16 +48,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             break
 
     # Later passes saw fewer nodes, so resolving labels from the last pass back keeps joins small.
+    # Their right sides are tables, because only then can Spark split a giant component's rows.
     labels = merges.pop()
-    for merged in [*reversed(merges), nodes.withColumn("label", F.col("node"))]:
-        onward = labels.toDF("label", "final")
+    for merged in reversed(merges):
+        onward = materialized(labels.toDF("label", "final"))
         labels = merged.join(onward, "label", "left").select(
-            *merged.drop("label").columns, F.coalesce("final", "label").alias("label")
+            "node", F.coalesce("final", "label").alias("label")
         )
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return labels.join(components, "label").drop("label")
+    least = materialized(labels.groupBy("label").agg(F.min("node").alias("component_id")))
+    return labels.join(least, "label").drop("label")
 
 
 def _contracted(stars: DataFrame, merged: DataFrame) -> DataFrame:
