@@ -7,6 +7,7 @@ for the general checks.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,10 @@ _INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _ONLY_TOKENS = rf"\A(?:{_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:, \t\r\n])*+\z"
 _STARTS_OBJECT = r"\A[ \t\r\n]*+\{"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)({_NUMBER})'
+
+# Marks a string that stands for a number. It is random, so no line holds it by chance or design.
+_NUMBER_MARK = uuid.uuid4().hex
 
 
 def split_lines(text: Column) -> Column:
@@ -72,7 +77,7 @@ def parse_record(line: Column, schema: T.StructType) -> Column:
     A text field that holds another type gives its JSON text. The last of repeated keys wins.
     """
     return F.when(is_plain_record(line, schema), F.from_json(line, schema)).when(
-        starts_object(line) & is_json_value(line), _parse_irregular(line, schema)
+        starts_object(line) & is_json_value(line), parse_object(line, schema)
     )
 
 
@@ -82,27 +87,29 @@ def render_lines(records: Column) -> Column:
     return F.array_join(lines, "\n")
 
 
-def _token(field: T.StructField) -> str:
-    if isinstance(field.dataType, T.IntegralType):
-        return _INTEGER
-    return _NUMBER if isinstance(field.dataType, T.NumericType) else _STRING
-
+def parse_object(line: Column, schema: T.StructType) -> Column:
+    """Like ``parse_record``, for a line that is known to be a strict JSON object of any shape.
 
-def _parse_irregular(line: Column, schema: T.StructType) -> Column:
-    """Reads numbers as variants: a typed read would let a good value outlive a bad repeat."""
-    loose = T.StructType(
-        [f if _token(f) == _STRING else T.StructField(f.name, T.VariantType()) for f in schema]
-    )
+    Numbers are quoted and every field is read as text. Spark would otherwise reformat a number in a
+    text field, and let a good value in a number field outlive a bad repeat of its key.
+    """
+    quoted = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
 
-    def typed(value: Column, field: T.StructField) -> Column:
+    def typed(text: Column, field: T.StructField) -> Column:
         if _token(field) == _STRING:
-            return value
-        accepted = "^BIGINT" if _token(field) == _INTEGER else "^(BIGINT|DECIMAL|DOUBLE)"
-        in_range = F.try_variant_get(value, "$", field.dataType.simpleString())
-        return F.when(F.schema_of_variant(value).rlike(accepted), in_range)
+            return F.regexp_replace(text, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+        digits = F.regexp_extract(text, rf"^{_NUMBER_MARK}({_token(field)})\z", 1)
+        return digits.try_cast(field.dataType)
 
     # Going through a one-element array parses the line once rather than once per field.
     return F.transform(
-        F.array(F.from_json(line, loose)),
+        F.array(F.from_json(quoted, as_text)),
         lambda record: F.struct(*(typed(record[f.name], f).alias(f.name) for f in schema)),
     )[0]
+
+
+def _token(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.IntegralType):
+        return _INTEGER
+    return _NUMBER if isinstance(field.dataType, T.NumericType) else _STRING

@@ -76,6 +76,9 @@ def test_records_agree_with_python_on_damaged_lines(spark):
         ('"arrival_delay": [7, {"stop_sequence": 9}]', None),
         ('"feed_timestamp": 9223372036854775808', None),
         ('"route_id": 7', "7"),
+        ('"route_id": 1.50', "1.50"),
+        ('"route_id": -1e3', "-1e3"),
+        ('"route_id": [12345678.5, "a 1.0"]', '[12345678.5,"a 1.0"]'),
         ('"route_id": {"a": [1, true]}', '{"a":[1,true]}'),
         ('"route_id": "\\u00d6\\/\\""', 'Ö/"'),
         ('"route_id": "null"', "null"),
