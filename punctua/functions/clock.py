@@ -9,15 +9,14 @@ from punctua.functions import ColumnOrName, as_column
 HOUR_SEC = 3_600
 DAY_SEC = 86_400
 
-# Epoch seconds that fall in the years 1 to 9999 in every time zone.
-_FIRST_SECOND = -62_135_510_400
-_LAST_SECOND = 253_402_214_399
+# Spark's timestamps reach this far either way from the epoch, less some days for zones and windows.
+MAX_SECONDS = (2**63 - 1) // 1_000_000 - 30 * DAY_SEC
 
 
 def event_time(seconds: ColumnOrName = "feed_timestamp") -> Column:
-    """The instant of epoch ``seconds``. A time off the calendar is null, not an overflow error."""
+    """The instant of epoch ``seconds``; null, not an error, if no timestamp can hold it."""
     seconds = as_column(seconds)
-    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), seconds))
 
 
 def _wall_clock_seconds(seconds: ColumnOrName, zone: str) -> Column:

@@ -6,17 +6,29 @@ from functools import reduce
 from operator import or_
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctua.dates import Day, as_day, day_order
 from punctua.defaults import SERVICE_ZONE
+from punctua.functions import ColumnOrName, as_column
 from punctua.functions.clock import service_date
-from punctua.operators.ordered import first_per_key
 
 
-def distinct_days(rows: DataFrame, column: str = "service_date") -> list[date]:
-    """The dates that occur in ``column``, oldest first. The calendar bounds the list's size."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+def covered_days(rows: DataFrame, day: ColumnOrName) -> list[Day | None]:
+    """The values of ``day`` in ``rows``, null included. The calendar bounds the list's size."""
+    days = rows.select(as_column(day).alias("day")).distinct()
+    return [as_day(text) for (text,) in days.select(F.col("day").cast("string")).collect()]
+
+
+def distinct_days(rows: DataFrame, column: str = "service_date") -> list[Day]:
+    """The dates that occur in ``column``, oldest first."""
+    return sorted(filter(None, covered_days(rows, column)), key=day_order)
+
+
+def chosen_days(rows: DataFrame, days: Sequence[date] | None) -> Sequence[Day | None]:
+    """``days``, or else the service dates of all landed ``rows``, even of those that are unusable."""
+    return covered_days(rows, service_date()) if days is None else days
 
 
 def day_start(day: date, zone: str = SERVICE_ZONE) -> int:
@@ -55,10 +67,16 @@ def requested_days(requests: DataFrame) -> DataFrame:
     return requests.select(F.col("run_date").alias("service_date")).distinct()
 
 
-def last_requests(requests: DataFrame) -> DataFrame:
-    """``service_date``, ``request_id`` and ``requested_at`` of each date's last request."""
-    last = first_per_key(requests, ["run_date"], [F.desc("requested_at"), F.desc("request_id")])
-    return last.select(F.col("run_date").alias("service_date"), "request_id", "requested_at")
+def numbered_requests(requests: DataFrame) -> DataFrame:
+    """Each request's ``service_date``, its ``turn`` among that date's from 1, and ``is_last``."""
+    in_time = Window.partitionBy("run_date").orderBy("requested_at", "request_id")
+    return requests.select(
+        F.col("run_date").alias("service_date"),
+        "request_id",
+        "requested_at",
+        F.row_number().over(in_time).alias("turn"),
+        F.lead("request_id").over(in_time).isNull().alias("is_last"),
+    )
 
 
 def landed_by(trip_updates: DataFrame, runs: DataFrame) -> DataFrame:

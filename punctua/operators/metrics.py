@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punctua import schemas
 from punctua.defaults import LATE_THRESHOLD_SEC, WATERMARK_SEC, WINDOW_SEC
-from punctua.functions.clock import event_time
+from punctua.functions.clock import MAX_SECONDS, event_time, window_floor
 from punctua.functions.delays import delay_measures, is_late
 from punctua.operators.cleaning import clean_predictions, usable_predictions
 from punctua.operators.quantiles import percentile, with_positions
@@ -75,16 +75,38 @@ def route_window_delay(
     """The live rows: mean delay, row count and ``also`` per route and window. Repeats all count.
 
     Works on a table and on a stream; the watermark matters only on a stream. Windows are aligned to
-    the epoch and exclude their end. They tumble, unless ``slide_sec`` makes them overlap.
+    the epoch and exclude their end. They tumble, unless ``slide_sec`` makes them overlap. Rows whose
+    time no timestamp can hold are counted too, in one window per route whose bounds are null.
     """
-    window = F.window("event_time", f"{window_sec} seconds", f"{slide_sec or window_sec} seconds")
-    return (
-        usable_predictions(trip_updates)
-        .withColumn("event_time", event_time())
-        .where(F.isnotnull("event_time"))
-        .withWatermark("event_time", f"{watermark_sec} seconds")
-        .groupBy(window, "route_id")
-        .agg(*delay_measures("avg_delay_sec", "n_predictions"), *also)
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-        .drop("window")
+    seconds, start = F.unix_seconds(event_time()), F.col("start")
+    rows = usable_predictions(trip_updates).where(F.isnotnull("feed_timestamp"))
+    rows = rows.withColumn("start", _window_starts(seconds, window_sec, slide_sec or window_sec))
+    key = ["start", "route_id"]
+    if rows.isStreaming:
+        clocked = rows.withColumn("clock", _stream_clock(seconds))
+        rows = clocked.withWatermark("clock", f"{watermark_sec} milliseconds")
+        # With the clock's metadata, Spark holds a window's end against the watermark.
+        closes = _stream_clock(start + window_sec)
+        rows = rows.select("*", closes.alias("closes", metadata=rows.schema["clock"].metadata))
+        rows, key = rows.drop("clock"), ["closes", *key]
+    windows = rows.groupBy(*key).agg(*delay_measures("avg_delay_sec", "n_predictions"), *also)
+    return windows.select(
+        event_time(start).alias("window_start"),
+        event_time(start + window_sec).alias("window_end"),
+        *windows.drop("closes", "start").columns,
     )
+
+
+def _window_starts(seconds: Column, window_sec: int, slide_sec: int) -> Column:
+    latest = window_floor(seconds, slide_sec)
+    if slide_sec == window_sec:
+        return latest
+    return F.explode_outer(F.sequence(latest, seconds - window_sec + 1, F.lit(-slide_sec)))
+
+
+def _stream_clock(seconds: Column) -> Column:
+    """A timestamp that ticks one millisecond per second and is past the epoch for any event time.
+
+    Spark's first watermark is the epoch, so on the true clock earlier rows would always be late.
+    """
+    return F.timestamp_millis(seconds + 2 * MAX_SECONDS)

@@ -23,14 +23,18 @@ def quarantine_table(spark: SparkSession, root: str) -> DayTable:
     return DayTable(spark, root, schemas.POLL, local_date("fetched_at"))
 
 
-def index_polls(polls: DataFrame) -> DataFrame:
-    """Add each poll's ``feed_timestamp`` and ``service_date``, and let go of its payload.
+def dated_polls(polls: DataFrame) -> DataFrame:
+    """Add each poll's ``feed_timestamp`` and ``service_date``.
 
-    A poll has no date if its payload is corrupt or its header time is off the calendar. Only those
-    polls keep their payload, for the quarantine.
+    A poll has no date if its payload is corrupt or no timestamp can hold its header time.
     """
-    dated = with_header_time(polls).withColumn("service_date", service_date())
-    return dated.withColumn("payload", F.when(F.isnull("service_date"), F.col("payload")))
+    return with_header_time(polls).withColumn("service_date", service_date())
+
+
+def index_polls(polls: DataFrame) -> DataFrame:
+    """Like ``dated_polls``, but only polls without a date keep their payload, for the quarantine."""
+    payload = F.when(F.isnull("service_date"), F.col("payload"))
+    return dated_polls(polls).withColumn("payload", payload)
 
 
 def set_aside_unusable(index: DataFrame, quarantine: DayTable) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.clock import local_date, service_date
 from punctua.operators.cleaning import as_silver, clean_predictions
-from punctua.operators.days import distinct_days, on_days
+from punctua.operators.days import chosen_days, distinct_days, on_days
 from punctua.operators.metrics import route_daily_metrics
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -26,10 +26,11 @@ def rebuild_days(
     """Replace ``days`` in silver and gold from landed predictions, all days in one pass.
 
     This is the backfill: it never appends, leaves other days alone, and empties a listed day that
-    no longer yields rows, so running it twice is the same as running it once.
+    no longer yields rows, so running it twice is the same as running it once. Without a list, it
+    takes every day that has a landed row.
     """
-    silver.replace(as_silver(clean_predictions(on_days(trip_updates, days))), days, even=True)
-    build_gold(silver, gold, days)
+    clean = as_silver(clean_predictions(on_days(trip_updates, days)))
+    build_gold(silver, gold, silver.replace(clean, chosen_days(trip_updates, days), even=True))
 
 
 def run_route_daily_metrics(spark: SparkSession, recording_dir: str) -> DataFrame:

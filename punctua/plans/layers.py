@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from punctua import schemas
-from punctua.sources.partitioned_table import DayTable
+from punctua.sources.partitioned_table import SLOT_SEC, DayTable
 from punctua.sources.workspace import scratch_folder
 
 SILVER_NAME = "trip_updates"
@@ -20,9 +21,10 @@ MANIFEST = schemas.schema_of(
 )
 
 
-def silver_table(spark: SparkSession, root: str) -> DayTable:
+def silver_table(spark: SparkSession, root: str, slot_sec: int = SLOT_SEC) -> DayTable:
     """Clean predictions, in ``<root>/trip_updates/date=<day>``."""
-    return DayTable(spark, f"{root}/{SILVER_NAME}", schemas.SILVER)
+    folder, seconds = f"{root}/{SILVER_NAME}", F.unix_seconds("event_time")
+    return DayTable(spark, folder, schemas.SILVER, seconds=seconds, slot_sec=slot_sec)
 
 
 def gold_table(spark: SparkSession, root: str) -> DayTable:

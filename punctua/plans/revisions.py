@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from punctua import schemas
 from punctua.operators.calls import CALL_KEY, named_predictions
-from punctua.operators.days import on_days
+from punctua.operators.days import chosen_days, on_days
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
@@ -62,8 +62,9 @@ def prediction_versions(trip_updates: DataFrame) -> DataFrame:
 def build_history(
     trip_updates: DataFrame, history: DayTable, days: Sequence[date] | None = None
 ) -> None:
-    """Replace ``days`` of the history, or all days with predictions."""
-    history.replace(prediction_versions(on_days(trip_updates, days)), days, even=True)
+    """Replace ``days`` of the history, or else all days with landed rows."""
+    versions = prediction_versions(on_days(trip_updates, days))
+    history.replace(versions, chosen_days(trip_updates, days), even=True)
 
 
 def run_prediction_revision_history(spark: SparkSession, recording_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import event_time
 from punctua.operators.cleaning import as_silver, clean_fixes, clean_landed_records
-from punctua.operators.days import on_days
+from punctua.operators.days import chosen_days, covered_days, on_days
 from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -30,17 +30,19 @@ POSITIONS = schemas.schema_of(
 
 
 def build_silver(files: DataFrame, silver: DayTable, days: Sequence[date] | None = None) -> None:
-    """Replace ``days`` of silver, or all days with survivors, from their landing files."""
+    """Replace ``days`` of silver, or else all days that have files, from their landing files."""
+    days = covered_days(files, "folder_date") if days is None else days
     build_silver_from_lines(feed_lines(files), silver, days)
 
 
-def build_silver_from_lines(
-    lines: DataFrame, silver: DayTable, days: Sequence[date] | None = None
-) -> None:
+def build_silver_from_lines(lines: DataFrame, silver: DayTable, days: Sequence[date]) -> None:
     """Like ``build_silver``, from the ``folder_date`` and text of each trip-update ``line``."""
-    if days is not None:
-        lines = lines.where(F.col("folder_date").isin(list(days)))
-    silver.replace(as_silver(clean_landed_records(parse_lines(lines))), days, even=True)
+    build_silver_from_records(parse_lines(lines), silver, days)
+
+
+def build_silver_from_records(records: DataFrame, silver: DayTable, days: Sequence[date]) -> None:
+    """Like ``build_silver``, from parsed records with their ``folder_date``."""
+    silver.replace(as_silver(clean_landed_records(records)), days, even=True)
 
 
 def positions_table(spark: SparkSession, root: str) -> DayTable:
@@ -51,8 +53,9 @@ def positions_table(spark: SparkSession, root: str) -> DayTable:
 def build_positions(
     vehicle_positions: DataFrame, table: DayTable, days: Sequence[date] | None = None
 ) -> None:
-    """Replace ``days`` of the positions table, or all days with fixes."""
+    """Replace ``days`` of the positions table, or else all days with reports."""
     fixes = clean_fixes(on_days(vehicle_positions, days))
+    days = chosen_days(vehicle_positions, days)
     table.replace(fixes.withColumn("event_time", event_time()), days, even=True)
 
 

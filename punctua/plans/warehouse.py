@@ -1,15 +1,28 @@
 """Gold to the serving table: stage the days, load them, and check what arrived."""
 
-from collections.abc import Sequence
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import schemas
 from punctua.functions.clock import service_date
 from punctua.functions.labels import partition_label, stage_prefix
-from punctua.operators.days import distinct_days, landed_by, last_requests, on_days, requested_days
+from punctua.operators.days import (
+    distinct_days,
+    landed_by,
+    numbered_requests,
+    on_days,
+    requested_days,
+)
 from punctua.operators.metrics import gold_from_landed
 from punctua.operators.quality import load_verdicts, null_profile
 from punctua.plans.layers import GOLD_NAME, Layers, StagingArea
@@ -17,28 +30,66 @@ from punctua.sources.literals import literal_rows
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.serving_table import ServingTable, temporary_serving_table
-from punctua.sources.workspace import checkpointed, scratch_folder
+from punctua.sources.storage import TaskLocation
+from punctua.sources.workspace import checkpointed, materialized, scratch_folder
+
+# A gold file by its path below the table's root, and what its copy turns out to hold.
+_GOLD_FILE = schemas.schema_of(day=schemas.STRING, file_no=schemas.INT, name=schemas.STRING)
+_STAGED_FILE = schemas.schema_of(_GOLD_FILE, n_rows=schemas.LONG, n_predictions=schemas.LONG)
+_COPY_BYTES = 8 << 20
 
 
 def stage_days(gold: DayTable, staging: StagingArea, days: Sequence[date]) -> None:
-    """Copy gold days to the staging area, in place of earlier copies, and list their files.
+    """Copy the files of gold days to the staging area, in place of earlier copies, and list them.
 
-    If any day was never built, this raises ``FileNotFoundError`` before it copies anything.
+    Tasks copy the files byte for byte and take the manifest's counts from their copies. If any day
+    was never built, this raises ``FileNotFoundError`` before it copies anything.
     """
     gold.require(days)
-    staging.gold.replace(gold.read(days), days)
-    files = (
-        staging.gold.read_with_paths(days)
-        .groupBy("service_date", "file_path")
-        .agg(F.count("*").alias("n_rows"), F.sum("n_predictions").alias("n_predictions"))
+    files = [
+        (str(day), file_no, path.removeprefix(gold.root.path).lstrip("/"))
+        for day in set(days)
+        for file_no, path in enumerate(gold.data_files(day), 1)
+    ]
+    staging.gold.clear(days)
+    target = staging.gold.root.for_tasks()
+    copied = literal_rows(gold.spark, _GOLD_FILE, files).mapInArrow(
+        partial(_copy_files, gold.root.for_tasks(), target), _STAGED_FILE
     )
-    by_name = Window.partitionBy("service_date").orderBy("file_path")
-    staging.manifest.replace(files.withColumn("file_no", F.row_number().over(by_name)), days)
+    listed = {
+        "service_date": F.col("day").cast("date"),
+        "file_path": F.concat(F.lit(f"{target.address}/"), "name"),
+    }
+    staging.manifest.replace(copied.withColumns(listed), days)
+
+
+def _copy_files(
+    source: TaskLocation, target: TaskLocation, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (origin, origin_root), (store, root) = source.open(), target.open()
+    for batch in filter(len, batches):
+        n_rows, n_predictions = [], []
+        for name in batch["name"].to_pylist():
+            folder = f"{root}/{name}".rpartition("/")[0]
+            store.create_dir(folder)
+            # Readers skip names that start with a dot, so they never see a partial file.
+            unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+            with (
+                origin.open_input_stream(f"{origin_root}/{name}", compression=None) as original,
+                store.open_output_stream(unfinished, compression=None) as copy,
+            ):
+                shutil.copyfileobj(original, copy, _COPY_BYTES)
+            with pq.ParquetFile(unfinished, filesystem=store) as staged:
+                counts = staged.read(["n_predictions"])["n_predictions"]
+            store.move(unfinished, f"{root}/{name}")
+            n_rows.append(len(counts))
+            n_predictions.append(pc.sum(counts, min_count=0).as_py())
+        yield batch.append_column("n_rows", n_rows).append_column("n_predictions", n_predictions)
 
 
 def staged_days(staging: StagingArea) -> DataFrame:
     """Per staged day with rows: where it lies, which partition it is for, and what it holds."""
-    totals = staging.manifest.read().groupBy(
+    totals = staging.manifest.read().where(F.col("n_rows") > 0).groupBy(
         "service_date",
         stage_prefix(GOLD_NAME, "service_date").alias("stage_prefix"),
         partition_label(GOLD_NAME, "service_date").alias("partition_label"),
@@ -73,18 +124,23 @@ def run_gold_stage_export(spark: SparkSession, recording_dir: str) -> DataFrame:
 
 
 def run_warehouse_partition_load(spark: SparkSession, recording_dir: str) -> DataFrame:
-    """Load the serving table as the logged run requests would have left it.
+    """Load the serving table by carrying out every logged run request.
 
-    A load replaces its whole day and landed rows never go away, so a date's last request overrides
-    all its earlier ones. Only those last requests are carried out, together.
+    Requests for different dates do not affect each other, so they go in waves: the first request of
+    every date together, then the second ones, each of which replaces a loaded day, and so on.
     """
     recording, layers = Recording(spark, recording_dir), Layers.in_scratch(spark)
-    runs = last_requests(recording.run_requests())
-    days = layers.gold.replace(gold_from_landed(landed_by(recording.trip_updates(), runs)))
+    requests = materialized(numbered_requests(recording.run_requests()))
     with temporary_serving_table(spark, scratch_folder(spark, "serving")) as serving:
-        load_days(layers.gold, layers.staging, serving, days)
-    loaded = spark.read.schema(schemas.GOLD).parquet(serving.location).join(runs, "service_date")
-    return loaded.select(*schemas.GOLD.names[:2], "request_id", *schemas.GOLD.names[2:])
+        for turn in count(1):
+            wave = requests.where(F.col("turn") == turn)
+            days = layers.gold.replace(gold_from_landed(landed_by(recording.trip_updates(), wave)))
+            load_days(layers.gold, layers.staging, serving, days)
+            if wave.where(~F.col("is_last")).isEmpty():
+                break
+    loaded = spark.read.schema(schemas.GOLD).parquet(serving.location)
+    traced = loaded.join(requests.where("is_last"), "service_date")
+    return traced.select(*schemas.GOLD.names[:2], "request_id", *schemas.GOLD.names[2:])
 
 
 def run_partition_null_profile(spark: SparkSession, recording_dir: str) -> DataFrame:

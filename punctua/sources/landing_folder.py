@@ -11,7 +11,6 @@ list these files through Arrow's file systems. Their text is read by Spark's fil
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
 from functools import partial
 
 import pyarrow as pa
@@ -20,14 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import schemas
+from punctua.dates import Day, as_day, day_order
 from punctua.defaults import FEEDS
 from punctua.functions.labels import feed_of_file
 from punctua.sources.literals import literal_rows
-from punctua.sources.storage import Location
+from punctua.sources.storage import Location, TaskLocation
 
 MARKER = "_SUCCESS"
 
-_DAY_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
+_DAY_FOLDER = re.compile(r"[+-]?\d{4,}-\d{2}-\d{2}")
+
+# Days pass through Python as folder names, since they need not fit its calendar.
+_LISTED_FILE = schemas.schema_of(
+    folder_date=schemas.STRING,
+    file_name=schemas.STRING,
+    modified_at=schemas.TIMESTAMP,
+    content=schemas.STRING,
+)
+_LISTED_FOLDER = schemas.schema_of(folder_date=schemas.STRING, marked_at=schemas.TIMESTAMP)
 
 
 class LandingFolder:
@@ -37,31 +46,31 @@ class LandingFolder:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def days(self, among: Iterable[date] | None = None) -> list[date]:
+    def days(self, among: Iterable[Day] | None = None) -> list[Day]:
         """The days that have a folder, oldest first."""
-        found = {date.fromisoformat(n) for n in self.root.names() if _DAY_FOLDER.fullmatch(n)}
-        return sorted(found if among is None else found & set(among))
+        found = {as_day(name) for name in self.root.names() if _DAY_FOLDER.fullmatch(name)}
+        return sorted(found if among is None else found & set(among), key=day_order)
 
-    def require(self, days: Iterable[date]) -> None:
+    def require(self, days: Iterable[Day]) -> None:
         """Raise ``FileNotFoundError`` unless all days have a folder, lest a typo empty a table."""
         missing = sorted(map(str, set(days) - set(self.days())))
         if missing:
             raise FileNotFoundError(f"{self.root.path} has no folder for {', '.join(missing)}")
 
-    def is_complete(self, day: date) -> bool:
+    def is_complete(self, day: Day) -> bool:
         return (self.root / day / MARKER).exists()
 
-    def mark_complete(self, days: Iterable[date]) -> None:
+    def mark_complete(self, days: Iterable[Day]) -> None:
         """Write the days' markers, oldest first. A marker that is there keeps its time."""
-        for day in sorted(days):
+        for day in sorted(days, key=day_order):
             (self.root / day / MARKER).touch()
 
-    def folders(self, days: Iterable[date] | None = None) -> DataFrame:
+    def folders(self, days: Iterable[Day] | None = None) -> DataFrame:
         """``folder_date`` and ``marked_at`` of the day folders that exist."""
-        rows = [(day, (self.root / day / MARKER).modified_at()) for day in self.days(days)]
-        return literal_rows(self.spark, schemas.LANDING_FOLDER, rows)
+        rows = [(str(day), (self.root / day / MARKER).modified_at()) for day in self.days(days)]
+        return _dated(literal_rows(self.spark, _LISTED_FOLDER, rows))
 
-    def files(self, days: Iterable[date] | None = None, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    def files(self, days: Iterable[Day] | None = None, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The feeds' files, even empty ones: day, name, ``modified_at`` and ``content``."""
         days = self.days(days)
         if not days:
@@ -79,18 +88,18 @@ class LandingFolder:
             )
         )
         empty = (
-            literal_rows(self.spark, schemas.schema_of(folder_date=schemas.DATE), zip(days))
-            .mapInArrow(partial(_list_empty_files, self.root.qualified()), schemas.LANDING_FILE)
+            literal_rows(self.spark, _LISTED_FOLDER[:1], zip(map(str, days)))
+            .mapInArrow(partial(_list_empty_files, self.root.for_tasks()), _LISTED_FILE)
             .where(feed_of_file().isin(*feeds))
         )
-        return filled.unionByName(empty)
+        return filled.unionByName(_dated(empty))
 
     def stream_lines(self, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The lines, as ``line``, of a feed's files in all day folders, present and future."""
         reader = self.spark.readStream.option("pathGlobFilter", f"{feed}_*.json")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        lines = reader.text((self.root / "????-??-??").path, lineSep="\n")
+        lines = reader.text((self.root / "*????-??-??").path, lineSep="\n")
         return lines.select(F.rtrim("value", F.lit("\r")).alias("line"))
 
     def write(self, files: DataFrame) -> int:
@@ -99,21 +108,21 @@ class LandingFolder:
         A file appears only when it is whole and takes the place of one with the same name, so a
         retried task or a repeated call leaves one copy.
         """
-        counts = files.select("folder_date", "file_name", "content").mapInArrow(
-            partial(_write_files, self.root.qualified()), schemas.schema_of(n_files=schemas.LONG)
+        named = files.select(F.col("folder_date").cast("string"), "file_name", "content")
+        counts = named.mapInArrow(
+            partial(_write_files, self.root.for_tasks()), schemas.schema_of(n_files=schemas.LONG)
         )
         return counts.agg(F.sum("n_files")).first()[0] or 0
 
 
-def _open(qualified_root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path."""
-    if qualified_root.startswith("file:"):
-        return fs.LocalFileSystem(), qualified_root.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified_root))
+def _dated(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("folder_date", F.col("folder_date").cast("date"))
 
 
-def _list_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _open(root)
+def _list_empty_files(
+    root: TaskLocation, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store, base = root.open()
     for batch in batches:
         for day in batch["folder_date"].to_pylist():
             entries = store.get_file_info(fs.FileSelector(f"{base}/{day}"))
@@ -131,8 +140,8 @@ def _list_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 yield pa.RecordBatch.from_pylist(rows)
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _open(root)
+def _write_files(root: TaskLocation, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = root.open()
     attempt = uuid.uuid4().hex
     for batch in batches:
         for day in batch["folder_date"].unique():

@@ -1,37 +1,50 @@
-"""Parquet tables that are replaced or merged one partition at a time.
+"""Parquet tables that are replaced, merged or appended to, a folder at a time.
 
-Every write goes through Spark's dynamic partition overwrite: tasks write to a staging folder and
-the partitions are swapped in only when all tasks have succeeded. A lost executor therefore never
-damages a table, and a write may read the very partitions that it replaces. A table expects one
-writer at a time.
+Tasks always write to a hidden folder, which is swapped in only when all have succeeded, so a lost
+executor never damages a table and readers need no log to tell which files count. What a crash of the
+application leaves half swapped is finished by the next write:
+
+- ``replace`` has all its rows elsewhere, and is simply run again;
+- ``merge`` first puts the merged folders in ``_journal``, from where they can be published again;
+- ``append`` first puts a batch in ``_incoming``, from where its files are moved in one by one.
+
+A table expects one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from punctua import schemas
+from punctua.dates import Day, as_day
 from punctua.functions import ColumnOrName, as_column
+from punctua.functions.clock import HOUR_SEC, window_floor
 from punctua.sources.literals import literal_rows
 from punctua.sources.storage import Location
 from punctua.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
-Partition = date | int | None
+Partition = Day | int | None
+
+SLOT_SEC = HOUR_SEC
 
+_SLOT, _DATA_FILES = "slot", "*.parquet"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_JOURNAL, _TARGETS, _PUBLISHED = "_journal", "_TARGETS", "_PUBLISHED"
+_INCOMING, _BATCH = "_incoming", "_BATCH"
 
 
 class PartitionedTable:
     """A table stored as ``<root>/<field>=<value>/*.parquet``, where ``value`` derives from a row.
 
-    Each file's rows are sorted by the columns in ``order``.
+    Each file's rows are sorted by the columns in ``order``. With ``slot``, merged rows lie one level
+    deeper, in ``slot=<value>`` folders, so that a merge rewrites only the slots that it touches.
     """
 
     def __init__(
@@ -42,13 +55,14 @@ class PartitionedTable:
         field: StructField,
         value: Column,
         order: Sequence[str] = (),
+        slot: Column | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, root)
         self.schema = schema
         self._field = field
-        self._value = value
         self._order = order
+        self._levels = {field.name: value} | ({} if slot is None else {_SLOT: slot})
 
     def folder(self, partition: Partition) -> Location:
         return self.root / self._folder_name(partition)
@@ -56,11 +70,9 @@ class PartitionedTable:
     def data_files(self, partition: Partition) -> list[str]:
         """The paths of a partition's Parquet files in name order, without markers or checksums."""
         folder = self.folder(partition)
-        return [
-            (folder / name).path
-            for name in folder.names()
-            if name.endswith(".parquet") and not name.startswith((".", "_"))
-        ]
+        names = folder.names()
+        slotted = [f"{slot}/{name}" for slot in _slots(names) for name in (folder / slot).names()]
+        return [(folder / name).path for name in _data_files([*names, *slotted])]
 
     def require(self, partitions: Iterable[Partition]) -> None:
         """Raise ``FileNotFoundError`` unless all partitions were written, if only as empty."""
@@ -70,7 +82,10 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of all. Other partitions are not even listed."""
-        return self._scan(partitions).select(*self.schema.names)
+        names = self._stored_partitions()
+        if partitions is not None:
+            names &= {self._folder_name(partition) for partition in partitions}
+        return self._scan(names)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition] | None = None, *, even: bool = False
@@ -81,50 +96,57 @@ class PartitionedTable:
         Without a list, the partitions that occur in ``rows`` are replaced.
 
         A shuffle gathers each partition into few files and splits a large one over many tasks. It
-        is saved for a single partition whose rows are ``even``, as they are after deduplication.
+        is saved for rows that are ``even`` already, as they are after deduplication; each task then
+        writes one file per partition.
         """
+        self._finish_interrupted()
         name = self._field.name
-        labelled = self._labelled(rows)
+        labelled = self._labelled(rows, [name])
         wanted = set() if partitions is None else set(partitions)
         if partitions is not None:
-            labelled = labelled.where(_is_among(F.col(name), wanted))
-        if not (even and len(wanted) == 1):
+            labelled = labelled.where(self._is_among(wanted))
+        if not even:
             labelled = labelled.hint("rebalance", name)
-        seen = Observation()
-        (
-            labelled.observe(seen, F.collect_set(F.struct(name)).alias("partitions"))
-            .sortWithinPartitions(name, *self._order)
-            .write.partitionBy(name)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root.path, mode="overwrite")
-        )
-        filled = {row[0] for row in seen.get["partitions"]}
-        for partition in wanted - filled:
-            nothing = literal_rows(self.spark, self.schema)
-            nothing.write.parquet(self.folder(partition).path, mode="overwrite")
-        log.info("replaced %d partitions of %s", len(wanted | filled), self.root.path)
-        return sorted(wanted | filled, key=self._folder_name)
+        return self._swap_in(labelled, [name], {self._folder_name(each) for each in wanted})
+
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Leave ``partitions`` without any data file."""
+        names = {self._folder_name(partition) for partition in partitions}
+        self._clear(names & self._stored_partitions())
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list[Partition]:
-        """Replace the partitions that ``rows`` touch with ``combine(stored rows, rows)``.
+        """Replace the folders that ``rows`` touch with ``combine(stored rows, rows)``.
 
-        ``rows`` is computed once and in full, as the output of a stateful stream must be.
+        ``rows`` is computed once and in full, as the output of a stateful stream must be. A partition
+        that was written whole is divided into its slots by the first merge that touches it.
         """
-        if not self._folder_names():
-            return self.replace(combine(self.read(), rows))
+        self._finish_interrupted()
+        levels = list(self._levels)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self._labelled(combine(stored, rows), levels).hint("rebalance", *levels)
+
+        if not self._stored_partitions():
+            return self._swap_in(merged(self._scan([])), levels, set())
         with cached(rows):
-            touched = [row[0] for row in rows.select(self._value).distinct().collect()]
-            return self.replace(combine(self.read(touched), rows), touched) if touched else []
+            touched = self._touched_folders(rows)
+            at_risk = {name for name in touched if (self.root / name).exists()}
+            result = merged(self._scan(at_risk))
+            if not at_risk:
+                return self._swap_in(result, levels, touched) if touched else []
+            _overwrite(result, self.root / _JOURNAL)
+        (self.root / _JOURNAL / _TARGETS).write_text(json.dumps(sorted(touched)))
+        return self._publish_journal()
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], retracted: Column | None = None
     ) -> list[Partition]:
         """Replace the stored rows that share a ``key`` with ``rows`` and keep all others.
 
-        ``rows`` holds each key once, and the key must determine the partition. Where ``retracted``
-        is true, the key is taken out instead. Applying the same rows twice changes nothing.
+        ``rows`` holds each key once, and the key must determine the folder. Where ``retracted`` is
+        true, the key is taken out instead. Applying the same rows twice changes nothing.
         """
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -135,35 +157,118 @@ class PartitionedTable:
 
         return self.merge(rows, combine)
 
-    def appender(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream through Spark's file sink, which commits each batch once.
-
-        The sink's log lies at the root, so such a table is read as a whole and then filtered.
-        """
-        writer = self._labelled(stream).writeStream.format("parquet").outputMode("append")
-        return writer.partitionBy(self._field.name).option("path", self.root.path)
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._value.alias(self._field.name))
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` as new files, unless the last batch appended had the same name."""
+        self._finish_interrupted()
+        marker, name = self.root / _INCOMING / _BATCH, self._field.name
+        if not marker.exists() or marker.read_text() != batch:
+            labelled = self._labelled(rows, [name]).sortWithinPartitions(name, *self._order)
+            _overwrite(labelled, self.root / _INCOMING, name)
+            marker.write_text(batch)
+            self._publish_incoming()
+
+    def _finish_interrupted(self) -> None:
+        journal = self.root / _JOURNAL
+        if (journal / _TARGETS).exists() and not (journal / _PUBLISHED).exists():
+            self._publish_journal()
+        if (self.root / _INCOMING / _BATCH).exists():
+            self._publish_incoming()
+
+    def _publish_journal(self) -> list[Partition]:
+        journal, levels = self.root / _JOURNAL, list(self._levels)
+        targets = set(json.loads((journal / _TARGETS).read_text()))
+        if _SLOT in levels:
+            self._clear(name for name in targets if "/" not in name)
+        rows = self.spark.read.schema(self.schema).parquet(journal.path)
+        partitions = self._swap_in(self._labelled(rows, levels), levels, targets)
+        (journal / _PUBLISHED).touch()
+        return partitions
+
+    def _publish_incoming(self) -> None:
+        incoming = self.root / _INCOMING
+        for folder in filter(self._is_partition, incoming.names()):
+            for name in _data_files((incoming / folder).names()):
+                (self.root / folder).make_folder()
+                (incoming / folder / name).move_to(self.root / folder / name)
+
+    def _swap_in(self, labelled: DataFrame, levels: list[str], wanted: set[str]) -> list[Partition]:
+        """Overwrite the folders that the rows fall into, and empty the other ``wanted`` ones."""
+        seen = Observation()
+        folders = F.transform(F.collect_set(F.struct(*levels)), lambda v: _folder_of(v, levels))
+        (
+            labelled.observe(seen, folders.alias("folders"))
+            .sortWithinPartitions(*levels, *self._order)
+            .write.partitionBy(*levels)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.root.path, mode="overwrite")
+        )
+        filled = set(seen.get["folders"])
+        for name in wanted - filled - set(map(_top, filled)):
+            _overwrite(literal_rows(self.spark, self.schema), self.root / name)
+        log.info("replaced %d folders of %s", len(wanted | filled), self.root.path)
+        return [self._partition(name) for name in sorted(set(map(_top, wanted | filled)))]
+
+    def _clear(self, folders: Iterable[str]) -> None:
+        for name in folders:
+            # Unlike a plain write of no rows, a partitioned one makes no file.
+            _overwrite(literal_rows(self.spark, self.schema), self.root / name, self.schema.names[0])
+
+    def _touched_folders(self, rows: DataFrame) -> set[str]:
+        """The slots of ``rows``, or their whole partition if that has files outside of slots."""
+        levels = list(self._levels)
+        labels = self._labelled(rows, levels).select(*levels).distinct()
+        folders = [name for (name,) in labels.select(_folder_of(F.struct("*"), levels)).collect()]
+        whole = {name for name in set(map(_top, folders)) if _has_files(self.root / name)}
+        return whole | {name for name in folders if _top(name) not in whole}
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows of partition or slot folders that exist. One scan takes files of one depth."""
+        shallow, deep = [], []
+        for folder in sorted(folders):
+            location = self.root / folder
+            if "/" in folder:
+                deep.append(folder)
+            elif _SLOT not in self._levels or not location.holds(f"{_SLOT}=*"):
+                shallow.append(folder)
+            elif not location.holds(_DATA_FILES):
+                deep.append(folder)
+            else:
+                shallow.append(f"{folder}/{_DATA_FILES}")
+                deep.append(f"{folder}/{_SLOT}=*")
+
+        def scan(names: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType([*self.schema, self._field]))
+            paths = ((self.root / name).path for name in names)
+            return self._as_read(reader.option("basePath", self.root.path).parquet(*paths))
+
+        scans = [scan(names) for names in (shallow, deep) if names]
+        return reduce(DataFrame.union, scans) if scans else literal_rows(self.spark, self.schema)
+
+    def _as_read(self, scan: DataFrame) -> DataFrame:
+        return scan.select(*self.schema.names)
+
+    def _labelled(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        return rows.select(*self.schema.names, *(self._levels[n].alias(n) for n in levels))
+
+    def _is_among(self, partitions: set[Partition]) -> Column:
+        value, texts = F.col(self._field.name), sorted(map(str, partitions - {None}))
+        listed = value.isin([F.lit(text).cast(self._field.dataType) for text in texts])
+        return listed | value.isNull() if None in partitions else listed
 
     def _folder_name(self, partition: Partition) -> str:
         return f"{self._field.name}={_NULL_FOLDER_VALUE if partition is None else partition}"
 
-    def _folder_names(self) -> set[str]:
-        return {name for name in self.root.names() if name.startswith(f"{self._field.name}=")}
+    def _partition(self, folder_name: str) -> Partition:
+        text = folder_name.partition("=")[2]
+        if text == _NULL_FOLDER_VALUE:
+            return None
+        return as_day(text) if self._field.dataType == schemas.DATE else int(text)
 
-    def _scan(self, partitions: Iterable[Partition] | None) -> DataFrame:
-        """The stored columns, the partition field and ``_file``, the path of each row's file."""
-        names = self._folder_names()
-        if partitions is not None:
-            names &= {self._folder_name(partition) for partition in partitions}
-        stored = StructType([*self.schema, self._field])
-        if not names:
-            return literal_rows(self.spark, schemas.schema_of(stored, _file=schemas.STRING))
-        folders = [self.root] if partitions is None else [self.root / n for n in sorted(names)]
-        reader = self.spark.read.schema(stored).option("basePath", self.root.path)
-        scan = reader.parquet(*(folder.path for folder in folders))
-        return scan.withColumn("_file", F.col("_metadata.file_path"))
+    def _is_partition(self, name: str) -> bool:
+        return name.startswith(f"{self._field.name}=")
+
+    def _stored_partitions(self) -> set[str]:
+        return set(filter(self._is_partition, self.root.names()))
 
 
 class DayTable(PartitionedTable):
@@ -171,6 +276,9 @@ class DayTable(PartitionedTable):
 
     ``day`` names the date column, or is an expression that gives a row's day. A named column stays
     in the files but is read from the folder names, so that filters on it prune partitions.
+
+    Given ``seconds``, a row's time since the epoch, merges work on slots of ``slot_sec``. That length
+    must not change while a day has slots.
     """
 
     def __init__(
@@ -180,18 +288,18 @@ class DayTable(PartitionedTable):
         schema: StructType,
         day: ColumnOrName = "service_date",
         order: Sequence[str] = (),
+        seconds: ColumnOrName | None = None,
+        slot_sec: int = SLOT_SEC,
     ):
         field = StructField("date", schemas.DATE)
-        super().__init__(spark, root, schema, field, as_column(day), order)
+        slot = None if seconds is None else window_floor(seconds, slot_sec)
+        super().__init__(spark, root, schema, field, as_column(day), order, slot)
         self._day = day
 
-    def read_with_paths(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Like ``read``, with the file that holds each row as ``file_path``."""
-        return self._scan(days).select(*self.schema.names, F.col("_file").alias("file_path"))
-
-    def _scan(self, partitions: Iterable[Partition] | None) -> DataFrame:
-        scan = super()._scan(partitions)
-        return scan.withColumn(self._day, F.col("date")) if isinstance(self._day, str) else scan
+    def _as_read(self, scan: DataFrame) -> DataFrame:
+        if isinstance(self._day, str):
+            scan = scan.withColumn(self._day, F.col("date"))
+        return super()._as_read(scan)
 
 
 class BucketTable(PartitionedTable):
@@ -202,6 +310,28 @@ class BucketTable(PartitionedTable):
         super().__init__(spark, root, schema, StructField("bucket", schemas.INT), bucket)
 
 
-def _is_among(value: Column, partitions: set[Partition]) -> Column:
-    listed = value.isin(sorted(partitions - {None}))
-    return listed | value.isNull() if None in partitions else listed
+def _overwrite(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder.path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
+def _folder_of(values: Column, levels: Sequence[str]) -> Column:
+    texts = {n: F.coalesce(values[n].cast("string"), F.lit(_NULL_FOLDER_VALUE)) for n in levels}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), text) for name, text in texts.items()))
+
+
+def _top(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _has_files(folder: Location) -> bool:
+    return folder.exists() and folder.holds(_DATA_FILES)
+
+
+def _slots(names: Iterable[str]) -> list[str]:
+    return [name for name in names if name.startswith(f"{_SLOT}=")]
+
+
+def _data_files(paths: Iterable[str]) -> list[str]:
+    visible = (path for path in paths if not path.rpartition("/")[2].startswith((".", "_")))
+    return [path for path in visible if path.endswith(".parquet")]

@@ -1,11 +1,39 @@
-"""Looking at folders through the session's Hadoop file systems. No data moves through here."""
+"""Looking at folders through the session's Hadoop file systems, and opening them to tasks."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's settings for S3-compatible stores, after "fs.s3a.", and Arrow's names for them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+
+@dataclass(frozen=True)
+class TaskLocation:
+    """A file or folder as a Python task reaches it, which is through Arrow and not through Hadoop."""
+
+    address: str
+    s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system, and the path in it."""
+        scheme, _, rest = self.address.partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), rest
+        if scheme in ("s3", "s3a", "s3n") and self.s3_options:
+            return fs.S3FileSystem(**self.s3_options), rest.lstrip("/")
+        return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else self.address)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -16,12 +44,15 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._hadoop_class("Path")(self.path)
 
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def __truediv__(self, name: object) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -29,6 +60,16 @@ class Location:
         """The absolute path with its scheme, such as ``hdfs://host/a`` or ``file:/a``."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def for_tasks(self) -> TaskLocation:
+        """This location with the endpoint and credentials that the session has for its bucket."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        bucket = self._file_system.getUri().getAuthority()
+        options = {
+            option: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+            for name, option in _S3_OPTIONS.items()
+        }
+        return TaskLocation(self.qualified(), {name: v for name, v in options.items() if v})
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -39,6 +80,11 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder, which must exist, matches a glob. No name is fetched."""
+        matching = self._hadoop_class("GlobFilter")(pattern)
+        return len(self._file_system.listStatus(self._hadoop_path, matching)) > 0
+
     def modified_at(self) -> datetime | None:
         """When the file was last written, or ``None`` if it does not exist."""
         if not self.exists():
@@ -50,6 +96,24 @@ class Location:
         """Create an empty file here, unless there is one already."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def read_text(self) -> str:
+        """The text of a small file, such as a marker."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears only once it is whole."""
+        unfinished = Location(self.spark, f"{self.path}.tmp")
+        stream = self._file_system.create(unfinished._hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        unfinished.move_to(self)
+
     def make_folder(self) -> None:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"could not create {self.path}")

@@ -2,28 +2,28 @@
 
 A reading is the least delay that a snapshot predicts for a trip, and an alert is an unbroken run of
 late readings. Readings inside the watermark may still be joined by earlier or lower ones, which can
-move, split or cancel an alert, so they stay in the state one by one. Older readings are folded into
-at most one span: the settled part of the alert that is still open.
+move, split or cancel an alert, so they are remembered one by one. Older readings are folded into
+runs, which are kept for as long as a new reading could continue or end them.
 """
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctua import schemas
 from punctua.defaults import LATE_THRESHOLD_SEC, WATERMARK_SEC
 from punctua.functions.clock import service_date
+from punctua.functions.delays import is_late
 from punctua.functions.ids import is_named
 from punctua.operators.cleaning import usable_predictions
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
-from punctua.streaming.combining import combine_locally
-from punctua.streaming.keyed_state import start_tracking
+from punctua.streaming.memory import Watermark
 from punctua.streaming.runner import Schedule
+from punctua.streaming.spans import joined_spans, start_tracking
 
 ALERTS = schemas.schema_of(
     trip_id=schemas.STRING,
@@ -39,15 +39,6 @@ MAX_GAP_SEC = 300
 
 ALERT_KEY = ["trip_id", "started"]
 
-_FOLDED = {
-    "trip_id": "first",
-    "first_seen": "min",
-    "last_seen": "max",
-    "n_readings": "sum",
-    "peak_delay_sec": "max",
-    "recovered_at": "max",
-}
-
 
 @dataclass(frozen=True)
 class AlertTracker:
@@ -56,40 +47,39 @@ class AlertTracker:
     max_gap_sec: int
     late_threshold_sec: int = LATE_THRESHOLD_SEC
 
-    def results(self, spans: pd.DataFrame) -> pd.DataFrame:
-        runs = self._late_runs(_least_per_moment(spans))
-        return runs.rename(columns={"first_seen": "started", "last_seen": "last_late"})
-
-    def still_open(self, spans: pd.DataFrame, watermark: int) -> pd.DataFrame:
-        spans = _least_per_moment(spans)
-        settled = spans["last_seen"] < watermark
-        runs = self._late_runs(spans[settled])
-        in_reach = runs["last_seen"] + self.max_gap_sec >= watermark
-        open_runs = runs.loc[in_reach & runs["recovered_at"].isna(), spans.columns]
-        return pd.concat([open_runs, spans[~settled]], ignore_index=True)
-
-    def _late_runs(self, spans: pd.DataFrame) -> pd.DataFrame:
-        """Each run of late spans, which must be in order, as one span with its ``recovered_at``."""
-        following = spans.shift(-1)
-        gap = following["first_seen"] - spans["last_seen"]
-        followed = (following["trip_id"] == spans["trip_id"]) & (gap <= self.max_gap_sec)
-        late = spans["peak_delay_sec"] > self.late_threshold_sec
-        goes_on = late & followed & late.shift(-1, fill_value=False)
-        numbered = spans.assign(
-            run=(~goes_on).shift(fill_value=False).cumsum(),
-            recovered_at=following["first_seen"].where(followed & ~goes_on).astype("Int64"),
+    def combined(self, spans: DataFrame) -> DataFrame:
+        return spans.groupBy("trip_id", "first_seen").agg(
+            F.max("last_seen").alias("last_seen"),
+            F.max("n_readings").alias("n_readings"),
+            F.min("peak_delay_sec").alias("peak_delay_sec"),
+        )
+
+    def results(self, spans: DataFrame) -> DataFrame:
+        following = F.lead("first_seen").over(Window.partitionBy("trip_id").orderBy("first_seen"))
+        is_soon = F.try_subtract(following, "last_seen") <= self.max_gap_sec
+        return (
+            self._runs(spans)
+            .withColumn("recovered_at", F.when(is_soon, following))
+            .where(is_late("peak_delay_sec", self.late_threshold_sec))
+            .withColumnsRenamed({"first_seen": "started", "last_seen": "last_late"})
         )
-        return numbered[late].groupby("run").agg(_FOLDED)
 
+    def still_open(self, spans: DataFrame, watermark: Watermark) -> DataFrame:
+        last_seen = F.col("last_seen")
+        settled = self._runs(spans.where(~watermark.admits(last_seen)))
+        in_reach = settled.where(watermark.admits(last_seen, self.max_gap_sec))
+        return in_reach.unionByName(spans.where(watermark.admits(last_seen)))
 
-def _least_per_moment(spans: pd.DataFrame) -> pd.DataFrame:
-    moment = ["trip_id", "first_seen"]
-    return spans.sort_values([*moment, "peak_delay_sec"]).drop_duplicates(moment)
+    def _runs(self, spans: DataFrame) -> DataFrame:
+        """Each unbroken run of late spans, or of others, as one span."""
+        totals = {"n_readings": F.sum("n_readings"), "peak_delay_sec": F.max("peak_delay_sec")}
+        late = is_late("peak_delay_sec", self.late_threshold_sec)
+        return joined_spans(spans, "trip_id", self.max_gap_sec, totals, late)
 
 
 def alerts_table(spark: SparkSession, root: str) -> DayTable:
     """One row per alert, under the day on which it started."""
-    return DayTable(spark, root, ALERTS, service_date("started"))
+    return DayTable(spark, root, ALERTS, service_date("started"), seconds="started")
 
 
 def start_late_trip_alerts(
@@ -101,7 +91,7 @@ def start_late_trip_alerts(
 ) -> StreamingQuery:
     """Keep ``table`` current with open and closed alerts. Rows behind the watermark are dropped."""
     rows = usable_predictions(trip_updates).where(is_named("trip_id"))
-    spans = combine_locally(rows, ["trip_id", "feed_timestamp"], {"delay_sec": "min"}).select(
+    spans = rows.select(
         "trip_id",
         F.col("feed_timestamp").alias("first_seen"),
         F.col("feed_timestamp").alias("last_seen"),

@@ -1,6 +1,7 @@
 """Silver and gold kept current while the day is still running."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctua.defaults import WATERMARK_SEC
@@ -16,9 +17,9 @@ from punctua.plans.gold import build_gold
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import scratch_folder
-from punctua.streaming.combining import drop_local_copies
-from punctua.streaming.runner import Schedule, start_appends, start_batches, with_watermark
+from punctua.sources.workspace import cached, scratch_folder
+from punctua.streaming.memory import MicroBatch, Watermark, start_remembering
+from punctua.streaming.runner import Schedule, start_batches
 
 
 def start_silver_append(
@@ -32,9 +33,18 @@ def start_silver_append(
     Keys behind the watermark are forgotten, and rows that arrive behind it are dropped.
     """
     rows = complete_predictions(trip_updates).select(*PREDICTION_KEY, *PREDICTION_ORDER)
-    watermarked = with_watermark(drop_local_copies(rows, PREDICTION_KEY), "seen", watermark_sec)
-    firsts = watermarked.dropDuplicates(["seen", "trip_id", "stop_id"])
-    return start_appends(_dated_silver(firsts), silver, schedule)
+    key, time = list(PREDICTION_KEY), F.col("feed_timestamp")
+
+    def append(batch: MicroBatch) -> None:
+        known = batch.remembered
+        in_time = batch.rows.where(Watermark.of(known, watermark_sec, time).admits(time))
+        firsts = first_per_key(in_time, key, PREDICTION_ORDER)
+        with cached(firsts.join(known, key, "left_anti")) as new:
+            silver.append(_dated_silver(new), batch.name)
+            keys = known.unionByName(new.select(*key))
+            batch.remember(keys.where(Watermark.of(keys, watermark_sec, time).admits(time)))
+
+    return start_remembering(rows, rows.select(*key).schema, append, schedule)
 
 
 def start_daily_metrics(
@@ -43,7 +53,8 @@ def start_daily_metrics(
     """Merge landed rows into silver and refresh the gold days that they touch.
 
     No row is too late, and a new copy may displace a stored one. The stored table is the state, and
-    keeping the least copy gives the same result however the stream is cut or replayed.
+    keeping the least copy gives the same result however the stream is cut or replayed. Only the
+    slots of silver that the new rows fall into are rewritten.
     """
 
     def keep_least(stored: DataFrame, new: DataFrame) -> DataFrame:

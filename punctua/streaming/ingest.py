@@ -19,7 +19,8 @@ from punctua.functions.labels import feed_of_file, header_time_of_file
 from punctua.operators.days import distinct_days
 from punctua.operators.rollover import closing_polls
 from punctua.operators.snapshots import as_landing_files, latest_polls
-from punctua.plans.feeds import index_polls, quarantine_table, set_aside_unusable
+from punctua.plans.feeds import dated_polls, quarantine_table, set_aside_unusable
+from punctua.session import shuffle_partitions
 from punctua.sources.feed_messages import decode_polls
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import DayTable
@@ -54,14 +55,16 @@ class FeedIngest:
     def land(self, polls: DataFrame) -> None:
         """Land one batch of polls, then mark the days that it closes. Other feeds are ignored."""
         polls = polls.where(F.col("feed_type").isin(*FEEDS))
-        with cached(index_polls(polls)) as index:
-            days = self.ledger.upsert(set_aside_unusable(index, self.quarantine), ["poll_id"])
-        if not days:
-            return
-        newest = polls.join(latest_polls(self.ledger.read(days)), "poll_id", "left_semi")
-        cores = polls.sparkSession.sparkContext.defaultParallelism
-        files = as_landing_files(decode_polls(newest.repartition(cores, "poll_id")))
-        n_landed = self.landing.write(files)
+        # The payloads' only shuffle: the join with the ledger below is on the same key.
+        spread = polls.repartition(shuffle_partitions(polls.sparkSession), "poll_id")
+        with cached(dated_polls(spread)) as dated:
+            usable = set_aside_unusable(dated, self.quarantine)
+            days = self.ledger.upsert(usable.select(*LEDGER.names), ["poll_id"])
+            if not days:
+                return
+            newest = usable.join(latest_polls(self.ledger.read(days)), "poll_id", "left_semi")
+            files = as_landing_files(decode_polls(newest.select("feed_type", "payload")))
+            n_landed = self.landing.write(files)
         log.info("landed %d snapshots in %s", n_landed, self.landing.root.path)
         self._mark_closed_days()
 

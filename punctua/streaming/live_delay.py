@@ -1,24 +1,25 @@
 """The live view: each route's delay per window, kept in a table that dashboards poll.
 
 The stream runs in update mode, so an open window is visible at once rather than only after the
-watermark has closed it. The table has one folder per day and keeps window and route as ordinary
-columns: folders named after local times would collide when clocks go back, and folders named after
-routes would confuse ``01`` with ``1`` and the empty id with null.
+watermark has closed it. The table has one folder per day and slot of epoch time, so a micro-batch
+rewrites only the current slot. Window and route are ordinary columns: folders named after local
+times would collide when clocks go back, and those named after routes confuse ``01`` with ``1``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from punctua import schemas
 from punctua.defaults import TRIP_UPDATES_FEED, WATERMARK_SEC, WINDOW_SEC
-from punctua.functions.clock import event_time, local_date, window_floor
+from punctua.functions.clock import event_time, local_date, service_date, window_floor
 from punctua.functions.delays import delay_measures
 from punctua.functions.labels import is_feed_file
 from punctua.operators.metrics import route_window_delay
 from punctua.sources.deliveries import Deliveries
 from punctua.sources.landing_folder import LandingFolder
-from punctua.sources.partitioned_table import DayTable
+from punctua.sources.partitioned_table import SLOT_SEC, DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed, scratch_folder
 from punctua.streaming.runner import Schedule, landed_records, start_upserts, tuned_for_small_files
@@ -30,14 +31,19 @@ SLIDING_WINDOW_SEC = 900
 SLIDING = schemas.schema_of(schemas.LIVE, max_delay_sec=schemas.INT, pct_late=schemas.DOUBLE)
 
 
-def live_table(spark: SparkSession, root: str) -> DayTable:
+def live_table(spark: SparkSession, root: str, slot_sec: int = SLOT_SEC) -> DayTable:
     """One row per tumbling window and route."""
-    return DayTable(spark, root, schemas.LIVE, local_date("window_start"), order=LIVE_KEY)
+    return _window_table(spark, root, schemas.LIVE, slot_sec)
 
 
-def sliding_table(spark: SparkSession, root: str) -> DayTable:
+def sliding_table(spark: SparkSession, root: str, slot_sec: int = SLOT_SEC) -> DayTable:
     """One row per sliding window and route."""
-    return DayTable(spark, root, SLIDING, local_date("window_start"), order=LIVE_KEY)
+    return _window_table(spark, root, SLIDING, slot_sec)
+
+
+def _window_table(spark: SparkSession, root: str, schema: StructType, slot_sec: int) -> DayTable:
+    start = F.unix_seconds("window_start")
+    return DayTable(spark, root, schema, service_date(start), LIVE_KEY, start, slot_sec)
 
 
 def start_live_delay(

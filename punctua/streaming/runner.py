@@ -1,53 +1,24 @@
 """Starting streams that resume from a checkpoint without losing or repeating anything.
 
 Spark replays a micro-batch that did not finish. The sinks here are safe under replay: an upsert
-writes the same rows again, and the file sink commits each batch once.
+writes the same rows again, and an append recognises the batch.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from punctua.defaults import TRIGGER_SEC, WATERMARK_SEC
-from punctua.functions.clock import event_time
+from punctua.defaults import TRIGGER_SEC
 from punctua.operators.landing_lines import parse_lines
-from punctua.session import (
-    SHUFFLE_PARTITIONS_SETTING,
-    left_open,
-    session_settings,
-    shuffle_partitions,
-)
+from punctua.session import SHUFFLE_PARTITIONS_SETTING, session_settings, shuffle_partitions
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import PartitionedTable
 from punctua.sources.storage import Location
 
-# For jobs that keep state per row: a backlog then spills to disk instead of filling the heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# For jobs that pass flat records through Python. Spark's limit on rows keeps their batches small,
-# and checking a limit on bytes after every row would double the cost of the transfer.
-NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
-# For checkpoints on a mounted file system, where a plain rename is atomic and Hadoop already keeps
-# a checksum of each file. Spark's defaults there start several helper processes per file written.
-MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -63,29 +34,21 @@ class Schedule:
     def once(cls, checkpoint: str) -> "Schedule":
         return cls(checkpoint, None)
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str]
-    ) -> StreamingQuery:
-        """Start ``writer``, with ``defaults`` for the settings that the session leaves open.
-
-        A query copies the settings as it starts, so they apply to it alone.
-        """
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_sec is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_sec} seconds")
-        defaults = {SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark)), **defaults}
-        if Location(spark, self.checkpoint).qualified().startswith("file:"):
-            defaults = {**MOUNTED_CHECKPOINT, **defaults}
-        with session_settings(spark, left_open(spark, defaults)):
+        # A query copies the settings as it starts, so this applies to it alone.
+        with session_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark))}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def pinned(self, spark: SparkSession, name: str, value: int) -> int:
-        """``value`` on the stream's first start, and on every restart what it was then."""
-        folder = Location(spark, self.checkpoint) / name
-        if not folder.names():
-            (folder / value).touch()
-        return int(folder.names()[0])
+    def stream_id(self, spark: SparkSession) -> str:
+        """A name that this stream keeps over restarts and that no other checkpoint has."""
+        file = Location(spark, self.checkpoint) / "stream-id"
+        if not file.exists():
+            file.write_text(uuid.uuid4().hex)
+        return file.read_text()
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -110,41 +73,16 @@ def landed_records(
     return records.where("readable").drop("line", "readable")
 
 
-def with_watermark(
-    rows: DataFrame, name: str, watermark_sec: int = WATERMARK_SEC, seconds: str = "feed_timestamp"
-) -> DataFrame:
-    """Add the timestamp ``name``, watermarked ``watermark_sec`` behind the greatest ``seconds``.
-
-    Spark drops a row that is at the watermark, not only behind it, and the watermark starts at the
-    epoch. Stamping a row with the end of its second keeps one that is exactly ``watermark_sec``
-    old, or whose header time is the feed's default of 0.
-    """
-    stamped = rows.withColumn(name, event_time(seconds) + F.expr("INTERVAL 1 SECOND"))
-    return stamped.withWatermark(name, f"{watermark_sec + 1} seconds")
-
-
 def start_batches(
-    rows: DataFrame,
-    handle: Callable[[DataFrame], object],
-    schedule: Schedule,
-    defaults: Mapping[str, str] | None = None,
+    rows: DataFrame, handle: Callable[[DataFrame], object], schedule: Schedule
 ) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to ``handle``, which must be idempotent."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return schedule.start(rows.sparkSession, writer, defaults or {})
+    return schedule.start(rows.sparkSession, writer)
 
 
 def start_upserts(
-    rows: DataFrame,
-    table: PartitionedTable,
-    key: Sequence[str],
-    schedule: Schedule,
-    retracted: Column | None = None,
+    rows: DataFrame, table: PartitionedTable, key: Sequence[str], schedule: Schedule
 ) -> StreamingQuery:
     """Keep ``table`` current with a stream that emits the whole row of every key that changed."""
-    return start_batches(rows, lambda new: table.upsert(new, key, retracted), schedule, NARROW_ROWS)
-
-
-def start_appends(rows: DataFrame, table: PartitionedTable, schedule: Schedule) -> StreamingQuery:
-    """Append each row of a stream with per-row state to ``table`` exactly once."""
-    return schedule.start(rows.sparkSession, table.appender(rows), LARGE_STATE | NARROW_ROWS)
+    return start_batches(rows, lambda changed: table.upsert(changed, key), schedule)

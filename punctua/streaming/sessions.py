@@ -1,14 +1,13 @@
 """Each vehicle's spells of continuous reporting, visible while they are still open.
 
-Spark's session windows emit a session only after it has ended, so the sessions are kept as custom
-state instead. A report that arrives out of order can move a session's start or join two sessions;
+Spark's session windows emit a session only after it has ended, so the sessions are tracked as
+spans instead. A report that arrives out of order can move a session's start or join two sessions;
 the rows that this makes obsolete are retracted.
 """
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,9 +18,9 @@ from punctua.functions.ids import is_named
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
-from punctua.streaming.combining import combine_locally
-from punctua.streaming.keyed_state import start_tracking
+from punctua.streaming.memory import Watermark
 from punctua.streaming.runner import Schedule
+from punctua.streaming.spans import joined_spans, start_tracking
 
 SESSIONS = schemas.schema_of(
     vehicle_id=schemas.STRING,
@@ -36,14 +35,6 @@ MAX_GAP_SEC = 300
 
 SESSION_KEY = ["vehicle_id", "first_seen"]
 
-_JOINED = {
-    "vehicle_id": "first",
-    "first_seen": "min",
-    "last_seen": "max",
-    "n_reports": "sum",
-    "n_stopped": "sum",
-}
-
 
 @dataclass(frozen=True)
 class SessionTracker:
@@ -51,21 +42,24 @@ class SessionTracker:
 
     max_gap_sec: int
 
-    def results(self, spans: pd.DataFrame) -> pd.DataFrame:
-        spans = spans.sort_values(SESSION_KEY)
-        vehicle = spans["vehicle_id"]
-        reach = spans["last_seen"].groupby(vehicle).cummax() + self.max_gap_sec
-        starts = (vehicle != vehicle.shift()) | (spans["first_seen"] > reach.shift())
-        return spans.groupby(starts.cumsum()).agg(_JOINED)
+    def combined(self, spans: DataFrame) -> DataFrame:
+        totals = {"last_seen": F.max("last_seen"), **_totals()}
+        return spans.groupBy(*SESSION_KEY).agg(*(total.alias(n) for n, total in totals.items()))
+
+    def results(self, spans: DataFrame) -> DataFrame:
+        return joined_spans(spans, "vehicle_id", self.max_gap_sec, _totals())
+
+    def still_open(self, spans: DataFrame, watermark: Watermark) -> DataFrame:
+        return self.results(spans).where(watermark.admits(F.col("last_seen"), self.max_gap_sec))
+
 
-    def still_open(self, spans: pd.DataFrame, watermark: int) -> pd.DataFrame:
-        sessions = self.results(spans)
-        return sessions[sessions["last_seen"] + self.max_gap_sec >= watermark]
+def _totals() -> dict[str, Column]:
+    return {"n_reports": F.sum("n_reports"), "n_stopped": F.sum("n_stopped")}
 
 
 def sessions_table(spark: SparkSession, root: str) -> DayTable:
     """One row per session, under the day on which it began."""
-    return DayTable(spark, root, SESSIONS, service_date("first_seen"))
+    return DayTable(spark, root, SESSIONS, service_date("first_seen"), seconds="first_seen")
 
 
 def start_vehicle_sessions(
@@ -76,14 +70,13 @@ def start_vehicle_sessions(
     watermark_sec: int = WATERMARK_SEC,
 ) -> StreamingQuery:
     """Keep ``table`` current with all sessions. Reports behind the watermark are dropped."""
-    reports = vehicle_positions.where(is_named("vehicle_id")).select(
+    spans = vehicle_positions.where(is_named("vehicle_id")).select(
         "vehicle_id",
         F.col("feed_timestamp").alias("first_seen"),
+        F.col("feed_timestamp").alias("last_seen"),
         F.lit(1).cast("long").alias("n_reports"),
         F.col("current_status").eqNullSafe(STOPPED_AT).cast("long").alias("n_stopped"),
     )
-    moments = combine_locally(reports, SESSION_KEY, {"n_reports": "sum", "n_stopped": "sum"})
-    spans = moments.withColumn("last_seen", F.col("first_seen"))
     tracker = SessionTracker(max_gap_sec)
     return start_tracking(spans, tracker, table, SESSION_KEY, schedule, watermark_sec)
 

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctua import schemas
+from punctua.defaults import WATERMARK_SEC
 from punctua.functions.clock import service_date, window_floor
 from punctua.functions.delays import is_late, predicted_delay
 from punctua.functions.ids import is_named
 from punctua.operators.cleaning import FIX_ORDER, located_positions
+from punctua.operators.joins import tiled_join
 from punctua.operators.ordered import first_per_key
 from punctua.sources.partitioned_table import BucketTable, DayTable
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import scratch_folder
-from punctua.streaming.combining import drop_local_copies
-from punctua.streaming.runner import Schedule, start_appends, start_batches, with_watermark
+from punctua.sources.workspace import cached, scratch_folder
+from punctua.streaming.memory import MicroBatch, Watermark, start_remembering
+from punctua.streaming.runner import Schedule, start_batches
 
 LATEST = schemas.schema_of(
     vehicle_id=schemas.STRING,
@@ -38,6 +40,8 @@ SIGHTINGS = schemas.schema_of(
 )
 LOOKBACK_SEC = 60
 
+_POINT = ("latitude", "longitude")
+
 
 def latest_table(spark: SparkSession, root: str, buckets: int = LATEST_BUCKETS) -> BucketTable:
     """One row per vehicle. The number of buckets must not change once the table has rows."""
@@ -68,33 +72,54 @@ def start_late_sightings(
     table: DayTable,
     schedule: Schedule,
     lookback_sec: int = LOOKBACK_SEC,
+    watermark_sec: int = WATERMARK_SEC,
 ) -> StreamingQuery:
     """Join each warning that a trip is late to its vehicle's positions of the moments before.
 
-    The join key includes a slot of time. Without it every warning would be compared with all stored
-    positions of its vehicle, and one busy vehicle would occupy one task. The range condition on the
-    two watermarked columns lets Spark free the state of both sides.
+    The slower feed sets the watermark. Warnings and positions are remembered for as long as a row
+    that is not late could repeat or match them, and a pair is appended when its later half arrives.
     """
     late = trip_updates.where(is_named("vehicle_id", "trip_id") & is_late(predicted_delay()))
-    slot = window_floor("feed_timestamp", lookback_sec)
-    warnings = _distinct(late, ["vehicle_id", "trip_id"], "warned").withColumn(
-        "slot", F.explode(F.array(slot - lookback_sec, slot))
+    events = late.select("vehicle_id", "feed_timestamp", "trip_id").unionByName(
+        located_positions(vehicle_positions).select("vehicle_id", "feed_timestamp", *_POINT),
+        allowMissingColumns=True,
     )
-    located = located_positions(vehicle_positions)
-    positions = (
-        _distinct(located, ["vehicle_id", "latitude", "longitude"], "seen")
-        .withColumn("slot", slot)
-        .withColumnRenamed("feed_timestamp", "position_timestamp")
+    time, is_warning = F.col("feed_timestamp"), F.isnotnull("trip_id")
+    feed_times = F.when(is_warning, time), F.when(~is_warning, time)
+
+    def match(batch: MicroBatch) -> None:
+        known = batch.remembered
+        in_time = batch.rows.where(Watermark.of(known, watermark_sec, *feed_times).admits(time))
+        distinct = (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(in_time.withColumn("is_new", F.lit(True)))
+            .groupBy(*known.columns)
+            .agg(F.min("is_new").alias("is_new"))
+        )
+        with cached(distinct) as current:
+            watermark = Watermark.of(current, watermark_sec, *feed_times)
+            warnings, positions = current.where(is_warning), current.where(~is_warning)
+            table.append(_new_sightings(warnings, positions, lookback_sec), batch.name)
+            batch.remember(current.where(watermark.admits(time, lookback_sec)))
+
+    return start_remembering(events, events.schema, match, schedule)
+
+
+def _new_sightings(warnings: DataFrame, positions: DataFrame, lookback_sec: int) -> DataFrame:
+    """The matching pairs with a half that ``is_new``.
+
+    The join key includes a stretch of time, so a warning does not meet all positions of its vehicle,
+    and a vehicle with very many positions in one stretch is shared by several tasks.
+    """
+    stretch = window_floor("feed_timestamp", lookback_sec)
+    searches = warnings.drop(*_POINT).withColumn(
+        "stretch", F.explode(F.array(stretch - lookback_sec, stretch))
     )
-    recent = F.expr(f"seen >= warned - INTERVAL {lookback_sec} SECONDS AND seen <= warned")
-    sightings = warnings.join(positions, ["vehicle_id", "slot"]).where(recent)
-    return start_appends(sightings, table, schedule)
-
-
-def _distinct(rows: DataFrame, columns: list[str], time: str) -> DataFrame:
-    """The distinct values of ``columns`` per snapshot, with the watermarked column ``time``."""
-    columns = ["feed_timestamp", *columns]
-    return with_watermark(drop_local_copies(rows.select(*columns), columns), time).dropDuplicates()
+    places = positions.drop("trip_id").withColumn("stretch", stretch)
+    places = places.withColumnsRenamed({"feed_timestamp": "position_timestamp", "is_new": "is_fresh"})
+    age = F.col("feed_timestamp") - F.col("position_timestamp")
+    pairs = tiled_join(places, searches, ["vehicle_id", "stretch"])
+    return pairs.where(age.between(0, lookback_sec) & (F.col("is_new") | F.col("is_fresh")))
 
 
 def run_stream_vehicle_latest(spark: SparkSession, recording_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from punctua.definitions import sql_definition
 from punctua.plans import compaction, landing, rejects, revisions, silver, warehouse
 from punctua.plans.gold import rebuild_days
-from punctua.plans.layers import Layers
+from punctua.plans.layers import Layers, silver_table
 from punctua.session import session_settings
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
@@ -31,6 +32,7 @@ from tests.support.rows import (
     prediction,
     predictions,
     read_rows,
+    write_recording,
 )
 
 BOTH_DAYS = [DAY, NEXT_DAY]
@@ -76,6 +78,52 @@ def test_a_day_that_lost_its_rows_is_cleared_all_the_way(spark, layers, serving)
     ]
 
 
+def test_a_rerun_without_dates_empties_a_day_that_has_no_survivors(spark, layers, tmp_path):
+    unusable = predictions(spark, prediction(T0, None))
+    rebuild_days(unusable, layers.silver, layers.gold)
+    for table in (layers.silver, layers.gold):
+        assert tuples(table.read(), "service_date") == [(NEXT_DAY,)]
+
+    def files(row):
+        return frame(spark, "landing_files", [landing_file(json_line(row))])
+
+    reruns = [
+        (silver.build_silver, silver_table, files(prediction()), files(prediction(T0, None))),
+        (revisions.build_history, revisions.history_table, predictions(spark, prediction()), unusable),
+        (
+            silver.build_positions,
+            silver.positions_table,
+            positions(spark, position()),
+            positions(spark, position(latitude=None)),
+        ),
+    ]
+    for build, make_table, first, second in reruns:
+        table = make_table(spark, str(tmp_path / build.__name__))
+        build(first, table)
+        assert table.read().count() == 1
+        build(second, table)
+        assert table.read().isEmpty()
+
+
+def test_every_request_is_loaded_in_its_turn(spark, tmp_path, monkeypatch):
+    requests = [
+        {"request_id": 3 - n, "run_date": DAY, "requested_at": instant(T0 + 100 * n + 5)}
+        for n in range(3)
+    ]
+    rows = [prediction(T0 + 100 * n) for n in range(4)]
+    recording = write_recording(tmp_path, trip_updates=rows, run_requests=requests)
+    served, replace = [], ServingTable.replace
+
+    def replace_and_look(serving, *args):
+        replace(serving, *args)
+        served.append(tuples(serving.read([DAY]), "n_predictions"))
+
+    monkeypatch.setattr(ServingTable, "replace", replace_and_look)
+    loaded = warehouse.run_warehouse_partition_load(spark, recording)
+    assert served == [[(1,)], [(2,)], [(3,)]]
+    assert tuples(loaded, "request_id", "n_predictions") == [(1, 3)]
+
+
 def test_a_day_without_gold_files_fails_before_anything_is_loaded(layers, serving):
     with pytest.raises(FileNotFoundError, match="2026-01-20"):
         warehouse.load_days(layers.gold, layers.staging, serving, [DAY, DAY.replace(day=20)])
@@ -119,15 +167,18 @@ def test_stage_export_accounts_for_every_gold_row(spark, recording):
 
 def test_the_manifest_lists_the_staged_files_in_name_order(spark, layers):
     rows = (prediction(trip_id=name, route_id=name) for name in "ABCDE")
-    rebuild_days(predictions(spark, *rows), layers.silver, layers.gold, [DAY])
+    landed = predictions(spark, *rows)
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         for _ in range(2):
+            rebuild_days(landed, layers.silver, layers.gold, [DAY])
             warehouse.stage_days(layers.gold, layers.staging, [DAY])
     manifest = pq.read_table(layers.staging.manifest.data_files(DAY))
     listed = [path.removeprefix("file:") for path in manifest["file_path"].to_pylist()]
     assert len(listed) == 3
     assert listed == layers.staging.gold.data_files(DAY)
     assert all(f"/gold/route_daily_metrics/date={DAY}/" in path for path in listed)
+    for copy, original in zip(listed, layers.gold.data_files(DAY), strict=True):
+        assert Path(copy).read_bytes() == Path(original).read_bytes()
 
 
 def test_unreadable_lines_are_quarantined_with_their_text(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import multiprocessing
 import random
+import re
 from concurrent.futures import ProcessPoolExecutor
 from datetime import date
 
@@ -46,6 +47,9 @@ TRACED_JOBS = [
     "nearby_stop_pairs",
     "final_delay_model",
     "stream_silver_append",
+    "stream_vehicle_sessions",
+    "stream_late_trip_alerts",
+    "stream_late_vehicle_positions",
 ]
 
 
@@ -94,6 +98,11 @@ def test_no_job_joins_every_row_with_every_other(trace):
     assert not [text for text in trace.plans if "Cartesian" in text or "NestedLoop" in text]
 
 
+def test_silver_is_written_after_one_shuffle(trace):
+    plans = [text for text in trace.plans if re.search(r"Arguments: \S+/silver/trip_updates,", text)]
+    assert plans[0].count(") Exchange") == 1
+
+
 def test_the_live_windows_read_four_columns_and_shuffle_once(spark, small_recording, plan):
     text = plan(route_window_delay(Recording(spark, small_recording).trip_updates()))
     assert "trip_id" not in text and "stop_id" not in text and "landed_at" not in text

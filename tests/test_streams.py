@@ -7,10 +7,12 @@ import pytest
 
 from punctua.definitions import sql_definition
 from punctua.operators.cleaning import PREDICTION_ORDER
-from punctua.plans.layers import Layers
+from punctua.plans.gold import rebuild_days
+from punctua.plans.layers import Layers, silver_table
 from punctua.session import session_settings
 from punctua.sources.landing_folder import LandingFolder
 from punctua.streaming import alerts, incremental, live_delay, sessions, vehicles
+from punctua.streaming.memory import MicroBatch
 from punctua.streaming.runner import Schedule, landed_records
 from tests.support.compare import assert_same_rows, query, tuples
 from tests.support.rows import (
@@ -23,6 +25,7 @@ from tests.support.rows import (
     land,
     position,
     prediction,
+    predictions,
     read_rows,
     write_recording,
 )
@@ -53,8 +56,13 @@ class Rig:
         return self.spark.read.format("statestore").load(str(self.checkpoint))
 
     def remembered(self, key):
-        """The values of ``key`` that a job with sharded state still keeps anything for."""
-        return tuples(self.state().selectExpr(f"explode(value.groupState.{key})").distinct())
+        return remembered(self.spark, self.checkpoint, key)
+
+
+def remembered(spark, checkpoint, key):
+    """The values of ``key`` that a job with a memory still keeps anything for."""
+    last_batch = max(int(path.name) for path in checkpoint.glob("commits/[0-9]*"))
+    return tuples(spark.read.parquet(f"{checkpoint}/memory/{last_batch % 2}").select(key).distinct())
 
 
 @pytest.fixture
@@ -137,7 +145,54 @@ def test_silver_append_remembers_keys_only_within_the_watermark(spark, tmp_path)
     job.deliver(prediction(0, 1), prediction(T0, 2))
     job.deliver(prediction(T0, 99), prediction(T0 - 120, 3), prediction(T0 + 1000, 4))
     assert tuples(job.deliver(prediction(T0, 98)), "delay_sec") == [(1,), (2,), (3,), (4,)]
-    assert job.state().count() == 1
+    assert job.remembered("feed_timestamp") == [(T0 + 1000,)]
+
+
+def test_streamed_and_nightly_silver_share_one_table(spark, tmp_path):
+    layers = Layers.in_scratch(spark)
+    job = Rig(spark, tmp_path, incremental.start_silver_append, "trip_updates", layers.silver)
+    job.deliver(prediction(T0, 1))
+    nightly = predictions(spark, prediction(T0, 2), prediction(MIDNIGHT, 3))
+    rebuild_days(nightly, layers.silver, layers.gold)
+    assert tuples(job.deliver(prediction(MIDNIGHT + 1, 4)), "delay_sec") == [(2,), (3,), (4,)]
+    assert tuples(layers.silver.read([DAY, NEXT_DAY])) == tuples(layers.silver.read())
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "counted"),
+    [
+        (incremental.start_silver_append, silver_table, "count(*)"),
+        (alerts.start_late_trip_alerts, alerts.alerts_table, "sum(n_readings)"),
+    ],
+)
+def test_a_batch_that_fails_after_remembering_counts_once(rig, monkeypatch, start, table, counted):
+    job = rig(start, "trip_updates", table)
+    job.deliver(prediction(T0, 400))
+    remember = MicroBatch.remember
+
+    def remember_then_fail(*args):
+        remember(*args)
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(MicroBatch, "remember", remember_then_fail)
+        job.deliver(prediction(T0 + 200, 400))
+    assert tuples(job.deliver().selectExpr(counted)) == [(2,)]
+
+
+def test_a_batch_rewrites_only_its_slots_of_the_live_table_and_of_silver(spark, rig, tmp_path):
+    live = rig(live_delay.start_live_delay, "trip_updates", live_delay.live_table)
+    layers = Layers.in_scratch(spark)
+    (tmp_path / "gold").mkdir()
+    start = incremental.start_daily_metrics
+    gold = Rig(spark, tmp_path / "gold", start, "trip_updates", layers.silver, layers.gold)
+    for job in (live, gold):
+        job.deliver(prediction(T0), prediction(T0 + 3600))
+        earlier, current = job.tables[0].data_files(DAY)
+        job.deliver(prediction(T0 + 3900))
+        kept, rewritten = job.tables[0].data_files(DAY)
+        assert kept == earlier and rewritten != current
+        assert job.tables[0].read().count() == 3
 
 
 def test_streamed_gold_equals_nightly_gold(spark, recording):
@@ -239,11 +294,11 @@ def test_warnings_meet_positions_from_other_runs_exactly_once(spark, tmp_path):
         places.add(*(position(T0 + at) for at in seen))
         job = vehicles.start_late_sightings(trips.stream(), places.stream(), table, schedule)
         job.awaitTermination()
-        return job
 
     deliver([0], [-61, -60])
     deliver([0, 50], [-60, 0, 1])
-    last = deliver([9000], [9500])
+    deliver([9000], [9500])
     pairs = tuples(table.read(), "feed_timestamp", "position_timestamp")
     assert [(a - T0, b - T0) for a, b in pairs] == [(0, -60), (0, 0), (50, 0), (50, 1)]
-    assert all(operator.numRowsRemoved > 0 for operator in last.lastProgress.stateOperators)
+    times = remembered(spark, tmp_path / "checkpoint", "feed_timestamp")
+    assert times == [(T0 + 9000,), (T0 + 9500,)]

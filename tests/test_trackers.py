@@ -1,52 +1,61 @@
 """What a tracker forgets never matters to the rows that can still come."""
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from punctua.functions.clock import DAY_SEC
 from punctua.streaming.alerts import AlertTracker
+from punctua.streaming.memory import Watermark
 from punctua.streaming.sessions import SessionTracker
+from tests.support.compare import tuples
 
 GAP_SEC = 3
-
-reports = st.lists(
-    st.tuples(st.sampled_from("ab"), st.integers(0, 20), st.sampled_from([0, 300, 301, 500])),
-    min_size=1,
-    max_size=25,
-)
-watermarks = st.integers(0, 25)
-quick = settings(deadline=None, database=None, derandomize=True)
-
-
-def spans_of(rows):
-    spans = pd.DataFrame(rows, columns=["key", "first_seen", "value"])
-    return spans.assign(last_seen=spans["first_seen"])
-
-
-def rows_of(frame):
-    return set(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+WATERMARKS = [DAY_SEC - 4, DAY_SEC + 5]
+
+
+@pytest.fixture(scope="module")
+def spans(spark):
+    """A thousand keys, each with a few random reports around the turn of a day."""
+    rng = random.Random(3)
+    reports = [
+        {
+            "key": str(key),
+            "first_seen": DAY_SEC + rng.randint(-10, 10),
+            "value": rng.choice([0, 300, 301, 500]),
+            "is_prompt": rng.random() < 0.5,
+        }
+        for key in range(1000)
+        for _ in range(rng.randint(1, 15))
+    ]
+    rows = spark.createDataFrame(pa.Table.from_pylist(reports))
+    return rows.withColumns({"last_seen": F.col("first_seen"), "n": F.lit(1)})
 
 
 def assert_forgetting_is_harmless(tracker, spans, watermark):
     """All rows behind the watermark come first, and some of the others; then the rest follow."""
-    early = (spans["first_seen"] < watermark) | (spans.index % 2 == 0)
-    state = tracker.still_open(spans[early], watermark)
-    assert (state["last_seen"] + GAP_SEC >= watermark).all()
 
-    closed = rows_of(tracker.results(spans[early])) - rows_of(tracker.results(state))
-    resumed = tracker.results(pd.concat([state, spans[~early]], ignore_index=True))
-    assert closed | rows_of(resumed) == rows_of(tracker.results(spans))
+    def results(rows):
+        return set(tuples(tracker.results(tracker.combined(rows))))
+
+    is_early = (F.col("first_seen") < watermark) | F.col("is_prompt")
+    early, rest = spans.where(is_early), spans.where(~is_early).drop("is_prompt")
+    memory = tracker.still_open(tracker.combined(early), Watermark(watermark)).checkpoint()
+    assert memory.where(F.col("last_seen") + GAP_SEC < watermark).isEmpty()
+
+    closed = results(early) - results(memory)
+    assert closed | results(memory.unionByName(rest)) == results(spans)
 
 
-@quick
-@given(reports, watermarks)
-def test_alerts_resume_from_their_state(rows, watermark):
-    spans = spans_of(rows).rename(columns={"key": "trip_id", "value": "peak_delay_sec"})
-    assert_forgetting_is_harmless(AlertTracker(GAP_SEC), spans.assign(n_readings=1), watermark)
+@pytest.mark.parametrize("watermark", WATERMARKS)
+def test_alerts_resume_from_their_memory(spans, watermark):
+    named = spans.withColumnsRenamed({"key": "trip_id", "value": "peak_delay_sec", "n": "n_readings"})
+    assert_forgetting_is_harmless(AlertTracker(GAP_SEC), named, watermark)
 
 
-@quick
-@given(reports, watermarks)
-def test_sessions_resume_from_their_state(rows, watermark):
-    spans = spans_of(rows).rename(columns={"key": "vehicle_id", "value": "n_stopped"})
-    assert_forgetting_is_harmless(SessionTracker(GAP_SEC), spans.assign(n_reports=1), watermark)
+@pytest.mark.parametrize("watermark", WATERMARKS)
+def test_sessions_resume_from_their_memory(spans, watermark):
+    named = spans.withColumnsRenamed({"key": "vehicle_id", "value": "n_stopped", "n": "n_reports"})
+    assert_forgetting_is_harmless(SessionTracker(GAP_SEC), named, watermark)
