@@ -85,8 +85,12 @@ def daily(spark: SparkSession, args: Namespace) -> int:
     _await_markers(spark, args)
     folders, files = _folders(spark, args), _files(spark, args)
     layers = Layers.at(spark, args.silver, args.gold, args.staging)
-    outcomes = process_requests(requests, folders, files, layers, _serving(spark, args), args.wait)
-    return int(any(outcome.status != "ok" for outcome in _print(outcomes.drop("request_id"))))
+    run = process_requests(requests, folders, files, layers, _serving(spark, args), args.wait)
+    if all(outcome.status == "ok" for outcome in _print(run.outcomes().drop("request_id"))):
+        return 0
+    for problem in run.failures().orderBy("run_date", "problem_no").toLocalIterator():
+        print(f"{problem.run_date} {problem.failed_step}: {problem.message}", file=sys.stderr)
+    return 1
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

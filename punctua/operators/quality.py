@@ -13,6 +13,7 @@ NOT_NULL_COLUMNS = ("route_id", "avg_delay_sec", "n_predictions", "service_date"
 EMPTY_PROBLEM = "loaded table has 0 rows for this date"
 MISMATCH_PROBLEM = "row count mismatch: loaded %d, gold has %d"
 NULLS_PROBLEM = "%d null values in %s"
+PROBLEM_SEPARATOR = "; "
 
 
 def null_profile(rows: DataFrame, days: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,7 +42,7 @@ def load_verdicts(
         F.when(count > 0, F.format_string(NULLS_PROBLEM, count, F.lit(name)))
         for name, count in nulls.items()
     ]
-    problems = F.concat_ws("; ", size_problem, *null_problems)
+    problems = F.concat_ws(PROBLEM_SEPARATOR, size_problem, *null_problems)
     return (
         null_profile(loaded, days, required)
         .join(expected, "service_date", "left")

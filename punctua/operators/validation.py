@@ -18,19 +18,24 @@ REQUIRED_KEYS = ("feed_timestamp", "trip_id", "route_id", "stop_id")
 DEFAULT_MIN_FILES = 1
 DEFAULT_MIN_ROWS = 1
 
+NO_MARKER_PROBLEM = "missing _SUCCESS marker"
 
-def inspect_files(files: DataFrame) -> DataFrame:
+
+def inspect_files(files: DataFrame, parse: bool = False) -> DataFrame:
     """Per trip-update file: ``n_rows``, its object lines, and ``findings``, its bad lines in order.
 
-    Lines are judged inside their file's row, so nothing is shuffled.
+    With ``parse`` there are also the ``records`` of its good lines, so that a job which goes on to
+    use them need not read the text again. Lines are judged inside their file's row, so nothing is
+    shuffled.
     """
-    verdicts = F.transform(json_lines.split_lines(F.col("content")), _judge_line)
+    lines = json_lines.split_lines(F.col("content"))
+    verdicts = F.transform(lines, lambda line, index: _judge_line(line, index, parse))
     objects = F.filter("verdicts", lambda verdict: verdict["rule"].isin("good", "missing_keys"))
     findings = F.filter("verdicts", lambda verdict: ~verdict["rule"].isin("good", "blank"))
+    records = [F.array_compact("verdicts.record").alias("records")] if parse else []
     judged = files.where(is_feed_file(TRIP_UPDATES_FEED)).withColumn("verdicts", verdicts)
-    return judged.select(
-        "folder_date", "file_name", F.size(objects).alias("n_rows"), findings.alias("findings")
-    )
+    measures = F.size(objects).alias("n_rows"), findings.alias("findings")
+    return judged.select("folder_date", "file_name", *measures, *records)
 
 
 def assess_requests(requests: DataFrame, folders: DataFrame, inspected: DataFrame) -> DataFrame:
@@ -93,22 +98,45 @@ def list_problems(assessed: DataFrame, inspected: DataFrame) -> DataFrame:
     return problems.select("request_id", "run_date", "problem_no", *details)
 
 
-def _judge_line(line: Column, index: Column) -> Column:
-    def verdict(rule: str, missing_keys: Column | None = None) -> Column:
+def problem_message() -> Column:
+    """A row of ``list_problems``, joined to its request, in words that an operator can act on."""
+    line = F.format_string("%s:%d", "file_name", "line_no")
+    keys = F.replace("missing_keys", F.lit(","), F.lit("', '"))
+    least_files = F.coalesce("min_files", F.lit(DEFAULT_MIN_FILES))
+    least_rows = F.coalesce("min_rows", F.lit(DEFAULT_MIN_ROWS))
+    wordings = {
+        "no_folder": ("no landing folder",),
+        "no_marker": (NO_MARKER_PROBLEM,),
+        "too_few_files": ("expected at least %d trip_updates files, found %d", least_files, "n_found"),
+        "invalid_json": ("%s is not valid JSON", line),
+        "not_object": ("%s is not a JSON object", line),
+        "missing_keys": ("%s missing keys ['%s']", line, keys),
+        "too_few_rows": ("expected at least %d rows, found %d", least_rows, "n_found"),
+    }
+    return F.coalesce(
+        *(F.when(F.col("rule") == rule, F.format_string(*said)) for rule, said in wordings.items())
+    )
+
+
+def _judge_line(line: Column, index: Column, parse: bool) -> Column:
+    schema = schemas.TRIP_UPDATE
+
+    def verdict(rule: str, record: Column | None = None, lacks: Column | None = None) -> Column:
         return F.struct(
             (index.cast("long") + 1).alias("line_no"),
             F.lit(rule).alias("rule"),
-            F.lit(missing_keys).cast("string").alias("missing_keys"),
+            F.lit(lacks).cast("string").alias("missing_keys"),
+            *([F.lit(record).cast(schema).alias("record")] if parse else []),
         )
 
     absent = json_lines.absent_keys(line, REQUIRED_KEYS)
     return (
-        F.when(json_lines.is_plain_record(line, schemas.TRIP_UPDATE), verdict("good"))
+        F.when(json_lines.is_plain_record(line, schema), verdict("good", F.from_json(line, schema)))
         .when(json_lines.is_blank(line), verdict("blank"))
         .when(~json_lines.is_json_value(line), verdict("invalid_json"))
         .when(~json_lines.starts_object(line), verdict("not_object"))
-        .when(F.size(absent) > 0, verdict("missing_keys", F.array_join(absent, ",")))
-        .otherwise(verdict("good"))
+        .when(F.size(absent) > 0, verdict("missing_keys", lacks=F.array_join(absent, ",")))
+        .otherwise(verdict("good", json_lines.parse_object(line, schema)))
     )
 
 

@@ -1,21 +1,91 @@
 """The daily job: ready, validate, silver, gold, load and check, stopping at the first failure."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.operators.days import distinct_days
-from punctua.operators.validation import assess_requests, inspect_files
+from punctua.operators.quality import PROBLEM_SEPARATOR
+from punctua.operators.validation import (
+    NO_MARKER_PROBLEM,
+    assess_requests,
+    inspect_files,
+    list_problems,
+    problem_message,
+)
 from punctua.plans.gold import build_gold
 from punctua.plans.layers import Layers
-from punctua.plans.silver import build_silver
+from punctua.plans.silver import build_silver_from_records
 from punctua.plans.warehouse import check_days, load_days
 from punctua.sources.recording import Recording
 from punctua.sources.serving_table import ServingTable, temporary_serving_table
-from punctua.sources.workspace import checkpointed, scratch_folder
+from punctua.sources.workspace import checkpointed, materialized, scratch_folder
 
 # How long after its start a run waits for the day's marker.
 MARKER_WAIT_SEC = 6 * 3600
 
+# The steps that can refuse a day, in the order in which they run.
+WAIT_STEP = "wait_for_day_complete"
+VALIDATE_STEP = "validate_landing_data"
+CHECK_STEP = "post_load_quality_check"
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """What the steps of the daily job found while they carried out some requests."""
+
+    inspected_files: DataFrame
+    requests: DataFrame
+    gold: DataFrame
+    verdicts: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """Each request's ``status``, with the figures of what it loaded.
+
+        ``not_ready`` and ``invalid`` have written nothing; the others are ``check_failed`` and ``ok``.
+        """
+        totals = self.gold.groupBy("service_date").agg(
+            F.sum("n_predictions").alias("n_silver_rows"),
+            F.sum("n_trips").alias("n_trips"),
+            F.max("max_delay_sec").alias("max_delay_sec"),
+            F.max("avg_delay_sec").alias("worst_avg_delay_sec"),
+        )
+        days = self.verdicts.join(totals, "service_date", "left")
+        days = days.fillna(0, ["n_silver_rows", "n_trips"])
+        status = (
+            F.when(~F.col("is_ready"), "not_ready")
+            .when(F.col("n_problems") > 0, "invalid")
+            .when(~F.col("passed"), "check_failed")
+            .otherwise("ok")
+        )
+        return self.requests.join(days, "service_date", "left").select(
+            "request_id",
+            "run_date",
+            status.alias("status"),
+            F.when(F.col("is_ready"), F.col("n_problems")).alias("n_problems"),
+            "n_silver_rows",
+            F.col("loaded_rows").alias("n_loaded_rows"),
+            "n_trips",
+            "max_delay_sec",
+            "worst_avg_delay_sec",
+        )
+
+    def failures(self) -> DataFrame:
+        """For each failed request, the ``failed_step`` and every problem that this step found."""
+        ready = self.requests.where("is_ready")
+        thresholds = ready.select("request_id", "min_files", "min_rows")
+        invalid = list_problems(ready, self.inspected_files).join(thresholds, "request_id")
+        unsound = self.requests.join(self.verdicts.where(~F.col("passed")), "service_date").select(
+            "*", F.posexplode(F.split("problems", PROBLEM_SEPARATOR)).alias("index", "problem")
+        )
+        unready = self.requests.where(~F.col("is_ready"))
+        return (
+            _failed(unready, WAIT_STEP, F.lit(1), F.lit(NO_MARKER_PROBLEM))
+            .union(_failed(invalid, VALIDATE_STEP, F.col("problem_no"), problem_message()))
+            .union(_failed(unsound, CHECK_STEP, F.col("index") + 1, F.col("problem")))
+        )
+
 
 def process_requests(
     requests: DataFrame,
@@ -24,73 +94,40 @@ def process_requests(
     layers: Layers,
     serving: ServingTable,
     wait_sec: int = MARKER_WAIT_SEC,
-) -> DataFrame:
-    """Carry out run requests and return each one's ``status`` with the figures of what it loaded.
+) -> DailyRun:
+    """Carry out run requests. A day that fails a step does not hold up the others.
 
-    The status is ``not_ready`` or ``invalid``, which write nothing, or ``check_failed`` or ``ok``.
     Days that pass the gates go through each step together, so a backfill of many days costs as few
-    Spark jobs as one day. Every step replaces whole days, so a stopped run is simply run again.
+    Spark jobs as one day. The landing text is read once, to judge and parse it at the same time.
+    Every step replaces whole days, so a stopped run is simply run again.
     """
-    admitted = _admit(requests, folders, files, wait_sec)
+    requested = files.where(F.col("folder_date").isin(distinct_days(requests, "run_date")))
+    inspected = materialized(inspect_files(requested, parse=True))
+    admitted = _admit(assess_requests(requests, folders, inspected), wait_sec)
     days = distinct_days(admitted)
-    build_silver(files, layers.silver, days)
+
+    records = inspected.select("folder_date", F.inline("records"))
+    build_silver_from_records(records, layers.silver, days)
     build_gold(layers.silver, layers.gold, days)
     load_days(layers.gold, layers.staging, serving, days)
+    verdicts = check_days(layers.gold, serving, days)
+    return DailyRun(inspected.drop("records"), admitted, layers.gold.read(days), verdicts)
 
-    cleaned = layers.silver.read(days).groupBy("service_date").agg(F.count("*").alias("n_cleaned"))
-    loaded = (
-        serving.read(days)
-        .groupBy("service_date")
-        .agg(
-            F.sum("n_trips").alias("n_trips"),
-            F.max("max_delay_sec").alias("max_delay_sec"),
-            F.max("avg_delay_sec").alias("worst_avg_delay_sec"),
-        )
-    )
-    outcomes = (
-        check_days(layers.gold, serving, days)
-        .join(cleaned, "service_date", "left")
-        .join(loaded, "service_date", "left")
-        .fillna(0, ["n_cleaned", "n_trips"])
-    )
-    status = (
-        F.when(F.isnull("n_problems"), "not_ready")
-        .when(F.col("n_problems") > 0, "invalid")
-        .when(~F.col("passed"), "check_failed")
-        .otherwise("ok")
-    )
-    report = admitted.join(outcomes, "service_date", "left").select(
-        "request_id",
-        "run_date",
-        status.alias("status"),
-        "n_problems",
-        F.col("n_cleaned").alias("n_silver_rows"),
-        F.col("loaded_rows").alias("n_loaded_rows"),
-        "n_trips",
-        "max_delay_sec",
-        "worst_avg_delay_sec",
-    )
-    # The check is a step of the run: it must see the tables now, not whenever it is next read.
-    return checkpointed(report)
-
-
-def _admit(requests: DataFrame, folders: DataFrame, files: DataFrame, wait_sec: int) -> DataFrame:
-    """Per request: ``n_problems`` if its day was ready in time, ``service_date`` if it is valid."""
-    requested = files.where(F.col("folder_date").isin(distinct_days(requests, "run_date")))
-    ready = F.unix_micros("marked_at") - F.unix_micros("requested_at") <= wait_sec * 1_000_000
-    n_problems = F.when(ready, F.col("n_problems"))
-    return checkpointed(
-        assess_requests(requests, folders, inspect_files(requested)).select(
-            "request_id",
-            "run_date",
-            n_problems.alias("n_problems"),
-            F.when(n_problems == 0, F.col("run_date")).alias("service_date"),
-        )
-    )
 
+def _admit(assessed: DataFrame, wait_sec: int) -> DataFrame:
+    """Add ``is_ready``, if the day was marked in time, and ``service_date``, if it is valid too."""
+    waited = F.unix_micros("marked_at") - F.unix_micros("requested_at")
+    is_ready = F.coalesce(waited <= wait_sec * 1_000_000, F.lit(False))
+    day = F.when(is_ready & (F.col("n_problems") == 0), F.col("run_date"))
+    return checkpointed(assessed.withColumns({"is_ready": is_ready, "service_date": day}))
 
-def run_daily_batch_run(spark: SparkSession, recording_dir: str) -> DataFrame:
-    """Run the daily job, from landing files to serving table, for every logged request."""
+
+def _failed(problems: DataFrame, step: str, number: Column, message: Column) -> DataFrame:
+    described = {"failed_step": F.lit(step), "problem_no": number.cast("long"), "message": message}
+    return problems.withColumns(described).select("request_id", "run_date", *described)
+
+
+def _run_logged_requests(spark: SparkSession, recording_dir: str) -> DailyRun:
     recording = Recording(spark, recording_dir)
     with temporary_serving_table(spark, scratch_folder(spark, "serving")) as serving:
         return process_requests(
@@ -100,3 +137,13 @@ def run_daily_batch_run(spark: SparkSession, recording_dir: str) -> DataFrame:
             Layers.in_scratch(spark),
             serving,
         )
+
+
+def run_daily_batch_run(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Run the daily job, from landing files to serving table, for every logged request."""
+    return _run_logged_requests(spark, recording_dir).outcomes()
+
+
+def run_daily_run_failure_report(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Run the daily job for every logged request, and say why each one that failed did so."""
+    return _run_logged_requests(spark, recording_dir).failures()
