@@ -36,7 +36,6 @@ def trip_runs(halts: DataFrame, max_run_sec: int = MAX_RUN_SEC) -> DataFrame:
     """One row per two consecutive halts of a trip, timed from leaving one to reaching the next."""
     along_trip = Window.partitionBy(*TRIP_KEY).orderBy("arrived", "stop_id")
     return halts.select(
-        "trip_id",
         F.col("stop_id").alias("from_stop_id"),
         F.lead("stop_id").over(along_trip).alias("to_stop_id"),
         (F.lead("arrived").over(along_trip) - F.col("left")).alias("run_sec"),
@@ -44,13 +43,8 @@ def trip_runs(halts: DataFrame, max_run_sec: int = MAX_RUN_SEC) -> DataFrame:
 
 
 def segment_times(runs: DataFrame) -> DataFrame:
-    """Per ordered pair of stops: its runs' count, mean, exact median and 90th percentile.
-
-    ``line`` is the least hash of the trips that make the run; a line's segments tend to share it.
-    """
-    histogram = runs.groupBy(*SEGMENT_KEY, "run_sec").agg(
-        F.count("*").alias("n"), F.min(F.xxhash64("trip_id")).alias("line")
-    )
+    """Per ordered pair of stops: its runs' count, mean, exact median and 90th percentile."""
+    histogram = runs.groupBy(*SEGMENT_KEY, "run_sec").agg(F.count("*").alias("n"))
     return (
         with_positions(histogram, SEGMENT_KEY, "run_sec")
         .groupBy(*SEGMENT_KEY)
@@ -59,7 +53,6 @@ def segment_times(runs: DataFrame) -> DataFrame:
             (F.sum(F.col("run_sec") * F.col("n")) / F.sum("n")).alias("avg_run_sec"),
             percentile("run_sec", 50).alias("median_run_sec"),
             percentile("run_sec", 90).alias("p90_run_sec"),
-            F.min("line").alias("line"),
         )
     )
 

@@ -1,12 +1,16 @@
 """Weighted PageRank as repeated joins and aggregations."""
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctua.sources.workspace import materialized
+from punctua.session import shuffle_partitions
+from punctua.sources.workspace import cached, materialized
 
 DAMPING = 0.85
 ITERATIONS = 20
+ITERATIONS_PER_PASS = 4
 
 
 def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -21,20 +25,32 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     )
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A link to itself that carries nothing keeps a node that nobody links to in every iteration.
-    flows = materialized(shares.union(nodes.select("node", F.col("node"), F.lit(0.0))))
+    flows = shares.union(nodes.select("node", F.col("node"), F.lit(0.0)))
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    # What does not pass along a link, through damping or at a dead end, is shared evenly by all. The
+    # result is thus a mix of even scores that have travelled 0, 1, 2... links. Those ripples need no
+    # total in between, so several are computed in one go, and they are weighed at the end.
+    ripples = [materialized(nodes.withColumns({"score": F.lit(1 / n_nodes), "age": F.lit(0)}))]
+    with cached(flows.repartition(shuffle_partitions(links.sparkSession), "node")) as flows:
+        for done in range(0, iterations, ITERATIONS_PER_PASS):
+            chain = [ripples[-1].where(F.col("age") == done)]
+            for age in range(done, min(done + ITERATIONS_PER_PASS, iterations)):
+                chain.append(_passed_on(chain[-1], flows, damping).withColumn("age", F.lit(age + 1)))
+            ripples.append(materialized(reduce(DataFrame.union, chain[1:])))
+    history = reduce(DataFrame.union, ripples)
+    masses = dict(history.groupBy("age").sum("score").collect())
+    weights = [1.0]
     for _ in range(iterations):
-        passed = Observation()
-        received = materialized(
-            flows.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
-            .observe(passed, F.sum("score").alias("total"))
-        )
-        # What did not pass along a link, through damping or at a dead end, is shared by all.
-        scores = received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / n_nodes)
-    return scores
+        passed = sum(weight * masses[age] for age, weight in enumerate(weights, 1))
+        weights = [1 - passed, *weights]
+    weighed = F.lit(weights)[F.col("age")] * F.col("score")
+    return history.groupBy("node").agg(F.sum(weighed).alias("score"))
+
+
+def _passed_on(scores: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
+    received = damping * F.sum(F.col("share") * F.col("score"))
+    by_target = flows.join(scores, "node").groupBy(F.col("target").alias("node"))
+    return by_target.agg(received.alias("score"))

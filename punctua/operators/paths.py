@@ -1,71 +1,43 @@
-"""Shortest paths over a weighted directed graph that need not fit on one machine."""
+"""Shortest paths over a weighted directed graph, as repeated joins of a frontier with the links."""
 
-import heapq
-import math
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctua.sources.workspace import materialized
 
-# About as many links as one task searches in a second or two.
-BLOCK_LINKS = 200_000
-
-_REACHED = "node string, cost bigint, hops int, found_in int"
+# How many links the frontier advances before the paths found so far are stored.
+STEPS_PER_PASS = 8
 
 
 def shortest_paths(
-    links: DataFrame, origins: DataFrame, block_links: int = BLOCK_LINKS
+    links: DataFrame, origins: DataFrame, steps_per_pass: int = STEPS_PER_PASS
 ) -> DataFrame:
     """``node``, least ``cost`` and fewest ``hops`` at that cost, for all that ``origins`` reach.
 
-    ``links`` has ``source``, ``target``, a positive integer ``weight`` and ``locality``, any value
-    that neighbouring links tend to share; ``origins`` has ``node``.
+    ``links`` has ``source``, ``target`` and a positive integer ``weight``; ``origins`` has ``node``.
 
-    Relaxing one link per Spark job would take as many jobs as the longest path has links. Instead
-    the links are cut into blocks of bounded size, by locality. In each pass every block searches on
-    from the nodes that other blocks have just improved, so a path costs a pass per block entered.
+    Each pass goes on only from the nodes that the last one improved, and passes follow until none
+    does. Paths into one node are combined before they are shuffled, and Spark splits the join of a
+    node with very many links.
     """
-    links = materialized(links)
-    n_blocks = max(1, math.ceil(links.count() / block_links))
-    blocks = materialized(
-        links.repartitionByRange(n_blocks, "locality", "source", "target").select(
-            "source", "target", "weight", F.spark_partition_id().alias("block")
-        )
-    )
-    entrances = blocks.select(F.col("source").alias("node"), "block").distinct()
-
-    best = origins.selectExpr("node", "0L AS cost", "0 AS hops", "-1 AS found_in")
-    while True:
-        # ``found_in`` is null once a node has been passed on, which keeps it out of the frontier.
-        frontier = best.join(entrances, "node").where(F.col("found_in") != F.col("block"))
-        if frontier.isEmpty():
-            return best.drop("found_in")
-        starts = frontier.select("node", "cost", "hops", F.col("block").alias("entered"))
-        found = starts.groupBy("entered").cogroup(blocks.groupBy("block"))
-        candidates = best.withColumn("found_in", F.lit(None)).unionByName(
-            found.applyInPandas(_search_block, _REACHED)
-        )
-        # Nulls sort first, so a path that is merely as good as the known one is no improvement.
-        least = F.min(F.struct("cost", "hops", "found_in")).alias("least")
-        best = materialized(candidates.groupBy("node").agg(least).select("node", "least.*"))
-
-
-def _search_block(key: tuple, starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's search inside one block, from all of its starting nodes at once."""
-    queue = list(zip(starts["cost"], starts["hops"], starts["node"], strict=True))
-    heapq.heapify(queue)
-    leaving = defaultdict(list)
-    if queue:
-        for source, target, weight in links[["source", "target", "weight"]].itertuples(index=False):
-            leaving[source].append((target, weight))
-    settled = {}
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = (node, cost, hops, key[0])
-            for target, weight in leaving[node]:
-                heapq.heappush(queue, (cost + weight, hops + 1, target))
-    return pd.DataFrame(list(settled.values()), columns=["node", "cost", "hops", "found_in"])
+    links = materialized(links.selectExpr("source AS node", "target", "weight", "1 AS step"))
+    nodes = links.select(F.col("target").alias("node")).union(origins.select("node")).distinct()
+    # A free link from each node to itself carries shorter paths through the later steps of a pass.
+    moves = materialized(links.union(nodes.selectExpr("node", "node", "0", "0")))
+
+    best = origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved")
+    while not (reached := best.where("improved")).isEmpty():
+        for _ in range(steps_per_pass):
+            reached = _least_per_node(
+                reached.join(moves, "node").selectExpr(
+                    "target AS node", "cost + weight AS cost", "hops + step AS hops", "improved"
+                )
+            )
+        best = materialized(_least_per_node(best.withColumn("improved", F.lit(False)).union(reached)))
+    return best.drop("improved")
+
+
+def _least_per_node(paths: DataFrame) -> DataFrame:
+    """False sorts first, so a path that is merely as good as the known one is no improvement."""
+    least = F.min(F.struct("cost", "hops", "improved")).alias("least")
+    return paths.groupBy("node").agg(least).select("node", "least.*")

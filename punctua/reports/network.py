@@ -79,7 +79,6 @@ def hub_travel_times(vehicle_positions: DataFrame) -> DataFrame:
         F.col("from_stop_id").alias("source"),
         F.col("to_stop_id").alias("target"),
         F.col("median_run_sec").alias("weight"),
-        F.col("line").alias("locality"),
     )
     origins = halts.sparkSession.range(0, len(busiest), 1, 1).select(hub.alias("node"))
     return shortest_paths(links, origins).select(

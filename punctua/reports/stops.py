@@ -85,7 +85,7 @@ def stop_headways(vehicle_positions: DataFrame, trip_updates: DataFrame) -> Data
 
 def segment_travel_times(vehicle_positions: DataFrame) -> DataFrame:
     """Observed running times from stop to stop: mean, exact median and 90th percentile."""
-    return segment_times(trip_runs(trip_halts(vehicle_positions))).drop("line")
+    return segment_times(trip_runs(trip_halts(vehicle_positions)))
 
 
 def run_stop_daily_metrics(spark: SparkSession, recording_dir: str) -> DataFrame:

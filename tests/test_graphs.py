@@ -58,15 +58,34 @@ def test_components_of_a_long_chain_and_a_star_spread_over_many_batches(spark):
     assert found == sorted(expected)
 
 
-@pytest.mark.parametrize("block_links", [40, 1000])
-def test_shortest_paths_do_not_depend_on_the_blocks(spark, block_links):
+def random_links_with_tied_costs():
     rng = random.Random(2)
     pairs = sorted({(str(rng.randrange(50)), str(rng.randrange(55))) for _ in range(150)})
-    links = [(source, target, rng.randint(1, 4)) for source, target in pairs]
-    placed = [(*link, rng.random()) for link in links]
-    frame = table(spark, ["source", "target", "weight", "locality"], placed)
-    found = shortest_paths(frame, table(spark, ["node"], [("1",)]), block_links)
-    expected = sorted((node, *path) for node, path in relaxed(links, "1").items())
+    return [(source, target, rng.randint(1, 4)) for source, target in pairs]
+
+
+def long_chain_with_a_dear_shortcut():
+    return [(str(n), str(n + 1), 1) for n in range(40)] + [("1", "30", 99), ("1", "3", 2)]
+
+
+def stop_with_very_many_links():
+    spokes = [(f"s{n}", 1 + n % 7) for n in range(5000)]
+    return [("1", spoke, w) for spoke, w in spokes] + [(spoke, "end", 9 - w) for spoke, w in spokes]
+
+
+@pytest.mark.parametrize(
+    ("graph", "steps_per_pass"),
+    [
+        (random_links_with_tied_costs, 1),
+        (random_links_with_tied_costs, 8),
+        (long_chain_with_a_dear_shortcut, 8),
+        (stop_with_very_many_links, 3),
+    ],
+)
+def test_shortest_paths_match_repeated_relaxation(spark, graph, steps_per_pass):
+    links = table(spark, ["source", "target", "weight"], graph())
+    found = shortest_paths(links, table(spark, ["node"], [("1",)]), steps_per_pass)
+    expected = sorted((node, *path) for node, path in relaxed(graph(), "1").items())
     assert len(expected) > 30
     assert tuples(found) == expected
 
