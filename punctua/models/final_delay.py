@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.clock import is_weekend, local_hour
 from punctua.models import DEFAULT_HOLDOUT_FROM
-from punctua.models.fitting import GroupEffect, LinearModel, clamp, fit_median, with_effects
+from punctua.models.fitting import GroupEffect, LinearModel, clamp, fit_robust, with_effects
 from punctua.operators.calls import CALL_ORDER, early_predictions, named_predictions
 from punctua.operators.days import split_at
 from punctua.sources.recording import Recording
@@ -56,7 +56,7 @@ class FinalDelayModel:
         examples = materialized(examples.select(*_INPUTS, "final_delay_sec"))
         effects = GroupEffect.fit_all(examples, _EFFECT_KEYS, gain, exposure, prior_exposure=1000)
         rows = with_effects(examples, effects)
-        return cls(effects, fit_median(rows, _features(), change, tolerance=30))
+        return cls(effects, fit_robust(rows, _features(), change))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         predicted = F.col("delay_sec") + self.correction.apply(_features())

@@ -1,14 +1,11 @@
-"""Small linear models, fitted in a few aggregations and applied as plain column expressions.
+"""Small linear models, fitted by MLlib on all examples and applied as plain column expressions."""
 
-Both kinds of fit are iteratively reweighted least squares. Each pass is one aggregate over all
-examples whose result, the weighted moments of the features, has a size that only the number of
-features decides.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +14,14 @@ from punctua.sources.workspace import cached, checkpointed, materialized
 
 Features = Mapping[str, Column]
 
-# Relative to a feature's variance. It keeps features that move together from cancelling wildly.
+# A fit goes on until its loss changes by less than this share; no number of passes stops it.
+TOLERANCE = 1e-6
+_UNTIL_CONVERGED = {"tol": TOLERANCE, "maxIter": 2**31 - 1}
+
+# Keeps features that move together from cancelling wildly, and weights finite if outcomes separate.
 _RIDGE = 1e-3
-# Relative to a feature's mean square. A variance below this is floating-point error.
-_NO_VARIANCE = 1e-9
+# The log odds given when all outcomes are the same.
+_CERTAIN = 30.0
 
 
 def clamp(value: ColumnOrName, limit: float) -> Column:
@@ -87,67 +88,32 @@ def with_effects(examples: DataFrame, effects: Sequence[GroupEffect]) -> DataFra
     return examples
 
 
-def fit_median(
-    examples: DataFrame, features: Features, target: Column, tolerance: float, passes: int = 3
-) -> LinearModel:
-    """A fit with small absolute rather than squared error.
+def fit_robust(examples: DataFrame, features: Features, target: Column) -> LinearModel:
+    """A Huber regression: large errors count by their size, not its square, so outliers cannot steer.
 
-    Errors within ``tolerance`` count as equally good. Without examples the model predicts 0.
+    Without examples the model predicts 0.
     """
+    regression = LinearRegression(loss="huber", epsilon=1.1, **_UNTIL_CONVERGED)
+    return _fit(regression, examples, features, target)
 
-    def reweigh(label: Column, estimate: Column) -> tuple[Column, Column]:
-        return label, 1 / F.greatest(F.abs(label - estimate), F.lit(tolerance))
-
-    return _fit_reweighted(examples, features, target, reweigh, passes)
-
-
-def fit_log_odds(
-    examples: DataFrame, features: Features, outcome: Column, passes: int = 5
-) -> LinearModel:
-    """A logistic regression. The few passes keep it finite even if the outcomes separate fully."""
-
-    def reweigh(label: Column, log_odds: Column) -> tuple[Column, Column]:
-        probability = probability_of(log_odds)
-        variance = F.greatest(probability * (1 - probability), F.lit(1e-4))
-        return log_odds + (label - probability) / variance, variance
 
-    return _fit_reweighted(examples, features, outcome, reweigh, passes)
+def fit_log_odds(examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
+    """A logistic regression, which is finite even if the outcomes separate fully."""
+    model = _fit(LogisticRegression(regParam=_RIDGE, **_UNTIL_CONVERGED), examples, features, outcome)
+    if any(model.weights.values()):
+        return model
+    return LinearModel(max(-_CERTAIN, min(model.intercept, _CERTAIN)), model.weights)
 
 
-def _fit_reweighted(
+def _fit(
+    estimator: LinearRegression | LogisticRegression,
     examples: DataFrame,
     features: Features,
     label: Column,
-    reweigh: Callable[[Column, Column], tuple[Column, Column]],
-    passes: int,
 ) -> LinearModel:
-    """``reweigh`` gives an example's next target and weight from its label and current estimate."""
-    columns = {**features, "label": label}
-    numbers = examples.select(*(value.cast("double").alias(n) for n, value in columns.items()))
-    stored = {name: F.col(name) for name in features}
-    model = LinearModel(0.0, {})
-    with cached(numbers) as rows:
-        for _ in range(passes):
-            target, weight = reweigh(F.col("label"), model.apply(stored))
-            weighted = rows.withColumns({"target": target, "weight": weight})
-            model = _least_squares(weighted, list(features))
-    return model
-
-
-def _least_squares(rows: DataFrame, features: Sequence[str]) -> LinearModel:
-    """The ridge regression of ``target`` on ``features``, with each row counted by ``weight``."""
-    terms = ["1", *features, "target"]
-    upper = np.triu_indices(len(terms))
-    products = (f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
-    sums = rows.selectExpr(*products).first()
-    if sums[0] is None:
-        return LinearModel(0.0, {})
-    moments = np.empty((len(terms), len(terms)))
-    moments[upper] = moments.T[upper] = np.array(list(sums)) / sums[0]
-
-    means, squares = moments[0, 1:], moments[1:, 1:]
-    covariance = squares - np.outer(means, means)
-    covariance += np.diag(_RIDGE * covariance.diagonal() + _NO_VARIANCE * (1 + squares.diagonal()))
-    weights = np.linalg.solve(covariance[:-1, :-1], covariance[:-1, -1])
-    intercept = float(means[-1] - weights @ means[:-1])
-    return LinearModel(intercept, dict(zip(features, weights.tolist(), strict=True)))
+    numbers = F.array(*features.values()).cast("array<double>").alias("features")
+    with cached(examples.select(numbers, label.cast("double").alias("label"))) as rows:
+        if rows.isEmpty():
+            return LinearModel(0.0, {})
+        fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from punctua.defaults import WINDOW_SEC
 from punctua.functions.clock import event_time, window_floor
 from punctua.models import DEFAULT_HOLDOUT_FROM
-from punctua.models.fitting import LinearModel, clamp, fit_median
+from punctua.models.fitting import LinearModel, clamp, fit_robust
 from punctua.operators.cleaning import usable_predictions
 from punctua.operators.days import split_at
 from punctua.sources.recording import Recording
@@ -54,7 +54,7 @@ class DelayForecaster:
     @classmethod
     def fit(cls, examples: DataFrame) -> "DelayForecaster":
         change = F.col("avg_delay_sec") - F.col("previous.avg_delay_sec")
-        return cls(fit_median(examples, _features(), change, tolerance=20))
+        return cls(fit_robust(examples, _features(), change))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         previous = F.col("previous.avg_delay_sec")

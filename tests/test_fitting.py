@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from punctua.models.fitting import LinearModel, fit_log_odds, fit_median
+from punctua.models.fitting import LinearModel, fit_log_odds, fit_robust
 
 
 @pytest.fixture
@@ -17,11 +17,11 @@ def examples(spark, x, y):
     return spark.createDataFrame(pa.table({"x": x, "y": y}))
 
 
-def test_the_median_fit_ignores_wild_targets(spark, features):
+def test_the_robust_fit_ignores_wild_targets(spark, features):
     rng = np.random.default_rng(1)
     x = rng.uniform(-100, 100, 5000)
     y = 10 + 2 * x + rng.normal(0, 1, x.size) + 40_000 * (rng.random(x.size) < 0.02)
-    model = fit_median(examples(spark, x, y), features, F.col("y"), tolerance=5)
+    model = fit_robust(examples(spark, x, y), features, F.col("y"))
     assert model.intercept == pytest.approx(10, abs=0.5)
     assert model.weights == pytest.approx({"x": 2, "constant": 0}, abs=0.02)
 
@@ -43,4 +43,4 @@ def test_outcomes_that_separate_fully_give_a_finite_model(spark, features, outco
 
 def test_without_examples_the_model_predicts_zero(spark, features):
     nothing = examples(spark, [1.0], [1.0]).limit(0)
-    assert fit_median(nothing, features, F.col("y"), tolerance=5) == LinearModel(0.0, {})
+    assert fit_robust(nothing, features, F.col("y")) == LinearModel(0.0, {})
