@@ -1,6 +1,6 @@
 """Learning each route's path on the map, and flagging the trips that leave it.
 
-A path is made of legs, one per pair of stops that the route commonly runs between. Along a leg, the
+A path is made of legs, one per pair of stops that the route runs between. Along a leg, the
 positions of all trips are sorted into steps by how far they have come, and each step's median is a
 vertex, so the leg follows the road and outvotes receiver faults and the odd detour. A trip has left
 its path if several fixes in a row are far from every leg; a lone fix far away is a fault.
@@ -15,11 +15,12 @@ from punctua.operators.cleaning import clean_fixes
 from punctua.operators.halts import stop_locations
 from punctua.operators.spatial import away_from_lines
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import checkpointed, materialized
+from punctua.sources.workspace import materialized
 
 STEPS_PER_LEG = 8
-# A leg needs this share of the trips on the route's busiest leg; a vertex needs this many fixes.
-MIN_LEG_SHARE = 0.2
+# A leg is regular once this many trips have run it, however many more run the route's other legs.
+# Fewer may just be a gap in the reports. A vertex needs this many fixes.
+MIN_LEG_TRIPS = 3
 MIN_VERTEX_FIXES = 3
 
 OFF_PATH_M = 100
@@ -35,6 +36,7 @@ def ride_fixes(vehicle_positions: DataFrame) -> DataFrame:
     """The fixes of vehicles in service, numbered, with the stops that each one lies between."""
     in_time = Window.partitionBy(*_RIDE).orderBy("feed_timestamp")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_leg = Window.partitionBy(*_RIDE, "from_stop_id", "to_stop_id")
     heading_for = F.last(F.when(is_named("stop_id"), F.col("stop_id")), True).over(so_far)
     passed = F.nullif(F.lag("to_stop_id").over(in_time), "to_stop_id")
     return (
@@ -43,13 +45,13 @@ def ride_fixes(vehicle_positions: DataFrame) -> DataFrame:
         .withColumns({"fix_no": F.row_number().over(in_time), "to_stop_id": heading_for})
         .withColumn("passed", passed)
         .withColumn("from_stop_id", F.last("passed", True).over(so_far))
-        .withColumn("starts_leg", F.isnotnull("passed"))
+        .withColumn("starts_leg", F.col("fix_no") == F.min("fix_no").over(on_leg))
         .drop("stop_id", "passed")
     )
 
 
 def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per route and leg: the ``n_trips`` that ran it, and its ``vertices`` from stop to stop."""
+    """Per route and leg: its ``n_trips``, whether it ``is_regular``, and ``vertices`` end to end."""
     start, end, point = F.col("start"), F.col("end"), F.struct(*_POINT)
     behind, ahead = _metres_to(start), _metres_to(end)
     step = F.round(STEPS_PER_LEG * F.try_divide(behind, behind + ahead))
@@ -57,7 +59,8 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
     trusted = F.col("step").between(1, STEPS_PER_LEG - 1) & (F.col("n_fixes") >= MIN_VERTEX_FIXES)
     between = F.sort_array(F.collect_list(F.when(trusted, F.struct("step", "vertex"))))["vertex"]
     vertices = F.concat(F.array(start), "between", F.array(end))
-    legs = checkpointed(
+    is_regular = (F.col("n_trips") >= MIN_LEG_TRIPS).alias("is_regular")
+    return (
         fixes.join(stops.select("stop_id", point).toDF("from_stop_id", "start"), "from_stop_id")
         .join(stops.select("stop_id", point).toDF("to_stop_id", "end"), "to_stop_id")
         .groupBy("to_stop_id", step.alias("step"), "from_stop_id", "route_id", start, end)
@@ -68,18 +71,16 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
         )
         .groupBy(*_LEG, start, end)
         .agg(F.sum("n_trips").alias("n_trips"), between.alias("between"))
-        .select(*_LEG, "n_trips", vertices.alias("vertices"))
+        .select(*_LEG, "n_trips", is_regular, vertices.alias("vertices"))
     )
-    busiest = legs.groupBy("route_id").agg(F.max("n_trips").alias("most_trips"))
-    common = F.col("n_trips") >= MIN_LEG_SHARE * F.col("most_trips")
-    return legs.join(busiest, "route_id").where(common).drop("most_trips")
 
 
 def flag_detours(fixes: DataFrame, legs: DataFrame, off_path_m: float = OFF_PATH_M) -> DataFrame:
     """Per ride: its fixes off the path, whether it ``left_path``, and when and where it first did.
 
-    A ride on a route for which no leg is known cannot be judged, and has nulls.
+    A ride on a route without a regular leg cannot be judged, and has nulls.
     """
+    legs = legs.where("is_regular")
     strays = away_from_lines(fixes, legs.select("route_id", "vertices"), ["route_id"], off_path_m)
     run = F.col("fix_no") - F.row_number().over(Window.partitionBy(*_RIDE).orderBy("fix_no"))
     detours = (
@@ -117,7 +118,7 @@ def route_map(vehicle_positions: DataFrame) -> DataFrame:
     legs = materialized(learn_legs(fixes, materialized(stop_locations(vehicle_positions))))
     line = F.array_join(F.transform("vertices", _as_text), ", ")
     lines = legs.select(
-        F.lit("leg").alias("feature"), *_LEG, "n_trips", _geometry("LINESTRING", line)
+        F.lit("leg").alias("feature"), *_LEG, "n_trips", "is_regular", _geometry("LINESTRING", line)
     )
     trips = flag_detours(fixes, legs).select(
         F.lit("trip").alias("feature"),
@@ -144,3 +145,8 @@ def _geometry(kind: str, coordinates: Column) -> Column:
 def run_route_shape_inference(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Learn each route's path from vehicle positions, and flag the trips that leave it."""
     return route_map(Recording(spark, recording_dir).vehicle_positions())
+
+
+def run_coach_route_shapes(spark: SparkSession, recording_dir: str) -> DataFrame:
+    """Map the coaches' winding, branching routes, and flag the trips that drove around a closure."""
+    return route_map(Recording(spark, recording_dir).coach_positions())

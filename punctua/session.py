@@ -18,10 +18,12 @@ _AT_LAUNCH = {
 }
 
 # Feed rows compress to a few bytes each. At Spark's usual sizes one input split would hold tens of
-# millions of them, and its sort would spill.
+# millions of them, and its sort would spill. Payloads and landing files are the opposite: the usual
+# 4,096 rows of a Parquet batch would be gigabytes.
 _SQL_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.session.timeZone": "UTC",
 }
 

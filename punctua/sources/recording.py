@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from punctua import schemas
+from punctua.session import shuffle_partitions
 
 TABLES = {
     "trip_updates": schemas.schema_of(schemas.TRIP_UPDATE, landed_at=schemas.TIMESTAMP),
     "vehicle_positions": schemas.schema_of(schemas.VEHICLE_POSITION, landed_at=schemas.TIMESTAMP),
+    "coach_positions": schemas.schema_of(schemas.VEHICLE_POSITION, landed_at=schemas.TIMESTAMP),
     "feed_snapshots": schemas.POLL,
     "landing_files": schemas.LANDING_FILE,
     "landing_folders": schemas.LANDING_FOLDER,
@@ -34,6 +36,10 @@ class Recording:
         """Landed positions: one row per snapshot and vehicle."""
         return self._read("vehicle_positions")
 
+    def coach_positions(self) -> DataFrame:
+        """Landed positions of the regional coaches, which have routes and stops of their own."""
+        return self._read("coach_positions")
+
     def feed_snapshots(self) -> DataFrame:
         """Answered polls, each with its binary payload."""
         return self._spread(self._read("feed_snapshots"), "poll_id")
@@ -65,6 +71,5 @@ class Recording:
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def _spread(self, scan: DataFrame, *key: str) -> DataFrame:
-        """Give every core some of the rows that are costly to parse, if the files alone do not."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *key)
+        """Deal rows that are costly to parse to all tasks; they compress too well for splits to."""
+        return scan.repartition(shuffle_partitions(self.spark), *key)

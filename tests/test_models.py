@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -15,6 +16,7 @@ from punctua.models.forecast import run_route_delay_forecast
 from punctua.models.late_trip import run_late_trip_classifier
 from punctua.operators.days import day_start
 from tests.support.compare import assert_same_rows, query, records, tuples
+from tests.support.feeds import local_day
 from tests.support.rows import T0, position, positions, read_rows, write_recording
 
 HOLDOUT_START = day_start(DEFAULT_HOLDOUT_FROM)
@@ -168,7 +170,33 @@ def test_paths_follow_bends_and_only_real_detours_are_flagged(spark):
         assert (max(latitudes) - 1) * 111_195 == pytest.approx(400, abs=25)
 
 
-def test_recorded_trips_keep_to_their_paths(spark, medium_recording):
-    layer = records(route_shapes.run_route_shape_inference(spark, medium_recording))
+def test_a_branch_that_few_trips_take_is_mapped_and_not_flagged(spark):
+    rng = random.Random(7)
+
+    def branching(trip_id, stop_id, north_m):
+        rows = ride(trip_id, rng, {tick: north_m * (tick - 20) / 20 for tick in range(21, 41)})
+        return rows[:21] + [row | {"stop_id": stop_id} for row in rows[21:]]
+
+    rows = [row for n in range(100) for row in ride(f"main {n}", rng, {})]
+    rows += [row for n in range(20) for row in branching(f"branch {n}", "north", 2000)]
+    layer = route_shapes.route_map(positions(spark, *rows, *branching("lost", "south", -2000)))
+    layer = layer.checkpoint()
+    legs = tuples(layer.where("feature = 'leg'"), "to_stop_id", "n_trips", "is_regular")
+    assert legs == [("north", 20, True), ("s1", 121, True), ("s2", 100, True), ("south", 1, False)]
+    assert tuples(layer.where("left_path"), "trip_id") == [("lost",)]
+
+
+def test_recorded_trips_keep_to_their_paths_unless_pushed_off(spark, medium_recording):
+    rows, rides = read_rows(medium_recording, "vehicle_positions"), defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["feed_timestamp"]):
+        if row["trip_id"] and row["route_id"] and row["vehicle_id"] and row["latitude"]:
+            rides[row["trip_id"], local_day(row["feed_timestamp"])].append(row)
+    # Made-up detours: twelve reports in the middle of ten rides are moved kilometres north-east.
+    pushed = random.Random(8).sample(sorted(key for key in rides if len(rides[key]) > 25), 10)
+    for row in (row for key in pushed for row in rides[key][8:20]):
+        row["latitude"], row["longitude"] = row["latitude"] + 0.02, (row["longitude"] or 0) + 0.03
+
+    layer = records(route_shapes.route_map(positions(spark, *rows)))
     trips = [row for row in layer if row["feature"] == "trip"]
+    assert {(row["trip_id"], row["service_date"]) for row in trips if row["left_path"]} >= {*pushed}
     assert sum(row["left_path"] is False for row in trips) >= 0.97 * len(trips)
