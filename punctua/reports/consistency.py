@@ -15,8 +15,8 @@ from punctua.sources.workspace import checkpointed
 
 CANDIDATE_WATERMARKS_SEC = (0, 120, 600, 3600, 86_400)
 
-# A prediction further than this from the timetable, either way, is taken for a fault of the feed.
-PLAUSIBLE_DELAY_SEC = 7200
+# Candidates for how far from the timetable, either way, a prediction may be without being a fault.
+CANDIDATE_LIMITS_SEC = (900, 1800, 3600, 7200)
 
 
 def stale_days(trip_updates: DataFrame, requests: DataFrame) -> DataFrame:
@@ -89,17 +89,18 @@ def watermark_loss(
 
 
 def implausible_delay_audit(
-    trip_updates: DataFrame, plausible_sec: int = PLAUSIBLE_DELAY_SEC
+    trip_updates: DataFrame, limits_sec: Sequence[int] = CANDIDATE_LIMITS_SEC
 ) -> DataFrame:
-    """The days and routes with implausible delays: gold's mean and maximum with and without them.
+    """Per day, route and limit that some delay exceeds: gold's mean and maximum, and those without.
 
     Cleaning keeps such rows, and a single one is enough to become a route's published maximum.
     """
-    delay = F.col("delay_sec")
-    plausible = F.when(delay.between(-plausible_sec, plausible_sec), delay)
+    delay, limit = F.col("delay_sec"), F.col("limit_sec")
+    plausible = F.when(delay.between(-limit, limit), delay)
     return (
         clean_predictions(trip_updates, through="route_id")
-        .groupBy("service_date", "route_id")
+        .withColumn("limit_sec", F.explode(F.lit(list(limits_sec))))
+        .groupBy("service_date", "route_id", "limit_sec")
         .agg(
             *delay_measures("n_predictions", "avg_delay_sec", "max_delay_sec"),
             F.count_if(plausible.isNull()).alias("n_implausible"),

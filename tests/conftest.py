@@ -27,14 +27,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _recorded(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of recordings")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_recording():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _recorded("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_recording():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _recorded("sf0.01")
 
 
 @pytest.fixture(scope="session")
