@@ -25,6 +25,9 @@ _MAX_LINK_SHARE = 0.7
 _MIN_DECLARED_SHARE = 0.25
 # A further region needs this much dense text, compared with the best one.
 _MIN_REGION_SHARE = 0.5
+# Dense text counts this many times beside the page's title, which may stand this many lines ahead.
+_TITLE_WEIGHT = 3
+_TITLE_REACH_LINES = 3
 
 
 def extract_main_text(
@@ -83,7 +86,7 @@ def _eligible(lines: list[Line]) -> np.ndarray:
 
     def wraps_content(element: Element) -> bool:
         chars = chars_before[element.end_line] - chars_before[element.first_line]
-        return element.holds_landmark and 2 * chars > chars_before[-1]
+        return element.holds_landmark and (element.tag == "article" or 2 * chars > chars_before[-1])
 
     def may_be_content(line: Line) -> bool:
         block = line.block
@@ -100,7 +103,7 @@ def _eligible(lines: list[Line]) -> np.ndarray:
         inside = is_eligible & np.array([holder is not None for holder in holders], bool)
         has_title = any(holders[number].holds_landmark for number in np.flatnonzero(inside))
         if has_title or chars[inside].sum() > _MIN_DECLARED_SHARE * chars.sum():
-            return inside
+            return inside | (is_eligible & np.array([line.block.tag == "h1" for line in lines]))
     return is_eligible
 
 
@@ -108,10 +111,11 @@ def _content_region(
     lines: list[Line], eligible: np.ndarray, dense: np.ndarray, chars: np.ndarray
 ) -> list[int]:
     """The eligible lines of the elements in which the dense text lies, without foreign edges."""
-    holders = {number: _container(lines[number].block) for number in dense}
+    holders = {number: _container(lines[number].block) for number in eligible}
+    titled = {holders[number] for number in eligible if lines[number].block.tag == "h1"}
     weights = Counter()
-    for number, holder in holders.items():
-        weights[holder] += chars[number]
+    for number in dense:
+        weights[holders[number]] += chars[number] * (_TITLE_WEIGHT if holders[number] in titled else 1)
     best = max(weights, key=weights.get)
 
     def continues_best(element: Element) -> bool:
@@ -119,37 +123,36 @@ def _content_region(
         return is_alike and element.tag != "article" and bool(best.classes or best.tag == "section")
 
     is_inside = np.zeros(len(lines), bool)
-    for element in {_container(lines[number].block) for number in eligible}:
-        if weights[element] >= _MIN_REGION_SHARE * weights[best] or continues_best(element):
-            is_inside[element.first_line : element.end_line] = True
+    for element in {best, *filter(continues_best, holders.values())}:
+        is_inside[element.first_line : element.end_line] = True
+    for number, holder in holders.items():
+        is_inside[number] |= weights[holder] >= _MIN_REGION_SHARE * weights[best]
 
     dense = dense[is_inside[dense]]
     main_style = _style(lines[dense[chars[dense].argmax()]].block)
 
     def belongs(number: int) -> bool:
         block = lines[number].block
-        is_declared = bool(block.article or block.main)
-        return is_declared or block.tag in PROSE or block is best or _style(block) == main_style
+        return bool(block.article) or block.tag in PROSE or block is best or _style(block) == main_style
 
     region = [number for number in eligible[is_inside[eligible]] if belongs(number)]
     first, last = region[0], region[-1]
-    # A title often stands just outside the element that holds the paragraphs.
-    for number in reversed(eligible[eligible < first]):
-        if lines[number].block.tag not in HEADINGS or number < first - 2:
-            break
-        is_inside[number], first = True, number
+    # The title and a lead often stand just outside the element that holds the paragraphs.
+    if best not in titled:
+        ahead = eligible[(eligible < first) & (eligible >= first - _TITLE_REACH_LINES)]
+        start = min((n for n in ahead if lines[n].block.tag in ("h1", "h2")), default=first)
+        is_inside[start:first], first = True, start
     return [number for number in eligible[is_inside[eligible]] if first <= number <= last]
 
 
 def _container(block: Element) -> Element:
     """The article around a block, or else the nearest container with more than this one line."""
-    element = block.article or block.main or block
-    if element is block and element.tag not in ("article", "main"):
-        while element.parent and (
-            element.tag not in CONTAINERS or element.end_line - element.first_line < 2
-        ):
-            element = element.parent
-    return element
+    element = block
+    while element.parent and (
+        element.tag not in CONTAINERS or element.end_line - element.first_line < 2
+    ):
+        element = element.parent
+    return block.article or element
 
 
 def _style(element: Element) -> tuple[str, str]:
