@@ -1,16 +1,10 @@
 """Gold to the serving table: stage the days, load them, and check what arrived."""
 
-import shutil
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from itertools import count
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctua import schemas
@@ -30,66 +24,55 @@ from punctua.sources.literals import literal_rows
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.serving_table import ServingTable, temporary_serving_table
-from punctua.sources.storage import TaskLocation
 from punctua.sources.workspace import checkpointed, materialized, scratch_folder
 
-# A gold file by its path below the table's root, and what its copy turns out to hold.
-_GOLD_FILE = schemas.schema_of(day=schemas.STRING, file_no=schemas.INT, name=schemas.STRING)
-_STAGED_FILE = schemas.schema_of(_GOLD_FILE, n_rows=schemas.LONG, n_predictions=schemas.LONG)
-_COPY_BYTES = 8 << 20
+# The last four bytes of every Parquet file.
+_PARQUET_TRAILER = "PAR1"
 
 
 def stage_days(gold: DayTable, staging: StagingArea, days: Sequence[date]) -> None:
     """Copy the files of gold days to the staging area, in place of earlier copies, and list them.
 
-    Tasks copy the files byte for byte and take the manifest's counts from their copies. If any day
-    was never built, this raises ``FileNotFoundError`` before it copies anything.
+    If any day was never built, this raises ``FileNotFoundError`` before it copies anything.
     """
-    gold.require(days)
-    files = [
-        (str(day), file_no, path.removeprefix(gold.root.path).lstrip("/"))
-        for day in set(days)
-        for file_no, path in enumerate(gold.data_files(day), 1)
-    ]
-    staging.gold.clear(days)
-    target = staging.gold.root.for_tasks()
-    copied = literal_rows(gold.spark, _GOLD_FILE, files).mapInArrow(
-        partial(_copy_files, gold.root.for_tasks(), target), _STAGED_FILE
+    if not days:
+        return
+    _copy_files(gold.require(days), staging.gold, days)
+    files = (
+        staging.gold.read(days)
+        .groupBy("service_date", F.input_file_name().alias("file_path"))
+        .agg(F.count("*").alias("n_rows"), F.sum("n_predictions").alias("n_predictions"))
     )
-    listed = {
-        "service_date": F.col("day").cast("date"),
-        "file_path": F.concat(F.lit(f"{target.address}/"), "name"),
-    }
-    staging.manifest.replace(copied.withColumns(listed), days)
-
-
-def _copy_files(
-    source: TaskLocation, target: TaskLocation, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    (origin, origin_root), (store, root) = source.open(), target.open()
-    for batch in filter(len, batches):
-        n_rows, n_predictions = [], []
-        for name in batch["name"].to_pylist():
-            folder = f"{root}/{name}".rpartition("/")[0]
-            store.create_dir(folder)
-            # Readers skip names that start with a dot, so they never see a partial file.
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with (
-                origin.open_input_stream(f"{origin_root}/{name}", compression=None) as original,
-                store.open_output_stream(unfinished, compression=None) as copy,
-            ):
-                shutil.copyfileobj(original, copy, _COPY_BYTES)
-            with pq.ParquetFile(unfinished, filesystem=store) as staged:
-                counts = staged.read(["n_predictions"])["n_predictions"]
-            store.move(unfinished, f"{root}/{name}")
-            n_rows.append(len(counts))
-            n_predictions.append(pc.sum(counts, min_count=0).as_py())
-        yield batch.append_column("n_rows", n_rows).append_column("n_predictions", n_predictions)
+    by_name = Window.partitionBy("service_date").orderBy("file_path")
+    numbered = files.withColumn("file_no", F.row_number().over(by_name))
+    staging.manifest.replace(numbered, days, even=True)
+
+
+def _copy_files(paths: Sequence[str], target: DayTable, days: Sequence[date]) -> None:
+    """Copy Parquet files byte for byte, in tasks, into the day folders of the same names.
+
+    Spark has no binary sink, but its text sink writes a value's bytes unchanged and then a
+    separator. With one value per file and the trailer as the separator, that is the file again. The
+    copy so uses the session's file systems, and is swapped in only when all of it has succeeded.
+    """
+    body = F.substring("content", 1, F.length("content") - len(_PARQUET_TRAILER))
+    day = F.regexp_extract("path", r"date=([^/]+)/[^/]+$", 1)
+    (
+        target.spark.read.load(list(paths), "binaryFile")
+        .select(day.alias("date"), body.cast("string"))
+        .write.partitionBy("date")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1, lineSep=_PARQUET_TRAILER)
+        .save(target.root.path, "text", mode="overwrite", compression="none")
+    )
+    for folder in map(target.folder, days):
+        for name in folder.names():
+            if name.endswith(".txt"):
+                (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.parquet")
 
 
 def staged_days(staging: StagingArea) -> DataFrame:
     """Per staged day with rows: where it lies, which partition it is for, and what it holds."""
-    totals = staging.manifest.read().where(F.col("n_rows") > 0).groupBy(
+    totals = staging.manifest.read().groupBy(
         "service_date",
         stage_prefix(GOLD_NAME, "service_date").alias("stage_prefix"),
         partition_label(GOLD_NAME, "service_date").alias("partition_label"),

@@ -13,6 +13,7 @@ A table expects one writer at a time.
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
@@ -36,7 +37,7 @@ SLOT_SEC = HOUR_SEC
 
 _SLOT, _DATA_FILES = "slot", "*.parquet"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_JOURNAL, _TARGETS, _PUBLISHED = "_journal", "_TARGETS", "_PUBLISHED"
+_JOURNAL, _TARGETS, _PUBLISHED = "_journal", "_TARGETS", "_journal_published"
 _INCOMING, _BATCH = "_incoming", "_BATCH"
 
 
@@ -74,11 +75,13 @@ class PartitionedTable:
         slotted = [f"{slot}/{name}" for slot in _slots(names) for name in (folder / slot).names()]
         return [(folder / name).path for name in _data_files([*names, *slotted])]
 
-    def require(self, partitions: Iterable[Partition]) -> None:
-        """Raise ``FileNotFoundError`` unless all partitions were written, if only as empty."""
-        missing = [str(partition) for partition in partitions if not self.data_files(partition)]
+    def require(self, partitions: Iterable[Partition]) -> list[str]:
+        """The partitions' files. Raises ``FileNotFoundError`` if one was never written, even empty."""
+        files = {partition: self.data_files(partition) for partition in partitions}
+        missing = [str(partition) for partition, paths in files.items() if not paths]
         if missing:
             raise FileNotFoundError(f"{self.root.path} has no data files for {', '.join(missing)}")
+        return [path for paths in files.values() for path in paths]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of all. Other partitions are not even listed."""
@@ -109,11 +112,6 @@ class PartitionedTable:
             labelled = labelled.hint("rebalance", name)
         return self._swap_in(labelled, [name], {self._folder_name(each) for each in wanted})
 
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Leave ``partitions`` without any data file."""
-        names = {self._folder_name(partition) for partition in partitions}
-        self._clear(names & self._stored_partitions())
-
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list[Partition]:
@@ -137,8 +135,9 @@ class PartitionedTable:
             if not at_risk:
                 return self._swap_in(result, levels, touched) if touched else []
             _overwrite(result, self.root / _JOURNAL)
-        (self.root / _JOURNAL / _TARGETS).write_text(json.dumps(sorted(touched)))
-        return self._publish_journal()
+        entry = json.dumps({"id": uuid.uuid4().hex, "folders": sorted(touched)})
+        (self.root / _JOURNAL / _TARGETS).publish_text(entry)
+        return self._publish_journal(entry)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], retracted: Column | None = None
@@ -164,25 +163,31 @@ class PartitionedTable:
         if not marker.exists() or marker.read_text() != batch:
             labelled = self._labelled(rows, [name]).sortWithinPartitions(name, *self._order)
             _overwrite(labelled, self.root / _INCOMING, name)
-            marker.write_text(batch)
+            marker.publish_text(batch)
             self._publish_incoming()
 
     def _finish_interrupted(self) -> None:
-        journal = self.root / _JOURNAL
-        if (journal / _TARGETS).exists() and not (journal / _PUBLISHED).exists():
-            self._publish_journal()
+        targets, published = self.root / _JOURNAL / _TARGETS, self.root / _PUBLISHED
+        if targets.exists():
+            entry = targets.read_text()
+            if not published.exists() or published.read_text() != entry:
+                self._publish_journal(entry)
         if (self.root / _INCOMING / _BATCH).exists():
             self._publish_incoming()
 
-    def _publish_journal(self) -> list[Partition]:
-        journal, levels = self.root / _JOURNAL, list(self._levels)
-        targets = set(json.loads((journal / _TARGETS).read_text()))
-        if _SLOT in levels:
-            self._clear(name for name in targets if "/" not in name)
-        rows = self.spark.read.schema(self.schema).parquet(journal.path)
-        partitions = self._swap_in(self._labelled(rows, levels), levels, targets)
-        (journal / _PUBLISHED).touch()
-        return partitions
+    def _publish_journal(self, entry: str) -> list[Partition]:
+        targets, levels = set(json.loads(entry)["folders"]), list(self._levels)
+        rows = self.spark.read.schema(self.schema).parquet((self.root / _JOURNAL).path)
+        labelled = self._labelled(rows, levels)
+        undivided = {name for name in targets if _SLOT in levels and name == _top(name)}
+        for name in undivided:
+            own = labelled.where(self._is_among({self._partition(name)}))
+            _overwrite(own.drop(self._field.name), self.root / name, _SLOT)
+        if targets - undivided:
+            is_done = self._is_among(set(map(self._partition, undivided))).eqNullSafe(True)
+            self._swap_in(labelled.where(~is_done), levels, targets - undivided)
+        (self.root / _PUBLISHED).write_text(entry)
+        return self._partitions(targets)
 
     def _publish_incoming(self) -> None:
         incoming = self.root / _INCOMING
@@ -206,12 +211,7 @@ class PartitionedTable:
         for name in wanted - filled - set(map(_top, filled)):
             _overwrite(literal_rows(self.spark, self.schema), self.root / name)
         log.info("replaced %d folders of %s", len(wanted | filled), self.root.path)
-        return [self._partition(name) for name in sorted(set(map(_top, wanted | filled)))]
-
-    def _clear(self, folders: Iterable[str]) -> None:
-        for name in folders:
-            # Unlike a plain write of no rows, a partitioned one makes no file.
-            _overwrite(literal_rows(self.spark, self.schema), self.root / name, self.schema.names[0])
+        return self._partitions(wanted | filled)
 
     def _touched_folders(self, rows: DataFrame) -> set[str]:
         """The slots of ``rows``, or their whole partition if that has files outside of slots."""
@@ -264,6 +264,9 @@ class PartitionedTable:
             return None
         return as_day(text) if self._field.dataType == schemas.DATE else int(text)
 
+    def _partitions(self, folders: Iterable[str]) -> list[Partition]:
+        return [self._partition(name) for name in sorted(set(map(_top, folders)))]
+
     def _is_partition(self, name: str) -> bool:
         return name.startswith(f"{self._field.name}=")
 

@@ -25,6 +25,9 @@ class TaskLocation:
     address: str
     s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __truediv__(self, name: str) -> "TaskLocation":
+        return TaskLocation(f"{self.address}/{name}", self.s3_options)
+
     def open(self) -> tuple[fs.FileSystem, str]:
         """Arrow's file system, and the path in it."""
         scheme, _, rest = self.address.partition(":")
@@ -105,13 +108,17 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file that appears only once it is whole."""
-        unfinished = Location(self.spark, f"{self.path}.tmp")
-        stream = self._file_system.create(unfinished._hadoop_path)
+        """Make ``text`` the content of a small file."""
+        stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears only once it is whole."""
+        unfinished = Location(self.spark, f"{self.path}.tmp")
+        unfinished.write_text(text)
         unfinished.move_to(self)
 
     def make_folder(self) -> None:

@@ -47,7 +47,7 @@ class Schedule:
         """A name that this stream keeps over restarts and that no other checkpoint has."""
         file = Location(spark, self.checkpoint) / "stream-id"
         if not file.exists():
-            file.write_text(uuid.uuid4().hex)
+            file.publish_text(uuid.uuid4().hex)
         return file.read_text()
 
 

@@ -173,12 +173,12 @@ def test_the_manifest_lists_the_staged_files_in_name_order(spark, layers):
             rebuild_days(landed, layers.silver, layers.gold, [DAY])
             warehouse.stage_days(layers.gold, layers.staging, [DAY])
     manifest = pq.read_table(layers.staging.manifest.data_files(DAY))
-    listed = [path.removeprefix("file:") for path in manifest["file_path"].to_pylist()]
+    listed = [path.removeprefix("file://") for path in manifest["file_path"].to_pylist()]
     assert len(listed) == 3
     assert listed == layers.staging.gold.data_files(DAY)
     assert all(f"/gold/route_daily_metrics/date={DAY}/" in path for path in listed)
-    for copy, original in zip(listed, layers.gold.data_files(DAY), strict=True):
-        assert Path(copy).read_bytes() == Path(original).read_bytes()
+    copies, originals = listed, layers.gold.data_files(DAY)
+    assert {Path(p).read_bytes() for p in copies} == {Path(p).read_bytes() for p in originals}
 
 
 def test_unreadable_lines_are_quarantined_with_their_text(spark, tmp_path):
