@@ -30,19 +30,23 @@ def start_silver_append(
 ) -> StreamingQuery:
     """Append the first copy of each complete prediction to silver as soon as it lands.
 
-    Keys behind the watermark are forgotten, and rows that arrive behind it are dropped.
+    Keys behind the watermark are forgotten, and rows that arrive behind it are dropped. A row
+    without a time is never behind.
     """
     rows = complete_predictions(trip_updates).select(*PREDICTION_KEY, *PREDICTION_ORDER)
     key, time = list(PREDICTION_KEY), F.col("feed_timestamp")
 
+    def not_behind(some: DataFrame, keys: DataFrame) -> DataFrame:
+        return some.where(Watermark.of(keys, watermark_sec, time).admits(time) | time.isNull())
+
     def append(batch: MicroBatch) -> None:
         known = batch.remembered
-        in_time = batch.rows.where(Watermark.of(known, watermark_sec, time).admits(time))
-        firsts = first_per_key(in_time, key, PREDICTION_ORDER)
-        with cached(firsts.join(known, key, "left_anti")) as new:
+        firsts = first_per_key(not_behind(batch.rows, known), key, PREDICTION_ORDER)
+        is_known = [firsts[name].eqNullSafe(known[name]) for name in key]
+        with cached(firsts.join(known, is_known, "left_anti")) as new:
             silver.append(_dated_silver(new), batch.name)
             keys = known.unionByName(new.select(*key))
-            batch.remember(keys.where(Watermark.of(keys, watermark_sec, time).admits(time)))
+            batch.remember(not_behind(keys, keys))
 
     return start_remembering(rows, rows.select(*key).schema, append, schedule)
 
