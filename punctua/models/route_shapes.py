@@ -1,7 +1,7 @@
 """Learning each route's path on the map, and flagging the trips that leave it.
 
 A path is made of legs, one per pair of stops that the route runs between. Along a leg, the
-positions of all trips are sorted into steps by how far they have come, and each step's median is a
+positions of all trips are sorted into steps by how far they have come, and the median over trips is a
 vertex, so the leg follows the road and outvotes receiver faults and the odd detour. A trip has left
 its path if several fixes in a row are far from every leg; a lone fix far away is a fault.
 """
@@ -19,9 +19,8 @@ from punctua.sources.workspace import materialized
 
 STEPS_PER_LEG = 8
 # A leg is regular once this many trips have run it, however many more run the route's other legs.
-# Fewer may just be a gap in the reports. A vertex needs this many fixes.
-MIN_LEG_TRIPS = 3
-MIN_VERTEX_FIXES = 3
+# Fewer may just be a gap in the reports. A vertex needs as many, so no lone detour can make one.
+MIN_TRIPS = 3
 
 OFF_PATH_M = 100
 MIN_DETOUR_FIXES = 3
@@ -56,16 +55,18 @@ def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
     behind, ahead = _metres_to(start), _metres_to(end)
     step = F.round(STEPS_PER_LEG * F.try_divide(behind, behind + ahead))
     vertex = F.struct(*(F.percentile_approx(name, 0.5, 200).alias(name) for name in _POINT))
-    trusted = F.col("step").between(1, STEPS_PER_LEG - 1) & (F.col("n_fixes") >= MIN_VERTEX_FIXES)
+    trusted = F.col("step").between(1, STEPS_PER_LEG - 1) & (F.col("n_votes") >= MIN_TRIPS)
     between = F.sort_array(F.collect_list(F.when(trusted, F.struct("step", "vertex"))))["vertex"]
     vertices = F.concat(F.array(start), "between", F.array(end))
-    is_regular = (F.col("n_trips") >= MIN_LEG_TRIPS).alias("is_regular")
+    is_regular = (F.col("n_trips") >= MIN_TRIPS).alias("is_regular")
     return (
         fixes.join(stops.select("stop_id", point).toDF("from_stop_id", "start"), "from_stop_id")
         .join(stops.select("stop_id", point).toDF("to_stop_id", "end"), "to_stop_id")
-        .groupBy("to_stop_id", step.alias("step"), "from_stop_id", "route_id", start, end)
+        .groupBy(*_RIDE, "to_stop_id", step.alias("step"), "from_stop_id", start, end)
+        .agg(F.max("starts_leg").alias("starts_leg"), *(F.avg(name).alias(name) for name in _POINT))
+        .groupBy("to_stop_id", "step", "from_stop_id", "route_id", start, end)
         .agg(
-            F.count("*").alias("n_fixes"),
+            F.count("*").alias("n_votes"),
             F.count_if("starts_leg").alias("n_trips"),
             vertex.alias("vertex"),
         )
