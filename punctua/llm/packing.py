@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from punctua.llm.batches import sliced
 from punctua.llm.frames import stored
-from punctua.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from punctua.llm.tokens import ENCODE_BYTES, ID_TYPE, Encode, Vocabulary
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -76,8 +76,8 @@ def pack_documents(
     a null ``key`` gives a null ``doc_id``. Other columns are ignored; no rows give no sequences.
     """
     rows = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    schema = from_arrow_schema(_SEQUENCES)
-    packed = stored(rows.mapInArrow(partial(_pack_partition, vocabulary, packing), schema))
+    schema, encode = from_arrow_schema(_SEQUENCES), vocabulary.for_tasks(rows.sparkSession)
+    packed = stored(rows.mapInArrow(partial(_pack_partition, encode, packing), schema))
 
     def merge(leftovers: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_merge_leftovers(packing, leftovers), _SEQUENCES)
@@ -163,15 +163,13 @@ class Packer:
 
 
 def _pack_partition(
-    vocabulary: Vocabulary, packing: Packing, batches: Iterator[pa.RecordBatch]
+    encode: Encode, packing: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     packer = Packer(packing)
 
     def closed() -> Iterator[Window]:
-        encoder = None
         for batch in sliced(batches, "text", ENCODE_BYTES):
-            encoder = encoder or Encoder(vocabulary)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 yield from packer.place(Piece(doc_id, 0, len(ids), ids))
 
     numbers = count(TaskContext.get().partitionId() * _IDS_PER_PARTITION)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from punctua.llm.batches import bounds_of, cut_at, sliced
 from punctua.llm.frames import stored
 from punctua.llm.shards import SHARD_BYTES, ShardWriter, new_folder, open_input, open_output
-from punctua.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from punctua.llm.tokens import ENCODE_BYTES, ID_TYPE, Encode, Vocabulary
 from punctua.operators.ordered import with_running_totals
 from punctua.session import shuffle_partitions
 from punctua.sources.storage import Location
@@ -121,11 +121,12 @@ def write_token_store(
     folder = new_folder(spark, folder)
     rows = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     id_type = "<u2" if vocabulary.largest_id() < 1 << 16 else "<u4"
-    store = TokenStore(folder, id_type, _trained_dictionary(rows, vocabulary, id_type, options))
+    encode = vocabulary.for_tasks(spark)
+    store = TokenStore(folder, id_type, _trained_dictionary(rows, encode, id_type, options))
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_frames = partial(_write_frames, store, vocabulary, options)
+    write_frames = partial(_write_frames, store, encode, options)
     entries = stored(ordered.mapInArrow(write_frames, _INDEX))
     shards = entries.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     shards = with_running_totals(shards, [], ["shard"], sums={"ids": F.col("ids")})
@@ -141,12 +142,11 @@ def write_token_store(
 
 
 def _trained_dictionary(
-    rows: DataFrame, vocabulary: Vocabulary, id_type: str, options: StoreOptions
+    rows: DataFrame, encode: Encode, id_type: str, options: StoreOptions
 ) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in sliced(batches, "text", ENCODE_BYTES):
-            arrays = [ids.astype(id_type).tobytes() for ids in encoder.encode(batch["text"])]
+            arrays = [ids.astype(id_type).tobytes() for ids in encode(batch["text"])]
             yield pa.RecordBatch.from_pydict({"ids": arrays})
 
     one_in = rows.count() // (2 * options.sample_documents) + 1
@@ -163,19 +163,16 @@ def _trained_dictionary(
 
 
 def _write_frames(
-    store: TokenStore,
-    vocabulary: Vocabulary,
-    options: StoreOptions,
-    batches: Iterator[pa.RecordBatch],
+    store: TokenStore, encode: Encode, options: StoreOptions, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's shards and yield their index rows, with ``start`` counted per shard."""
     dictionary = zstandard.ZstdCompressionDict(store.dictionary)
     compressor = zstandard.ZstdCompressor(options.level, dictionary, write_checksum=True)
-    encoder, start = None, 0
+    start = 0
     with ShardWriter(store.folder, ".zst", options.shard_bytes) as shards:
         for batch in sliced(batches, "text", ENCODE_BYTES):
-            encoder, entries = encoder or Encoder(vocabulary), []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            entries = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 stream = shards.stream()
                 offset = stream.tell()
                 start = start if offset else 0

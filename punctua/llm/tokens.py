@@ -2,12 +2,14 @@
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from punctua.llm.batches import bounds_of, byte_view, cut_at
@@ -15,12 +17,14 @@ from punctua.llm.batches import bounds_of, byte_view, cut_at
 # How ids travel in binary columns: as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# How much text to encode at once, and how many words with their ids a task remembers.
+# How much text to encode at once, and how many words with their ids a worker remembers.
 ENCODE_BYTES = 4 << 20
-_MEMO_WORDS = 500_000
-_MEMO_BYTES = 16 << 20
+_MEMO_WORDS = 800_000
+_MEMO_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 
+Encode = Callable[[pa.Array], list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -38,13 +42,26 @@ class Vocabulary:
     def largest_id(self) -> int:
         return max(*Tokenizer.from_str(self.definition).get_vocab().values(), self.end_id)
 
+    def for_tasks(self, spark: SparkSession) -> Encode:
+        """``Encoder.encode`` for use in tasks, with one encoder for all tasks of a Python worker."""
+        # A worker keeps its copy of a broadcast value, so the words that it has met outlive a task.
+        shared, end_id = spark.sparkContext.broadcast({"definition": self.definition}), self.end_id
+
+        def encode(texts: pa.Array) -> list[np.ndarray]:
+            kept = shared.value
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(Vocabulary(kept["definition"], end_id))
+            return kept["encoder"].encode(texts)
+
+        return encode
+
 
 class Encoder:
     """Gives exactly the tokenizer's ids for whole texts, without added special tokens.
 
-    A byte-level tokenizer never joins a word to the space after it. Texts are cut at those places
-    and only the words that this encoder has not met before go to the tokenizer, which is several
-    times faster. Any other kind of tokenizer is handed the texts themselves.
+    A byte-level tokenizer never joins a word to the space, comma or full stop after it. Texts are
+    cut at those places and only the words that this encoder has not met before go to the tokenizer,
+    which is several times faster. Any other kind of tokenizer is handed the texts themselves.
     """
 
     def __init__(self, vocabulary: Vocabulary, memo_words: int = _MEMO_WORDS):
@@ -106,20 +123,25 @@ class Encoder:
 
     def _forget_rare_words(self) -> None:
         while len(self._words) > self._memo_words or self._words.nbytes > _MEMO_BYTES:
-            kept = np.argsort(-self._word_uses, kind="stable")[: len(self._words) // 2]
+            kept = np.argsort(-self._word_uses, kind="stable")[: len(self._words) * 2 // 3]
             self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
             self._word_uses = self._word_uses[kept]
 
 
 def _after_word(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, its end included, whether a space follows a word there.
+    """For each place in UTF-8 text, its end included, whether a word is sure to end there.
 
-    All white space beyond ASCII starts with byte C2, E1, E2 or E3. No character that does counts as
-    the end of a word, since leaving a cut out is always safe.
+    That is before a space or line feed that follows anything but white space, and between an ASCII
+    letter and a comma or full stop. All white space beyond ASCII starts with byte C2, E1, E2 or E3.
+    No character that does counts as the end of a word, since leaving a cut out is always safe.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    before, after = padded[2:-1], padded[3:]
     may_be_wide_space = (padded[1:-2] == 0xC2) | ((padded[:-3] >= 0xE1) & (padded[:-3] <= 0xE3))
-    return (padded[3:] == 0x20) & (padded[2:-1] > 0x20) & ~may_be_wide_space
+    is_visible = (before > ord(" ")) & ~may_be_wide_space
+    is_letter = (before | 0x20) - ord("a") < 26
+    at_space = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    return at_space | (is_letter & ((after == ord(",")) | (after == ord("."))))
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -134,7 +156,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(set(token["content"]) & set(" \n,.") or token["rstrip"] for token in added)
     )
     if not is_plain_byte_level:
         return None

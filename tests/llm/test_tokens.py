@@ -8,7 +8,7 @@ from punctua.llm.tokens import Encoder, Vocabulary
 from tests.llm.support import ODD_TEXTS
 
 PARTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "\u1680", "'", "s", "ll"]
-PARTS += ["the", "é", "7", "!", "語", "😀", "<|endoftext|>"]
+PARTS += ["the", "é", "7", "!", ".", ",", "Z", "[", "語", "😀", "<|endoftext|>"]
 TEXTS = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
 
 
