@@ -102,5 +102,5 @@ def run_warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Archive all pages, each distinct payload once, and describe each page as it reads back."""
     folder = scratch_folder(spark, "archive")
     warc.write_archive(Corpus(spark, corpus_dir).pages(), folder)
-    records = warc.record_table(warc.chunk_table(warc.archive_files(spark, folder)))
+    records = warc.record_table(warc.chunk_table(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -7,41 +7,40 @@ table. Readers go by that table, so what a failed or duplicated attempt leaves b
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from punctua.sources.storage import Location
+from punctua.sources.storage import Location, TaskLocation
 
 SHARD_BYTES = 256 << 20
 _BUFFER_BYTES = 1 << 20
 
 
-def new_folder(spark: SparkSession, folder: str) -> str:
-    """Make an output folder and return its full address. It must not hold anything yet."""
+def new_folder(spark: SparkSession, folder: str) -> TaskLocation:
+    """Make an output folder, which must not hold anything yet."""
     location = Location(spark, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
     location.make_folder()
-    return location.qualified()
+    return location.for_tasks()
 
 
-def open_input(address: str) -> pa.NativeFile:
-    """A file for random access, given its full address."""
-    file_system, path = _resolved(address)
+def open_input(file: TaskLocation) -> pa.NativeFile:
+    """A file for random access."""
+    file_system, path = file.open()
     return file_system.open_input_file(path)
 
 
-def open_output(address: str) -> pa.NativeFile:
+def open_output(file: TaskLocation) -> pa.NativeFile:
     """A new file that takes bytes as they are, whatever its name ends in."""
-    file_system, path = _resolved(address)
+    file_system, path = file.open()
     return file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
 class ShardWriter(AbstractContextManager):
     """The files of one task attempt. Their names sort by partition and then by order of writing."""
 
-    def __init__(self, folder: str, suffix: str, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, folder: TaskLocation, suffix: str, shard_bytes: int = SHARD_BYTES):
         self.names: list[str] = []
         self._folder, self._suffix, self._shard_bytes = folder, suffix, shard_bytes
         self._stream: pa.NativeFile | None = None
@@ -53,16 +52,9 @@ class ShardWriter(AbstractContextManager):
             task = TaskContext.get()
             number = f"{task.partitionId():06d}-{len(self.names):05d}-{task.taskAttemptId()}"
             self.names.append(f"shard-{number}{self._suffix}")
-            self._stream = open_output(f"{self._folder}/{self.names[-1]}")
+            self._stream = open_output(self._folder / self.names[-1])
         return self._stream
 
     def __exit__(self, *_: object) -> None:
         if self._stream is not None:
             self._stream.close()
-
-
-def _resolved(address: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)

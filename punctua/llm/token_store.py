@@ -23,6 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from punctua.llm.batches import bounds_of, cut_at, sliced
 from punctua.llm.frames import stored
@@ -30,10 +31,9 @@ from punctua.llm.shards import SHARD_BYTES, ShardWriter, new_folder, open_input,
 from punctua.llm.tokens import ENCODE_BYTES, ID_TYPE, Encode, Vocabulary
 from punctua.operators.ordered import with_running_totals
 from punctua.session import shuffle_partitions
-from punctua.sources.storage import Location
+from punctua.sources.storage import Location, TaskLocation
 
-_INDEX = "doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint, size bigint"
-_ENTRY = pa.struct(
+_ENTRY = pa.schema(
     {
         "doc_id": pa.int64(),
         "start": pa.int64(),
@@ -43,6 +43,7 @@ _ENTRY = pa.struct(
         "size": pa.int64(),
     }
 )
+_INDEX = from_arrow_schema(_ENTRY)
 _TOKENS_PER_READ = 2 << 20
 
 
@@ -65,18 +66,18 @@ class StoreOptions:
 class TokenStore:
     """A store's address and codec. It holds no session, so tasks can be given one."""
 
-    folder: str
+    folder: TaskLocation
     id_type: str
     dictionary: bytes
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
         """The store in ``folder``. Raises if it is unfinished or its dictionary was changed."""
-        folder = Location(spark, folder).qualified()
-        with open_input(f"{folder}/store.json") as file:
+        location = Location(spark, folder).for_tasks()
+        with open_input(location / "store.json") as file:
             described = json.loads(file.read())
-        with open_input(f"{folder}/dictionary.zdict") as file:
-            store = cls(folder, described["id_type"], file.read())
+        with open_input(location / "dictionary.zdict") as file:
+            store = cls(location, described["id_type"], file.read())
         if store.dictionary_sha256 != described["dictionary_sha256"]:
             raise ValueError(f"{folder} was written with another dictionary")
         return store
@@ -87,7 +88,7 @@ class TokenStore:
 
     def index(self, spark: SparkSession) -> DataFrame:
         """One row per document; ``start`` counts the ids of all documents before it."""
-        return spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
+        return spark.read.schema(_INDEX).parquet(f"{self.folder.address}/index")
 
     def read(self, spark: SparkSession, wanted: Column | None = None) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` of all documents, or of the ``wanted`` index rows.
@@ -118,11 +119,11 @@ def write_token_store(
     order of their texts' hashes. Other columns are ignored; no rows give an empty store.
     """
     spark = documents.sparkSession
-    folder = new_folder(spark, folder)
+    location = new_folder(spark, folder)
     rows = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     id_type = "<u2" if vocabulary.largest_id() < 1 << 16 else "<u4"
     encode = vocabulary.for_tasks(spark)
-    store = TokenStore(folder, id_type, _trained_dictionary(rows, encode, id_type, options))
+    store = TokenStore(location, id_type, _trained_dictionary(rows, encode, id_type, options))
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -134,9 +135,9 @@ def write_token_store(
     index.select(entries.columns).sortWithinPartitions("start").write.parquet(f"{folder}/index")
 
     described = {"id_type": id_type, "dictionary_sha256": store.dictionary_sha256}
-    with open_output(f"{folder}/dictionary.zdict") as file:
+    with open_output(location / "dictionary.zdict") as file:
         file.write(store.dictionary)
-    with open_output(f"{folder}/store.json") as file:
+    with open_output(location / "store.json") as file:
         file.write(json.dumps(described).encode())
     return store
 
@@ -179,14 +180,14 @@ def _write_frames(
                 size = stream.write(compressor.compress(ids.astype(store.id_type)))
                 entries.append((doc_id, start, len(ids), shards.names[-1], offset, size))
                 start += len(ids)
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 
 
 def _read_frames(store: TokenStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(store.dictionary))
     for run in (run for batch in batches if len(batch) for run in _adjacent_runs(batch)):
         frame_bounds = bounds_of(run["size"].to_numpy()).tolist()
-        with open_input(f"{store.folder}/{run['shard'][0].as_py()}") as shard:
+        with open_input(store.folder / run["shard"][0].as_py()) as shard:
             frames = memoryview(shard.read_at(frame_bounds[-1], run["offset"][0].as_py()))
         arrays = [
             np.frombuffer(decompressor.decompress(frames[start:end]), store.id_type)

@@ -11,7 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -26,7 +26,7 @@ from punctua.llm.shards import SHARD_BYTES, ShardWriter, new_folder, open_input
 from punctua.llm.warc_format import Chunk, base32, read_chunks, write_record
 from punctua.operators.ordered import first_per_key
 from punctua.session import shuffle_partitions
-from punctua.sources.storage import Location
+from punctua.sources.storage import Location, TaskLocation
 
 CHUNK_BYTES = 64 << 10
 RESPONSE, REVISIT = "response", "revisit"
@@ -93,7 +93,7 @@ def write_archive(
     spaces and control characters in a URL are percent-encoded. Other columns are ignored, and no
     rows give no files.
     """
-    folder = new_folder(pages.sparkSession, folder)
+    location = new_folder(pages.sparkSession, folder)
     content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col(key).cast("bigint").alias("page_id"),
@@ -109,7 +109,7 @@ def write_archive(
         _revisits(shareable.drop("payload")), allowMissingColumns=True
     )
     date = (options.date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write_shards = partial(_write_shards, folder, options, uuid.uuid4(), date)
+    write_shards = partial(_write_shards, location, options, uuid.uuid4(), date)
     records.mapInArrow(write_shards, "name string").write.parquet(f"{folder}/{_MANIFEST}")
 
 
@@ -125,15 +125,16 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("path").alias("file"))
 
 
-def chunk_table(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """One row per ``record_id`` and ``chunk_number`` of plain or gzipped archive ``files``.
+def chunk_table(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """One row per ``record_id`` and ``chunk_number`` of a folder's plain or gzipped archives.
 
     A row has the record's main headers, up to ``chunk_bytes`` of its payload as ``data``, and the
     ``payload_bytes`` and base32 SHA-1 ``payload_digest`` up to there. An empty payload has one empty
     chunk. ``record_offset`` counts uncompressed bytes. A damaged file fails the job, and is named.
     """
-    dealt = files.select("file").repartition(shuffle_partitions(files.sparkSession))
-    chunks = dealt.mapInArrow(partial(_read_files, chunk_bytes), from_arrow_schema(_CHUNKS))
+    files = archive_files(spark, folder).repartition(shuffle_partitions(spark))
+    read_files = partial(_read_files, Location(spark, folder).for_tasks(), chunk_bytes)
+    chunks = files.mapInArrow(read_files, from_arrow_schema(_CHUNKS))
     return chunks.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
@@ -169,7 +170,7 @@ def _revisits(captures: DataFrame) -> DataFrame:
 
 
 def _write_shards(
-    folder: str,
+    folder: TaskLocation,
     options: ArchiveOptions,
     archive_id: uuid.UUID,
     date: str,
@@ -213,10 +214,13 @@ def _header_url(url: str | None) -> str:
     return _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), url or "about:blank")
 
 
-def _read_files(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    folder: TaskLocation, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for file in (file for batch in batches for file in batch["file"].to_pylist()):
-        for offset, headers, number, data, *totals in _file_chunks(file, chunk_bytes):
+        chunks = _file_chunks(replace(folder, address=file), chunk_bytes)
+        for offset, headers, number, data, *totals in chunks:
             described = map(headers.get, _HEADER_COLUMNS.values())
             rows.append((file, offset, *described, number, data, *totals))
             n_bytes += len(data)
@@ -226,10 +230,10 @@ def _read_files(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHUNKS)))
 
 
-def _file_chunks(file: str, chunk_bytes: int) -> Iterator[Chunk]:
+def _file_chunks(file: TaskLocation, chunk_bytes: int) -> Iterator[Chunk]:
     with io.BufferedReader(open_input(file), _BATCH_BYTES) as raw:
         is_gzipped = raw.peek(2).startswith(_GZIP_MAGIC)
         try:
             yield from read_chunks(gzip.GzipFile(fileobj=raw) if is_gzipped else raw, chunk_bytes)
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{file} is damaged: {error}") from error
+            raise ValueError(f"{file.address} is damaged: {error}") from error

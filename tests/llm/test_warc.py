@@ -35,7 +35,7 @@ def described(pages, least_bytes=0):
 def archived(spark, folder, rows, chunk_bytes=warc.CHUNK_BYTES, **options):
     pages = table(spark, PAGE, [(*row, 0) for row in rows])
     warc.write_archive(pages, str(folder), warc.ArchiveOptions(**options))
-    return warc.chunk_table(warc.archive_files(spark, str(folder)), chunk_bytes)
+    return warc.chunk_table(spark, str(folder), chunk_bytes)
 
 
 @pytest.mark.parametrize("least_bytes", [0, 4])
@@ -95,13 +95,13 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     content = b"\r\n\r\n".join([info, response, b""])
     (tmp_path / "plain.warc").write_bytes(content)
     (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(content))
-    chunks = warc.chunk_table(warc.archive_files(spark, str(tmp_path)))
+    chunks = warc.chunk_table(spark, str(tmp_path))
     expected = [(0, "warcinfo", "one two", b"hi"), (len(info) + 4, "response", None, b"body")]
     assert tuples(chunks, "record_offset", "record_type", "date", "data") == sorted(expected * 2)
 
     (tmp_path / "cut.warc").write_bytes(content[:-6])
     with pytest.raises(Exception, match="cut.warc is damaged"):
-        warc.chunk_table(warc.archive_files(spark, str(tmp_path))).collect()
+        warc.chunk_table(spark, str(tmp_path)).collect()
 
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
