@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.llm.frames import stored, unwrapped, wrapped
-from punctua.llm.words import WHITE_SPACE
+from punctua.llm.words import WHITE_SPACE, WORD
 
 WINDOW_LINES = 3
 
@@ -33,6 +33,19 @@ def remove_repeated_windows(
     key are ordered by their hash; rows equal in key and text are one document and get one result.
     Other columns pass through, unless they are named like a result, which then replaces them.
     """
+    rows = _shortened(documents, window_lines, key, text)
+    return unwrapped(rows, "n_lines", "n_removed_lines", "removed_spans")
+
+
+def deduplicate_lines(
+    documents: DataFrame, window_lines: int = WINDOW_LINES, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Like ``remove_repeated_windows``, but adds no column, and drops rows that lost every word."""
+    rows = _shortened(documents, window_lines, key, text)
+    return unwrapped(rows.where((F.col("n_removed_lines") == 0) | F.col("row")[text].rlike(WORD)))
+
+
+def _shortened(documents: DataFrame, window_lines: int, key: str, text: str) -> DataFrame:
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
@@ -66,7 +79,7 @@ def remove_repeated_windows(
         "n_lines": F.zeroifnull(F.array_size(lines)).cast("bigint"),
         "n_removed_lines": n_removed.cast("bigint"),
     }
-    return unwrapped(joined.withColumns(results), "n_lines", "n_removed_lines", "removed_spans")
+    return joined.withColumns(results)
 
 
 def _windows(documents: DataFrame, window_lines: int) -> DataFrame:

@@ -55,6 +55,19 @@ def mix_sources(
     return unwrapped(emit_copies(rows), "copy")
 
 
+def shuffled_mix(
+    documents: DataFrame,
+    mixture: Mixture,
+    size: Column | None = None,
+    key: str = "doc_id",
+    source: str = "source",
+) -> DataFrame:
+    """Like ``mix_sources``, but adds no column, and scatters sources and a document's copies."""
+    copies = emit_copies(_planned(documents, mixture, size, key, source))
+    placed = copies.select("row", F.xxhash64("draw", "copy").alias("place"))
+    return unwrapped(placed.hint("rebalance", "place").sortWithinPartitions("place"))
+
+
 def plan_mix(
     documents: DataFrame,
     mixture: Mixture,
@@ -123,7 +136,8 @@ def _rates(sources: DataFrame, mixture: Mixture) -> DataFrame:
     while True:
         is_full = limit <= per_weight * weight
         left_to_share = F.sum(size) * mixture.total - F.sum(F.when(is_full, limit).otherwise(0.0))
-        (raised,) = sources.agg(F.try_divide(left_to_share, F.sum(F.when(~is_full, weight)))).first()
+        open_weight = F.sum(F.when(~is_full, weight))
+        (raised,) = sources.agg(F.try_divide(left_to_share, open_weight)).first()
         if raised is None or raised <= per_weight:
             break
         per_weight = raised
