@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. Its
-result is written as a Parquet table and read again, so a lost executor never costs more than a stage.
+result is written as a Parquet table and read again, so a lost executor costs only its own tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from punctua.llm.corpus import TRAINING_MIXTURE, Corpus, training_vocabulary
 from punctua.llm.frames import stored
 from punctua.llm.jaccard_join import drop_near_duplicates
-from punctua.llm.line_dedup import remove_repeated_windows
-from punctua.llm.mixing import mix_sources
+from punctua.llm.line_dedup import deduplicate_lines
+from punctua.llm.mixing import shuffled_mix
 from punctua.llm.packing import pack_documents, sequence_pieces
 from punctua.llm.quality_rules import clean_documents
 
@@ -22,11 +22,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line passages that came earlier, and documents that consisted of nothing else."""
-    deduplicated = remove_repeated_windows(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
-    has_text_left = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
-    shortened = F.col("doc").withField("text", F.col("text")).alias("doc")
-    return _recounted(deduplicated.where(has_text_left).select(shortened).select("doc.*"))
+    """Remove three-line passages that came earlier, and documents that held nothing else."""
+    return _recounted(deduplicate_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,11 +32,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to their sources' weights, in an order that scatters the copies."""
-    carried = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source")
-    copies = mix_sources(carried, TRAINING_MIXTURE)
-    placed = copies.select("doc", F.xxhash64("doc_id", "copy").alias("place"))
-    return placed.repartition("place").sortWithinPartitions("place").select("doc.*")
+    """Repeat and sample documents to their sources' weights, and scatter the copies."""
+    return shuffled_mix(docs, TRAINING_MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
