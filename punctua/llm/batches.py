@@ -20,7 +20,7 @@ def spans(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that are not empty and whose ``column`` is about ``limit`` bytes."""
+    """The same rows, in batches, never empty, whose ``column`` holds about ``limit`` bytes."""
     for batch in batches:
         if len(batch):
             yield from (batch[span] for span in spans(batch[column], limit))

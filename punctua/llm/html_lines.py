@@ -23,12 +23,19 @@ _NEVER_TEXT = frozenset(
     "textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
-_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"),
-             "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # ARIA roles, and words in classes and ids, that mark the parts of a page around its content.
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
@@ -135,7 +142,8 @@ class _LineReader(HTMLParser):
         self._open[0].end_line = len(self.lines)
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent, classes, role = self._open[-1], attributes.get("class") or "", attributes.get("role")
+        parent = self._open[-1]
+        classes, role = attributes.get("class") or "", attributes.get("role")
         is_main = tag == "main" or role == "main"
         names = "" if is_main or tag in ("html", "body") else f"{classes} {attributes.get('id')}"
         words = {word.lower() for word in _NAME_WORD.findall(classes if tag in HEADINGS else names)}
@@ -145,9 +153,8 @@ class _LineReader(HTMLParser):
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
 
         element = Element(tag, classes, parent, first_line=len(self.lines))
-        element.is_muted = bool(
-            parent.is_muted or is_hidden or tag in _NEVER_TEXT or (is_suspect and tag not in _BLOCKS)
-        )
+        is_unwanted = tag in _NEVER_TEXT or (is_suspect and tag not in _BLOCKS)
+        element.is_muted = bool(parent.is_muted or is_hidden or is_unwanted)
         element.block = element if tag in _BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
         element.main = parent.main or (element if is_main else None)

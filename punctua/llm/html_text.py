@@ -1,10 +1,10 @@
 """The main text of web pages, found by how much text each line has per tag.
 
 The ratios are smoothed with a Gaussian kernel, so that a short line between paragraphs counts as
-dense and a lone notice does not. Two-means clustering then sets each page's own threshold (Weninger,
-Hsu and Han, "CETR: content extraction via tag ratios", 2010). The dense lines say where the content
-is, and their region is widened to the element around them so that its title and last short lines
-stay. Pages are independent, so the job is one scan without a shuffle.
+dense and a lone notice does not. Two-means clustering then sets each page's own threshold
+(Weninger, Hsu and Han, "CETR: content extraction via tag ratios", 2010). The dense lines say where
+the content is, and their region is widened to the element around them so that its title and last
+short lines stay. Pages are independent, so the job is one scan without a shuffle.
 """
 
 from collections import Counter
@@ -37,7 +37,8 @@ def extract_main_text(
 
     The text is the page's article, without menus, headers, footers, sidebars, notices, adverts,
     forms, scripts and readers' comments. Character references are decoded, white space in a block
-    becomes one space, and blocks are joined by an empty line. ``sigma`` is the kernel's width in lines.
+    becomes one space, and blocks are joined by an empty line. ``sigma`` is the kernel's width in
+    lines.
 
     A page that is null, empty or without content gives the empty string. Broken markup is repaired
     much as browsers do it. Pages of any length are read whole and on their own, so repeated rows
@@ -115,7 +116,8 @@ def _content_region(
     titled = {holders[number] for number in eligible if lines[number].block.tag == "h1"}
     weights = Counter()
     for number in dense:
-        weights[holders[number]] += chars[number] * (_TITLE_WEIGHT if holders[number] in titled else 1)
+        holder = holders[number]
+        weights[holder] += chars[number] * (_TITLE_WEIGHT if holder in titled else 1)
     best = max(weights, key=weights.get)
 
     def continues_best(element: Element) -> bool:
@@ -133,7 +135,8 @@ def _content_region(
 
     def belongs(number: int) -> bool:
         block = lines[number].block
-        return bool(block.article) or block.tag in PROSE or block is best or _style(block) == main_style
+        is_prose = block.article is not None or block.tag in PROSE
+        return is_prose or block is best or _style(block) == main_style
 
     region = [number for number in eligible[is_inside[eligible]] if belongs(number)]
     first, last = region[0], region[-1]

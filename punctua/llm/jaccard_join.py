@@ -63,8 +63,9 @@ class Similarity:
 class Joined(NamedTuple):
     """A join's result, without the pairs that copies would multiply.
 
-    ``members`` has a row per input row: ``doc_id``, ``n_shingles`` and ``representative``, the least
-    id with the same set. ``links`` joins representatives ``a`` < ``b`` and has their ``jaccard``.
+    ``members`` has a row per input row: ``doc_id``, ``n_shingles`` and ``representative``, the
+    least id with the same set. ``links`` joins representatives ``a`` < ``b`` and has their
+    ``jaccard``.
     """
 
     members: DataFrame
@@ -84,9 +85,9 @@ def jaccard_join(
     keeps the work on a large group of near copies linear, where its links are quadratic.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
-    words than a shingle has its whole sequence as one. A null text or one without words has an empty
-    set and links with nothing, and so does a row with a null key. Rows with one key are one document
-    with several texts, any of which may link. Other columns are ignored.
+    words than a shingle has its whole sequence as one. A null text or one without words has an
+    empty set and links with nothing, and so does a row with a null key. Rows with one key are one
+    document with several texts, any of which may link. Other columns are ignored.
     """
     rows = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     # Signatures take as much room as the texts, and are cheaper to compute again than to store.
@@ -169,7 +170,7 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _telling_signatures(signed: DataFrame, standing: DataFrame) -> DataFrame:
-    """The shared signatures of the ``standing`` entries, less the most frequent that each can spare.
+    """The shared signatures of the ``standing`` entries, less the commonest that each can spare.
 
     All documents rank signatures alike, so the rarest one that two partners share is kept by both.
     """

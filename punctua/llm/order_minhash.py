@@ -51,7 +51,7 @@ class OrderMinHash:
         return F.arrow_udf(fingerprints, "binary")(text)
 
     def likeness(self, first: ColumnOrName, second: ColumnOrName) -> Column:
-        """The share of equal entries in two fingerprints: 1 for equal texts, null if one is null."""
+        """The share of equal entries in two fingerprints: 1 for equal texts, null for a null."""
         width = _ENTRY_TYPE.itemsize
         entries = F.lit(list(range(1, width * self.n_hashes, width)))
 
@@ -78,7 +78,8 @@ def with_fingerprints(
 ) -> DataFrame:
     """Every row with the binary ``fingerprint`` of its text, which replaces a column of that name.
 
-    It depends on the text alone, so repeated rows and equal texts agree, and null agrees with empty.
+    It depends on the text alone, so repeated rows and equal texts agree, and null agrees with
+    empty.
     """
     return documents.withColumn("fingerprint", kind.fingerprint(text))
 

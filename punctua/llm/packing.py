@@ -1,8 +1,9 @@
 """Packing documents into training sequences online, in bounded space.
 
-Each task tokenizes its partition and keeps a fixed number of sequences open, called windows. A piece
-goes to the window that it fills best; when it fits none, the fullest window is emitted to make way.
-Only the windows that are still open at the end are shuffled, to be merged with one another.
+Each task tokenizes its partition and keeps a fixed number of sequences open, called windows. A
+piece goes to the window that it fills best; when it fits none, the fullest window is emitted to
+make way. Only the windows that are still open at the end are shuffled, to be merged with one
+another.
 """
 
 from bisect import bisect_left, insort
@@ -67,10 +68,11 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, its unpadded ``ids`` and its ``pieces``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A piece says that ``length`` ids of document
-    ``doc_id``, from its ``start``-th of ``doc_tokens`` on, lie at ``offset`` in the sequence. Every
-    id of every document, the end id included, is in exactly one piece. Of the sequences from any 64
-    partitions, at most one lacks more than ``max_padding`` ids. Sequence ids are unique, not dense.
+    ``ids`` holds little-endian unsigned 32-bit integers. A piece says that ``length`` ids of
+    document ``doc_id``, from its ``start``-th of ``doc_tokens`` on, lie at ``offset`` in the
+    sequence. Every id of every document, the end id included, is in exactly one piece. At most
+    one sequence per 64 partitions lacks more than ``max_padding`` ids. Sequence ids are unique, but
+    not dense.
 
     A null or empty text is its end id alone. Every row is packed, so a repeated row comes twice and
     a null ``key`` gives a null ``doc_id``. Other columns are ignored; no rows give no sequences.

@@ -2,9 +2,9 @@
 
 Similar sets have similar sizes and differ in few elements. For each band of sizes, the domain of
 elements is hashed into so many parts that some part must hold at most one of the differences. Each
-part is divided again into cells, and a set signs its contents in every subset of a part's cells that
-leaves one out. One such subset is then free of differences (Arasu, Ganti and Kaushik, "Efficient
-exact set-similarity joins", 2006).
+part is divided again into cells, and a set signs its contents in every subset of a part's cells
+that leaves one out. One such subset is then free of differences (Arasu, Ganti and Kaushik,
+"Efficient exact set-similarity joins", 2006).
 """
 
 from dataclasses import dataclass
@@ -61,7 +61,7 @@ class PartEnum:
         differences = self.max_differences(sizes + np.minimum(largest_partner[signer], limits))
         n_parts = (self.max_differences(2 * limits) + 1) * (100 + self.surplus_percent) // 200 + 2
 
-        # A cell's contents are known by the sum of their hashes, so those of a subset are a sum too.
+        # The contents of a cell, and so those of a subset, are known by the sum of their hashes.
         elements = sets.values[np.repeat(sets.bounds()[signer], sizes) + _counting_up(sizes)]
         n_cells, part_bounds = n_parts * self.cells, bounds_of(n_parts)
         cell = (elements >> 33).astype(np.int64) * np.repeat(n_cells, sizes) >> 31

@@ -1,7 +1,7 @@
 """Line-first quality rules: remove the lines that are not prose, then judge what is left.
 
-Judging lines first saves a good article that has a menu or a cookie notice stuck to it, while a page
-that is mostly such lines goes altogether. The whole job is one scan, without a shuffle.
+Judging lines first saves a good article that has a menu or a cookie notice stuck to it, while a
+page that is mostly such lines goes altogether. The whole job is one scan, without a shuffle.
 """
 
 from dataclasses import dataclass

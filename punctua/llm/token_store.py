@@ -93,8 +93,8 @@ class TokenStore:
     def read(self, spark: SparkSession, wanted: Column | None = None) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` of all documents, or of the ``wanted`` index rows.
 
-        ``ids`` holds little-endian unsigned 32-bit integers. Only the wanted frames are fetched, and
-        a damaged frame fails its checksum and the job.
+        ``ids`` holds little-endian unsigned 32-bit integers. Only the wanted frames are fetched,
+        and a damaged frame fails its checksum and the job.
         """
         entries = self.index(spark) if wanted is None else self.index(spark).where(wanted)
         # The index is tiny beside the frames, so its own size must not decide the number of tasks.
@@ -112,7 +112,7 @@ def write_token_store(
     key: str = "doc_id",
     text: str = "text",
 ) -> TokenStore:
-    """Write the ids of every text, each followed by the end id, to a new store, in order of ``key``.
+    """Write the ids of every text, each with the end id, to a new store, in order of ``key``.
 
     Ids take two bytes if the vocabulary allows it, else four. A null or empty text is its end id
     alone. Every row is stored: null keys come first, and rows with one key follow each other in

@@ -43,7 +43,7 @@ class Vocabulary:
         return max(*Tokenizer.from_str(self.definition).get_vocab().values(), self.end_id)
 
     def for_tasks(self, spark: SparkSession) -> Encode:
-        """``Encoder.encode`` for use in tasks, with one encoder for all tasks of a Python worker."""
+        """``Encoder.encode`` for tasks, with one encoder for all tasks of a Python worker."""
         # A worker keeps its copy of a broadcast value, so the words that it has met outlive a task.
         shared, end_id = spark.sparkContext.broadcast({"definition": self.definition}), self.end_id
 

@@ -1,8 +1,8 @@
 """Judging URLs by listed rules and, where none fits, by association rules mined from labels.
 
 FP-growth finds the combinations of URL tokens that are frequent among bad URLs. Those with enough
-support and confidence become rules, each filed in an inverted index under its rarest token. A URL is
-then compared only with the rules filed under its own tokens.
+support and confidence become rules, each filed in an inverted index under its rarest token. A URL
+is then compared only with the rules filed under its own tokens.
 """
 
 from dataclasses import dataclass
@@ -53,7 +53,8 @@ def url_tokens(url: ColumnOrName) -> Column:
         words = F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
-    parts = {"host": url_host(url), "path": url_path(url), "query": _part(url, r"://[^?#]*\?([^#]*)")}
+    query = _part(url, r"://[^?#]*\?([^#]*)")
+    parts = {"host": url_host(url), "path": url_path(url), "query": query}
     return F.array_distinct(F.concat(*(tokens(part, value) for part, value in parts.items())))
 
 
@@ -62,12 +63,13 @@ def mine_block_rules(
 ) -> DataFrame:
     """Rules that predict ``bad``: sorted ``tokens``, ``index_token``, ``support``, ``confidence``.
 
-    A rule is left out if a part of it is a rule with at least its confidence. Rows with a null label
-    are ignored, a null URL has no tokens, and every repeated row counts. Other columns are ignored.
-    Without bad rows there are no rules.
+    A rule is left out if a part of it is a rule with at least its confidence. Rows with a null
+    label are ignored, a null URL has no tokens, and every repeated row counts. Other columns are
+    ignored. Without bad rows there are no rules.
     """
+    is_bad = F.col(bad).cast("boolean").alias("bad")
     examples = stored(
-        labelled.select(url_tokens(url).alias("url_tokens"), F.col(bad).cast("boolean").alias("bad"))
+        labelled.select(url_tokens(url).alias("url_tokens"), is_bad)
         .where(F.col("bad").isNotNull())
         .withColumn("example", F.monotonically_increasing_id())
     )
@@ -101,8 +103,8 @@ def mine_block_rules(
         .drop("n_bad", "n_urls")
     )
     wholes = rules.select(F.col("tokens").alias("url_tokens"), F.col("confidence").alias("own"))
-    is_better_part = (F.col("tokens") != F.col("url_tokens")) & (F.col("confidence") >= F.col("own"))
-    needless = _matched(wholes, rules).where(is_better_part).select("url_tokens").toDF("tokens")
+    parts = _matched(wholes, rules).where(F.col("tokens") != F.col("url_tokens"))
+    needless = parts.where(F.col("confidence") >= F.col("own")).select("url_tokens").toDF("tokens")
     return stored(rules.join(needless, "tokens", "left_anti"))
 
 
@@ -115,8 +117,9 @@ def judge_urls(
     if the URL's path starts with its own. The longest that fits decides, and blocking wins a tie.
     Where none fits, a URL is blocked if it matches a mined rule, of which the surest is reported.
 
-    A URL that is null or lacks ``://`` matches nothing and is allowed. Equal URLs get equal verdicts.
-    Other columns pass through, unless they are named like a result, which then replaces them.
+    A URL that is null or lacks ``://`` matches nothing and is allowed. Equal URLs get equal
+    verdicts. Other columns pass through, unless they are named like a result, which then replaces
+    them.
     """
     rows = wrapped(pages, url=F.coalesce(url, F.lit("")), host=url_host(url), path=url_path(url))
     urls = stored(rows.drop("row").distinct())

@@ -33,7 +33,9 @@ RESPONSE, REVISIT = "response", "revisit"
 
 _MANIFEST = "manifest"
 _PAGE_ID_HEADER = "Page-ID"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The standard's name for a revisit that stands for an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -129,8 +131,9 @@ def chunk_table(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """One row per ``record_id`` and ``chunk_number`` of a folder's plain or gzipped archives.
 
     A row has the record's main headers, up to ``chunk_bytes`` of its payload as ``data``, and the
-    ``payload_bytes`` and base32 SHA-1 ``payload_digest`` up to there. An empty payload has one empty
-    chunk. ``record_offset`` counts uncompressed bytes. A damaged file fails the job, and is named.
+    ``payload_bytes`` and base32 SHA-1 ``payload_digest`` up to there. An empty payload has one
+    empty chunk. ``record_offset`` counts uncompressed bytes. A damaged file fails the job, and is
+    named.
     """
     files = archive_files(spark, folder).repartition(shuffle_partitions(spark))
     read_files = partial(_read_files, Location(spark, folder).for_tasks(), chunk_bytes)

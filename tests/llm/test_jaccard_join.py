@@ -120,7 +120,8 @@ def test_every_link_between_different_sets_is_found(spark, texts):
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
-    assert tuples(jaccard_join(documents(spark, texts), Similarity(1, 0.85)).links) == [(0, 1, 0.85)]
+    _, links = jaccard_join(documents(spark, texts), Similarity(1, 0.85))
+    assert tuples(links) == [(0, 1, 0.85)]
 
 
 def test_a_passage_that_all_documents_share_makes_few_candidates(spark, monkeypatch):

@@ -35,7 +35,9 @@ def test_the_result_matches_brute_force(spark, size):
 
 
 def test_overlapping_windows_merge_and_the_first_occurrence_stands(spark):
-    texts = ["a\nb\nc\nd", "x\na\nb\n\nc\nd\ny\na\nb\nc", "a\nb\nz\nc\nd", "b\nc\nd", "p\nq\nr\n" * 3]
+    texts = [
+        "a\nb\nc\nd", "x\na\nb\n\nc\nd\ny\na\nb\nc", "a\nb\nz\nc\nd", "b\nc\nd", "p\nq\nr\n" * 3
+    ]
     result = records(remove_repeated_windows(documents(spark, texts)).orderBy("doc_id"))
     assert [row["text"] for row in result] == [texts[0], "x\ny", texts[2], "", "p\nq\nr\n"]
     assert [tuple(span.values()) for span in result[1]["removed_spans"]] == [(1, 5), (7, 9)]

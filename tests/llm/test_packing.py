@@ -80,7 +80,9 @@ def test_no_documents_give_no_sequences(spark, vocabulary):
 
 
 def test_the_query_lists_true_checksums(spark, corpus, corpus_rows, token_ids):
-    ids = {row["doc_id"]: np.array(token_ids(row["text"]), "<u4") for row in corpus_rows("documents")}
+    ids = {
+        row["doc_id"]: np.array(token_ids(row["text"]), "<u4") for row in corpus_rows("documents")
+    }
     pieces = records(run_packing(spark, corpus))
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]

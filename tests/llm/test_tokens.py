@@ -7,7 +7,9 @@ from tokenizers import Tokenizer
 from punctua.llm.tokens import Encoder, Vocabulary
 from tests.llm.support import ODD_TEXTS
 
-PARTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "\u1680", "'", "s", "ll"]
+PARTS = [
+    " ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "\u1680", "'", "s", "ll"
+]
 PARTS += ["the", "é", "7", "!", ".", ",", "Z", "[", "語", "😀", "<|endoftext|>"]
 TEXTS = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
 
@@ -27,5 +29,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(forgetful_encoder, t
 def test_other_kinds_of_tokenizer_get_whole_texts():
     vocabulary = Vocabulary.from_file("word_bpe_49k.json", end_id=49407)
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 49407] for t in ODD_TEXTS]
+    expected = [
+        [*tokenizer.encode(t or "", add_special_tokens=False).ids, 49407] for t in ODD_TEXTS
+    ]
     assert [ids.tolist() for ids in Encoder(vocabulary).encode(pa.array(ODD_TEXTS))] == expected

@@ -29,7 +29,9 @@ def labelled_urls(seed, count):
 def tokens_of(url):
     host, _, path = url.partition("://")[2].partition("/")
     parts = {"host": host, "path": path}
-    return sorted({f"{part}:{word}" for part in parts for word in re.findall("[a-z]+", parts[part])})
+    return sorted(
+        {f"{part}:{word}" for part in parts for word in re.findall("[a-z]+", parts[part])}
+    )
 
 
 def listed_verdict(url):
@@ -78,16 +80,22 @@ def test_mined_rules_judge_held_out_urls(spark, mined):
 def test_a_listed_rule_overrules_a_mined_one_and_blocking_wins_a_tie(spark, mined):
     listed = [("best-pills.example", "/maps", "allow"), ("a", "", "allow"), ("a", "", "block")]
     urls = [("x://a", 0), ("x://best-pills.example/books", 1), ("x://best-pills.example/maps", 2)]
-    judged = judge_urls(table(spark, "url string, mined int", urls), table(spark, LISTED, listed), mined)
+    judged = judge_urls(
+        table(spark, "url string, mined int", urls), table(spark, LISTED, listed), mined
+    )
     assert tuples(judged, "mined", "verdict") == [(0, "block"), (1, "block"), (2, "allow")]
 
 
 def test_the_longest_listed_rule_decides(spark, mined):
-    urls = [None, "", "example.com/en/", "://", "http://com", "http://COM/", "http://example.com?/en/"]
+    urls = [
+        None, "", "example.com/en/", "://", "http://com", "http://COM/", "http://example.com?/en/"
+    ]
     urls += ["http://WWW.Example.com/en/x#a?b", "http://a.www.example.com/en/", "x://É.net/es/\n"]
     urls += ["http://notexample.com/en/", "http://example.com/EN/", "http://example.com:80/en/"]
     urls += ["a://example.com/en/b://c.net/", "http://net/fr", f"x://{'a.' * 50_000}net/fr/"]
-    rows = table(spark, "n int, url string, host int", [(n, url, 0) for n, url in enumerate(urls)] * 2)
+    rows = table(
+        spark, "n int, url string, host int", [(n, url, 0) for n, url in enumerate(urls)] * 2
+    )
     judged = judge_urls(rows, table(spark, LISTED, LISTED_URL_RULES), mined)
     expected = [(n, *listed_verdict(url)) for n, url in enumerate(urls) for _ in range(2)]
     assert tuples(judged, "n", "host", "path", "rule", "verdict") == expected

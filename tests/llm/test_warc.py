@@ -40,7 +40,9 @@ def archived(spark, folder, rows, chunk_bytes=warc.CHUNK_BYTES, **options):
 
 @pytest.mark.parametrize("least_bytes", [0, 4])
 def test_equal_payloads_revisit_the_last_of_them(spark, tmp_path, least_bytes):
-    pages = list(enumerate([None, "", "abc", "abc", "abcd", "éé", "éé", DECEPTIVE, *["hot!"] * 300]))
+    pages = list(
+        enumerate([None, "", "abc", "abc", "abcd", "éé", "éé", DECEPTIVE, *["hot!"] * 300])
+    )
     rows = [(page_id, f"http://a.example/{page_id}", html) for page_id, html in pages]
     chunks = archived(spark, tmp_path, rows, 3, min_revisit_bytes=least_bytes, shard_bytes=9000)
     assert tuples(warc.record_table(chunks), *DESCRIPTION) == list(described(pages, least_bytes))
@@ -87,7 +89,7 @@ def test_repeated_rows_nulls_and_unsafe_urls(spark, tmp_path):
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     # Records made up for the test, one with a folded header.
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Date: one\r\n two\r\nContent-Length: 2\r\n\r\nhi"
+    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Date: a\r\n b\r\nContent-Length: 2\r\n\r\nhi"
     response = (
         b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http;msgtype=response\r\n"
         b"Content-Length: 29\r\n\r\nHTTP/1.0 200 OK\r\nA: b\r\n\r\nbody"
@@ -96,7 +98,7 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(content)
     (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(content))
     chunks = warc.chunk_table(spark, str(tmp_path))
-    expected = [(0, "warcinfo", "one two", b"hi"), (len(info) + 4, "response", None, b"body")]
+    expected = [(0, "warcinfo", "a b", b"hi"), (len(info) + 4, "response", None, b"body")]
     assert tuples(chunks, "record_offset", "record_type", "date", "data") == sorted(expected * 2)
 
     (tmp_path / "cut.warc").write_bytes(content[:-6])
