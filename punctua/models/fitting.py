@@ -89,7 +89,7 @@ def with_effects(examples: DataFrame, effects: Sequence[GroupEffect]) -> DataFra
 
 
 def fit_robust(examples: DataFrame, features: Features, target: Column) -> LinearModel:
-    """A Huber regression: large errors count by their size, not its square, so outliers cannot steer.
+    """A Huber regression: large errors are not squared, so outliers cannot steer it.
 
     Without examples the model predicts 0.
     """
@@ -99,7 +99,8 @@ def fit_robust(examples: DataFrame, features: Features, target: Column) -> Linea
 
 def fit_log_odds(examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
     """A logistic regression, which is finite even if the outcomes separate fully."""
-    model = _fit(LogisticRegression(regParam=_RIDGE, **_UNTIL_CONVERGED), examples, features, outcome)
+    regression = LogisticRegression(regParam=_RIDGE, **_UNTIL_CONVERGED)
+    model = _fit(regression, examples, features, outcome)
     if any(model.weights.values()):
         return model
     return LinearModel(max(-_CERTAIN, min(model.intercept, _CERTAIN)), model.weights)
@@ -116,4 +117,6 @@ def _fit(
         if rows.isEmpty():
             return LinearModel(0.0, {})
         fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LinearModel(
+        fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
+    )

@@ -1,9 +1,9 @@
 """Learning each route's path on the map, and flagging the trips that leave it.
 
 A path is made of legs, one per pair of stops that the route runs between. Along a leg, the
-positions of all trips are sorted into steps by how far they have come, and the median over trips is a
-vertex, so the leg follows the road and outvotes receiver faults and the odd detour. A trip has left
-its path if several fixes in a row are far from every leg; a lone fix far away is a fault.
+positions of all trips are sorted into steps by how far they have come, and the median over trips is
+a vertex, so the leg follows the road and outvotes receiver faults and the odd detour. A trip has
+left its path if several fixes in a row are far from every leg; a lone fix far away is a fault.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,7 +50,7 @@ def ride_fixes(vehicle_positions: DataFrame) -> DataFrame:
 
 
 def learn_legs(fixes: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per route and leg: its ``n_trips``, whether it ``is_regular``, and ``vertices`` end to end."""
+    """Per route and leg: its ``n_trips``, whether it ``is_regular``, and its ``vertices``."""
     start, end, point = F.col("start"), F.col("end"), F.struct(*_POINT)
     behind, ahead = _metres_to(start), _metres_to(end)
     step = F.round(STEPS_PER_LEG * F.try_divide(behind, behind + ahead))
@@ -149,5 +149,5 @@ def run_route_shape_inference(spark: SparkSession, recording_dir: str) -> DataFr
 
 
 def run_coach_route_shapes(spark: SparkSession, recording_dir: str) -> DataFrame:
-    """Map the coaches' winding, branching routes, and flag the trips that drove around a closure."""
+    """Map the coaches' winding, branching routes, and flag trips that drove around a closure."""
     return route_map(Recording(spark, recording_dir).coach_positions())

@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def component_ids(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is an end ``a`` or ``b`` of a link, with the least node that it reaches."""
+    """Each ``node`` at an end ``a`` or ``b`` of a link, with the least node that it reaches."""
     node_type = links.schema["a"].dataType.simpleString()
     star = f"node {node_type}, root {node_type}, root_rank bigint"
     merges = []

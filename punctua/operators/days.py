@@ -27,7 +27,7 @@ def distinct_days(rows: DataFrame, column: str = "service_date") -> list[Day]:
 
 
 def chosen_days(rows: DataFrame, days: Sequence[date] | None) -> Sequence[Day | None]:
-    """``days``, or else the service dates of all landed ``rows``, even of those that are unusable."""
+    """``days``, or else the service dates of all landed ``rows``, even of unusable ones."""
     return covered_days(rows, service_date()) if days is None else days
 
 

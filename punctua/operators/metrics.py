@@ -75,8 +75,8 @@ def route_window_delay(
     """The live rows: mean delay, row count and ``also`` per route and window. Repeats all count.
 
     Works on a table and on a stream; the watermark matters only on a stream. Windows are aligned to
-    the epoch and exclude their end. They tumble, unless ``slide_sec`` makes them overlap. Rows whose
-    time no timestamp can hold are counted too, in one window per route whose bounds are null.
+    the epoch and exclude their end. They tumble, unless ``slide_sec`` makes them overlap. Rows
+    whose time no timestamp can hold are counted too, in one window per route whose bounds are null.
     """
     seconds, start = F.unix_seconds(event_time()), F.col("start")
     rows = usable_predictions(trip_updates).where(F.isnotnull("feed_timestamp"))

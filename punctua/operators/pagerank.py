@@ -30,15 +30,16 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     if n_nodes == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    # What does not pass along a link, through damping or at a dead end, is shared evenly by all. The
-    # result is thus a mix of even scores that have travelled 0, 1, 2... links. Those ripples need no
-    # total in between, so several are computed in one go, and they are weighed at the end.
+    # What does not pass along a link, through damping or at a dead end, is shared evenly by all.
+    # The result is thus a mix of even scores that have travelled 0, 1, 2... links. Those ripples
+    # need no total in between, so several are computed in one go, and they are weighed at the end.
     ripples = [materialized(nodes.withColumns({"score": F.lit(1 / n_nodes), "age": F.lit(0)}))]
     with cached(flows.repartition(shuffle_partitions(links.sparkSession), "node")) as flows:
         for done in range(0, iterations, ITERATIONS_PER_PASS):
             chain = [ripples[-1].where(F.col("age") == done)]
             for age in range(done, min(done + ITERATIONS_PER_PASS, iterations)):
-                chain.append(_passed_on(chain[-1], flows, damping).withColumn("age", F.lit(age + 1)))
+                received = _passed_on(chain[-1], flows, damping)
+                chain.append(received.withColumn("age", F.lit(age + 1)))
             ripples.append(materialized(reduce(DataFrame.union, chain[1:])))
     history = reduce(DataFrame.union, ripples)
     masses = dict(history.groupBy("age").sum("score").collect())

@@ -14,7 +14,8 @@ def shortest_paths(
 ) -> DataFrame:
     """``node``, least ``cost`` and fewest ``hops`` at that cost, for all that ``origins`` reach.
 
-    ``links`` has ``source``, ``target`` and a positive integer ``weight``; ``origins`` has ``node``.
+    ``links`` has ``source``, ``target`` and a positive integer ``weight``; ``origins`` has
+    ``node``.
 
     Each pass goes on only from the nodes that the last one improved, and passes follow until none
     does. Paths into one node are combined before they are shuffled, and Spark splits the join of a
@@ -33,7 +34,8 @@ def shortest_paths(
                     "target AS node", "cost + weight AS cost", "hops + step AS hops", "improved"
                 )
             )
-        best = materialized(_least_per_node(best.withColumn("improved", F.lit(False)).union(reached)))
+        known = best.withColumn("improved", F.lit(False))
+        best = materialized(_least_per_node(known.union(reached)))
     return best.drop("improved")
 
 

@@ -102,16 +102,16 @@ def problem_message() -> Column:
     """A row of ``list_problems``, joined to its request, in words that an operator can act on."""
     line = F.format_string("%s:%d", "file_name", "line_no")
     keys = F.replace("missing_keys", F.lit(","), F.lit("', '"))
-    least_files = F.coalesce("min_files", F.lit(DEFAULT_MIN_FILES))
-    least_rows = F.coalesce("min_rows", F.lit(DEFAULT_MIN_ROWS))
+    files = F.coalesce("min_files", F.lit(DEFAULT_MIN_FILES))
+    rows = F.coalesce("min_rows", F.lit(DEFAULT_MIN_ROWS))
     wordings = {
         "no_folder": ("no landing folder",),
         "no_marker": (NO_MARKER_PROBLEM,),
-        "too_few_files": ("expected at least %d trip_updates files, found %d", least_files, "n_found"),
+        "too_few_files": ("expected at least %d trip_updates files, found %d", files, "n_found"),
         "invalid_json": ("%s is not valid JSON", line),
         "not_object": ("%s is not a JSON object", line),
         "missing_keys": ("%s missing keys ['%s']", line, keys),
-        "too_few_rows": ("expected at least %d rows, found %d", least_rows, "n_found"),
+        "too_few_rows": ("expected at least %d rows, found %d", rows, "n_found"),
     }
     return F.coalesce(
         *(F.when(F.col("rule") == rule, F.format_string(*said)) for rule, said in wordings.items())

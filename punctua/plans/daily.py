@@ -43,7 +43,8 @@ class DailyRun:
     def outcomes(self) -> DataFrame:
         """Each request's ``status``, with the figures of what it loaded.
 
-        ``not_ready`` and ``invalid`` have written nothing; the others are ``check_failed`` and ``ok``.
+        ``not_ready`` and ``invalid`` have written nothing; the others are ``check_failed`` and
+        ``ok``.
         """
         totals = self.gold.groupBy("service_date").agg(
             F.sum("n_predictions").alias("n_silver_rows"),

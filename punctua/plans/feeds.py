@@ -32,7 +32,7 @@ def dated_polls(polls: DataFrame) -> DataFrame:
 
 
 def index_polls(polls: DataFrame) -> DataFrame:
-    """Like ``dated_polls``, but only polls without a date keep their payload, for the quarantine."""
+    """Like ``dated_polls``, but only undated polls keep their payload, for the quarantine."""
     payload = F.when(F.isnull("service_date"), F.col("payload"))
     return dated_polls(polls).withColumn("payload", payload)
 

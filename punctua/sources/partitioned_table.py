@@ -1,8 +1,8 @@
 """Parquet tables that are replaced, merged or appended to, a folder at a time.
 
 Tasks always write to a hidden folder, which is swapped in only when all have succeeded, so a lost
-executor never damages a table and readers need no log to tell which files count. What a crash of the
-application leaves half swapped is finished by the next write:
+executor never damages a table and readers need no log to tell which files count. What a crash of
+the application leaves half swapped is finished by the next write:
 
 - ``replace`` has all its rows elsewhere, and is simply run again;
 - ``merge`` first puts the merged folders in ``_journal``, from where they can be published again;
@@ -44,8 +44,9 @@ _INCOMING, _BATCH = "_incoming", "_BATCH"
 class PartitionedTable:
     """A table stored as ``<root>/<field>=<value>/*.parquet``, where ``value`` derives from a row.
 
-    Each file's rows are sorted by the columns in ``order``. With ``slot``, merged rows lie one level
-    deeper, in ``slot=<value>`` folders, so that a merge rewrites only the slots that it touches.
+    Each file's rows are sorted by the columns in ``order``. With ``slot``, merged rows lie one
+    level deeper, in ``slot=<value>`` folders, so that a merge rewrites only the slots that it
+    touches.
     """
 
     def __init__(
@@ -76,7 +77,7 @@ class PartitionedTable:
         return [(folder / name).path for name in _data_files([*names, *slotted])]
 
     def require(self, partitions: Iterable[Partition]) -> list[str]:
-        """The partitions' files. Raises ``FileNotFoundError`` if one was never written, even empty."""
+        """The partitions' files. Raises ``FileNotFoundError`` if one was never written."""
         files = {partition: self.data_files(partition) for partition in partitions}
         missing = [str(partition) for partition, paths in files.items() if not paths]
         if missing:
@@ -117,8 +118,9 @@ class PartitionedTable:
     ) -> list[Partition]:
         """Replace the folders that ``rows`` touch with ``combine(stored rows, rows)``.
 
-        ``rows`` is computed once and in full, as the output of a stateful stream must be. A partition
-        that was written whole is divided into its slots by the first merge that touches it.
+        ``rows`` is computed once and in full, as the output of a stateful stream must be. A
+        partition that was written whole is divided into its slots by the first merge that touches
+        it.
         """
         self._finish_interrupted()
         levels = list(self._levels)
@@ -280,8 +282,8 @@ class DayTable(PartitionedTable):
     ``day`` names the date column, or is an expression that gives a row's day. A named column stays
     in the files but is read from the folder names, so that filters on it prune partitions.
 
-    Given ``seconds``, a row's time since the epoch, merges work on slots of ``slot_sec``. That length
-    must not change while a day has slots.
+    Given ``seconds``, a row's time since the epoch, merges work on slots of ``slot_sec``. That
+    length must not change while a day has slots.
     """
 
     def __init__(

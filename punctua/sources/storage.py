@@ -20,7 +20,7 @@ _S3_OPTIONS = {
 
 @dataclass(frozen=True)
 class TaskLocation:
-    """A file or folder as a Python task reaches it, which is through Arrow and not through Hadoop."""
+    """A file or folder as a Python task reaches it: through Arrow, not through Hadoop."""
 
     address: str
     s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -41,10 +41,12 @@ class Deployment:
         """Land a stream's new polls, update the live table, and publish every complete day.
 
         The live view and the daily job know only the landing folder. The streams resume from their
-        checkpoints and days are replaced whole, so this can be stopped and called again at any time.
+        checkpoints and days are replaced whole, so this can be stopped and called again at any
+        time.
         """
         landing, root = self.landing, self.root
-        FeedIngest(landing, f"{root}/state/ingest").start(polls, interval_sec=None).awaitTermination()
+        ingest = FeedIngest(landing, f"{root}/state/ingest")
+        ingest.start(polls, interval_sec=None).awaitTermination()
         complete = list(filter(landing.is_complete, landing.days()))
         folders = landing.folders(complete)
         requests = folders.select(
@@ -57,13 +59,14 @@ class Deployment:
         layers = Layers.at(self.spark, f"{root}/silver", f"{root}/gold", f"{root}/staging")
         with tuned_for_small_files(self.spark):
             records = landed_records(landing, TRIP_UPDATES_FEED)
-            start_live_delay(records, self.live, Schedule.once(f"{root}/state/live")).awaitTermination()
+            schedule = Schedule.once(f"{root}/state/live")
+            start_live_delay(records, self.live, schedule).awaitTermination()
             files = landing.files(complete, [TRIP_UPDATES_FEED])
             return process_requests(requests, folders, files, layers, self.serving)
 
 
 def live_beside_published(live: DataFrame, published: DataFrame) -> DataFrame:
-    """Each day and route of the live table, with its measures in the serving table if it is there."""
+    """Each day and route of the live table, with its published measures if it has any."""
     n = F.col("n_predictions")
     total_delay = F.sum(F.round(F.col("avg_delay_sec") * n))
     days = live.groupBy(local_date("window_start").alias("service_date"), "route_id").agg(

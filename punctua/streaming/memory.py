@@ -1,9 +1,9 @@
 """What a stream remembers from one micro-batch to the next, kept as a table in its checkpoint.
 
-Spark's stateful deduplication, joins and custom state send all rows of a key to one task. A job that
-remembers a table instead is an ordinary batch plan in each micro-batch: rows are combined before
-they are shuffled, hot keys are split, and the number of partitions is free to change. The table
-covers only the time that the watermark leaves open, and the watermark follows from it.
+Spark's stateful deduplication, joins and custom state send all rows of a key to one task. A job
+that remembers a table instead is an ordinary batch plan in each micro-batch: rows are combined
+before they are shuffled, hot keys are split, and the number of partitions is free to change. The
+table covers only the time that the watermark leaves open, and the watermark follows from it.
 """
 
 from collections.abc import Callable

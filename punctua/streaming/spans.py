@@ -1,8 +1,8 @@
 """Tracking spans of time per key, such as a vehicle's sessions, while they are still open.
 
 Input and memory have the same form: spans of one key, from ``first_seen`` to ``last_seen``. Each
-micro-batch joins its spans to the remembered ones, and the difference that this makes to the results
-is upserted. Keys that fall silent drop out of the memory.
+micro-batch joins its spans to the remembered ones, and the difference that this makes to the
+results is upserted. Keys that fall silent drop out of the memory.
 """
 
 from collections.abc import Mapping, Sequence

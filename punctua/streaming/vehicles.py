@@ -108,15 +108,17 @@ def start_late_sightings(
 def _new_sightings(warnings: DataFrame, positions: DataFrame, lookback_sec: int) -> DataFrame:
     """The matching pairs with a half that ``is_new``.
 
-    The join key includes a stretch of time, so a warning does not meet all positions of its vehicle,
-    and a vehicle with very many positions in one stretch is shared by several tasks.
+    The join key includes a stretch of time, so a warning does not meet all positions of its
+    vehicle, and a vehicle with very many positions in one stretch is shared by several tasks.
     """
     stretch = window_floor("feed_timestamp", lookback_sec)
     searches = warnings.drop(*_POINT).withColumn(
         "stretch", F.explode(F.array(stretch - lookback_sec, stretch))
     )
     places = positions.drop("trip_id").withColumn("stretch", stretch)
-    places = places.withColumnsRenamed({"feed_timestamp": "position_timestamp", "is_new": "is_fresh"})
+    places = places.withColumnsRenamed(
+        {"feed_timestamp": "position_timestamp", "is_new": "is_fresh"}
+    )
     age = F.col("feed_timestamp") - F.col("position_timestamp")
     pairs = tiled_join(places, searches, ["vehicle_id", "stretch"])
     return pairs.where(age.between(0, lookback_sec) & (F.col("is_new") | F.col("is_fresh")))

@@ -79,7 +79,7 @@ def test_a_day_that_lost_its_rows_is_cleared_all_the_way(spark, layers, serving)
 
 
 def test_a_rerun_without_dates_empties_a_day_that_has_no_survivors(spark, layers, tmp_path):
-    unusable = predictions(spark, prediction(T0, None))
+    usable, unusable = (predictions(spark, prediction(T0, delay)) for delay in (60, None))
     rebuild_days(unusable, layers.silver, layers.gold)
     for table in (layers.silver, layers.gold):
         assert tuples(table.read(), "service_date") == [(NEXT_DAY,)]
@@ -89,7 +89,7 @@ def test_a_rerun_without_dates_empties_a_day_that_has_no_survivors(spark, layers
 
     reruns = [
         (silver.build_silver, silver_table, files(prediction()), files(prediction(T0, None))),
-        (revisions.build_history, revisions.history_table, predictions(spark, prediction()), unusable),
+        (revisions.build_history, revisions.history_table, usable, unusable),
         (
             silver.build_positions,
             silver.positions_table,

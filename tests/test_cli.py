@@ -59,10 +59,13 @@ def test_from_raw_answers_to_the_serving_table(spark, command, tmp_path):
 
 def test_a_failed_daily_run_prints_its_step_and_every_problem(command, tmp_path, capsys):
     # Made-up damage: a cut-off line and one without most keys; on the next day, no delay at all.
-    land(tmp_path / "landing", DAY, "trip_updates_1.json", "{", '{"trip_id": 1, "feed_timestamp": 1}')
+    land(
+        tmp_path / "landing", DAY, "trip_updates_1.json", "{", '{"trip_id": 1, "feed_timestamp": 1}'
+    )
     land(tmp_path / "landing", NEXT_DAY, "trip_updates_2.json", json_line(prediction(delay=None)))
     assert command(f"{DAILY} {DAY} {NEXT_DAY} 2026-01-17") == 1
-    assert [line for line in capsys.readouterr().err.splitlines() if line.startswith("2026-01-1")] == [
+    printed = capsys.readouterr().err.splitlines()
+    assert [line for line in printed if line.startswith("2026-01-1")] == [
         f"{DAY} validate_landing_data: trip_updates_1.json:1 is not valid JSON",
         f"{DAY} validate_landing_data: trip_updates_1.json:2 missing keys ['route_id', 'stop_id']",
         f"{NEXT_DAY} post_load_quality_check: loaded table has 0 rows for this date",

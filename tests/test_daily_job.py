@@ -27,7 +27,9 @@ from tests.support.rows import (
     write_recording,
 )
 
-MEASURES = ("avg_delay_sec", "max_delay_sec", "p90_delay_sec", "pct_late", "n_trips", "n_predictions")
+MEASURES = (
+    "avg_delay_sec", "max_delay_sec", "p90_delay_sec", "pct_late", "n_trips", "n_predictions"
+)
 
 
 @pytest.fixture
@@ -36,7 +38,9 @@ def serving(spark, tmp_path):
         yield table
 
 
-def test_a_run_that_breaks_after_any_step_is_finished_by_a_retry(spark, serving, tmp_path, monkeypatch):
+def test_a_run_that_breaks_after_any_step_is_finished_by_a_retry(
+    spark, serving, tmp_path, monkeypatch
+):
     land(tmp_path / "landing", DAY, "trip_updates_1.json", json_line(prediction()))
     landing, layers = LandingFolder(spark, str(tmp_path / "landing")), Layers.in_scratch(spark)
     request = {"request_id": 1, "run_date": DAY, "requested_at": instant(2 * T0)}
@@ -99,11 +103,14 @@ def test_the_system_resumes_and_a_failed_day_holds_up_no_other(spark, serving, t
         payload = wire.feed(at, *(wire.trip_update(wire.stop(arrival=delay)) for delay in delays))
         return {"poll_id": at, "feed_type": FEEDS[0], "fetched_at": instant(at), "payload": payload}
 
-    inbox, system = Inbox(spark, tmp_path, "feed_snapshots"), Deployment(spark, str(tmp_path), serving)
+    inbox, system = Inbox(spark, tmp_path, "feed_snapshots"), Deployment(
+        spark, str(tmp_path), serving
+    )
     inbox.add(poll(T0), poll(MIDNIGHT, 10))
     system.catch_up(inbox.stream())
     inbox.add(poll(MIDNIGHT + 1, 30), poll(MIDNIGHT + 86_400, 5))
     failures = system.catch_up(inbox.stream()).failures()
     assert tuples(failures, "run_date", "message") == [(DAY, "expected at least 1 rows, found 0")]
-    assert tuples(serving.read([DAY, NEXT_DAY]), "service_date", "avg_delay_sec") == [(NEXT_DAY, 20)]
+    served = serving.read([DAY, NEXT_DAY])
+    assert tuples(served, "service_date", "avg_delay_sec") == [(NEXT_DAY, 20)]
     assert tuples(system.live.read(), "avg_delay_sec", "n_predictions") == [(5, 1), (20, 2)]

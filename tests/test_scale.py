@@ -99,7 +99,9 @@ def test_no_job_joins_every_row_with_every_other(trace):
 
 
 def test_silver_is_written_after_one_shuffle(trace):
-    plans = [text for text in trace.plans if re.search(r"Arguments: \S+/silver/trip_updates,", text)]
+    plans = [
+        text for text in trace.plans if re.search(r"Arguments: \S+/silver/trip_updates,", text)
+    ]
     assert plans[0].count(") Exchange") == 1
 
 

@@ -62,7 +62,9 @@ class Rig:
 def remembered(spark, checkpoint, key):
     """The values of ``key`` that a job with a memory still keeps anything for."""
     last_batch = max(int(path.name) for path in checkpoint.glob("commits/[0-9]*"))
-    return tuples(spark.read.parquet(f"{checkpoint}/memory/{last_batch % 2}").select(key).distinct())
+    return tuples(
+        spark.read.parquet(f"{checkpoint}/memory/{last_batch % 2}").select(key).distinct()
+    )
 
 
 @pytest.fixture

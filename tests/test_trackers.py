@@ -51,7 +51,9 @@ def assert_forgetting_is_harmless(tracker, spans, watermark):
 
 @pytest.mark.parametrize("watermark", WATERMARKS)
 def test_alerts_resume_from_their_memory(spans, watermark):
-    named = spans.withColumnsRenamed({"key": "trip_id", "value": "peak_delay_sec", "n": "n_readings"})
+    named = spans.withColumnsRenamed(
+        {"key": "trip_id", "value": "peak_delay_sec", "n": "n_readings"}
+    )
     assert_forgetting_is_harmless(AlertTracker(GAP_SEC), named, watermark)
 
 

@@ -20,7 +20,9 @@ def recording_of(folder, times):
         "content": "\n".join(map(json_line, rows)),
     }
     reports = [position(feed_timestamp=at) for at in times]
-    return write_recording(folder, trip_updates=rows, landing_files=[file], vehicle_positions=reports)
+    return write_recording(
+        folder, trip_updates=rows, landing_files=[file], vehicle_positions=reports
+    )
 
 
 @pytest.mark.parametrize(
@@ -43,7 +45,9 @@ def test_each_row_keeps_its_own_time(spark, tmp_path, job, seconds, expected):
 def test_streamed_and_nightly_gold_count_them_alike(spark, tmp_path):
     recording = recording_of(tmp_path, TIMES)
     nightly, streamed = (
-        tuples(recording_jobs()[job](spark, recording), F.unix_date("service_date"), "n_predictions")
+        tuples(
+            recording_jobs()[job](spark, recording), F.unix_date("service_date"), "n_predictions"
+        )
         for job in ("route_daily_metrics", "stream_daily_metrics")
     )
     assert nightly == streamed
