@@ -153,7 +153,7 @@ def _trained_dictionary(
     one_in = rows.count() // (2 * options.sample_documents) + 1
     draw = F.xxhash64("text")
     is_short = F.octet_length("text").between(1, options.sample_text_bytes)
-    picked = rows.select("text").where(is_short & (draw % one_in == 0))
+    picked = rows.select("text").where(is_short & (draw % one_in == 0)).distinct()
     sample = picked.orderBy(draw).limit(options.sample_documents)
     arrays = sorted({bytes(ids) for (ids,) in sample.mapInArrow(serialize, "ids binary").collect()})
     try:
