@@ -38,14 +38,16 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer foot footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer foot "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A character reference too long for Python to read as a number; it names no character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _FEED_CHARS = 1 << 16
 
 
@@ -83,7 +85,7 @@ class Line:
 
 def page_lines(html: str) -> list[Line]:
     """The visible lines of a page in order, however broken its markup is."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _ENDLESS_REFERENCE.sub("\ufffd", html)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()

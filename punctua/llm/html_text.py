@@ -21,6 +21,9 @@ SIGMA_LINES = 1.5
 
 # A line with more of its text in links is a list of links.
 _MAX_LINK_SHARE = 0.7
+# A comment or teaser has at most this many lines, one of them a short one with a link.
+_CARD_LINES = 5
+_BYLINE_CHARS = 60
 # An <article> or <main> without the page's title is believed if it has this much of the text.
 _MIN_DECLARED_SHARE = 0.25
 # A further region needs this much dense text, compared with the best one.
@@ -98,6 +101,8 @@ def _eligible(lines: list[Line]) -> np.ndarray:
         return block.tag in HEADINGS or not (is_link_list or block.is_heading_only)
 
     is_eligible = np.array([may_be_content(line) for line in lines], bool)
+    for cards in _card_lists(lines):
+        is_eligible[cards[0].first_line : cards[-1].end_line] = False
     chars = np.diff(chars_before) * is_eligible
     for declaration in ("article", "main"):
         holders = [getattr(line.block, declaration) for line in lines]
@@ -108,6 +113,24 @@ def _eligible(lines: list[Line]) -> np.ndarray:
     return is_eligible
 
 
+def _card_lists(lines: list[Line]) -> list[list[Element]]:
+    """Runs of small sibling containers that each have a byline, as comments and teasers do."""
+    bylines = (
+        line.block
+        for line in lines
+        if line.n_links and len(line.text) <= _BYLINE_CHARS and line.block.tag not in PROSE
+    )
+    runs: list[list[Element]] = []
+    for card in dict.fromkeys(map(_nearest_container, bylines)):
+        if card.end_line - card.first_line <= _CARD_LINES and not card.holds_landmark:
+            last = runs[-1][-1] if runs else None
+            if last and (last.parent, last.end_line) == (card.parent, card.first_line):
+                runs[-1].append(card)
+            else:
+                runs.append([card])
+    return [run for run in runs if len(run) > 1]
+
+
 def _content_region(
     lines: list[Line], eligible: np.ndarray, dense: np.ndarray, chars: np.ndarray
 ) -> list[int]:
@@ -149,13 +172,16 @@ def _content_region(
 
 
 def _container(block: Element) -> Element:
-    """The article around a block, or else the nearest container with more than this one line."""
-    element = block
+    return block.article or _nearest_container(block)
+
+
+def _nearest_container(element: Element) -> Element:
+    """The innermost container around a block that holds more than that one line."""
     while element.parent and (
         element.tag not in CONTAINERS or element.end_line - element.first_line < 2
     ):
         element = element.parent
-    return block.article or element
+    return element
 
 
 def _style(element: Element) -> tuple[str, str]:
