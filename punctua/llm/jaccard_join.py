@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,12 @@ from punctua.operators.components import component_ids
 
 _SIGNED = (
     "doc_id bigint, n_shingles bigint, set_hash binary, band bigint, is_own_band boolean, "
-    "spare bigint, signatures array<bigint>"
+    "load bigint, spare bigint, signatures array<bigint>"
 )
 
-# A short document counts as this many shingles, which also bounds the documents in a block.
+# A document's load on a block is its shingles, but a short or very repetitive text weighs more.
 _LEAST_LOAD = 256
+_BYTES_PER_LOAD = 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def jaccard_join(
     """Find the documents whose shingle sets are similar. ``key`` is an integer column.
 
     Without ``every_link``, links between documents that are connected already may be left out. That
-    keeps the work on a large group of near copies linear, where its links are quadratic.
+    keeps the work on a large group of near copies linear, where its links are quadratic; only texts
+    that narrowly miss such a group must still be held against all of it.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words than a shingle has its whole sequence as one. A null text or one without words has an
@@ -153,6 +156,8 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
             blake2b(sets.values[start:end], digest_size=16).digest()
             for start, end in pairwise(sets.bounds().tolist())
         ]
+        n_bytes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        loads = np.maximum(sets.counts, n_bytes // _BYTES_PER_LOAD).clip(min=_LEAST_LOAD)
         signer, bands, spare, signatures = similarity.scheme.sign(sets)
         yield pa.RecordBatch.from_pydict(
             {
@@ -161,6 +166,7 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "set_hash": pa.array(set_hashes).take(signer),
                 "band": bands,
                 "is_own_band": np.diff(signer, prepend=-1) != 0,
+                "load": loads[signer],
                 "spare": spare,
                 "signatures": pa.ListArray.from_arrays(
                     signatures.bounds().astype(np.int32), signatures.values.view(np.int64)
@@ -182,7 +188,7 @@ def _telling_signatures(signed: DataFrame, standing: DataFrame) -> DataFrame:
         .mapInArrow(_drop_lone_signatures, "signature bigint, doc_id bigint, band bigint")
     )
     entries = standing.groupBy("doc_id", "band").agg(
-        F.min("spare").alias("spare"), F.max("n_shingles").alias("n_shingles")
+        F.min("spare").alias("spare"), F.max("load").alias("load")
     )
     shared = stored(stored(maybe_shared).join(entries, ["doc_id", "band"]))
     frequencies = stored(shared.groupBy("signature").count().where(F.col("count") > 1))
@@ -193,7 +199,7 @@ def _telling_signatures(signed: DataFrame, standing: DataFrame) -> DataFrame:
         {"place": place, "popularity": F.sum("count").over(entry)}
     )
     telling = ranked.where(F.col("place") > F.col("spare"))
-    return stored(telling.select("signature", "doc_id", "n_shingles", "popularity"))
+    return stored(telling.select("signature", "doc_id", "load", "popularity"))
 
 
 def _drop_lone_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,9 +218,8 @@ def _circles(signatures: DataFrame) -> DataFrame:
         .agg(most_popular.alias("centre"), F.count("*").alias("n_documents"))
         .where(F.col("n_documents") > 1)
     )
-    load = F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD))
     members = signatures.join(centres, "signature")
-    return stored(members.groupBy("centre", "doc_id").agg(load.alias("load")))
+    return stored(members.groupBy("centre", "doc_id").agg(F.max("load").alias("load")))
 
 
 def _checked_links(
