@@ -4,6 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 result is written as a Parquet table and read again, so a lost executor costs only its own tasks.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from punctua.llm.line_dedup import deduplicate_lines
 from punctua.llm.mixing import shuffled_mix
 from punctua.llm.packing import pack_documents, sequence_pieces
 from punctua.llm.quality_rules import clean_documents
+from punctua.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages from the command line and store their result."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    args = parser.parse_args(argv)
+    run(spark or build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
