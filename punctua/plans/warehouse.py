@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +9,15 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import service_date
 from punctua.functions.labels import partition_label, stage_prefix
-from punctua.operators.days import (
-    distinct_days,
-    landed_by,
-    numbered_requests,
-    on_days,
-    requested_days,
+from punctua.operators.cleaning import (
+    PREDICTION_KEY,
+    PREDICTION_ORDER,
+    complete_predictions,
+    order_through,
 )
-from punctua.operators.metrics import gold_from_landed
+from punctua.operators.days import distinct_days, numbered_requests, on_days, requested_days
+from punctua.operators.metrics import delay_profile, gold_from_landed
+from punctua.operators.ordered import first_per_key
 from punctua.operators.quality import load_verdicts, null_profile
 from punctua.plans.layers import GOLD_NAME, Layers, StagingArea
 from punctua.sources.literals import literal_rows
@@ -98,6 +98,15 @@ def check_days(gold: DayTable, serving: ServingTable, days: Sequence[date]) -> D
     return checkpointed(load_verdicts(serving.read(days), gold.read(days), listed))
 
 
+def gold_per_turn(trip_updates: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each numbered request, the gold of its day from the rows that had landed by then."""
+    order = order_through(PREDICTION_ORDER, "route_id")
+    dated = complete_predictions(trip_updates).withColumn("service_date", service_date())
+    seen = dated.join(requests, "service_date").where(F.col("landed_at") <= F.col("requested_at"))
+    clean = first_per_key(seen, [*PREDICTION_KEY, "turn"], order)
+    return delay_profile(clean, ["route_id", "service_date", "turn"], {"n_trips": "trip_id"})
+
+
 def run_gold_stage_export(spark: SparkSession, recording_dir: str) -> DataFrame:
     """Copy every gold day to the staging area and return the load manifest."""
     layers = Layers.in_scratch(spark)
@@ -114,13 +123,12 @@ def run_warehouse_partition_load(spark: SparkSession, recording_dir: str) -> Dat
     """
     recording, layers = Recording(spark, recording_dir), Layers.in_scratch(spark)
     requests = materialized(numbered_requests(recording.run_requests()))
+    versions = materialized(gold_per_turn(recording.trip_updates(), requests))
+    (n_turns,) = versions.agg(F.zeroifnull(F.max("turn"))).first()
     with temporary_serving_table(spark, scratch_folder(spark, "serving")) as serving:
-        for turn in count(1):
-            wave = requests.where(F.col("turn") == turn)
-            days = layers.gold.replace(gold_from_landed(landed_by(recording.trip_updates(), wave)))
+        for turn in range(1, n_turns + 1):
+            days = layers.gold.replace(versions.where(F.col("turn") == turn))
             load_days(layers.gold, layers.staging, serving, days)
-            if wave.where(~F.col("is_last")).isEmpty():
-                break
     loaded = spark.read.schema(schemas.GOLD).parquet(serving.location)
     traced = loaded.join(requests.where("is_last"), "service_date")
     return traced.select(*schemas.GOLD.names[:2], "request_id", *schemas.GOLD.names[2:])
