@@ -13,6 +13,7 @@ from punctua.dates import Day, as_day, day_order
 from punctua.defaults import SERVICE_ZONE
 from punctua.functions import ColumnOrName, as_column
 from punctua.functions.clock import service_date
+from punctua.sources.partitioned_table import DayTable
 
 
 def covered_days(rows: DataFrame, day: ColumnOrName) -> list[Day | None]:
@@ -26,9 +27,17 @@ def distinct_days(rows: DataFrame, column: str = "service_date") -> list[Day]:
     return sorted(filter(None, covered_days(rows, column)), key=day_order)
 
 
-def chosen_days(rows: DataFrame, days: Sequence[date] | None) -> Sequence[Day | None]:
-    """``days``, or else the service dates of all landed ``rows``, even of unusable ones."""
-    return covered_days(rows, service_date()) if days is None else days
+def days_to_replace(
+    table: DayTable, days: Sequence[date] | None, landed: DataFrame, day: ColumnOrName | None = None
+) -> Sequence[Day | None] | None:
+    """``days``, or else all days of the ``landed`` input, so that one without survivors is emptied.
+
+    ``day`` gives an input row's day, by default its service date. A new table has nothing to empty,
+    so its days need not be known beforehand.
+    """
+    if days is not None or table.is_new():
+        return days
+    return covered_days(landed, service_date() if day is None else day)
 
 
 def day_start(day: date, zone: str = SERVICE_ZONE) -> int:

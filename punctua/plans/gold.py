@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.clock import local_date, service_date
 from punctua.operators.cleaning import as_silver, clean_predictions
-from punctua.operators.days import chosen_days, distinct_days, on_days
+from punctua.operators.days import days_to_replace, distinct_days, on_days
 from punctua.operators.metrics import route_daily_metrics
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -30,7 +30,8 @@ def rebuild_days(
     takes every day that has a landed row.
     """
     clean = as_silver(clean_predictions(on_days(trip_updates, days)))
-    build_gold(silver, gold, silver.replace(clean, chosen_days(trip_updates, days), even=True))
+    replaced = silver.replace(clean, days_to_replace(silver, days, trip_updates), even=True)
+    build_gold(silver, gold, replaced)
 
 
 def run_route_daily_metrics(spark: SparkSession, recording_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from punctua import schemas
 from punctua.operators.calls import CALL_KEY, named_predictions
-from punctua.operators.days import chosen_days, on_days
+from punctua.operators.days import days_to_replace, on_days
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import scratch_folder
@@ -64,7 +64,7 @@ def build_history(
 ) -> None:
     """Replace ``days`` of the history, or else all days with landed rows."""
     versions = prediction_versions(on_days(trip_updates, days))
-    history.replace(versions, chosen_days(trip_updates, days), even=True)
+    history.replace(versions, days_to_replace(history, days, trip_updates), even=True)
 
 
 def run_prediction_revision_history(spark: SparkSession, recording_dir: str) -> DataFrame:

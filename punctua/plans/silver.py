@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from punctua import schemas
 from punctua.functions.clock import event_time
 from punctua.operators.cleaning import as_silver, clean_fixes, clean_landed_records
-from punctua.operators.days import chosen_days, covered_days, on_days
+from punctua.operators.days import days_to_replace, on_days
 from punctua.operators.landing_lines import feed_lines, parse_lines
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -31,16 +31,20 @@ POSITIONS = schemas.schema_of(
 
 def build_silver(files: DataFrame, silver: DayTable, days: Sequence[date] | None = None) -> None:
     """Replace ``days`` of silver, or else all days that have files, from their landing files."""
-    days = covered_days(files, "folder_date") if days is None else days
+    days = days_to_replace(silver, days, files, "folder_date")
     build_silver_from_lines(feed_lines(files), silver, days)
 
 
-def build_silver_from_lines(lines: DataFrame, silver: DayTable, days: Sequence[date]) -> None:
+def build_silver_from_lines(
+    lines: DataFrame, silver: DayTable, days: Sequence[date] | None
+) -> None:
     """Like ``build_silver``, from the ``folder_date`` and text of each trip-update ``line``."""
     build_silver_from_records(parse_lines(lines), silver, days)
 
 
-def build_silver_from_records(records: DataFrame, silver: DayTable, days: Sequence[date]) -> None:
+def build_silver_from_records(
+    records: DataFrame, silver: DayTable, days: Sequence[date] | None
+) -> None:
     """Like ``build_silver``, from parsed records with their ``folder_date``."""
     silver.replace(as_silver(clean_landed_records(records)), days, even=True)
 
@@ -55,7 +59,7 @@ def build_positions(
 ) -> None:
     """Replace ``days`` of the positions table, or else all days with reports."""
     fixes = clean_fixes(on_days(vehicle_positions, days))
-    days = chosen_days(vehicle_positions, days)
+    days = days_to_replace(table, days, vehicle_positions)
     table.replace(fixes.withColumn("event_time", event_time()), days, even=True)
 
 

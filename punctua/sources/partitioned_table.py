@@ -69,6 +69,10 @@ class PartitionedTable:
     def folder(self, partition: Partition) -> Location:
         return self.root / self._folder_name(partition)
 
+    def is_new(self) -> bool:
+        """Whether no partition was ever written."""
+        return not self._stored_partitions()
+
     def data_files(self, partition: Partition) -> list[str]:
         """The paths of a partition's Parquet files in name order, without markers or checksums."""
         folder = self.folder(partition)
@@ -128,7 +132,7 @@ class PartitionedTable:
         def merged(stored: DataFrame) -> DataFrame:
             return self._labelled(combine(stored, rows), levels).hint("rebalance", *levels)
 
-        if not self._stored_partitions():
+        if self.is_new():
             return self._swap_in(merged(self._scan([])), levels, set())
         with cached(rows):
             touched = self._touched_folders(rows)
