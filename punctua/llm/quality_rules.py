@@ -105,19 +105,20 @@ def judge_documents(
     """
     measure_words = F.arrow_udf(_measure_words, _WORD_MEASURES)
     lines = F.split(F.col(text), "\n")
-    # The optimizer moves no filter below a nondeterministic column; it would judge all lines twice.
+    verdicts = F.zip_with(
+        lines,
+        F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))),
+        lambda line, trimmed: F.struct(
+            line.alias("text"),
+            F.length(trimmed).alias("chars"),
+            rules.broken_by(trimmed).alias("rule"),
+        ),
+    )
+    # The optimizer cannot push a filter through a generator; it would judge all lines again for it.
     judged = wrapped(
         documents,
+        lines=F.explode(F.array(verdicts)),
         words=measure_words.asNondeterministic()(text),
-        lines=F.zip_with(
-            lines,
-            F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))),
-            lambda line, trimmed: F.struct(
-                line.alias("text"),
-                F.length(trimmed).alias("chars"),
-                rules.broken_by(trimmed).alias("rule"),
-            ),
-        ),
         n_symbols=_counted(F.regexp_count(text, F.lit(_SYMBOL))),
     )
 
