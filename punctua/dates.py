@@ -1,7 +1,11 @@
 """Days as the application handles them: for choosing folders and partitions."""
 
+from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Spark's calendar goes far beyond Python's years 1 to 9999, as a header time in milliseconds shows.
 # Such a day is kept as the text that Spark writes for it.
 Day = date | str
@@ -18,3 +22,8 @@ def as_day(text: str | None) -> Day | None:
 def day_order(day: Day) -> tuple[int, str]:
     """A key that sorts days of any year from oldest to newest."""
     return int(str(day)[:-6]), str(day)[-5:]
+
+
+def is_among(column: str, days: Iterable[Day]) -> Column:
+    """Whether a date column holds one of ``days``."""
+    return F.col(column).isin([F.lit(str(day)).cast("date") for day in days])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua.dates import is_among
 from punctua.operators.days import distinct_days
 from punctua.operators.quality import PROBLEM_SEPARATOR
 from punctua.operators.validation import (
@@ -102,7 +103,7 @@ def process_requests(
     Spark jobs as one day. The landing text is read once, to judge and parse it at the same time.
     Every step replaces whole days, so a stopped run is simply run again.
     """
-    requested = files.where(F.col("folder_date").isin(distinct_days(requests, "run_date")))
+    requested = files.where(is_among("folder_date", distinct_days(requests, "run_date")))
     inspected = materialized(inspect_files(requested, parse=True))
     admitted = _admit(assess_requests(requests, folders, inspected), wait_sec)
     days = distinct_days(admitted)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import schemas
+from punctua.dates import is_among
 from punctua.defaults import FEEDS, TRIP_UPDATES_FEED, VEHICLE_POSITIONS_FEED
 from punctua.functions.json_lines import is_record
 from punctua.operators.days import distinct_days
@@ -28,7 +29,7 @@ def raw_line_table(spark: SparkSession, root: str) -> DayTable:
 
 def validate_requests(requests: DataFrame, folders: DataFrame, files: DataFrame) -> DataFrame:
     """Every problem of the requested landing days. A request without a row here is valid."""
-    requested = files.where(F.col("folder_date").isin(distinct_days(requests, "run_date")))
+    requested = files.where(is_among("folder_date", distinct_days(requests, "run_date")))
     inspected = checkpointed(inspect_files(requested))
     return list_problems(assess_requests(requests, folders, inspected), inspected)
 

@@ -94,7 +94,8 @@ def load_days(
 
 def check_days(gold: DayTable, serving: ServingTable, days: Sequence[date]) -> DataFrame:
     """Compare the serving days with gold as both are now. This reports; nothing is rolled back."""
-    listed = literal_rows(gold.spark, schemas.schema_of(service_date=schemas.DATE), zip(set(days)))
+    named = literal_rows(gold.spark, schemas.schema_of(day=schemas.STRING), zip({*map(str, days)}))
+    listed = named.select(F.col("day").cast("date").alias("service_date"))
     return checkpointed(load_verdicts(serving.read(days), gold.read(days), listed))
 
 

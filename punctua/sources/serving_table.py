@@ -4,12 +4,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import schemas
+from punctua.dates import Day, is_among
 from punctua.session import session_settings
 from punctua.sources.storage import Location
 
@@ -28,22 +28,22 @@ class ServingTable:
     name: str
     location: str | None = None
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        return self._table().where(F.col("service_date").isin(list(days)))
+    def read(self, days: Iterable[Day]) -> DataFrame:
+        return self._table().where(is_among("service_date", days))
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Truncate and reload exactly ``days``. A day without rows ends up empty."""
-        days = sorted(days)
+        days = set(map(str, days))
         rows = rows.select(*self._table().columns)
         seen = Observation()
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             (
-                rows.where(F.col("service_date").isin(days))
-                .observe(seen, F.collect_set("service_date").alias("days"))
+                rows.where(is_among("service_date", days))
+                .observe(seen, F.collect_set("service_date").cast("array<string>").alias("days"))
                 .write.insertInto(self.name, overwrite=True)
             )
         nothing = rows.drop("service_date").limit(0)
-        for day in set(days) - set(seen.get["days"]):
+        for day in days - set(seen.get["days"]):
             self.spark.sql(_CLEAR_DAY, {"table": self.name, "day": day}, nothing=nothing)
 
     def _table(self) -> DataFrame:
@@ -68,6 +68,7 @@ class ServingTable:
 @contextmanager
 def temporary_serving_table(spark: SparkSession, location: str) -> Iterator[ServingTable]:
     """A serving table that is in the catalog only inside the ``with`` block. Its files stay."""
+    Location(spark, location).make_folder()
     table = ServingTable(spark, f"serving_{uuid.uuid4().hex}", location)
     try:
         yield table

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctua.catalog import recording_jobs
+from tests.support import wire
 from tests.support.compare import tuples
 from tests.support.rows import DAY, T0, instant, json_line, position, prediction, write_recording
 
@@ -59,3 +60,19 @@ def test_a_time_that_no_timestamp_can_hold_is_counted_without_a_window(spark, tm
     times = [T0, BEYOND_ANY_TIMESTAMP, -BEYOND_ANY_TIMESTAMP]
     windows = recording_jobs()[job](spark, recording_of(tmp_path, times))
     assert tuples(windows.where("window_start IS NULL"), "n_predictions") == [(2,)]
+
+
+def test_polls_of_any_year_are_landed_and_published(spark, tmp_path):
+    polls = [
+        {
+            "poll_id": n,
+            "feed_type": "trip_updates",
+            "fetched_at": instant(T0 + n),
+            "payload": wire.feed(at, wire.trip_update(wire.stop(arrival=n))),
+        }
+        for n, at in enumerate([0, T0, 1000 * T0, 1001 * T0])
+    ]
+    recording = write_recording(tmp_path, feed_snapshots=polls)
+    days = recording_jobs()["feed_to_serving_run"](spark, recording)
+    found = tuples(days, "live_avg_delay_sec", "max_delay_sec")
+    assert found == [(0, 0), (1, 1), (2, 2), (3, None)]
