@@ -37,7 +37,7 @@ _SEQUENCES = pa.schema(
 
 # Each partition numbers its sequences in a range of its own, whose upper half is for merged ones.
 _IDS_PER_PARTITION = 1 << 32
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -71,8 +71,8 @@ def pack_documents(
     ``ids`` holds little-endian unsigned 32-bit integers. A piece says that ``length`` ids of
     document ``doc_id``, from its ``start``-th of ``doc_tokens`` on, lie at ``offset`` in the
     sequence. Every id of every document, the end id included, is in exactly one piece. At most
-    one sequence per 64 partitions lacks more than ``max_padding`` ids. Sequence ids are unique, but
-    not dense.
+    one sequence per eight partitions lacks more than ``max_padding`` ids. Sequence ids are unique,
+    but not dense.
 
     A null or empty text is its end id alone. Every row is packed, so a repeated row comes twice and
     a null ``key`` gives a null ``doc_id``. Other columns are ignored; no rows give no sequences.
