@@ -5,7 +5,11 @@ support and confidence become rules, each filed in an inverted index under its r
 is then compared only with the rules filed under its own tokens.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -25,15 +29,16 @@ class Mining:
     The bad URLs with a combination must be ``min_support`` of all labelled URLs, number at least
     ``min_count``, and be ``min_confidence`` of the labelled URLs with it.
 
-    FP-growth lists every subset of a frequent URL's tokens, so it is shown each URL's
-    ``mined_tokens`` most suspicious ones. Support and confidence are counted over all tokens.
+    Spark's FP-growth lists frequent combinations of every length, which is exponential in a URL's
+    tokens. URLs with more than ``basket_tokens`` frequent ones are therefore mined by a growth that
+    stops at the length of a rule. That limit divides the work and never changes the rules.
     """
 
     min_support: float = 0.0005
     min_count: int = 10
     min_confidence: float = 0.8
     max_rule_tokens: int = 3
-    mined_tokens: int = 10
+    basket_tokens: int = 12
 
 
 def url_host(url: ColumnOrName) -> Column:
@@ -80,15 +85,16 @@ def mine_block_rules(
 
     postings = examples.select("example", "bad", F.explode("url_tokens").alias("token"))
     frequent = stored(postings.groupBy("token").agg(*counts).where(is_supported))
-    by_suspicion = F.sort_array(F.collect_list(F.struct(-confidence, "token")))["token"]
+    # A token that only bad URLs have is a rule that no further token can improve.
+    improvable = frequent.where(F.col("n_bad") < F.col("n_urls"))
     baskets = stored(
-        stored(postings.where("bad").join(frequent, "token"))
+        stored(postings.where("bad").join(improvable, "token", "left_semi"))
         .groupBy("example")
-        .agg(F.slice(by_suspicion, 1, mining.mined_tokens).alias("items"))
+        .agg(_sorted_tokens())
     )
     candidates = stored(
-        _frequent_combinations(baskets, least_count)
-        .where(F.array_size("tokens") <= mining.max_rule_tokens)
+        _candidate_combinations(baskets, least_count, mining)
+        .union(frequent.select(F.array("token")))
         .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens")
@@ -143,7 +149,51 @@ def _part(url: ColumnOrName, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
 
-def _frequent_combinations(baskets: DataFrame, least_count: float) -> DataFrame:
+def _sorted_tokens() -> Column:
+    return F.sort_array(F.collect_list("token")).alias("items")
+
+
+def _candidate_combinations(baskets: DataFrame, least_count: float, mining: Mining) -> DataFrame:
+    """All combinations of a rule's length that ``least_count`` baskets hold, and some rarer ones.
+
+    Such a combination reaches half that count among the short baskets or among the long ones.
+    """
+    half, is_short = ceil(least_count / 2), F.array_size("items") <= mining.basket_tokens
+    found = _frequent_combinations(baskets.where(is_short), half)
+    found = found.where(F.array_size("tokens") <= mining.max_rule_tokens)
+    levels = islice(_grown_combinations(baskets.where(~is_short), half), mining.max_rule_tokens)
+    return reduce(DataFrame.union, levels, found)
+
+
+def _grown_combinations(baskets: DataFrame, least_count: int) -> Iterator[DataFrame]:
+    """The frequent combinations of one token, then those of two, and so on.
+
+    As in FP-growth, a prefix is extended only by later tokens that were frequent beside it. Equal
+    baskets are grown once, with their number as weight.
+    """
+    distinct = baskets.groupBy("items").agg(
+        F.min("example").alias("example"), F.count("*").alias("weight")
+    )
+    no_prefix = F.array().cast("array<string>").alias("prefix")
+    steps = distinct.select("example", "weight", no_prefix, F.explode("items").alias("token"))
+    extended = F.array_append("prefix", F.col("token"))
+    later = F.slice("items", F.col("place") + 2, F.array_size("items"))
+    while True:
+        counted = steps.groupBy("prefix", "token").agg(F.sum("weight").alias("n_baskets"))
+        frequent = stored(counted.where(F.col("n_baskets") >= least_count))
+        if frequent.isEmpty():
+            return
+        yield frequent.select(extended.alias("tokens"))
+        steps = (
+            stored(steps.join(frequent, ["prefix", "token"], "left_semi"))
+            .groupBy("example", "weight", "prefix")
+            .agg(_sorted_tokens())
+            .select("*", F.posexplode("items").alias("place", "token"))
+            .select("example", "weight", extended.alias("prefix"), F.explode(later).alias("token"))
+        )
+
+
+def _frequent_combinations(baskets: DataFrame, least_count: int) -> DataFrame:
     n_baskets = baskets.count()
     found = baskets.limit(0)
     if n_baskets >= least_count:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -55,20 +56,43 @@ def mined(spark, examples):
     return mine_block_rules(table(spark, LABELLED, [*examples, ("x://free/bets", None)]), MINING)
 
 
-def test_mined_rules_match_brute_force(mined, examples):
+def brute_force_rules(examples, least_count):
     n_urls, n_bad = Counter(), Counter()
     for url, bad in examples:
         for combination in (c for size in (1, 2, 3) for c in combinations(tokens_of(url), size)):
             n_urls[combination] += 1
             n_bad[combination] += bad
-    sure = {c: n / n_urls[c] for c, n in n_bad.items() if n >= 15 and n / n_urls[c] >= 0.8}
-    expected = {
+    sure = {c: n / n_urls[c] for c, n in n_bad.items() if n >= least_count and n / n_urls[c] >= 0.8}
+    return {
         rule: (n_bad[rule] / len(examples), confidence)
         for rule, confidence in sure.items()
         if not any(set(part) < set(rule) and sure[part] >= confidence for part in sure)
     }
+
+
+def by_tokens(rules):
+    return {tuple(rule["tokens"]): (rule["support"], rule["confidence"]) for rule in records(rules)}
+
+
+def test_mined_rules_match_brute_force(mined, examples):
+    expected = brute_force_rules(examples, least_count=15)
     assert ("host:free", "path:bets") in expected
-    assert {tuple(r["tokens"]): (r["support"], r["confidence"]) for r in records(mined)} == expected
+    assert by_tokens(mined) == expected
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 9, 12])
+def test_no_rule_is_lost_among_urls_with_many_tokens(spark, basket_tokens):
+    # Made-up paths of 2 to 16 letters, bad if three of them meet, less some noise.
+    rng = random.Random(3)
+    paths = [rng.sample("abcdefghijklmnopxyz", rng.randint(2, 16)) for _ in range(200)]
+    examples = [
+        ("x://host/" + "/".join(path), (set("xyz") <= set(path)) != (rng.random() < 0.1))
+        for path in [*paths, *paths[:40]]
+    ]
+    expected = brute_force_rules(examples, least_count=MINING.min_count)
+    assert ("path:x", "path:y", "path:z") in expected
+    mining = replace(MINING, basket_tokens=basket_tokens)
+    assert by_tokens(mine_block_rules(table(spark, LABELLED, examples), mining)) == expected
 
 
 def test_mined_rules_judge_held_out_urls(spark, mined):
@@ -104,8 +128,8 @@ def test_the_longest_listed_rule_decides(spark, mined):
 def test_a_very_common_url_with_many_tokens_does_not_explode(spark):
     long_url = "x://a/" + "/".join(map("".join, combinations("abcdefghijkl", 2)))
     rows = [(long_url, True)] * 100 + [("x://a/", False), (None, True)] * 100
-    rules = records(mine_block_rules(table(spark, LABELLED, rows), MINING))
-    assert [len(rule["tokens"]) for rule in rules] == [1] * MINING.mined_tokens
+    rules = by_tokens(mine_block_rules(table(spark, LABELLED, rows), MINING))
+    assert set(rules) == {(token,) for token in tokens_of(long_url) if token != "host:a"}
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
