@@ -83,12 +83,15 @@ def run_url_filter(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def run_source_mixing(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Mix all documents, and count the words that the mix takes from each."""
+    """Mix all documents, and count the words that the mix takes from each row, repeated or not."""
     documents = Corpus(spark, corpus_dir).documents()
-    sized = stored(documents.select("doc_id", "source", word_count().alias("size")))
+    number = F.monotonically_increasing_id().alias("number")
+    sized = stored(documents.select(number, "doc_id", "source", word_count().alias("size")))
     copies = emit_copies(plan_mix(sized, TRAINING_MIXTURE, F.col("size")), keep_unused=True)
-    return copies.groupBy("doc_id", "size", "source_size", "target").agg(
-        (F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies")
+    return (
+        copies.groupBy("number", "doc_id", "size", "source_size", "target")
+        .agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
+        .drop("number")
     )
 
 

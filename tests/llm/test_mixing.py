@@ -84,3 +84,11 @@ def test_the_query_accounts_for_every_document(spark, corpus, corpus_rows):
     for row in result:
         assert row["taken"] == row["copies"] * row["size"] <= 2 * row["size"]
         assert abs(row["copies"] - row["target"] / row["source_size"]) < 1
+
+
+def test_the_query_reports_repeated_rows_one_by_one(spark, tmp_path):
+    rows = [(1, "a b c", "web"), (1, "a b c", "web"), (2, "a b", "web")]
+    table(spark, SOURCED, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = tuples(run_source_mixing(spark, str(tmp_path)), "doc_id", "size", "taken")
+    assert [(doc_id, size) for doc_id, size, _ in result] == [(1, 3), (1, 3), (2, 2)]
+    assert all(size <= taken <= 2 * size for _, size, taken in result)
