@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. Its
 result is written as a Parquet table and read again, so a lost executor costs only its own tasks.
+
+Every stage reads whole texts of any length and turns no rows into no rows. All but the last return
+the columns that they were given, extra ones included, whatever those are named.
 """
 
 import argparse
@@ -21,27 +24,45 @@ from punctua.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that the rules reject."""
+    """Remove the lines that are not prose, and the documents that the rules reject.
+
+    Null and empty texts are rejected. No other column matters, and repeated rows fare alike.
+    """
     return _recounted(clean_documents(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line passages that came earlier, and documents that held nothing else."""
+    """Remove three-line passages that came earlier, and documents that held nothing else.
+
+    Null and empty texts stay as they are. A null id counts as the earliest, and rows equal in id
+    and text are one document, so they take no lines from each other.
+    """
     return _recounted(deduplicate_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Rows with a null id or without words are in no group and stay. Rows with one id are one
+    document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to their sources' weights, and scatter the copies."""
+    """Repeat and sample documents to their sources' weights, and scatter the copies.
+
+    The null source is a source. Null and empty texts add no size but follow their source's rate,
+    which is 0 if it has no words. Repeated rows all count, and rows with one id draw alike.
+    """
     return shuffled_mix(docs, TRAINING_MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences: one row per piece, with its ids and their checksum."""
+    """Pack the documents into sequences: one row per piece, with its ids and their checksum.
+
+    A null or empty text is its end id alone. Each copy of a row is packed, also under a null id.
+    """
     pieces = sequence_pieces(pack_documents(docs, training_vocabulary()))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
