@@ -29,8 +29,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared scratch folder, which outlives any executor.
 
     The shuffle files that led to it are released at once, so a chain of steps needs as much local
-    disk as its largest step. Spark knows a table's true size, so it broadcasts one only if it is
-    small, and it can split the hot keys of a join with one.
+    disk as its largest step. Spark can split the hot keys of a join with a table, and broadcasts
+    one only if its files are small. That bounds ids and hashes, but not texts, which compress.
     """
     with session_settings(rows.sparkSession, _STORING):
         return materialized(rows)

@@ -236,7 +236,8 @@ def _checked_links(
         return check_tile(tile, similarity.shingle_words, similarity.scheme, every_link)
 
     def findings(seats: DataFrame, *tile: str) -> DataFrame:
-        seated = seats.join(texts, "doc_id").groupBy("centre", *tile)
+        # Near copies compress so well that Spark would take their texts for fit to broadcast.
+        seated = seats.hint("shuffle_hash").join(texts, "doc_id").groupBy("centre", *tile)
         return stored(seated.applyInArrow(check, FINDINGS))
 
     def counted_blocks(members: DataFrame, name: str) -> DataFrame:

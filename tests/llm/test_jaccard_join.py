@@ -1,4 +1,5 @@
 import random
+import re
 import string
 from fractions import Fraction
 from itertools import combinations
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from punctua.llm import jaccard_join as join_module
+from punctua.llm.frames import stored
 from punctua.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -149,3 +151,16 @@ def test_the_query_matches_its_sql(spark, corpus):
         expected = sorted(connection.sql(JACCARD_JOIN_SQL).fetchall())
     assert any(doc_id != component_id for doc_id, _, component_id in expected)
     assert tuples(run_jaccard_join(spark, corpus)) == expected
+
+
+def test_texts_are_not_broadcast_however_small_their_files_are(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return stored(rows)
+
+    monkeypatch.setattr(join_module, "stored", explained)
+    shared = " ".join(made_up_words(random.Random(4), 200))
+    links = jaccard_join(stored(documents(spark, [f"{shared} {n}" for n in range(5)]))).links
+    assert links.count() == 10
+    broadcast = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert broadcast and not any("text#" in columns for columns in broadcast)
