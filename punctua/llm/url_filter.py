@@ -131,8 +131,12 @@ def judge_urls(
     urls = stored(rows.drop("row").distinct())
     surest = F.max(F.struct("confidence", "support", "tokens")).alias("mined")
     mined = _matched(urls.withColumn("url_tokens", url_tokens("url")), mined_rules)
+    # Unlike URLs, digests do not compress, so Spark cannot mistake many findings for few.
+    digest = F.unhex(F.sha2("url", 256))
     findings = stored(
-        _longest_listed(urls, listed_rules).join(mined.groupBy("url").agg(surest), "url", "full")
+        _longest_listed(urls, listed_rules)
+        .join(mined.groupBy("url").agg(surest), "url", "full")
+        .select(digest.alias("digest"), "listed", "mined")
     )
     mined_verdict = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
     results = {
@@ -141,7 +145,7 @@ def judge_urls(
         "mined_rule": F.col("mined.tokens"),
         "confidence": F.col("mined.confidence"),
     }
-    judged = rows.join(findings, "url", "left").withColumns(results)
+    judged = rows.withColumn("digest", digest).join(findings, "digest", "left").withColumns(results)
     return unwrapped(judged, "host", "path", *results)
 
 
