@@ -25,6 +25,7 @@ from punctua import schemas
 from punctua.dates import Day, as_day
 from punctua.functions import ColumnOrName, as_column
 from punctua.functions.clock import HOUR_SEC, window_floor
+from punctua.session import session_settings
 from punctua.sources.literals import literal_rows
 from punctua.sources.storage import Location
 from punctua.sources.workspace import cached
@@ -40,6 +41,10 @@ _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _JOURNAL, _TARGETS, _PUBLISHED = "_journal", "_TARGETS", "_journal_published"
 _INCOMING, _BATCH = "_incoming", "_BATCH"
 
+# A file takes time to create however few rows it gets. Spark counts only bytes, and would leave
+# hundreds of small folders to a single task while the other cores idle.
+_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 class PartitionedTable:
     """A table stored as ``<root>/<field>=<value>/*.parquet``, where ``value`` derives from a row.
@@ -113,9 +118,7 @@ class PartitionedTable:
         wanted = set() if partitions is None else set(partitions)
         if partitions is not None:
             labelled = labelled.where(self._is_among(wanted))
-        if not even:
-            labelled = labelled.hint("rebalance", name)
-        return self._swap_in(labelled, [name], {self._folder_name(each) for each in wanted})
+        return self._swap_in(labelled, [name], set(map(self._folder_name, wanted)), even=even)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -130,7 +133,7 @@ class PartitionedTable:
         levels = list(self._levels)
 
         def merged(stored: DataFrame) -> DataFrame:
-            return self._labelled(combine(stored, rows), levels).hint("rebalance", *levels)
+            return self._labelled(combine(stored, rows), levels)
 
         if self.is_new():
             return self._swap_in(merged(self._scan([])), levels, set())
@@ -140,7 +143,7 @@ class PartitionedTable:
             result = merged(self._scan(at_risk))
             if not at_risk:
                 return self._swap_in(result, levels, touched) if touched else []
-            _overwrite(result, self.root / _JOURNAL)
+            _overwrite(result.hint("rebalance", *levels), self.root / _JOURNAL)
         entry = json.dumps({"id": uuid.uuid4().hex, "folders": sorted(touched)})
         (self.root / _JOURNAL / _TARGETS).publish_text(entry)
         return self._publish_journal(entry)
@@ -191,7 +194,7 @@ class PartitionedTable:
             _overwrite(own.drop(self._field.name), self.root / name, _SLOT)
         if targets - undivided:
             is_done = self._is_among(set(map(self._partition, undivided))).eqNullSafe(True)
-            self._swap_in(labelled.where(~is_done), levels, targets - undivided)
+            self._swap_in(labelled.where(~is_done), levels, targets - undivided, even=True)
         (self.root / _PUBLISHED).write_text(entry)
         return self._partitions(targets)
 
@@ -202,17 +205,21 @@ class PartitionedTable:
                 (self.root / folder).make_folder()
                 (incoming / folder / name).move_to(self.root / folder / name)
 
-    def _swap_in(self, labelled: DataFrame, levels: list[str], wanted: set[str]) -> list[Partition]:
+    def _swap_in(
+        self, labelled: DataFrame, levels: list[str], wanted: set[str], *, even: bool = False
+    ) -> list[Partition]:
         """Overwrite the folders that the rows fall into, and empty the other ``wanted`` ones."""
         seen = Observation()
         folders = F.transform(F.collect_set(F.struct(*levels)), lambda v: _folder_of(v, levels))
-        (
-            labelled.observe(seen, folders.alias("folders"))
-            .sortWithinPartitions(*levels, *self._order)
-            .write.partitionBy(*levels)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root.path, mode="overwrite")
-        )
+        dealt = labelled if even else labelled.hint("rebalance", *levels)
+        with session_settings(dealt.sparkSession, {} if even else _ON_ALL_CORES):
+            (
+                dealt.observe(seen, folders.alias("folders"))
+                .sortWithinPartitions(*levels, *self._order)
+                .write.partitionBy(*levels)
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.root.path, mode="overwrite")
+            )
         filled = set(seen.get["folders"])
         for name in wanted - filled - set(map(_top, filled)):
             _overwrite(literal_rows(self.spark, self.schema), self.root / name)
