@@ -12,6 +12,7 @@ from punctua.functions.delays import predicted_delay
 from punctua.operators.cleaning import PREDICTION_KEY, PREDICTION_ORDER, complete_predictions
 from punctua.operators.days import on_days
 from punctua.operators.ordered import first_per_key
+from punctua.operators.repeats import RepeatedKeys
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed, materialized, scratch_folder
@@ -86,9 +87,8 @@ def _contested(trip_updates: DataFrame) -> DataFrame:
     Few keys are contested, and finding them by hash shuffles eight bytes per row. A collision only
     lets in a row that then turns out to have no rival.
     """
-    rows = complete_predictions(trip_updates).withColumn("key_hash", F.xxhash64(*PREDICTION_KEY))
-    shared = rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    rivals = rows.join(materialized(shared), "key_hash", "left_semi")
+    rows = complete_predictions(trip_updates)
+    rivals = RepeatedKeys.of(rows, PREDICTION_KEY).among(rows)
     return materialized(rivals.groupBy(*_LANDED, "delay_sec").count())
 
 

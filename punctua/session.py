@@ -3,8 +3,9 @@
 Library functions work with any session: no result depends on its time zone or ANSI mode.
 """
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,9 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# A key and a count take some 10 bytes in a shuffle and over 100 in a hash table.
+_COUNTING_CEILINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20}
+
 
 def build_session(
     app_name: str = "punctua",
@@ -47,6 +51,16 @@ def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def at_most(spark: SparkSession, ceilings: Mapping[str, int]) -> dict[str, str]:
+    """The session's values of some size settings, lowered to ``ceilings`` in bytes."""
+
+    def in_bytes(name: str) -> int:
+        number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+        return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+    return {name: str(min(in_bytes(name), ceiling)) for name, ceiling in ceilings.items()}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -73,3 +87,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def tuned_for_counting(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block that counts rows by keys of which nearly all differ.
+
+    Spark merges shuffle partitions by their compressed size, into more keys than a task can hold.
+    """
+    return session_settings(spark, at_most(spark, _COUNTING_CEILINGS))
