@@ -3,12 +3,14 @@
 Each table is ``<folder>/<name>.parquet``, either one file or a folder tree of files.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from punctua import schemas
 from punctua.session import shuffle_partitions
+from punctua.sources.splits import in_small_splits
 
 TABLES = {
     "trip_updates": schemas.schema_of(schemas.TRIP_UPDATE, landed_at=schemas.TIMESTAMP),
@@ -20,6 +22,9 @@ TABLES = {
     "run_requests": schemas.RUN_REQUEST,
 }
 
+# The tables whose rows are stored in a few bytes each.
+_FEED_ROWS = ("trip_updates", "vehicle_positions", "coach_positions")
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -63,12 +68,22 @@ class Recording:
         """A table as a stream of its files, those there now and those added later."""
         # The file source takes only folders and patterns; as a pattern, a lone file works too.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(TABLES[table])
-        return reader.parquet(pattern, recursiveFileLookup=True)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.schema(TABLES[table])
+            return reader.parquet(pattern, recursiveFileLookup=True)
+
+        return self._open(table, scan)
 
     def _read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(TABLES[table])
-        return reader.parquet(self.path(table), recursiveFileLookup=True)
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(TABLES[table])
+            return reader.parquet(self.path(table), recursiveFileLookup=True)
+
+        return self._open(table, scan)
+
+    def _open(self, table: str, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        return in_small_splits(self.spark, scan) if table in _FEED_ROWS else scan(self.spark)
 
     def _spread(self, scan: DataFrame, *key: str) -> DataFrame:
         """Deal rows that are costly to parse to all tasks; they compress too well for splits to."""
