@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from punctua.catalog import recording_jobs
+from punctua.plans.layers import Layers
 from punctua.session import session_settings
 from punctua.sources.recording import Recording
+from punctua.streaming import incremental
+from punctua.streaming.runner import Schedule
 from tests.support.rows import T0, arrow_table, prediction
 from tests.support.shuffles import task_counts
 
@@ -70,3 +73,12 @@ def test_a_job_sorts_small_splits(spark, bulky_recording, job):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert N_SPLITS in task_counts(spark, group)
+
+
+def test_daily_metrics_sort_a_backlog_in_small_splits(spark, bulky_recording, tmp_path):
+    layers, schedule = Layers.in_scratch(spark), Schedule.once(str(tmp_path))
+    rows = Recording(spark, bulky_recording).stream("trip_updates")
+    query = incremental.start_daily_metrics(rows, layers.silver, layers.gold, schedule)
+    query.awaitTermination()
+    assert N_SPLITS in task_counts(spark, str(query.runId))
+    assert layers.gold.read().first().n_predictions == N_ROWS
