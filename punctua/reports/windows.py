@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.ids import is_named
 from punctua.operators.cleaning import usable_predictions
+from punctua.operators.correlation import correlate_pairs
 from punctua.operators.joins import tiled_join
 from punctua.operators.metrics import route_window_delay
 from punctua.sources.recording import Recording
@@ -53,18 +54,13 @@ def route_delay_correlation(
         .groupBy("route_a", "route_b")
         .agg(F.count("*").alias("n_shared_stops"))
     )
-    series = materialized(
-        route_window_delay(named).select("route_id", "window_start", "avg_delay_sec")
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return (
-        tiled_join(pairs, series.toDF("route_a", "window_start", "a"), ["route_a"])
-        .join(series.toDF("route_b", "window_start", "b"), ["route_b", "window_start"])
-        .groupBy("route_a", "route_b", "n_shared_stops")
-        .agg(F.count("*").alias("n_windows"), F.when(both_vary, pearson).alias("correlation"))
-        .where(F.col("n_windows") >= min_windows)
+    points = route_window_delay(named).select(
+        F.col("route_id").alias("series"),
+        F.unix_seconds("window_start").alias("time"),
+        F.col("avg_delay_sec").alias("value"),
     )
+    correlated = correlate_pairs(pairs, points).withColumnRenamed("n_points", "n_windows")
+    return correlated.where(F.col("n_windows") >= max(min_windows, 1))
 
 
 def run_route_window_anomalies(spark: SparkSession, recording_dir: str) -> DataFrame:
