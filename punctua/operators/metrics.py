@@ -24,14 +24,18 @@ def delay_profile(
     ``distinct`` maps further output columns to the id columns whose distinct values they count.
     Name the most varied key column first; sorting is then faster.
 
-    One pass counts the rows per delay and per id. That is a plain hash aggregate whose shuffle
-    spreads even the busiest key over all tasks. Every delay measure is then read off the histogram,
-    which has one row per distinct number of seconds.
+    One pass counts the rows per delay and per id. A key's rows are gathered first, those of a busy
+    key in several tasks: scattered, nearly every row would open cells of its own, to be held and
+    shuffled. Every delay measure is then read off the histogram, which has one row per distinct
+    number of seconds.
     """
     facets = ["delay_sec", *distinct.values()]
-    cells = predictions.groupingSets([[*key, facet] for facet in facets], *key, *facets).count()
-    # The cells of all ids fall into one extra histogram row per key, which has no delay.
-    histogram = cells.groupBy(*key, "delay_sec").agg(
+    gathered = predictions.select(*key, *facets).hint("rebalance", *key)
+    cells = gathered.groupingSets([[*key, facet] for facet in facets], *key, *facets).count()
+    # One shuffle of the cells serves both the histogram and its ordering. The cells of all ids fall
+    # into one extra histogram row per key, which has no delay.
+    by_key = cells.repartition(*key)
+    histogram = by_key.groupBy(*key, "delay_sec").agg(
         F.sum(F.when(F.isnotnull("delay_sec"), F.col("count"))).alias("n"),
         *(F.count(column).alias(name) for name, column in distinct.items()),
     )

@@ -19,6 +19,7 @@ from punctua.operators.days import distinct_days, numbered_requests, on_days, re
 from punctua.operators.metrics import delay_profile, gold_from_landed
 from punctua.operators.ordered import first_per_key
 from punctua.operators.quality import load_verdicts, null_profile
+from punctua.operators.repeats import RepeatedKeys
 from punctua.plans.layers import GOLD_NAME, Layers, StagingArea
 from punctua.sources.literals import literal_rows
 from punctua.sources.partitioned_table import DayTable
@@ -100,11 +101,21 @@ def check_days(gold: DayTable, serving: ServingTable, days: Sequence[date]) -> D
 
 
 def gold_per_turn(trip_updates: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each numbered request, the gold of its day from the rows that had landed by then."""
+    """For each numbered request, the gold of its day from the rows that had landed by then.
+
+    A row without a rival is clean for every request that sees it, so only the few others are
+    deduplicated once per request.
+    """
+
+    def per_turn(rows: DataFrame) -> DataFrame:
+        paired = rows.withColumn("service_date", service_date()).join(requests, "service_date")
+        return paired.where(F.col("landed_at") <= F.col("requested_at"))
+
     order = order_through(PREDICTION_ORDER, "route_id")
-    dated = complete_predictions(trip_updates).withColumn("service_date", service_date())
-    seen = dated.join(requests, "service_date").where(F.col("landed_at") <= F.col("requested_at"))
-    clean = first_per_key(seen, [*PREDICTION_KEY, "turn"], order)
+    complete = complete_predictions(trip_updates)
+    single, others = RepeatedKeys.of(complete, PREDICTION_KEY).split(complete)
+    survivors = first_per_key(per_turn(others), [*PREDICTION_KEY, "turn"], order)
+    clean = per_turn(single).unionByName(survivors)
     return delay_profile(clean, ["route_id", "service_date", "turn"], {"n_trips": "trip_id"})
 
 
