@@ -1,6 +1,8 @@
 """The daily measures shuffle a prediction no more often than they must."""
 
+from punctua.operators.metrics import gold_from_landed
 from punctua.plans.warehouse import gold_per_turn
+from punctua.session import session_settings
 from tests.support.compare import tuples
 from tests.support.rows import DAY, T0, instant, prediction, predictions
 from tests.support.shuffles import shuffled_rows
@@ -20,3 +22,10 @@ def test_only_rows_with_a_rival_are_deduplicated_for_each_request(spark):
         (2, "A", 999),
         (2, "B", 1),
     ]
+
+
+def test_the_counts_of_a_route_combine_before_they_are_shuffled(spark):
+    rows = predictions(spark, *(prediction(T0 + n, n % 100) for n in range(1000)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shuffles = shuffled_rows(gold_from_landed(rows))
+    assert max(n for columns, n in shuffles if "count" in columns) <= 101
