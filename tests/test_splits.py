@@ -21,6 +21,7 @@ N_ROWS, N_SPLITS = 2000, 3
 
 SORTING_JOBS = [
     "knock_on_delay",
+    "distinct_trips_by_period",
 ]
 
 
