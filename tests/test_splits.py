@@ -83,3 +83,12 @@ def test_daily_metrics_sort_a_backlog_in_small_splits(spark, bulky_recording, tm
     query.awaitTermination()
     assert N_SPLITS in task_counts(spark, str(query.runId))
     assert layers.gold.read().first().n_predictions == N_ROWS
+
+
+def test_silver_append_sorts_a_backlog_in_small_splits(spark, bulky_recording, tmp_path):
+    silver = Layers.in_scratch(spark).silver
+    rows = Recording(spark, bulky_recording).stream("trip_updates")
+    query = incremental.start_silver_append(rows, silver, Schedule.once(str(tmp_path)))
+    query.awaitTermination()
+    assert N_SPLITS in task_counts(spark, str(query.runId))
+    assert silver.read().count() == N_ROWS
