@@ -22,6 +22,7 @@ N_ROWS, N_SPLITS = 2000, 3
 SORTING_JOBS = [
     "knock_on_delay",
     "distinct_trips_by_period",
+    "idempotent_backfill",
 ]
 
 
@@ -32,6 +33,7 @@ def bulky_recording(tmp_path_factory):
     rows = (prediction(T0 + n, vehicle_id=rng.randbytes(5000).hex()) for n in range(N_ROWS))
     table = arrow_table("trip_updates", rows)
     pq.write_table(table, folder / "trip_updates.parquet", row_group_size=50, compression="none")
+    pq.write_table(arrow_table("run_requests", []), folder / "run_requests.parquet")
     return str(folder)
 
 
