@@ -18,7 +18,7 @@ from punctua.models.fitting import GroupEffect, LinearModel, clamp, fit_robust,
 from punctua.operators.calls import CALL_ORDER, early_predictions, named_predictions
 from punctua.operators.days import split_at
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import materialized
+from punctua.sources.workspace import materialized_in_small_splits
 
 _INPUTS = ("delay_sec", "trip_delay_sec", "stops_ahead", "route_id", "local_hour", "weekend")
 _EFFECT_KEYS = {"route_rate": ["route_id"], "hour_rate": ["local_hour", "weekend"]}
@@ -53,7 +53,7 @@ class FinalDelayModel:
     def fit(cls, examples: DataFrame) -> "FinalDelayModel":
         change = F.col("final_delay_sec").cast("double") - F.col("delay_sec")
         gain, exposure = clamp(change, _PLAUSIBLE_SEC), F.col("stops_ahead")
-        examples = materialized(examples.select(*_INPUTS, "final_delay_sec"))
+        examples = materialized_in_small_splits(examples.select(*_INPUTS, "final_delay_sec"))
         effects = GroupEffect.fit_all(examples, _EFFECT_KEYS, gain, exposure, prior_exposure=1000)
         rows = with_effects(examples, effects)
         return cls(effects, fit_robust(rows, _features(), change))

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from punctua.session import is_local
+from punctua.sources.splits import SPLIT_BYTES, in_small_splits
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialized_in_small_splits(rows: DataFrame) -> DataFrame:
+    """Like ``materialized``, for narrow rows that are far larger in memory than in a file."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.option("parquet.block.size", SPLIT_BYTES // 4).parquet(path)
+    return in_small_splits(spark, lambda reader: reader.read.schema(rows.schema).parquet(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` cached on the executors inside a ``with`` block; lost parts are recomputed."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from punctua.catalog import recording_jobs
+from punctua.models import final_delay
 from punctua.plans.layers import Layers
 from punctua.session import session_settings
 from punctua.sources.recording import Recording
@@ -94,3 +95,18 @@ def test_silver_append_sorts_a_backlog_in_small_splits(spark, bulky_recording, t
     query.awaitTermination()
     assert N_SPLITS in task_counts(spark, str(query.runId))
     assert silver.read().count() == N_ROWS
+
+
+def test_the_delay_model_learns_from_small_splits(spark, bulky_recording, monkeypatch):
+    sizes = []
+
+    def measure(rows, _features, _target):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(final_delay, "fit_robust", measure)
+    rows = spark.read.parquet(f"{bulky_recording}/trip_updates.parquet")
+    examples = final_delay.delay_examples(rows.withColumn("route_id", rows.vehicle_id))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        final_delay.FinalDelayModel.fit(examples)
+    assert sum(sizes) == N_ROWS - 1
+    assert max(sizes) < 0.6 * N_ROWS
