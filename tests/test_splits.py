@@ -24,6 +24,7 @@ SORTING_JOBS = [
     "knock_on_delay",
     "distinct_trips_by_period",
     "idempotent_backfill",
+    "on_time_performance",
 ]
 
 
