@@ -25,6 +25,7 @@ SORTING_JOBS = [
     "distinct_trips_by_period",
     "idempotent_backfill",
     "on_time_performance",
+    "segment_delay_gain",
 ]
 
 
