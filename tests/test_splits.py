@@ -26,6 +26,7 @@ SORTING_JOBS = [
     "idempotent_backfill",
     "on_time_performance",
     "segment_delay_gain",
+    "trip_delay_summary",
 ]
 
 
