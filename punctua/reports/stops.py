@@ -11,8 +11,9 @@ from punctua.operators.cleaning import clean_predictions, usable_predictions
 from punctua.operators.halts import segment_times, trip_halts, trip_runs
 from punctua.operators.metrics import delay_profile
 from punctua.operators.ordered import first_per_key
+from punctua.session import tuned_for_counting
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import checkpointed
+from punctua.sources.workspace import checkpointed, materialized
 
 HEAVY_HITTER_PER_MILLE = 5
 
@@ -25,7 +26,9 @@ def stop_daily_metrics(trip_updates: DataFrame) -> DataFrame:
     """The daily delay measures per stop, across all the routes that serve it."""
     clean = clean_predictions(trip_updates, through="route_id")
     distinct = {"n_routes": "route_id", "n_trips": "trip_id"}
-    profile = delay_profile(clean, ["stop_id", "service_date"], distinct)
+    # A stop's day has few rows, so its histogram is nearly as long as they are.
+    with tuned_for_counting(trip_updates.sparkSession):
+        profile = materialized(delay_profile(clean, ["stop_id", "service_date"], distinct))
     leading = ["service_date", "stop_id", "n_routes"]
     return profile.select(*leading, *profile.drop(*leading).columns)
 

@@ -2,7 +2,9 @@
 
 from punctua.operators.metrics import gold_from_landed
 from punctua.plans.warehouse import gold_per_turn
+from punctua.reports import stops
 from punctua.session import session_settings
+from punctua.sources.workspace import materialized
 from tests.support.compare import tuples
 from tests.support.rows import DAY, T0, instant, prediction, predictions
 from tests.support.shuffles import shuffled_rows
@@ -29,3 +31,18 @@ def test_the_counts_of_a_route_combine_before_they_are_shuffled(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         shuffles = shuffled_rows(gold_from_landed(rows))
     assert max(n for columns, n in shuffles if "count" in columns) <= 101
+
+
+def test_the_histogram_of_a_stop_is_shuffled_twice_and_in_small_tasks(spark, monkeypatch):
+    setting, shuffles = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+
+    def watched(rows):
+        assert int(spark.conf.get(setting)) == 16 * 2**20
+        shuffles.extend(shuffled_rows(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(stops, "materialized", watched)
+    rows = predictions(spark, *(prediction(T0 + n, n) for n in range(1000)))
+    assert tuples(stops.stop_daily_metrics(rows), "p90_delay_sec", "n_trips") == [(899, 1)]
+    assert len([n for columns, n in shuffles if {"count", "n"} & {*columns} and n >= 1000]) == 2
+    assert spark.conf.get(setting, None) is None
