@@ -27,6 +27,7 @@ SORTING_JOBS = [
     "on_time_performance",
     "segment_delay_gain",
     "trip_delay_summary",
+    "network_delay_rollup",
 ]
 
 
