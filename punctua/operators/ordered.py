@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from punctua.functions import ColumnOrName
 from punctua.sources.workspace import checkpointed
 
+# A range has about this many rows at most. Sorting as many feed rows takes some 100 MB.
+RANGE_ROWS = 500_000
+# Fewer rows than this are not worth a task and a file of their own.
+_FEW_ROWS = 2_000
+_KEY_BUCKETS = 4096
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
@@ -27,6 +33,31 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
+def first_per_key_in_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Like ``first_per_key``, for keys of which nearly all differ. Each task gets a range of keys.
+
+    A sort before the shuffle would remove next to nothing, so rows are sorted only after it, in as
+    many tasks as their number calls for. Neighbouring keys stay together, and so compress well in
+    the shuffle, combine well in later aggregates and fall into few folders of a table.
+
+    ``rows`` is counted now, and is later read twice more: to find the ranges and to fill them. No
+    range can divide a key, so the count goes by hash buckets, and those that stand out lose their
+    copies beforehand.
+    """
+    bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(n_rows // RANGE_ROWS + 1, min(n_rows // _FEW_ROWS, 2 * cores))
+    most = n_rows // _KEY_BUCKETS + max(n_rows // n_ranges // 4, _FEW_ROWS)
+    crowded = [number for number, size in sizes.items() if size > most]
+    if crowded:
+        thinned = checkpointed(first_per_key(rows.where(bucket.isin(crowded)), key, order))
+        rows = rows.where(~bucket.isin(crowded)).union(thinned)
+    return first_per_key(rows.repartitionByRange(n_ranges, *key), key, order)
+
+
 def with_running_totals(
     rows: DataFrame,
     key: Sequence[str],

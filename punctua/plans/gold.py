@@ -11,13 +11,15 @@ from punctua.operators.cleaning import as_silver, clean_predictions
 from punctua.operators.days import days_to_replace, distinct_days, on_days
 from punctua.operators.metrics import route_daily_metrics
 from punctua.plans.layers import Layers
+from punctua.session import tuned_for_counting
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
 
 
 def build_gold(silver: DayTable, gold: DayTable, days: Sequence[date] | None = None) -> None:
     """Replace ``days`` of gold, or all days that silver has rows for."""
-    gold.replace(route_daily_metrics(silver.read(days)), days)
+    with tuned_for_counting(silver.spark):
+        gold.replace(route_daily_metrics(silver.read(days)), days)
 
 
 def rebuild_days(

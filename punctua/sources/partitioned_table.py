@@ -121,13 +121,18 @@ class PartitionedTable:
         return self._swap_in(labelled, [name], set(map(self._folder_name, wanted)), even=even)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        even: bool = False,
     ) -> list[Partition]:
         """Replace the folders that ``rows`` touch with ``combine(stored rows, rows)``.
 
-        ``rows`` is computed once and in full, as the output of a stateful stream must be. A
-        partition that was written whole is divided into its slots by the first merge that touches
-        it.
+        If ``combine`` reads ``rows`` once, it is computed once and in full, as the output of a
+        stateful stream must be. A partition that was written whole is divided into its slots by
+        the first merge that touches it. As in ``replace``, a result that is ``even`` is written
+        without a shuffle.
         """
         self._finish_interrupted()
         levels = list(self._levels)
@@ -136,14 +141,14 @@ class PartitionedTable:
             return self._labelled(combine(stored, rows), levels)
 
         if self.is_new():
-            return self._swap_in(merged(self._scan([])), levels, set())
+            return self._swap_in(merged(self._scan([])), levels, set(), even=even)
         with cached(rows):
             touched = self._touched_folders(rows)
             at_risk = {name for name in touched if (self.root / name).exists()}
             result = merged(self._scan(at_risk))
             if not at_risk:
-                return self._swap_in(result, levels, touched) if touched else []
-            _overwrite(result.hint("rebalance", *levels), self.root / _JOURNAL)
+                return self._swap_in(result, levels, touched, even=even) if touched else []
+            _overwrite(result if even else result.hint("rebalance", *levels), self.root / _JOURNAL)
         entry = json.dumps({"id": uuid.uuid4().hex, "folders": sorted(touched)})
         (self.root / _JOURNAL / _TARGETS).publish_text(entry)
         return self._publish_journal(entry)

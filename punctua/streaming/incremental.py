@@ -12,7 +12,7 @@ from punctua.operators.cleaning import (
     as_silver,
     complete_predictions,
 )
-from punctua.operators.ordered import first_per_key
+from punctua.operators.ordered import first_per_key, first_per_key_in_ranges
 from punctua.plans.gold import build_gold
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -63,10 +63,10 @@ def start_daily_metrics(
 
     def keep_least(stored: DataFrame, new: DataFrame) -> DataFrame:
         key = ["event_time", "trip_id", "stop_id"]
-        return first_per_key(stored.unionByName(new), key, PREDICTION_ORDER)
+        return first_per_key_in_ranges(stored.unionByName(new), key, PREDICTION_ORDER)
 
     def refresh(batch: DataFrame) -> None:
-        days = silver.merge(_dated_silver(complete_predictions(batch)), keep_least)
+        days = silver.merge(_dated_silver(complete_predictions(batch)), keep_least, even=True)
         if days:
             build_gold(silver, gold, days)
 

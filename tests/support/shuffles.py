@@ -3,8 +3,25 @@
 
 def shuffled_rows(result):
     """Run ``result``, and give the column names and the row count of each of its shuffles."""
-    result.collect()
-    return list(_shuffles(result._jdf.queryExecution().executedPlan()))
+    return [
+        (list(node.schema().names()), _metric(node, "shuffleRecordsWritten"))
+        for node in _exchanges(result)
+    ]
+
+
+def shuffled_bytes(result):
+    """Run ``result``, and give the compressed size of all its shuffles."""
+    return sum(_metric(node, "shuffleBytesWritten") for node in _exchanges(result))
+
+
+def sorted_rows(result):
+    """Run ``result``, and give the number of rows that went into each of its sorts."""
+    counts = ("numOutputRows", "shuffleRecordsWritten")
+    return [
+        next(_metric(node, c) for node in _nodes(sort) for c in counts if node.metrics().contains(c))
+        for sort in _executed_nodes(result)
+        if sort.nodeName() == "Sort"
+    ]
 
 
 def task_counts(spark, job_group):
@@ -17,13 +34,25 @@ def task_counts(spark, job_group):
     return {stage.numTasks for stage in stages if stage}
 
 
-def _shuffles(node):
+def _executed_nodes(result):
+    result.collect()
+    return _nodes(result._jdf.queryExecution().executedPlan())
+
+
+def _exchanges(result):
+    return (node for node in _executed_nodes(result) if node.nodeName() == "Exchange")
+
+
+def _metric(node, name):
+    return node.metrics().apply(name).value()
+
+
+def _nodes(node):
+    yield node
     name = node.nodeName()
-    if name == "Exchange":
-        yield list(node.schema().names()), node.metrics().apply("shuffleRecordsWritten").value()
     if name == "AdaptiveSparkPlan":
-        yield from _shuffles(node.executedPlan())
+        yield from _nodes(node.executedPlan())
     if name.endswith("QueryStage"):
-        yield from _shuffles(node.plan())
+        yield from _nodes(node.plan())
     for index in range(node.children().size()):
-        yield from _shuffles(node.children().apply(index))
+        yield from _nodes(node.children().apply(index))
