@@ -10,7 +10,7 @@ from punctua.functions.clock import event_time, service_date
 from punctua.functions.delays import predicted_delay
 from punctua.functions.geo import has_valid_position
 from punctua.functions.ids import is_named
-from punctua.operators.ordered import first_per_key
+from punctua.operators.ordered import first_per_key, first_per_key_in_ranges
 
 # One prediction per snapshot, trip and stop. Among copies that disagree, the least in this order
 # survives, so the result never depends on how the input was ordered or partitioned.
@@ -46,11 +46,12 @@ def clean_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> D
     """One complete prediction per snapshot, trip and stop, with its ``service_date``.
 
     Incomplete rows go first, so they never displace a complete copy. The result has the key and the
-    columns of ``PREDICTION_ORDER`` up to ``through``.
+    columns of ``PREDICTION_ORDER`` up to ``through``. The input is read three times, the first of
+    them now, so store one that is costly to compute.
     """
     order = order_through(PREDICTION_ORDER, through)
     candidates = complete_predictions(trip_updates).select(*PREDICTION_KEY, *order)
-    survivors = first_per_key(candidates, PREDICTION_KEY, order)
+    survivors = first_per_key_in_ranges(candidates, PREDICTION_KEY, order)
     return survivors.withColumn("service_date", service_date())
 
 

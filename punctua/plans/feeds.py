@@ -15,7 +15,7 @@ from punctua.sources.feed_messages import decode_polls, with_header_time
 from punctua.sources.landing_folder import LandingFolder
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
-from punctua.sources.workspace import cached, checkpointed, scratch_folder
+from punctua.sources.workspace import cached, checkpointed, materialized, scratch_folder
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DayTable:
@@ -58,7 +58,7 @@ def replay_snapshots(polls: DataFrame, gold: DayTable, quarantine: DayTable) ->
     with cached(index_polls(polls)) as index:
         usable = set_aside_unusable(index, quarantine)
         latest = polls.join(snapshots.latest_polls(usable), "poll_id", "left_semi")
-        records = snapshots.flatten_trip_updates(decode_polls(latest))
+        records = materialized(snapshots.flatten_trip_updates(decode_polls(latest)))
         gold.replace(gold_from_landed(records), distinct_days(usable))
 
 

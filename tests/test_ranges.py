@@ -72,3 +72,10 @@ def test_daily_metrics_merge_a_backlog_in_ranges(spark, feed, tmp_path):
         query.awaitTermination()
     assert N_RANGES in shuffles.task_counts(spark, str(query.runId))
     assert tuples(layers.gold.read(), "n_predictions") == [(N_ROWS // N_DAYS,)] * N_DAYS
+
+
+def test_cleaning_shuffles_fewer_bytes_than_scattering_the_rows_would(feed):
+    rows = complete_predictions(feed.trip_updates()).select(*PREDICTION_KEY, *PREDICTION_ORDER)
+    scattered = ordered.first_per_key(rows, PREDICTION_KEY, PREDICTION_ORDER)
+    clean = clean_predictions(feed.trip_updates())
+    assert shuffles.shuffled_bytes(clean) < 0.8 * shuffles.shuffled_bytes(scattered)
