@@ -1,6 +1,7 @@
 """Predictions are deduplicated in ranges of bounded size, however few partitions a session has."""
 
 import random
+import uuid
 
 import pytest
 
@@ -11,6 +12,7 @@ from punctua.operators.cleaning import (
     clean_predictions,
     complete_predictions,
 )
+from punctua.plans import summaries
 from punctua.plans.layers import Layers
 from punctua.session import session_settings
 from punctua.sources.recording import Recording
@@ -79,3 +81,15 @@ def test_cleaning_shuffles_fewer_bytes_than_scattering_the_rows_would(feed):
     scattered = ordered.first_per_key(rows, PREDICTION_KEY, PREDICTION_ORDER)
     clean = clean_predictions(feed.trip_updates())
     assert shuffles.shuffled_bytes(clean) < 0.8 * shuffles.shuffled_bytes(scattered)
+
+
+def test_id_sketches_are_built_from_ranges(spark, feed, tmp_path):
+    table, group = summaries.id_sketch_table(spark, str(tmp_path)), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, ONE_PARTITION):
+            summaries.build_id_sketches(feed.trip_updates(), table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert N_RANGES in shuffles.task_counts(spark, group)
+    assert tuples(table.read(), "n_predictions") == [(N_ROWS // N_DAYS,)] * N_DAYS
