@@ -16,6 +16,8 @@ TRIP_KEY = ("trip_id", "service_date")
 CALL_KEY = (*TRIP_KEY, "stop_id")
 CALL_ORDER = ("stop_sequence", "stop_id")
 
+_INT_MAX = 2**31 - 1
+
 
 def call_candidates(trip_updates: DataFrame) -> DataFrame:
     """The complete predictions that belong to a call, with ``service_date``. Copies remain."""
@@ -43,14 +45,34 @@ def early_predictions(named: DataFrame) -> DataFrame:
 def final_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
     """The last clean prediction of each call.
 
-    Choosing the latest snapshot and choosing among its copies are one ordering, so only one row
-    per call and task is shuffled.
+    Choosing the latest snapshot and choosing among its copies are one ordering. Only the few rows
+    of a call that can come first in it are ever held, sorted or shuffled.
     """
     order = cleaning.order_through(cleaning.PREDICTION_ORDER, through)
     candidates = call_candidates(trip_updates).select(*CALL_KEY, "feed_timestamp", *order)
-    return first_per_key(candidates, CALL_KEY, [F.desc("feed_timestamp"), *order])
+    return first_per_key(_latest_alike(candidates), CALL_KEY, [F.desc("feed_timestamp"), *order])
 
 
 def sequenced_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
     """The final calls that have a ``stop_sequence``, and so a place along their trip."""
     return final_calls(trip_updates, through).where(F.isnotnull("stop_sequence"))
+
+
+def _latest_alike(predictions: DataFrame) -> DataFrame:
+    """Of the rows that differ only in time and delay, the latest, and of those the least delayed.
+
+    Spark aggregates numbers in a hash table, but sorts all its input to aggregate a struct. So the
+    low 31 bits of the time and the 32 of the delay make one number; the high bits join the group.
+    """
+    time, packed = F.col("feed_timestamp").cast("long"), F.col("_packed")
+    alike = predictions.drop("feed_timestamp", "delay_sec").columns
+    low = F.zeroifnull(time).bitwiseAND(_INT_MAX)
+    rank = F.shiftleft(low, 32) + (_INT_MAX - F.col("delay_sec").cast("long"))
+    latest = predictions.groupBy(*alike, time.bitwiseAND(~_INT_MAX).alias("_high")).agg(
+        F.max(rank).alias("_packed")
+    )
+    return latest.select(
+        *alike,
+        (F.col("_high") + F.shiftright(packed, 32)).alias("feed_timestamp"),
+        (_INT_MAX - packed.bitwiseAND(2**32 - 1)).cast("int").alias("delay_sec"),
+    ).select(*predictions.columns)
