@@ -39,3 +39,9 @@ def test_punctuality_sorts_calls_not_predictions(one_trip):
     report = routes.on_time_performance(one_trip)
     assert max(sorted_rows(report)) == N_STOPS
     assert tuples(report, "n_calls", "n_late", "avg_delay_sec") == [(3, 1, 199)]
+
+
+def test_segment_gains_sort_calls_not_predictions(one_trip):
+    report = trips.segment_delay_gain(one_trip)
+    assert max(sorted_rows(report)) == N_STOPS
+    assert tuples(report, "from_stop_id", "total_gain_sec") == [("s0", 199), ("s1", 199)]
