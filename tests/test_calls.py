@@ -45,3 +45,9 @@ def test_segment_gains_sort_calls_not_predictions(one_trip):
     report = trips.segment_delay_gain(one_trip)
     assert max(sorted_rows(report)) == N_STOPS
     assert tuples(report, "from_stop_id", "total_gain_sec") == [("s0", 199), ("s1", 199)]
+
+
+def test_trip_summaries_sort_calls_not_predictions(one_trip):
+    report = trips.trip_delay_summary(one_trip)
+    assert max(sorted_rows(report)) == N_STOPS
+    assert tuples(report, "n_calls", "end_delay_sec", "first_late_stop_id") == [(3, 398, "s2")]
