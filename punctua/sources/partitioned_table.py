@@ -43,7 +43,7 @@ _INCOMING, _BATCH = "_incoming", "_BATCH"
 
 # A file takes time to create however few rows it gets. Spark counts only bytes, and would leave
 # hundreds of small folders to a single task while the other cores idle.
-_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 class PartitionedTable:
@@ -217,7 +217,7 @@ class PartitionedTable:
         seen = Observation()
         folders = F.transform(F.collect_set(F.struct(*levels)), lambda v: _folder_of(v, levels))
         dealt = labelled if even else labelled.hint("rebalance", *levels)
-        with session_settings(dealt.sparkSession, {} if even else _ON_ALL_CORES):
+        with session_settings(dealt.sparkSession, {} if even else ON_ALL_CORES):
             (
                 dealt.observe(seen, folders.alias("folders"))
                 .sortWithinPartitions(*levels, *self._order)

@@ -11,8 +11,9 @@ from punctua.functions.clock import local_date
 from punctua.operators.validation import DEFAULT_MIN_FILES, DEFAULT_MIN_ROWS
 from punctua.plans.daily import DailyRun, process_requests
 from punctua.plans.layers import Layers
+from punctua.session import session_settings
 from punctua.sources.landing_folder import LandingFolder
-from punctua.sources.partitioned_table import DayTable
+from punctua.sources.partitioned_table import ON_ALL_CORES, DayTable
 from punctua.sources.recording import Recording
 from punctua.sources.serving_table import ServingTable, temporary_serving_table
 from punctua.sources.workspace import scratch_folder
@@ -40,13 +41,26 @@ class Deployment:
     def catch_up(self, polls: DataFrame) -> DailyRun:
         """Land a stream's new polls, update the live table, and publish every complete day.
 
-        The live view and the daily job know only the landing folder. The streams resume from their
-        checkpoints and days are replaced whole, so this can be stopped and called again at any
-        time.
+        The live view and the daily job know only the landing folder. They run side by side, so the
+        cores work for one while the other lists files. The streams resume from their checkpoints
+        and days are replaced whole, so this can be stopped and called again at any time.
         """
-        landing, root = self.landing, self.root
-        ingest = FeedIngest(landing, f"{root}/state/ingest")
+        spark, root = self.spark, self.root
+        # Spark lists a folder just to open a stream on it, so that is done before it fills.
+        records = landed_records(self.landing, TRIP_UPDATES_FEED)
+        ingest = FeedIngest(self.landing, f"{root}/state/ingest")
         ingest.start(polls, interval_sec=None).awaitTermination()
+        # Both jobs change these while they write, and might give back each other's values.
+        shared = {name: spark.conf.get(name) for name in ON_ALL_CORES}
+        with session_settings(spark, shared), tuned_for_small_files(spark):
+            live_view = start_live_delay(records, self.live, Schedule.once(f"{root}/state/live"))
+            try:
+                return self._publish_complete_days()
+            finally:
+                live_view.awaitTermination()
+
+    def _publish_complete_days(self) -> DailyRun:
+        landing, root = self.landing, self.root
         complete = list(filter(landing.is_complete, landing.days()))
         folders = landing.folders(complete)
         requests = folders.select(
@@ -57,12 +71,8 @@ class Deployment:
             F.lit(DEFAULT_MIN_ROWS).alias("min_rows"),
         )
         layers = Layers.at(self.spark, f"{root}/silver", f"{root}/gold", f"{root}/staging")
-        with tuned_for_small_files(self.spark):
-            records = landed_records(landing, TRIP_UPDATES_FEED)
-            schedule = Schedule.once(f"{root}/state/live")
-            start_live_delay(records, self.live, schedule).awaitTermination()
-            files = landing.files(complete, [TRIP_UPDATES_FEED])
-            return process_requests(requests, folders, files, layers, self.serving)
+        files = landing.files(complete, [TRIP_UPDATES_FEED])
+        return process_requests(requests, folders, files, layers, self.serving)
 
 
 def live_beside_published(live: DataFrame, published: DataFrame) -> DataFrame:
