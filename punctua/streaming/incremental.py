@@ -12,7 +12,7 @@ from punctua.operators.cleaning import (
     as_silver,
     complete_predictions,
 )
-from punctua.operators.ordered import first_per_key, first_per_key_in_ranges
+from punctua.operators.ordered import first_per_key_in_ranges
 from punctua.plans.gold import build_gold
 from punctua.plans.layers import Layers
 from punctua.sources.partitioned_table import DayTable
@@ -41,12 +41,13 @@ def start_silver_append(
 
     def append(batch: MicroBatch) -> None:
         known = batch.remembered
-        firsts = first_per_key(not_behind(batch.rows, known), key, PREDICTION_ORDER)
-        is_known = [firsts[name].eqNullSafe(known[name]) for name in key]
-        with cached(firsts.join(known, is_known, "left_anti")) as new:
-            silver.append(_dated_silver(new), batch.name)
+        timely = not_behind(batch.rows, known)
+        is_known = [timely[name].eqNullSafe(known[name]) for name in key]
+        with cached(timely.join(known, is_known, "left_anti")) as new:
+            firsts = first_per_key_in_ranges(new, key, PREDICTION_ORDER)
+            silver.append(_dated_silver(firsts), batch.name)
             keys = known.unionByName(new.select(*key))
-            batch.remember(not_behind(keys, keys))
+            batch.remember(not_behind(keys, keys).distinct())
 
     return start_remembering(rows, rows.select(*key).schema, append, schedule)
 

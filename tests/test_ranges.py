@@ -93,3 +93,12 @@ def test_id_sketches_are_built_from_ranges(spark, feed, tmp_path):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert N_RANGES in shuffles.task_counts(spark, group)
     assert tuples(table.read(), "n_predictions") == [(N_ROWS // N_DAYS,)] * N_DAYS
+
+
+def test_silver_append_takes_a_backlog_in_ranges(spark, feed, tmp_path):
+    silver, schedule = Layers.in_scratch(spark).silver, Schedule.once(str(tmp_path))
+    with session_settings(spark, ONE_PARTITION):
+        query = incremental.start_silver_append(feed.stream("trip_updates"), silver, schedule)
+        query.awaitTermination()
+    assert N_RANGES in shuffles.task_counts(spark, str(query.runId))
+    assert silver.read().count() == N_ROWS
