@@ -13,6 +13,7 @@ from punctua.operators.cleaning import (
     complete_predictions,
 )
 from punctua.plans import summaries
+from punctua.plans.gold import rebuild_days
 from punctua.plans.layers import Layers
 from punctua.session import session_settings
 from punctua.sources.recording import Recording
@@ -102,3 +103,11 @@ def test_silver_append_takes_a_backlog_in_ranges(spark, feed, tmp_path):
         query.awaitTermination()
     assert N_RANGES in shuffles.task_counts(spark, str(query.runId))
     assert silver.read().count() == N_ROWS
+
+
+def test_a_backfill_does_not_write_a_file_for_every_task_and_day(spark, feed, tmp_path):
+    layers = Layers.at(spark, *(str(tmp_path / name) for name in ("silver", "gold", "staging")))
+    with session_settings(spark, UNMERGED):
+        rebuild_days(feed.trip_updates(), layers.silver, layers.gold)
+    assert len(list((tmp_path / "silver").rglob("*.parquet"))) < N_RANGES + N_DAYS
+    assert layers.silver.read().count() == N_ROWS
