@@ -15,6 +15,7 @@ from punctua.operators.cleaning import (
 from punctua.plans import summaries
 from punctua.plans.gold import rebuild_days
 from punctua.plans.layers import Layers
+from punctua.reports.routes import network_delay_rollup
 from punctua.session import session_settings
 from punctua.sources.recording import Recording
 from punctua.streaming import incremental
@@ -111,3 +112,10 @@ def test_a_backfill_does_not_write_a_file_for_every_task_and_day(spark, feed, tm
         rebuild_days(feed.trip_updates(), layers.silver, layers.gold)
     assert len(list((tmp_path / "silver").rglob("*.parquet"))) < N_RANGES + N_DAYS
     assert layers.silver.read().count() == N_ROWS
+
+
+def test_the_rollup_sums_a_trip_in_few_tasks(spark, feed):
+    with session_settings(spark, UNMERGED):
+        sent = shuffles.shuffled_rows(network_delay_rollup(feed.trip_updates()))
+    _, (_, n_trip_sums), *_ = reversed(sent)
+    assert n_trip_sums < (N_RANGES + N_DAYS) * N_TRIPS
