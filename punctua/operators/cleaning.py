@@ -46,8 +46,8 @@ def clean_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> D
     """One complete prediction per snapshot, trip and stop, with its ``service_date``.
 
     Incomplete rows go first, so they never displace a complete copy. The result has the key and the
-    columns of ``PREDICTION_ORDER`` up to ``through``. The input is read three times, the first of
-    them now, so store one that is costly to compute.
+    columns of ``PREDICTION_ORDER`` up to ``through``. The input is read three or four times, the
+    first of them now, so store one that is costly to compute.
     """
     order = order_through(PREDICTION_ORDER, through)
     candidates = complete_predictions(trip_updates).select(*PREDICTION_KEY, *order)

@@ -42,7 +42,7 @@ def first_per_key_in_ranges(
     many tasks as their number calls for. Neighbouring keys stay together, and so compress well in
     the shuffle, combine well in later aggregates and fall into few folders of a table.
 
-    ``rows`` is counted now, and is later read twice more: to find the ranges and to fill them. No
+    ``rows`` is counted now, and is later read again to find the ranges and to fill them. No
     range can divide a key, so the count goes by hash buckets, and those that stand out lose their
     copies beforehand.
     """
