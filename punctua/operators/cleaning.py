@@ -21,6 +21,10 @@ PREDICTION_ORDER = ("stop_sequence", "delay_sec", "route_id", "direction_id", "v
 FIX_KEY = ("feed_timestamp", "vehicle_id")
 FIX_ORDER = ("latitude", "longitude", "trip_id", "route_id", "stop_id", "current_status")
 
+# What changes from stop to stop goes to the two ends of a shuffled row. All that the stops of a
+# trip share is then one run of bytes, which compresses better.
+_PLACE_IN_ROW = {"stop_sequence": -1, "delay_sec": -1, "stop_id": 1}
+
 
 def order_through(order: Sequence[str], last: str) -> Sequence[str]:
     """``order`` up to and including ``last``.
@@ -42,17 +46,21 @@ def complete_predictions(trip_updates: DataFrame) -> DataFrame:
     return usable_predictions(trip_updates).where(F.isnotnull("trip_id") & F.isnotnull("stop_id"))
 
 
-def clean_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
+def clean_predictions(
+    trip_updates: DataFrame, through: str = "vehicle_id", together: str | None = None
+) -> DataFrame:
     """One complete prediction per snapshot, trip and stop, with its ``service_date``.
 
     Incomplete rows go first, so they never displace a complete copy. The result has the key and the
     columns of ``PREDICTION_ORDER`` up to ``through``. The input is read three or four times, the
-    first of them now, so store one that is costly to compute.
+    first of them now, so store one that is costly to compute. Each task has a range of time, in
+    which the rows that share the key column ``together`` follow each other.
     """
     order = order_through(PREDICTION_ORDER, through)
-    candidates = complete_predictions(trip_updates).select(*PREDICTION_KEY, *order)
-    survivors = first_per_key_in_ranges(candidates, PREDICTION_KEY, order)
-    return survivors.withColumn("service_date", service_date())
+    layout = sorted([*PREDICTION_KEY, *order], key=lambda name: _PLACE_IN_ROW.get(name, 0))
+    candidates = complete_predictions(trip_updates).select(*layout)
+    survivors = first_per_key_in_ranges(candidates, PREDICTION_KEY, order, together)
+    return survivors.select(*PREDICTION_KEY, *order, service_date().alias("service_date"))
 
 
 def clean_landed_records(records: DataFrame) -> DataFrame:

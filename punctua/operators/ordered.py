@@ -34,13 +34,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
 
 
 def first_per_key_in_ranges(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], together: str | None = None
 ) -> DataFrame:
     """Like ``first_per_key``, for keys of which nearly all differ. Each task gets a range of keys.
 
     A sort before the shuffle would remove next to nothing, so rows are sorted only after it, in as
     many tasks as their number calls for. Neighbouring keys stay together, and so compress well in
-    the shuffle, combine well in later aggregates and fall into few folders of a table.
+    the shuffle, combine well in later aggregates and fall into few folders of a table. A range
+    comes out sorted by its key, but first by the key column ``together``, if one is named.
 
     ``rows`` is counted now, and is later read again to find the ranges and to fill them. No
     range can divide a key, so the count goes by hash buckets, and those that stand out lose their
@@ -55,7 +56,8 @@ def first_per_key_in_ranges(
     if crowded:
         thinned = checkpointed(first_per_key(rows.where(bucket.isin(crowded)), key, order))
         rows = rows.where(~bucket.isin(crowded)).union(thinned)
-    return first_per_key(rows.repartitionByRange(n_ranges, *key), key, order)
+    sort_key = sorted(key, key=lambda name: name != together)
+    return first_per_key(rows.repartitionByRange(n_ranges, *key), sort_key, order)
 
 
 def with_running_totals(

@@ -31,7 +31,8 @@ def rebuild_days(
     no longer yields rows, so running it twice is the same as running it once. Without a list, it
     takes every day that has a landed row.
     """
-    clean = as_silver(clean_predictions(on_days(trip_updates, days)))
+    # A trip's rows are much alike, so side by side they take less room in silver and in shuffles.
+    clean = as_silver(clean_predictions(on_days(trip_updates, days), together="trip_id"))
     replaced = silver.replace(clean, days_to_replace(silver, days, trip_updates), even=True)
     build_gold(silver, gold, replaced)
 

@@ -1,8 +1,10 @@
 """Predictions are deduplicated in ranges of bounded size, however few partitions a session has."""
 
+import itertools
 import random
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from punctua.operators import ordered
@@ -119,3 +121,29 @@ def test_the_rollup_sums_a_trip_in_few_tasks(spark, feed):
         sent = shuffles.shuffled_rows(network_delay_rollup(feed.trip_updates()))
     _, (_, n_trip_sums), *_ = reversed(sent)
     assert n_trip_sums < (N_RANGES + N_DAYS) * N_TRIPS
+
+
+def test_a_backfill_stores_the_rows_of_a_trip_side_by_side(spark, feed, tmp_path):
+    layers = Layers.at(spark, *(str(tmp_path / name) for name in ("silver", "gold", "staging")))
+    rebuild_days(feed.trip_updates(), layers.silver, layers.gold)
+    paths = (tmp_path / "silver").rglob("*.parquet")
+    files = [pq.read_table(path)["trip_id"].to_pylist() for path in paths]
+    assert sum(map(len, files)) == N_ROWS
+    for trips in files:
+        assert len(list(itertools.groupby(trips))) == len(set(trips))
+
+
+def test_cleaning_shuffles_fewer_bytes_than_rows_with_the_key_in_front_would(spark):
+    rng = random.Random(1)
+    trips = [(rng.randbytes(5).hex(), rng.sample(range(10_000, 99_999), 8)) for _ in range(500)]
+    landed = (
+        prediction(T0, rng.randrange(200), trip_id=trip, stop_id=str(stop), stop_sequence=n)
+        for trip, stops in trips
+        for n, stop in enumerate(stops)
+    )
+    rows = predictions(spark, *landed)
+    key_first = complete_predictions(rows).select(*PREDICTION_KEY, *PREDICTION_ORDER)
+    plain = ordered.first_per_key_in_ranges(key_first, PREDICTION_KEY, PREDICTION_ORDER)
+    clean = clean_predictions(rows)
+    assert shuffles.shuffled_bytes(clean) < 0.95 * shuffles.shuffled_bytes(plain)
+    assert tuples(clean.drop("service_date")) == tuples(plain)
