@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from punctua.functions.clock import service_date
 from punctua.functions.ids import is_named
 from punctua.operators import cleaning
-from punctua.operators.ordered import first_per_key
+from punctua.operators.ordered import first_per_key_in_ranges, task_count
+from punctua.session import tuned_for_counting
+from punctua.sources.workspace import materialized
 
 TRIP_KEY = ("trip_id", "service_date")
 CALL_KEY = (*TRIP_KEY, "stop_id")
@@ -46,11 +48,15 @@ def final_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFra
     """The last clean prediction of each call.
 
     Choosing the latest snapshot and choosing among its copies are one ordering. Only the few rows
-    of a call that can come first in it are ever held, sorted or shuffled.
+    of a call that can come first in it are ever held, sorted or shuffled. They are found and stored
+    now, in tasks of bounded size. The result comes in ranges, each sorted by ``CALL_KEY``.
     """
+    spark = trip_updates.sparkSession
     order = cleaning.order_through(cleaning.PREDICTION_ORDER, through)
     candidates = call_candidates(trip_updates).select(*CALL_KEY, "feed_timestamp", *order)
-    return first_per_key(_latest_alike(candidates), CALL_KEY, [F.desc("feed_timestamp"), *order])
+    with tuned_for_counting(spark, task_count(spark, trip_updates.count())):
+        latest = materialized(_latest_alike(candidates))
+    return first_per_key_in_ranges(latest, CALL_KEY, [F.desc("feed_timestamp"), *order])
 
 
 def sequenced_calls(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctua.functions import ColumnOrName
-from punctua.sources.workspace import checkpointed
+from punctua.sources.workspace import checkpointed, materialized
 
 # A range has about this many rows at most. Sorting as many feed rows takes some 100 MB.
 RANGE_ROWS = 500_000
@@ -15,6 +15,21 @@ _FEW_ROWS = 2_000
 _KEY_BUCKETS = 4096
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to give each fewer than ``RANGE_ROWS`` of ``n_rows``, and to use all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(n_rows // RANGE_ROWS + 1, min(n_rows // _FEW_ROWS, 2 * cores))
+
+
+def gathered_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with each key in one task, in as many tasks as their number calls for.
+
+    ``rows`` is stored now, to be counted. A window over ``key`` then needs no shuffle of its own.
+    """
+    stored = materialized(rows)
+    return stored.repartition(task_count(rows.sparkSession, stored.count()), *key)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
 ) -> DataFrame:
@@ -49,8 +64,8 @@ def first_per_key_in_ranges(
     """
     bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
     sizes = dict(rows.groupBy(bucket).count().collect())
-    n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(n_rows // RANGE_ROWS + 1, min(n_rows // _FEW_ROWS, 2 * cores))
+    n_rows = sum(sizes.values())
+    n_ranges = task_count(rows.sparkSession, n_rows)
     most = n_rows // _KEY_BUCKETS + max(n_rows // n_ranges // 4, _FEW_ROWS)
     crowded = [number for number, size in sizes.items() if size > most]
     if crowded:

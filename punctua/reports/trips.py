@@ -21,7 +21,7 @@ from punctua.operators.calls import (
     sequenced_calls,
 )
 from punctua.operators.cleaning import PREDICTION_ORDER
-from punctua.operators.ordered import with_running_totals
+from punctua.operators.ordered import gathered_by, with_running_totals
 from punctua.sources.recording import Recording
 
 LEAD_STEP_SEC = 300
@@ -76,7 +76,7 @@ def trip_delay_summary(trip_updates: DataFrame) -> DataFrame:
 def segment_delay_gain(trip_updates: DataFrame) -> DataFrame:
     """Per route and two consecutive stops: the delay gained there, negative if made up."""
     along_trip = Window.partitionBy(*TRIP_KEY).orderBy(*CALL_ORDER)
-    passages = sequenced_calls(trip_updates, through="route_id").select(
+    passages = gathered_by(sequenced_calls(trip_updates, through="route_id"), TRIP_KEY).select(
         "route_id",
         F.col("stop_id").alias("from_stop_id"),
         F.lead("stop_id").over(along_trip).alias("to_stop_id"),

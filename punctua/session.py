@@ -89,9 +89,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def tuned_for_counting(spark: SparkSession) -> AbstractContextManager[None]:
+def tuned_for_counting(spark: SparkSession, n_partitions: int = 1) -> AbstractContextManager[None]:
     """Settings for a ``with`` block that counts rows by keys of which nearly all differ.
 
     Spark merges shuffle partitions by their compressed size, into more keys than a task can hold.
+    It never divides those of an aggregate, so a shuffle starts with at least ``n_partitions``.
     """
-    return session_settings(spark, at_most(spark, _COUNTING_CEILINGS))
+    settings = at_most(spark, _COUNTING_CEILINGS)
+    if n_partitions > int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)):
+        settings[SHUFFLE_PARTITIONS_SETTING] = str(n_partitions)
+    return session_settings(spark, settings)

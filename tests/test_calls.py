@@ -1,14 +1,17 @@
 """The final prediction of a call is found without sorting all its predictions."""
 
 import itertools
+import uuid
 
 import pytest
 
+from punctua.operators import ordered
 from punctua.operators.calls import final_calls
 from punctua.reports import routes, trips
+from punctua.session import session_settings
 from tests.support.compare import tuples
 from tests.support.rows import T0, prediction, predictions
-from tests.support.shuffles import sorted_rows
+from tests.support.shuffles import sorted_rows, task_counts
 
 N_SNAPSHOTS, N_STOPS = 200, 3
 
@@ -51,3 +54,29 @@ def test_trip_summaries_sort_calls_not_predictions(one_trip):
     report = trips.trip_delay_summary(one_trip)
     assert max(sorted_rows(report)) == N_STOPS
     assert tuples(report, "n_calls", "end_delay_sec", "first_late_stop_id") == [(3, 398, "s2")]
+
+
+def test_segment_gains_take_more_tasks_for_more_calls(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 25)
+    rows = (
+        prediction(T0 + at, at * n, trip_id=f"t{trip}", stop_id=f"s{n}", stop_sequence=n)
+        for at, trip, n in itertools.product([0, 30], range(100), range(N_STOPS))
+    )
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, settings):
+            report = trips.segment_delay_gain(predictions(spark, *rows))
+            finding_calls = task_counts(spark, group)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{group}-gains")
+            gains = tuples(report, "from_stop_id", "n_passages", "total_gain_sec")
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert gains == [("s0", 100, 3000), ("s1", 100, 3000)]
+    assert {600 // 25 + 1, 300 // 25 + 1} <= finding_calls
+    assert 300 // 25 + 1 in task_counts(spark, f"{group}-gains")
