@@ -54,12 +54,15 @@ def final_stop_delays(trip_updates: DataFrame) -> DataFrame:
 
 
 def trip_delay_summary(trip_updates: DataFrame) -> DataFrame:
-    """Per trip: its delay at the first and last call, its worst, and where it first ran late."""
+    """Per trip: its delay at the first and last call, its worst, and where it first ran late.
+
+    Calls are grouped in the order in which they arrive, so a task need not sort them a second time.
+    """
     call = F.struct(*CALL_ORDER, "delay_sec", "route_id")
     first, last = F.min(call), F.max(call)
     return (
         sequenced_calls(trip_updates, through="route_id")
-        .groupBy("service_date", "trip_id")
+        .groupBy(*TRIP_KEY)
         .agg(
             first["route_id"].alias("route_id"),
             F.count("*").alias("n_calls"),
@@ -70,6 +73,7 @@ def trip_delay_summary(trip_updates: DataFrame) -> DataFrame:
             F.max("delay_sec").alias("max_delay_sec"),
             F.min(F.when(is_late(), call))["stop_id"].alias("first_late_stop_id"),
         )
+        .selectExpr("service_date", "* EXCEPT (service_date)")
     )
 
 

@@ -80,3 +80,9 @@ def test_segment_gains_take_more_tasks_for_more_calls(spark, monkeypatch):
     assert gains == [("s0", 100, 3000), ("s1", 100, 3000)]
     assert {600 // 25 + 1, 300 // 25 + 1} <= finding_calls
     assert 300 // 25 + 1 in task_counts(spark, f"{group}-gains")
+
+
+def test_trip_summaries_sort_their_calls_only_once(one_trip):
+    report = trips.trip_delay_summary(one_trip)
+    assert sorted_rows(report) == [N_STOPS]
+    assert report.columns[:3] == ["service_date", "trip_id", "route_id"]
