@@ -1,5 +1,9 @@
 """How routes perform: by level, by hour, against each other and over time."""
 
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from punctua.functions.clock import is_weekend, local_hour
 from punctua.functions.delays import delay_measures, is_late
 from punctua.operators.calls import final_calls
 from punctua.operators.cleaning import clean_predictions
-from punctua.operators.ordered import top_per_key
+from punctua.operators.ordered import task_count, top_per_key
 from punctua.sources.recording import Recording
 from punctua.sources.workspace import checkpointed
 
@@ -18,26 +22,28 @@ _TOTALS = ("n_predictions", "total_delay_sec", "n_late")
 def network_delay_rollup(trip_updates: DataFrame) -> DataFrame:
     """Delay measures per direction, route and day, and for everything, told apart by ``level``.
 
-    Rows are first summed per trip, so the four levels multiply trips rather than predictions.
+    Rows are first summed per trip, and at each level one sum of a trip is marked in every group.
+    Marks add up, so the rollup holds only its groups, where a distinct count would hold and shuffle
+    every trip once per level. A trip id has at most one sum per row of the result.
     """
     levels = ("service_date", "route_id", "direction_id")
-    level = (
-        F.when(F.grouping("service_date") == 1, "all")
-        .when(F.grouping("route_id") == 1, "day")
-        .when(F.grouping("direction_id") == 1, "route")
-        .otherwise("direction")
-    )
+    names = ("all", "day", "route", "direction")
+    marks = dict(zip(names, _first_of_trip(levels), strict=True))
+    n_tasks = task_count(trip_updates.sparkSession, trip_updates.count())
+    depth = len(levels) - F.bit_count(F.grouping_id())
     rollup = (
         clean_predictions(trip_updates, through="direction_id")
         .groupBy(*levels, "trip_id")
         .agg(*delay_measures(*_TOTALS, "max_delay_sec"))
+        .repartition(n_tasks, "trip_id")
+        .withColumns(marks)
         .rollup(*levels)
         .agg(
-            level.alias("level"),
+            F.array(*map(F.lit, names))[depth].alias("level"),
             _per_prediction("total_delay_sec").alias("avg_delay_sec"),
             F.max("max_delay_sec").alias("max_delay_sec"),
             _per_prediction("n_late").alias("pct_late"),
-            F.count_distinct("trip_id").alias("n_trips"),
+            F.array(*map(F.count_if, marks))[depth].alias("n_trips"),
             F.sum("n_predictions").alias("n_predictions"),
         )
     )
@@ -119,6 +125,13 @@ def on_time_performance(trip_updates: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_trip(levels: Sequence[str]) -> Iterator[Column]:
+    """Whether a row is its trip's first: of all, then in each finer group of ``levels``."""
+    in_order = Window.partitionBy("trip_id").orderBy(*levels)
+    changes = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("trip_id", *levels))
+    return accumulate(changes, or_)
+
+
 def _route_days(trip_updates: DataFrame) -> DataFrame:
     clean = clean_predictions(trip_updates, through="route_id")
     return clean.groupBy("service_date", "route_id").agg(*delay_measures(*_TOTALS))
