@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from punctua.functions import ColumnOrName
 from punctua.sources.workspace import checkpointed, materialized
 
-# A range has about this many rows at most. Sorting as many feed rows takes some 100 MB.
+# A range is meant to have at most this many rows. Sorting as many feed rows takes some 100 MB.
 RANGE_ROWS = 500_000
 # Fewer rows than this are not worth a task and a file of their own.
 _FEW_ROWS = 2_000
 _KEY_BUCKETS = 4096
+_UNBUFFERED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -63,9 +64,12 @@ def first_per_key_in_ranges(
     copies beforehand.
     """
     bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    places = rows.select(bucket.alias("bucket"), F.spark_partition_id().alias("split"))
+    counts = places.groupingSets([["bucket"], ["split"]], "bucket", "split").count().collect()
+    sizes = {number: size for number, split, size in counts if split is None}
     n_rows = sum(sizes.values())
-    n_ranges = task_count(rows.sparkSession, n_rows)
+    largest_split = max((size for number, _, size in counts if number is None), default=0)
+    n_ranges = _range_count(rows.sparkSession, n_rows, largest_split)
     most = n_rows // _KEY_BUCKETS + max(n_rows // n_ranges // 4, _FEW_ROWS)
     crowded = [number for number, size in sizes.items() if size > most]
     if crowded:
@@ -126,3 +130,15 @@ def with_running_totals(
         for name, value in maxima.items()
     }
     return rows.join(carried, "_part").withColumns(before).drop("_part", "_block")
+
+
+def _range_count(spark: SparkSession, n_rows: int, largest_split: int) -> int:
+    """How many ranges keep the tasks on both sides of a shuffle small.
+
+    Up to some number of partitions, a task writes its rows straight to disk. Beyond that it first
+    holds its whole split, and a Parquet row group, which no split divides, can have tens of
+    millions of rows. Ranges stay at that number if this leaves them under half of such a split.
+    """
+    unbuffered = int(spark.conf.get(_UNBUFFERED_PARTITIONS_SETTING, "200"))
+    wanted = task_count(spark, n_rows)
+    return min(wanted, unbuffered) if largest_split * unbuffered > 2 * n_rows else wanted

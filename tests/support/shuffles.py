@@ -14,6 +14,15 @@ def shuffled_bytes(result):
     return sum(_metric(node, "shuffleBytesWritten") for node in _exchanges(result))
 
 
+def buffered_rows(result):
+    """Run ``result``, and give the number of rows that tasks held in memory to shuffle them."""
+    return sum(
+        _metric(node, "shuffleRecordsWritten")
+        for node in _exchanges(result)
+        if "Bypass" not in node.shuffleDependency().shuffleHandle().getClass().getSimpleName()
+    )
+
+
 def sorted_rows(result):
     """Run ``result``, and give the number of rows that went into each of its sorts."""
     counts = ("numOutputRows", "shuffleRecordsWritten")

@@ -147,3 +147,17 @@ def test_cleaning_shuffles_fewer_bytes_than_rows_with_the_key_in_front_would(spa
     clean = clean_predictions(rows)
     assert shuffles.shuffled_bytes(clean) < 0.95 * shuffles.shuffled_bytes(plain)
     assert tuples(clean.drop("service_date")) == tuples(plain)
+
+
+def test_cleaning_does_not_hold_a_large_split_to_shuffle_it(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 2)
+    rows = predictions(spark, *(prediction(T0 + n // 2, n) for n in range(420)))
+    clean = clean_predictions(rows.coalesce(1))
+    assert shuffles.buffered_rows(clean) == 0
+    assert sorted(row.delay_sec for row in clean.collect()) == list(range(0, 420, 2))
+
+
+def test_small_splits_get_as_many_ranges_as_their_rows_call_for(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 2)
+    firsts = ordered.first_per_key_in_ranges(spark.range(0, 420, 1, 105), ["id"], ["id"])
+    assert firsts.rdd.getNumPartitions() == 211
