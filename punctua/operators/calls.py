@@ -27,9 +27,12 @@ def call_candidates(trip_updates: DataFrame) -> DataFrame:
     return cleaning.complete_predictions(named).withColumn("service_date", service_date())
 
 
-def named_predictions(trip_updates: DataFrame, through: str = "vehicle_id") -> DataFrame:
+def named_predictions(
+    trip_updates: DataFrame, through: str = "vehicle_id", *, by_call: bool = False
+) -> DataFrame:
     """The clean predictions that belong to a call: those whose trip and stop are not empty."""
-    return cleaning.clean_predictions(trip_updates.where(is_named("trip_id", "stop_id")), through)
+    named = trip_updates.where(is_named("trip_id", "stop_id"))
+    return cleaning.clean_predictions(named, through, by_call=by_call)
 
 
 def early_predictions(named: DataFrame) -> DataFrame:

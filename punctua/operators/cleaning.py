@@ -21,6 +21,9 @@ PREDICTION_ORDER = ("stop_sequence", "delay_sec", "route_id", "direction_id", "v
 FIX_KEY = ("feed_timestamp", "vehicle_id")
 FIX_ORDER = ("latitude", "longitude", "trip_id", "route_id", "stop_id", "current_status")
 
+# A trip's stop on one day. Rows in this order go into a table of days without another sort.
+CALL_BY_DAY = ("service_date", "trip_id", "stop_id")
+
 # What changes from stop to stop goes to the two ends of a shuffled row. All that the stops of a
 # trip share is then one run of bytes, which compresses better.
 _PLACE_IN_ROW = {"stop_sequence": -1, "delay_sec": -1, "stop_id": 1}
@@ -47,18 +50,28 @@ def complete_predictions(trip_updates: DataFrame) -> DataFrame:
 
 
 def clean_predictions(
-    trip_updates: DataFrame, through: str = "vehicle_id", together: str | None = None
+    trip_updates: DataFrame,
+    through: str = "vehicle_id",
+    together: str | None = None,
+    *,
+    by_call: bool = False,
 ) -> DataFrame:
     """One complete prediction per snapshot, trip and stop, with its ``service_date``.
 
     Incomplete rows go first, so they never displace a complete copy. The result has the key and the
     columns of ``PREDICTION_ORDER`` up to ``through``. The input is read three or four times, the
     first of them now, so store one that is costly to compute. Each task has a range of time, in
-    which the rows that share the key column ``together`` follow each other.
+    which the rows that share the key column ``together`` follow each other. With ``by_call`` it
+    has a range of whole calls instead, sorted by ``CALL_BY_DAY`` and then by time.
     """
     order = order_through(PREDICTION_ORDER, through)
     layout = sorted([*PREDICTION_KEY, *order], key=lambda name: _PLACE_IN_ROW.get(name, 0))
     candidates = complete_predictions(trip_updates).select(*layout)
+    if by_call:
+        dated = candidates.withColumn("service_date", service_date())
+        key = [*CALL_BY_DAY, "feed_timestamp"]
+        survivors = first_per_key_in_ranges(dated, key, order, undivided=CALL_BY_DAY)
+        return survivors.select(*PREDICTION_KEY, *order, "service_date")
     survivors = first_per_key_in_ranges(candidates, PREDICTION_KEY, order, together)
     return survivors.select(*PREDICTION_KEY, *order, service_date().alias("service_date"))
 

@@ -50,7 +50,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
 
 
 def first_per_key_in_ranges(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], together: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    together: str | None = None,
+    undivided: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like ``first_per_key``, for keys of which nearly all differ. Each task gets a range of keys.
 
@@ -61,9 +65,11 @@ def first_per_key_in_ranges(
 
     ``rows`` is counted now, and is later read again to find the ranges and to fill them. No
     range can divide a key, so the count goes by hash buckets, and those that stand out lose their
-    copies beforehand.
+    copies beforehand. If ``undivided`` names the first columns of the key, the same holds for all
+    rows that agree on these, so a window over them needs no shuffle of its own.
     """
-    bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
+    undivided = undivided or key
+    bucket = F.pmod(F.xxhash64(*undivided), _KEY_BUCKETS)
     places = rows.select(bucket.alias("bucket"), F.spark_partition_id().alias("split"))
     counts = places.groupingSets([["bucket"], ["split"]], "bucket", "split").count().collect()
     sizes = {number: size for number, split, size in counts if split is None}
@@ -76,7 +82,7 @@ def first_per_key_in_ranges(
         thinned = checkpointed(first_per_key(rows.where(bucket.isin(crowded)), key, order))
         rows = rows.where(~bucket.isin(crowded)).union(thinned)
     sort_key = sorted(key, key=lambda name: name != together)
-    return first_per_key(rows.repartitionByRange(n_ranges, *key), sort_key, order)
+    return first_per_key(rows.repartitionByRange(n_ranges, *undivided), sort_key, order)
 
 
 def with_running_totals(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctua import schemas
-from punctua.operators.calls import CALL_KEY, named_predictions
+from punctua.operators.calls import named_predictions
+from punctua.operators.cleaning import CALL_BY_DAY
 from punctua.operators.days import days_to_replace, on_days
 from punctua.sources.partitioned_table import DayTable
 from punctua.sources.recording import Recording
@@ -33,12 +34,13 @@ def history_table(spark: SparkSession, root: str) -> DayTable:
 def prediction_versions(trip_updates: DataFrame) -> DataFrame:
     """One version for as long as a call's predicted delay stays the same.
 
-    Both windows share one shuffle and one sort, and a call has at most one row per second.
+    Cleaning leaves whole calls in order, in tasks of bounded size, so neither the windows nor a
+    write by day shuffle or sort again. A call has at most one row per second.
     """
-    in_time = Window.partitionBy(*CALL_KEY).orderBy("feed_timestamp")
+    in_time = Window.partitionBy(*CALL_BY_DAY).orderBy("feed_timestamp")
     whole_call = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = (
-        named_predictions(trip_updates, through="delay_sec")
+        named_predictions(trip_updates, through="delay_sec", by_call=True)
         .withColumns(
             {
                 "previous_delay": F.lag("delay_sec").over(in_time),

@@ -1,5 +1,7 @@
 """What a query sent through its shuffles, and how many tasks its stages had."""
 
+from contextlib import contextmanager
+
 
 def shuffled_rows(result):
     """Run ``result``, and give the column names and the row count of each of its shuffles."""
@@ -43,6 +45,23 @@ def task_counts(spark, job_group):
     return {stage.numTasks for stage in stages if stage}
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the ``with`` block, has the operator names of each query run in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return -1 if runs.isEmpty() else runs.last().executionId()
+
+    plans, before = [], last_id()
+    yield plans
+    for number in range(before + 1, last_id() + 1):
+        nodes = store.planGraph(number).allNodes()
+        plans.append([nodes.apply(index).name().strip() for index in range(nodes.size())])
+
+
 def _executed_nodes(result):
     result.collect()
     return _nodes(result._jdf.queryExecution().executedPlan())
