stream_late_vehicle_positions: count tiles once, shuffle each side once

Symptom: Matching warnings to positions counted all positions twice and shuffled and sorted both sides twice.
Evidence: Two equal stages each scanned the cached batch and shuffled 2.5 million tile counts. Attaching those counts took two of the plan's three sort-merge joins.
Fix: tiled_join counts once, when it is called, and stores only the keys that need several tiles, so Spark looks them up without a shuffle. The one join left sorts by the stretch of time first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 976 -> 765 s, shuffle 2.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.50 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 352 -> 168 MB; at 6 GB of input CPU 3023 -> 2184 s, shuffle 18.31 -> 12.09 GB, spill 0.00 -> 0.00 GB, read 41.35 -> 35.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 201 MB; with hot keys, at 1 GB of input CPU 917 -> 853 s, shuffle 2.94 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 5.45 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctua.session import shuffle_partitions
+from punctua.sources.workspace import materialized
 
 # About how many left rows of one key a single task takes on.
 TILE_ROWS = 256
@@ -17,11 +18,17 @@ def tiled_join(
     Such a join can be huge while its inputs are small, which hides it from Spark's own handling of
     skew. A key's left rows are dealt into tiles, and its right rows are copied to each tile. A key
     with few rows has one tile, so nothing is copied for it.
+
+    ``left`` is counted now, and only the keys with several tiles are stored. Spark then knows how
+    few they are, and can look them up without shuffling either side.
     """
     tiles = left.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    dealt = left.join(tiles, key).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    copied = right.join(tiles, key).withColumn("_tile", every_tile)
+    crowded = materialized(tiles.where(F.col("_tiles") > 1))
+    n_tiles = F.coalesce("_tiles", F.lit(1))
+    own_tile = F.pmod(F.xxhash64(*left.columns), n_tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    dealt = left.join(crowded, key, "left").withColumn("_tile", own_tile)
+    copied = right.join(crowded, key, "left").withColumn("_tile", every_tile)
     # With a stated number of partitions, Spark does not merge the tiles again for being small.
     n_partitions = shuffle_partitions(left.sparkSession)
     dealt, copied = (side.repartition(n_partitions, *key, "_tile") for side in (dealt, copied))

@@ -109,7 +109,8 @@ def _new_sightings(warnings: DataFrame, positions: DataFrame, lookback_sec: int)
     """The matching pairs with a half that ``is_new``.
 
     The join key includes a stretch of time, so a warning does not meet all positions of its
-    vehicle, and a vehicle with very many positions in one stretch is shared by several tasks.
+    vehicle, and a vehicle with very many positions in one stretch is shared by several tasks. The
+    stretch comes first in the key, since numbers sort faster than ids that all begin alike.
     """
     stretch = window_floor("feed_timestamp", lookback_sec)
     searches = warnings.drop(*_POINT).withColumn(
@@ -120,7 +121,7 @@ def _new_sightings(warnings: DataFrame, positions: DataFrame, lookback_sec: int)
         {"feed_timestamp": "position_timestamp", "is_new": "is_fresh"}
     )
     age = F.col("feed_timestamp") - F.col("position_timestamp")
-    pairs = tiled_join(places, searches, ["vehicle_id", "stretch"])
+    pairs = tiled_join(places, searches, ["stretch", "vehicle_id"])
     return pairs.where(age.between(0, lookback_sec) & (F.col("is_new") | F.col("is_fresh")))
 
 

@@ -14,6 +14,7 @@ from punctua.operators.ordered import with_running_totals
 from punctua.operators.spatial import away_from_lines, links_within, pairs_within
 from punctua.reports.fleet import stop_dwell_visits
 from punctua.session import session_settings
+from tests.support import shuffles
 from tests.support.compare import tuples
 from tests.support.rows import MIDNIGHT, position, positions
 
@@ -61,6 +62,28 @@ def test_a_tiled_join_shares_one_key_between_tasks(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_tiled_join_counts_once_and_shuffles_each_side_once(spark):
+    left = spark.range(20_000).selectExpr("greatest(id, 999) AS key", "id AS a")
+    right = spark.range(20_000).selectExpr("id AS key", "id AS b")
+    too_small_for_all_keys = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+    with session_settings(spark, too_small_for_all_keys), shuffles.executed_plans(spark) as plans:
+        assert len(tiled_join(left, right, ["key"]).collect()) == 20_000
+    assert sum(plan.count("Exchange") for plan in plans) == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_tiled_join_treats_null_repeated_and_unmatched_rows_like_any_join(spark, broadcast_limit):
+    left_keys = [None] * 9 + ["crowded"] * 9 + ["left only"] * 9 + ["", "", "plain"]
+    right_keys = [None, None, "crowded", "crowded", "crowded", "", "plain", "right only"]
+    left, right = (
+        spark.createDataFrame(pa.table({"key": keys, name: [n % 2 for n in range(len(keys))]}))
+        for name, keys in (("a", left_keys), ("b", right_keys))
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for a, b in ((left, right), (left.limit(0), right), (left, right.limit(0))):
+            assert tuples(tiled_join(a, b, ["key"], tile_rows=2)) == tuples(a.join(b, "key"))
+
+
 def test_no_close_pair_is_missed_anywhere_on_the_globe(spark):
     rng = random.Random(3)
     points = []

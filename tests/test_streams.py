@@ -14,6 +14,7 @@ from punctua.sources.landing_folder import LandingFolder
 from punctua.streaming import alerts, incremental, live_delay, sessions, vehicles
 from punctua.streaming.memory import MicroBatch
 from punctua.streaming.runner import Schedule, landed_records
+from tests.support import shuffles
 from tests.support.compare import assert_same_rows, query, tuples
 from tests.support.rows import (
     DAY,
@@ -304,3 +305,21 @@ def test_warnings_meet_positions_from_other_runs_exactly_once(spark, tmp_path):
     assert [(a - T0, b - T0) for a, b in pairs] == [(0, -60), (0, 0), (50, 0), (50, 1)]
     times = remembered(spark, tmp_path / "checkpoint", "feed_timestamp")
     assert times == [(T0 + 9000,), (T0 + 9500,)]
+
+
+def test_sightings_take_one_shuffled_join_also_with_a_crowded_vehicle(spark, tmp_path):
+    crowd = [position(latitude=41 + n / 1e4) for n in range(600)]
+    fleet = [position(vehicle_id=f"v{n}") for n in range(2, 3000)]
+    unusable = [position(vehicle_id=None), position(vehicle_id=""), position(latitude=None)]
+    warnings = [prediction(T0, 301, vehicle_id=name) for name in ("v1", "v2", "unseen", "", None)]
+    recording = write_recording(
+        tmp_path, trip_updates=2 * warnings, vehicle_positions=2 * (crowd + fleet + unusable)
+    )
+    too_small_for_all_keys = {
+        "spark.sql.autoBroadcastJoinThreshold": "16k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, too_small_for_all_keys), shuffles.executed_plans(spark) as plans:
+        sightings = vehicles.run_stream_late_vehicle_positions(spark, recording)
+    assert tuples(sightings.groupBy("vehicle_id").count()) == [("v1", 600), ("v2", 1)]
+    assert sum(plan.count("SortMergeJoin") for plan in plans) <= 1
