@@ -170,15 +170,20 @@ class PartitionedTable:
 
         return self.merge(rows, combine)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows`` as new files, unless the last batch appended had the same name."""
+    def append(self, rows: DataFrame, batch: str) -> bool:
+        """Add ``rows`` as new files, unless the last batch appended had the same name.
+
+        Returns whether they were added. If not, they were not computed either.
+        """
         self._finish_interrupted()
         marker, name = self.root / _INCOMING / _BATCH, self._field.name
-        if not marker.exists() or marker.read_text() != batch:
+        is_new = not marker.exists() or marker.read_text() != batch
+        if is_new:
             labelled = self._labelled(rows, [name]).sortWithinPartitions(name, *self._order)
             _overwrite(labelled, self.root / _INCOMING, name)
             marker.publish_text(batch)
             self._publish_incoming()
+        return is_new
 
     def _finish_interrupted(self) -> None:
         targets, published = self.root / _JOURNAL / _TARGETS, self.root / _PUBLISHED

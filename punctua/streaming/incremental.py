@@ -1,6 +1,6 @@
 """Silver and gold kept current while the day is still running."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,18 +36,25 @@ def start_silver_append(
     rows = complete_predictions(trip_updates).select(*PREDICTION_KEY, *PREDICTION_ORDER)
     key, time = list(PREDICTION_KEY), F.col("feed_timestamp")
 
-    def not_behind(some: DataFrame, keys: DataFrame) -> DataFrame:
-        return some.where(Watermark.of(keys, watermark_sec, time).admits(time) | time.isNull())
+    def not_behind(some: DataFrame, watermark: Watermark) -> DataFrame:
+        return some.where(watermark.admits(time) | time.isNull())
 
     def append(batch: MicroBatch) -> None:
         known = batch.remembered
-        timely = not_behind(batch.rows, known)
+        watermark = Watermark.of(known, watermark_sec, time)
+        timely = not_behind(batch.rows, watermark)
         is_known = [timely[name].eqNullSafe(known[name]) for name in key]
         with cached(timely.join(known, is_known, "left_anti")) as new:
             firsts = first_per_key_in_ranges(new, key, PREDICTION_ORDER)
-            silver.append(_dated_silver(firsts), batch.name)
+            written = Observation()
+            firsts = firsts.observe(written, F.max(time).alias("newest"))
             keys = known.unionByName(new.select(*key))
-            batch.remember(not_behind(keys, keys).distinct())
+            if silver.append(_dated_silver(firsts), batch.name):
+                watermark = watermark.advanced(written.get["newest"], watermark_sec)
+            else:
+                # A replayed batch is not written again, so nothing was observed.
+                watermark = Watermark.of(keys, watermark_sec, time)
+            batch.remember(not_behind(keys, watermark).distinct())
 
     return start_remembering(rows, rows.select(*key).schema, append, schedule)
 

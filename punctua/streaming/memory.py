@@ -67,6 +67,12 @@ class Watermark:
         newest = list(rows.agg(*map(F.max, times)).first())
         return cls(None if None in newest else min(newest) - lag_sec)
 
+    def advanced(self, newest: int | None, lag_sec: int) -> "Watermark":
+        """``lag_sec`` behind the time ``newest``, if there is one, but never further back."""
+        if newest is None or (self.seconds is not None and self.seconds >= newest - lag_sec):
+            return self
+        return Watermark(newest - lag_sec)
+
     def admits(self, seconds: Column, slack_sec: int = 0) -> Column:
         """Whether ``seconds`` is no more than ``slack_sec`` behind this watermark."""
         return seconds.isNotNull() if self.seconds is None else seconds >= self.seconds - slack_sec

@@ -151,6 +151,43 @@ def test_silver_append_remembers_keys_only_within_the_watermark(spark, tmp_path)
     assert job.remembered("feed_timestamp") == [(T0 + 1000,)]
 
 
+def test_silver_append_does_not_scan_a_batch_for_its_watermark(spark, tmp_path):
+    recording = write_recording(tmp_path, trip_updates=[prediction(T0), prediction(T0 + 500)])
+    with shuffles.executed_plans(spark) as plans:
+        incremental.run_stream_silver_append(spark, recording)
+    # One query counts the batch, one appends it and one remembers its latest keys.
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 3
+
+
+def test_silver_append_keeps_its_watermark_through_batches_without_a_newer_time(rig):
+    job = rig(incremental.start_silver_append, "trip_updates", silver_table)
+    timeless = prediction(delay=1, feed_timestamp=None)
+    deliveries = [
+        [prediction(T0 + 9000, trip_id=None)],
+        [timeless, timeless],
+        [prediction(T0 - 130, 2), prediction(T0, 3), prediction(T0, 3)],
+        [timeless, prediction(T0, 99)],
+        [prediction(T0 - 120, 4, stop_id=""), prediction(T0 - 121, 98)],
+    ]
+    silver = job.deliver_all(deliveries, restarts=False)
+    assert tuples(silver, "delay_sec") == [(1,), (2,), (3,), (4,)]
+    assert job.remembered("feed_timestamp") == [(T0 - 120,), (T0,), (None,)]
+
+
+def test_silver_append_forgets_old_keys_when_it_replays_a_written_batch(rig, monkeypatch):
+    job = rig(incremental.start_silver_append, "trip_updates", silver_table)
+    job.deliver(prediction(T0, 1))
+
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(MicroBatch, "remember", fail)
+        job.deliver(prediction(T0 + 500, 2))
+    assert tuples(job.deliver(), "delay_sec") == [(1,), (2,)]
+    assert job.remembered("feed_timestamp") == [(T0 + 500,)]
+
+
 def test_streamed_and_nightly_silver_share_one_table(spark, tmp_path):
     layers = Layers.in_scratch(spark)
     job = Rig(spark, tmp_path, incremental.start_silver_append, "trip_updates", layers.silver)
